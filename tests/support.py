@@ -52,6 +52,11 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def write_uncommitted(rows: DataFrame, path: str) -> None:
+    """Leave what a stopped write leaves: readable files, but no commit marker."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+
+
 class SqlAnswers:
     """The results of the library's SQL statements over one data folder, each computed once."""
 

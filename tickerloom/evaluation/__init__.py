@@ -1 +1 @@
-"""Judge scored rows: metrics, curves, backtests and comparisons, for many groups in one job."""
+"""Metrics, curves, backtests and comparisons of scored rows, for many groups in one job."""

@@ -11,7 +11,7 @@ from tickerloom.evaluation.scored import (
     MODEL_FOLD,
     best_first,
     in_top,
-    judged_rows,
+    labelled_rows,
     scored_rows,
 )
 from tickerloom.operators.dedup import keep_last
@@ -80,7 +80,8 @@ def daily_top_k_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     next_day = F.col("target_name").isin([target_name(1, top) for top in TOP_PERCENTS])
     scored = scored_rows(read_table(spark, data_dir, "archived_scores")).where(next_day)
-    return backtest.daily_backtest(keep_last(scored, [*MODEL, *KEY], "row_no").drop("row_no", "fold"))
+    standing = keep_last(scored.drop("fold"), [*MODEL, *KEY], "row_no")
+    return backtest.daily_backtest(standing.drop("row_no"))
 
 
 def monthly_model_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +116,4 @@ def export_results(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judged_rows(read_table(spark, data_dir, "archived_scores"))
+    return labelled_rows(read_table(spark, data_dir, "archived_scores"))

@@ -35,7 +35,7 @@ def scored_rows(archive: DataFrame) -> DataFrame:
     )
 
 
-def judged_rows(archive: DataFrame) -> DataFrame:
+def labelled_rows(archive: DataFrame) -> DataFrame:
     """The scored rows of the archive whose label is known. Repeated rows each count."""
     return scored_rows(archive).where(F.col("true_label").isin(0, 1))
 

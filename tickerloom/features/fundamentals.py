@@ -35,13 +35,13 @@ def with_company_ratios(rows: DataFrame) -> DataFrame:
 
 def with_daily_ratios(panel: DataFrame) -> DataFrame:
     """Add the measures that set the snapshot against a day's price or the day before."""
-    return panel.withColumn("_previous_eps", F.lag("eps").over(history())).withColumns(
-        {
-            "price_pos_in_52w": range_position("adj_close", "low_52w", "high_52w"),
-            "roe_proxy": ratio(F.col("eps") * F.col("pb"), "adj_close"),
-            "eps_growth_proxy": growth("eps", "_previous_eps"),
-        }
-    ).drop("_previous_eps")
+    ratios = {
+        "price_pos_in_52w": range_position("adj_close", "low_52w", "high_52w"),
+        "roe_proxy": ratio(F.col("eps") * F.col("pb"), "adj_close"),
+        "eps_growth_proxy": growth("eps", "_previous_eps"),
+    }
+    lagged = panel.withColumn("_previous_eps", F.lag("eps").over(history()))
+    return lagged.withColumns(ratios).drop("_previous_eps")
 
 
 def company_profiles(panel: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Strict readers for CSV records and the numbers and dates in them.
 
 Spark's casts accept ``1d`` and ``nan`` as numbers, and its CSV reader decides what is malformed
-from the columns a query happens to select. Here a value or record is judged by its text alone.
+from the columns a query happens to select. Here a value or record is accepted on its text alone.
 """
 
 from pyspark.sql import Column

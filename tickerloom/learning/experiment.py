@@ -34,7 +34,8 @@ class Experiment:
 
         The files are clustered by ``ordinal``, so a fold's condition skips the rest of them.
         """
-        rows = materialize(with_ordinal(dataset) if latest is None else most_recent(dataset, latest))
+        ordered = with_ordinal(dataset) if latest is None else most_recent(dataset, latest)
+        rows = materialize(ordered)
         return cls(rows, row_folds(rows.count(), n_folds))
 
     @property

@@ -44,7 +44,7 @@ class LogisticModel:
 
 @dataclass(frozen=True)
 class Logistic:
-    """The learner. It stops once a step would improve the objective by under ``tolerance`` of it."""
+    """The learner. It stops once a step would gain less than ``tolerance`` of the objective."""
 
     name: ClassVar[str] = "logistic"
     max_iterations: int = 1_000
@@ -79,7 +79,7 @@ def coefficient_table(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
 
 
 class _NewtonSearch:
-    """The best weights so far and the step being tried. A step that makes things worse is halved."""
+    """The best weights so far and the step being tried. A step that overshoots is halved."""
 
     def __init__(self, mean: np.ndarray, unit: np.ndarray) -> None:
         self.mean, self.unit = mean, unit

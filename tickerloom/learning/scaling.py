@@ -64,5 +64,8 @@ def scaling_report(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
         "test_scaled_mean": (moment("mean", ~is_train) - moment("mean", is_train)) / scale,
         "test_scaled_std": moment("std", ~is_train) / scale,
     }
-    keys = {"fold": label_of("subset", numbers).cast("int"), "feature": label_of("measure", FEATURES)}
+    keys = {
+        "fold": label_of("subset", numbers).cast("int"),
+        "feature": label_of("measure", FEATURES),
+    }
     return feature_moments(rows, conditions).groupBy(*named(keys)).agg(*named(report))

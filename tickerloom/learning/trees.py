@@ -88,12 +88,17 @@ class _TreeLearner(ABC):
 
 @dataclass(frozen=True)
 class Forest(_TreeLearner):
-    """Gini trees on bootstrap samples. The score is the trees' mean leaf share of label 1."""
+    """Gini trees on bootstrap samples. The score is the trees' mean leaf share of label 1.
+
+    The candidate split points are the edges of ``bins`` quantile bins that leave at least
+    ``min_leaf_rows`` on both sides.
+    """
 
     name: ClassVar[str] = "forest"
     trees: int = 200
     depth: int = 8
     features_per_split: int = 6
+    min_leaf_rows: int = 20
     bins: int = 16
     seed: int = 42
 
@@ -102,6 +107,7 @@ class Forest(_TreeLearner):
             numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy=str(self.features_per_split),
+            minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.bins,
             seed=self.seed,
             cacheNodeIds=True,

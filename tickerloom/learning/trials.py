@@ -45,7 +45,7 @@ class Learner(Protocol):
     name: str
 
     def fit(self, dataset: DataFrame, sizes: Mapping[Trial, int]) -> list[Model]:
-        """A model for each trial, given the number of its training rows, which hold both classes."""
+        """A model for each trial, given its number of training rows. They hold both classes."""
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class Fit:
     model: Model
 
     def tag(self, rows: DataFrame) -> DataFrame:
-        """Put ``target_name``, ``model_name``, ``fold`` and ``n_train`` before the rows' columns."""
+        """Prefix the rows with ``target_name``, ``model_name``, ``fold`` and ``n_train``."""
         tags = {
             "target_name": F.lit(self.target),
             "model_name": F.lit(self.model_name),

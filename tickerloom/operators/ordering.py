@@ -34,7 +34,7 @@ def number_rows(
 def number_slices(
     rows: DataFrame, slice_order: Sequence[str], serial: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace ``serial``, consecutive within each slice of a group, by ``position`` and ``n_rows``."""
+    """Replace ``serial``, consecutive within each slice, by ``position`` and ``n_rows``."""
     slices = rows.groupBy(*by, *slice_order).agg(
         F.count("*").alias("size"), F.max(serial).alias("last_serial")
     )

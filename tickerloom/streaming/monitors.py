@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import KEY, STUDY_PERIOD
 from tickerloom.evaluation.confusion import CELLS, accuracy_of_cells, cell_counts
-from tickerloom.evaluation.scored import MODEL, judged_rows
+from tickerloom.evaluation.scored import MODEL, labelled_rows
 from tickerloom.functions.dates import utc_date
 from tickerloom.operators.shape import named
 from tickerloom.sources.upsert_table import UpsertTable
@@ -23,7 +23,7 @@ class ScoreMonitor(StreamJob):
         self._counts = UpsertTable(spark, f"{folder}/counts", MODEL_WEEK, self._add_up)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        weekly = judged_rows(batch).withColumn("week_start", F.trunc("trade_date", "week"))
+        weekly = labelled_rows(batch).withColumn("week_start", F.trunc("trade_date", "week"))
         self._counts.upsert(cell_counts(weekly, MODEL_WEEK), batch_id)
 
     def result(self) -> DataFrame:
@@ -31,7 +31,8 @@ class ScoreMonitor(StreamJob):
 
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*MODEL_WEEK).agg(*(F.sum(name).alias(name) for name in CELLS.values()))
+        sums = {name: F.sum(name) for name in CELLS.values()}
+        return counts.groupBy(*MODEL_WEEK).agg(*named(sums))
 
 
 class CorrectionMonitor(StreamJob):
