@@ -4,8 +4,10 @@ import pytest
 
 from tests.made_up_market import made_up_tables, write_tables
 from tests.support import local_session
+from tickerloom.columns import TIME_ORDER
 from tickerloom.learning.experiment import Experiment
 from tickerloom.market import TableMarket
+from tickerloom.storage import materialize
 
 
 @pytest.fixture(scope="session")
@@ -22,10 +24,10 @@ def market_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def experiment(spark, market_dir):
     """The made-up market's dataset with its three folds."""
-    return Experiment.over(TableMarket(spark, market_dir).dataset())
+    return Experiment.over(materialize(TableMarket(spark, market_dir).dataset()))
 
 
 @pytest.fixture(scope="session")
 def dataset_frame(experiment):
-    """The same dataset for pandas, indexed by ordinal."""
-    return experiment.rows.toArrow().to_pandas().sort_values("ordinal", ignore_index=True)
+    """The same dataset for pandas, in time order."""
+    return experiment.rows.toArrow().to_pandas().sort_values(list(TIME_ORDER), ignore_index=True)

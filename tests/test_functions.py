@@ -62,8 +62,8 @@ def test_top_count_uses_whole_numbers(check):
 
 def test_constant_arrays_keep_every_digit(check):
     values = [0.1 + 0.2, -5e-324, 1.7976931348623157e308]
-    check("int", numeric.double_array(values), {0: values})
-    check("int", numeric.double_array([]), {0: []})
+    check("int", F.expr(numeric.double_array_sql(values)), {0: values})
+    check("int", F.expr(numeric.double_array_sql([])), {0: []})
 
 
 def test_period_ends_are_calendar_days(check):

@@ -51,6 +51,13 @@ def test_rolling_windows_must_be_full(series):
     assert column(deviations, "vol_3d") == [None, None, 1, None, None]
 
 
+def test_volatility_forgets_an_outlier_completely(series):
+    returns = series(A=[1e9, *[0.1] * 60]).withColumnRenamed("adj_close", "ret_1d")
+    *_, with_outlier, without = column(technical.with_volatility(returns), "vol_60d")
+    assert with_outlier == pytest.approx(np.std([1e9, *[0.1] * 59], ddof=1))
+    assert without == 0
+
+
 def test_overflow_gives_null(series):
     prices = series(A=[1e-300, 1.7e308, 1.7e308])
     assert column(technical.with_trailing_returns(prices, [1]), "ret_1d") == [None, None, 0]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import FEATURES, MAIN_TARGET, RETURN_OF_TARGET, TARGETS
-from tickerloom.functions.numeric import double_array, whole_quotient
+from tickerloom.functions.numeric import double_array_sql, whole_quotient
 from tickerloom.learning.baselines import per_target
 from tickerloom.operators.ranking import tally
 from tickerloom.operators.shape import label_of, named, record, stack
@@ -96,7 +96,7 @@ def decile_returns(dataset: DataFrame, signals: Sequence[str] = STYLE_SIGNALS) -
 
 def sketched_percentiles(dataset: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Percentiles 1 to 99 of each feature from one pass, each within 0.1% of its true rank."""
-    shares = double_array(point / 100 for point in range(1, 100))
+    shares = F.expr(double_array_sql(point / 100 for point in range(1, 100)))
     return (
         stack(dataset, [], features)
         .groupBy("measure")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.evaluation.metrics import roc_auc_of_levels
 from tickerloom.evaluation.scored import MODEL_FOLD
-from tickerloom.functions.numeric import double_array, ratio_or
+from tickerloom.functions.numeric import double_array_sql, ratio_or
 from tickerloom.operators.bands import holds_one_value, with_bands
 from tickerloom.operators.shape import named
 from tickerloom.storage import materialize
@@ -26,14 +26,14 @@ SKETCH_ACCURACY = 10_000
 def estimate_metrics(scored: DataFrame, by: Sequence[str] = MODEL_FOLD) -> DataFrame:
     """Per group: exact counts, and estimates of both areas and of the top tenth's lowest score."""
     positive_score = F.when(F.col("true_label") == 1, F.col("score"))
-    shares = double_array(step / N_STEPS for step in range(N_STEPS + 1))
+    shares = F.expr(double_array_sql(step / N_STEPS for step in range(N_STEPS + 1)))
     sketches = {
         "cuts": F.array_distinct(F.percentile_approx(positive_score, shares, SKETCH_ACCURACY)),
         "top10_cutoff": F.percentile_approx("score", 0.9, SKETCH_ACCURACY),
     }
     sketched = scored.join(materialize(scored.groupBy(*by).agg(*named(sketches))), list(by))
     histogram = (
-        with_bands(sketched, "score", F.col("cuts"), N_STEPS + 1)
+        with_bands(sketched, "score", "cuts", N_STEPS + 1)
         .groupBy(*by, "top10_cutoff", "band")
         .agg(F.count("*").alias("rows"), F.sum("true_label").alias("positives"))
     )

@@ -16,6 +16,7 @@ from tickerloom.features import technical
 from tickerloom.features.fundamentals import company_profiles, with_daily_ratios
 from tickerloom.features.labels import (
     forward_returns,
+    label_bars,
     with_forward_returns,
     with_label_date,
     with_labels,
@@ -55,17 +56,16 @@ def candidate_rows(panel: DataFrame, period: Period = FEATURE_PERIOD) -> DataFra
     """
     rows = panel.where(period.covers())
     prices = rows.select(*KEY, "adj_close", "volume")
-    profiles, returns = run_together(
-        panel.sparkSession,
-        [lambda: materialize(company_profiles(rows)), lambda: materialize(forward_returns(prices))],
-    )
-    return (
-        prices.transform(with_forward_returns)
-        .transform(with_label_date, max(HORIZONS))
-        .transform(with_features, profiles, period)
-        .transform(with_labels, peers=returns)
-        .select(*DATASET_COLUMNS, "label_date", "sector")
-    )
+
+    def featured() -> DataFrame:
+        ahead = with_label_date(with_forward_returns(prices), max(HORIZONS))
+        return with_features(ahead, materialize(company_profiles(rows)), period)
+
+    def bars() -> DataFrame:
+        return materialize(label_bars(materialize(forward_returns(prices))))
+
+    features, daily_bars = run_together(panel.sparkSession, [featured, bars])
+    return with_labels(features, bars=daily_bars).select(*DATASET_COLUMNS, "label_date", "sector")
 
 
 def complete_rows(candidates: DataFrame) -> DataFrame:

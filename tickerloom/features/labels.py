@@ -9,7 +9,7 @@ from tickerloom.columns import HORIZONS, KEY, TOP_PERCENTS, forward_return_name,
 from tickerloom.features.technical import with_returns
 from tickerloom.operators.quantiles import daily_quantiles
 from tickerloom.operators.series import history
-from tickerloom.operators.shape import label_of, named, stack
+from tickerloom.operators.shape import label_of, stack
 
 # A quantile sketch is off by at most one in this many rows.
 SKETCH_ACCURACY = 4_000
@@ -30,27 +30,37 @@ def with_label_date(prices: DataFrame, horizon: int) -> DataFrame:
     return prices.withColumn("label_date", F.lead("trade_date", horizon).over(history()))
 
 
+def label_bars(returns: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Per date of a stored table of forward returns, the return to beat, as ``bar_<target>``.
+
+    No return lies between a quantile and the sorted value just below it, so the bar is that
+    value, which is free of interpolation error.
+    """
+    percents = [100 - top for top in TOP_PERCENTS]
+    quantiles = daily_quantiles(returns, [forward_return_name(h) for h in horizons], percents)
+    bars = [
+        F.expr(f"max(IF(measure = {index}, lower_{100 - top}, NULL)) AS bar_{target_name(h, top)}")
+        for index, h in enumerate(horizons)
+        for top in TOP_PERCENTS
+    ]
+    return quantiles.groupBy("trade_date").agg(*bars)
+
+
 def with_labels(
-    rows: DataFrame, horizons: Sequence[int] = HORIZONS, peers: DataFrame | None = None
+    rows: DataFrame, horizons: Sequence[int] = HORIZONS, bars: DataFrame | None = None
 ) -> DataFrame:
-    """Add the targets: 1 where the forward return is strictly above its date's quantile, else 0.
+    """Add the targets: 1 where the forward return is strictly above its date's bar, else 0.
 
-    The quantiles are those of ``peers``, a stored table with the same forward returns; by default
-    ``rows`` itself. No return lies between a quantile and the sorted value just below it, so
-    returns are compared with that value, which is free of interpolation error.
+    Without ``bars``, they are taken from ``rows``, which should then be a stored table.
     """
-    returns = [forward_return_name(horizon) for horizon in horizons]
-    percents = [100 - top for top in TOP_PERCENTS]
-    quantiles = daily_quantiles(rows if peers is None else peers, returns, percents)
-    bars, targets = {}, {}
-    for index, horizon in enumerate(horizons):
-        for top in TOP_PERCENTS:
-            name = target_name(horizon, top)
-            bars[name] = F.max(F.when(F.col("measure") == index, F.col(f"lower_{100 - top}")))
-            targets[name] = F.when(F.col(returns[index]) > F.col(name), 1).otherwise(0)
-    one_row_per_date = quantiles.groupBy("trade_date").agg(*named(bars))
+    one_row_per_date = label_bars(rows, horizons) if bars is None else bars
+    targets = [
+        F.expr(f"IF({forward_return_name(horizon)} > bar_{target}, 1, 0) AS {target}")
+        for horizon in horizons
+        for target in (target_name(horizon, top) for top in TOP_PERCENTS)
+    ]
     labelled = rows.join(F.broadcast(one_row_per_date), "trade_date", "left")
-    return labelled.select(*rows.columns, *named(targets))
+    return labelled.select(*rows.columns, *targets)
 
 
 def exact_thresholds(returns: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:

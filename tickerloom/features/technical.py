@@ -7,12 +7,13 @@ and the strength index use prices as they are, so a missing price blanks their w
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.columns import Period
 from tickerloom.functions.numeric import finite, growth, ratio
-from tickerloom.operators.series import history, latest_known, rolling, whole_history
+from tickerloom.operators.rolling import with_rolling_deviations, with_rolling_means
+from tickerloom.operators.series import history, latest_known, whole_history
 
 
 def with_trailing_returns(prices: DataFrame, lengths: Sequence[int] = (1, 5, 20)) -> DataFrame:
@@ -33,15 +34,13 @@ def with_returns(prices: DataFrame, offsets: Mapping[str, int]) -> DataFrame:
 
 def with_volatility(prices: DataFrame, lengths: Sequence[int] = (20, 60)) -> DataFrame:
     """Add ``vol_<n>d``, the sample standard deviation of the last ``n`` values of ``ret_1d``."""
-    daily = F.col("ret_1d")
-    return _with_finite(prices, {f"vol_{n}d": rolling(F.stddev_samp, daily, n) for n in lengths})
+    return with_rolling_deviations(prices, "ret_1d", {f"vol_{n}d": n for n in lengths})
 
 
 def with_moving_averages(prices: DataFrame, lengths: Sequence[int] = (10, 50)) -> DataFrame:
     """Add ``ma<n>``, the mean of the last ``n`` prices, and the ratio ``price_vs_ma<n>``."""
-    price = F.col("adj_close")
-    averaged = _with_finite(prices, {f"ma{n}": rolling(F.avg, price, n) for n in lengths})
-    return averaged.withColumns({f"price_vs_ma{n}": ratio(price, f"ma{n}") for n in lengths})
+    averaged = with_rolling_means(prices, {f"ma{n}": ("adj_close", n) for n in lengths})
+    return averaged.withColumns({f"price_vs_ma{n}": ratio("adj_close", f"ma{n}") for n in lengths})
 
 
 def with_relative_strength(prices: DataFrame, length: int = 14) -> DataFrame:
@@ -49,17 +48,11 @@ def with_relative_strength(prices: DataFrame, length: int = 14) -> DataFrame:
 
     The moves weigh equally. A flat window has no value.
     """
-    move = F.col("_move")
-    moved = _with_finite(prices, {"_move": F.col("adj_close") - F.lag("adj_close").over(history())})
-    sums = {
-        "_rises": rolling(F.sum, F.when(move < 0, 0.0).otherwise(move), length),
-        "_travel": rolling(F.sum, F.abs(move), length),
-    }
-    return (
-        _with_finite(moved, sums)
-        .withColumn(f"rsi_{length}", 100 * ratio("_rises", "_travel"))
-        .drop("_move", *sums)
-    )
+    move = F.col("adj_close") - F.col("_previous")
+    moves = {"_rise": F.when(move < 0, 0.0).otherwise(move), "_size": F.abs(move)}
+    moved = prices.withColumn("_previous", F.lag("adj_close").over(history())).withColumns(moves)
+    means = with_rolling_means(moved, {"_rises": ("_rise", length), "_sizes": ("_size", length)})
+    return means.select(*prices.columns, (100 * ratio("_rises", "_sizes")).alias(f"rsi_{length}"))
 
 
 def with_volume_zscore(
@@ -73,13 +66,5 @@ def with_volume_zscore(
     frame = frame or whole_history()
     usual = F.when(basis.covers(), F.col("volume")) if basis else F.col("volume")
     moments = {"_mean": F.avg(usual).over(frame), "_std": F.stddev_samp(usual).over(frame)}
-    return (
-        _with_finite(prices, moments)
-        .withColumn("volume_z", ratio(F.col("volume") - F.col("_mean"), "_std"))
-        .drop(*moments)
-    )
-
-
-def _with_finite(rows: DataFrame, windowed: dict[str, Column]) -> DataFrame:
-    # Two steps, since Spark evaluates a window expression once for every mention of it.
-    return rows.withColumns(windowed).withColumns({name: finite(name) for name in windowed})
+    zscore = ratio(F.col("volume") - F.col("_mean"), finite("_std"))
+    return prices.withColumns(moments).withColumn("volume_z", zscore).drop(*moments)

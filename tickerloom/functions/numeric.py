@@ -58,10 +58,10 @@ def top_count(n_rows: Column | str, percent: Column | int) -> Column:
     return F.greatest(F.lit(1), whole_quotient(as_column(n_rows) * percent, 100))
 
 
-def double_array(values: Iterable[float]) -> Column:
-    """A constant array. It is sent as one literal, where ``lit`` makes a JVM call per element."""
+def double_array_sql(values: Iterable[float]) -> str:
+    """SQL for a constant array. It holds one literal, so thousands of values still plan quickly."""
     text = " ".join(repr(float(value)) for value in values)
-    return (F.split(F.lit(text), " ") if text else F.array()).cast("array<double>")
+    return f"CAST(array_remove(split('{text}', ' '), '') AS ARRAY<DOUBLE>)"
 
 
 def uniform_draw(seed: Column | int, *identity: Column | str) -> Column:

@@ -18,7 +18,8 @@ CSV_RECORD = rf"\A{CSV_FIELD}(?:,{CSV_FIELD})*+\z"
 
 def parse_decimal(text: Column | str) -> Column:
     """The finite decimal number that the text spells, spaces around it aside; else null."""
-    return finite(_matching(text, DECIMAL).try_cast("double"))
+    text = as_column(text)
+    return F.when(text.rlike(DECIMAL), finite(text.try_cast("double")))
 
 
 def parse_money(text: Column | str) -> Column:
@@ -28,7 +29,8 @@ def parse_money(text: Column | str) -> Column:
 
 def parse_date(text: Column | str) -> Column:
     """The real ``yyyy-MM-dd`` date that the text spells, spaces around it aside; else null."""
-    return _matching(text, ISO_DATE).try_cast("date")
+    text = as_column(text)
+    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
 def csv_fields(line: Column | str) -> Column:
@@ -44,8 +46,3 @@ def unquote(field: Column) -> Column:
     """The text of one of ``csv_fields``; null if it is empty."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
-
-
-def _matching(text: Column | str, pattern: str) -> Column:
-    text = as_column(text)
-    return F.when(text.rlike(pattern), text)

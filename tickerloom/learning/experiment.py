@@ -1,4 +1,4 @@
-"""A dataset stored in time order, with its walk-forward folds."""
+"""A stored dataset with its walk-forward folds."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,16 +7,9 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from tickerloom.columns import MAIN_TARGET
-from tickerloom.learning.folds import (
-    N_FOLDS,
-    Fold,
-    held_out_rows,
-    most_recent,
-    row_folds,
-    with_ordinal,
-)
+from tickerloom.learning.folds import N_FOLDS, Fold, held_out_rows, row_folds
+from tickerloom.learning.time_order import most_recent
 from tickerloom.learning.trials import Fit, Learner, fit_trials, trials_for
-from tickerloom.storage import materialize
 
 NO_ROWS = Fold(0, train="false", test="false")
 
@@ -30,13 +23,9 @@ class Experiment:
 
     @classmethod
     def over(cls, dataset: DataFrame, n_folds: int = N_FOLDS, latest: int | None = None) -> Self:
-        """Order and store the dataset, or only its ``latest`` rows.
-
-        The files are clustered by ``ordinal``, so a fold's condition skips the rest of them.
-        """
-        ordered = with_ordinal(dataset) if latest is None else most_recent(dataset, latest)
-        rows = materialize(ordered)
-        return cls(rows, row_folds(rows.count(), n_folds))
+        """Split a stored dataset, or only its ``latest`` rows."""
+        rows = dataset if latest is None else most_recent(dataset, latest)
+        return cls(rows, row_folds(rows, n_folds))
 
     @property
     def last_fold(self) -> Fold:

@@ -1,21 +1,19 @@
-"""Put the dataset in time order and split it for walk-forward validation.
+"""Split the dataset for walk-forward validation.
 
-A fold is a pair of conditions on one stored table, so no fold copies any rows.
+A fold is a pair of conditions on one stored table, so no fold copies or sorts any rows.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.columns import FEATURES, TIME_ORDER
-from tickerloom.operators.ordering import number_rows
+from tickerloom.columns import FEATURES
+from tickerloom.learning.time_order import TimeOrder
 from tickerloom.operators.shape import record
 
 N_FOLDS = 3
-QUICK_RUN_ROWS = 150_000
 
 
 @dataclass(frozen=True)
@@ -33,38 +31,17 @@ def feature_vector() -> Column:
     return F.expr(f"array({', '.join(FEATURES)})").cast("array<double>").alias("features")
 
 
-def with_ordinal(dataset: DataFrame) -> DataFrame:
-    """Add ``ordinal``, which numbers all rows from 0 by date, then ticker."""
-    numbered = number_rows(dataset, TIME_ORDER)
-    return numbered.select((F.col("position") - 1).alias("ordinal"), "*").drop("position", "n_rows")
-
-
-def most_recent(dataset: DataFrame, size: int = QUICK_RUN_ROWS) -> DataFrame:
-    """The last ``size`` rows of a stored dataset, with a fresh ``ordinal``.
-
-    Row counts per date show how far back they reach, so older dates are never sorted.
-    """
-    days = sorted(dataset.groupBy("trade_date").count().collect(), reverse=True)
-    reach = accumulate(day["count"] for day in days)
-    first_day = next((day.trade_date for day, rows in zip(days, reach) if rows >= size), None)
-    recent = dataset if first_day is None else dataset.where(F.col("trade_date") >= first_day)
-    skipped = F.greatest(F.col("n_rows") - size, F.lit(0))
-    return (
-        number_rows(recent, TIME_ORDER)
-        .select((F.col("position") - 1 - skipped).alias("ordinal"), "*")
-        .where(F.col("ordinal") >= 0)
-        .drop("position", "n_rows")
-    )
-
-
-def row_folds(n_rows: int, n_folds: int = N_FOLDS) -> list[Fold]:
-    """Expanding folds over ``ordinal``: equal test sets at the end, trained on all rows before.
+def row_folds(dataset: DataFrame, n_folds: int = N_FOLDS) -> list[Fold]:
+    """Expanding folds of a stored table: equal test sets at the end, each trained on all before.
 
     They split rows, so a date can lie on both sides. Too few rows give no folds.
     """
+    order = TimeOrder(dataset)
+    spans = _test_spans(order.n_rows, n_folds)
+    first = order.first_rows({edge for span in spans for edge in (span.start, span.stop)})
     return [
-        Fold(number, f"ordinal < {span.start}", f"ordinal BETWEEN {span.start} AND {span[-1]}")
-        for number, span in enumerate(_test_spans(n_rows, n_folds), start=1)
+        Fold(number, first[span.start], f"{first[span.stop]} AND NOT {first[span.start]}")
+        for number, span in enumerate(spans, start=1)
     ]
 
 

@@ -20,6 +20,7 @@ from tickerloom.learning.logistic import Logistic, coefficient_table
 from tickerloom.learning.look_ahead import compare_setups
 from tickerloom.learning.picks import latest_picks
 from tickerloom.learning.scaling import scaling_report
+from tickerloom.learning.time_order import most_recent, with_ordinal
 from tickerloom.learning.trees import Boosted, Forest
 from tickerloom.learning.trials import Learner, score_fits
 from tickerloom.market import TableMarket
@@ -35,20 +36,20 @@ SAMPLE_SEED = 42
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset in training order, with each row's features packed into one array."""
     packed = TableMarket(spark, data_dir).dataset().select(*KEY, *OUTCOMES, folds.feature_vector())
-    return folds.with_ordinal(packed)
+    return with_ordinal(materialize(packed))
 
 
 def latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent 150,000 training rows, numbered afresh, for a quick experiment."""
     dataset = TableMarket(spark, data_dir).dataset()
     outcome = [RETURN_OF_TARGET[MAIN_TARGET], MAIN_TARGET]
-    return folds.most_recent(materialize(dataset.select(*KEY, *outcome)))
+    return with_ordinal(most_recent(materialize(dataset.select(*KEY, *outcome))))
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of three expanding training sets and of the test set that follows each."""
     experiment = _experiment(spark, data_dir, *KEY)
-    roles = folds.with_fold_roles(experiment.rows, experiment.folds)
+    roles = folds.with_fold_roles(with_ordinal(experiment.rows), experiment.folds)
     return roles.select("fold", *KEY, "ordinal", "fold_role")
 
 
@@ -79,8 +80,9 @@ def exact_size_samples(spark: SparkSession, data_dir: str) -> DataFrame:
         "boosting": (experiment.last_fold.train, BOOSTING_SAMPLE_ROWS),
         "explanation": (experiment.last_fold.test, EXPLANATION_SAMPLE_ROWS),
     }
+    numbered = with_ordinal(experiment.rows)
     return union_all(
-        sample_exact(experiment.rows.where(condition), KEY, size, SAMPLE_SEED).select(
+        sample_exact(numbered.where(condition), KEY, size, SAMPLE_SEED).select(
             F.lit(name).alias("sample_name"), *KEY, "ordinal"
         )
         for name, (condition, size) in sources.items()
@@ -196,7 +198,7 @@ def shapley_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 def _experiment(spark: SparkSession, data_dir: str, *only: str) -> Experiment:
     """The walk-forward experiment on the whole dataset, or on ``only`` some of its columns."""
     dataset = TableMarket(spark, data_dir).dataset()
-    return Experiment.over(dataset.select(*only) if only else dataset)
+    return Experiment.over(materialize(dataset.select(*only) if only else dataset))
 
 
 def _walk_forward_scores(experiment: Experiment, learner: Learner) -> DataFrame:

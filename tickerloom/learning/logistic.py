@@ -48,7 +48,7 @@ class Logistic:
 
     name: ClassVar[str] = "logistic"
     max_iterations: int = 1_000
-    tolerance: float = 1e-9
+    tolerance: float = 1e-8
 
     def fit(self, dataset: DataFrame, sizes: Mapping[Trial, int]) -> list[LogisticModel]:
         trials = list(sizes)

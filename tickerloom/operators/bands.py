@@ -5,12 +5,10 @@ between ``c0`` and ``c1``, and so on. With quantiles as cut points, an even band
 share of all rows, and a value too frequent for that has an odd band to itself.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numeric import double_array
+from tickerloom.functions.numeric import double_array_sql
 
 BANDS_PER_PARTITION = 4
 
@@ -25,22 +23,20 @@ def with_even_bands(rows: DataFrame, value: str) -> DataFrame:
     n_bands = BANDS_PER_PARTITION * partitions
     shares = [step / n_bands for step in range(1, n_bands)]
     cuts = sorted(set(rows.approxQuantile(value, shares, 0.5 / n_bands)))
-    return with_bands(rows, value, double_array(cuts), len(cuts))
+    return with_bands(rows, value, double_array_sql(cuts), len(cuts))
 
 
-def with_bands(rows: DataFrame, value: str, cuts: Column, max_cuts: int) -> DataFrame:
-    """Add ``band`` for a sorted array of at most ``max_cuts`` cut points.
+def with_bands(rows: DataFrame, value: str, cuts: str, max_cuts: int) -> DataFrame:
+    """Add ``band``, given SQL for a sorted array of at most ``max_cuts`` cut points.
 
     The binary search is one projection per step, which keeps it in generated code.
     """
-    passed = F.col("band")
     rows = rows.withColumn("band", F.lit(0))
-    for power in reversed(range(math.ceil(math.log2(max_cuts + 1)))):
+    for power in reversed(range(max_cuts.bit_length())):
         step = 2**power
-        beyond = F.col(value) > F.get(cuts, passed + (step - 1))
-        rows = rows.withColumn("band", passed + F.when(beyond, step).otherwise(0))
-    on_cut = F.col(value).eqNullSafe(F.get(cuts, passed))
-    return rows.withColumn("band", 2 * passed + on_cut.cast("int"))
+        passed = f"IF({value} > get({cuts}, band + {step - 1}), band + {step}, band)"
+        rows = rows.withColumn("band", F.expr(passed))
+    return rows.withColumn("band", F.expr(f"2 * band + int({value} <=> get({cuts}, band))"))
 
 
 def holds_one_value() -> Column:

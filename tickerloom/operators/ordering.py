@@ -20,7 +20,8 @@ def number_rows(
     """Add ``position``, from 1 in the given order within each group, and the group's ``n_rows``.
 
     The sorted rows are stored, because range boundaries are sampled and would differ between the
-    pass that counts the slices and the pass that numbers them.
+    pass that counts the slices and the pass that numbers them. Sampling repeats the input's last
+    stage, so store a costly input first.
     """
     sort_key = [*by, *order]
     sliced = (

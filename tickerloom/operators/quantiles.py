@@ -6,12 +6,11 @@ which bands hold the wanted positions, and only the distinct values of those ban
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numeric import whole_quotient
 from tickerloom.operators.bands import with_even_bands
-from tickerloom.operators.shape import named, stack
+from tickerloom.operators.shape import stack
 
 
 def daily_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
@@ -24,12 +23,12 @@ def daily_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[
     """
     group = ["trade_date", "measure"]
     cell = [*group, "band"]
-    hundredths = {percent: (F.col("n_values") - 1) * percent for percent in percents}
     positions = {
-        f"{side}_{percent}": whole_quotient(hundredths[percent] + carry, 100)
+        f"{side}_{percent}": f"((n_values - 1) * {percent} + {carry}) div 100"
         for percent in percents
         for side, carry in (("lower", 0), ("upper", 99))
     }
+    holds = {name: f"{at} BETWEEN start AND start + count - 1" for name, at in positions.items()}
 
     banded = with_even_bands(stack(rows, ["trade_date"], columns), "value")
     by_band = Window.partitionBy(*group).orderBy("band")
@@ -38,31 +37,23 @@ def daily_quantiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[
         .count()
         .withColumn("start", F.sum("count").over(by_band) - F.col("count"))
         .withColumn("n_values", F.sum("count").over(Window.partitionBy(*group)))
-        .where(F.array_contains(F.array(*map(_spans, positions.values())), True))
+        .where(" OR ".join(holds.values()))
         .drop("count")
     )
 
     # At most two bands per date, column and percent are wanted, so the calendar bounds this side.
     candidates = banded.join(F.broadcast(wanted_bands), cell)
     by_value = Window.partitionBy(*cell).orderBy("value")
-    neighbours = {
-        name: F.max(F.when(_spans(position), F.col("value")))
-        for name, position in positions.items()
-    }
+    neighbours = [F.expr(f"max(IF({test}, value, NULL)) AS {name}") for name, test in holds.items()]
+    quantiles = [
+        f"lower_{p} + (upper_{p} - lower_{p}) * ((n_values - 1) * {p} % 100 / 100) AS quantile_{p}"
+        for p in percents
+    ]
     return (
         candidates.groupBy(*cell, "n_values", "start", "value")
         .count()
         .withColumn("start", F.col("start") + F.sum("count").over(by_value) - F.col("count"))
         .groupBy(*group, "n_values")
-        .agg(*named(neighbours))
-        .withColumns({f"quantile_{p}": _interpolate(p, hundredths[p] % 100) for p in percents})
+        .agg(*neighbours)
+        .selectExpr("*", *quantiles)
     )
-
-
-def _spans(position: Column) -> Column:
-    return (F.col("start") <= position) & (position < F.col("start") + F.col("count"))
-
-
-def _interpolate(percent: int, hundredths_past_lower: Column) -> Column:
-    lower, upper = F.col(f"lower_{percent}"), F.col(f"upper_{percent}")
-    return lower + (upper - lower) * (hundredths_past_lower / 100)

@@ -23,10 +23,11 @@ from tickerloom.evaluation.scored import MODEL_FOLD
 from tickerloom.learning import shapley
 from tickerloom.learning.baselines import score_baselines
 from tickerloom.learning.experiment import Experiment
-from tickerloom.learning.folds import N_FOLDS, QUICK_RUN_ROWS, fold_spans
+from tickerloom.learning.folds import N_FOLDS, fold_spans
 from tickerloom.learning.importance import gain_importance, shuffle_importance
 from tickerloom.learning.learning_curve import learning_curves
 from tickerloom.learning.logistic import Logistic
+from tickerloom.learning.time_order import QUICK_RUN_ROWS
 from tickerloom.learning.trees import Boosted, Forest
 from tickerloom.learning.trials import Fit, Learner, score_fits
 from tickerloom.storage import write_table

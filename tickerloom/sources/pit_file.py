@@ -30,9 +30,10 @@ def parse_pit_lines(lines: DataFrame, layout: Mapping[str, str] = STANDARD_LAYOU
     fields = F.col("fields")
     text = {name: unquote(F.get(fields, index)) for index, name in enumerate(layout)}
     is_header = text["trade_date"].eqNullSafe("Date")
+    # Exploding one element keeps later filters from each splitting the line all over again.
     records = (
         lines.where(F.col("line_text") != "")
-        .withColumn("fields", csv_fields("line_text"))
+        .select("line_no", F.explode(F.array(csv_fields("line_text"))).alias("fields"))
         .where((F.array_size(fields) <= len(layout)) & ~is_header)
         .select("line_no", *named(text))
     )
