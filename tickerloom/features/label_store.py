@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.columns import HORIZONS, KEY, TOP_PERCENTS, forward_return_name, target_name
+from tickerloom.columns import (
+    HORIZONS,
+    KEY,
+    TIME_ORDER,
+    TOP_PERCENTS,
+    forward_return_name,
+    target_name,
+)
 from tickerloom.features.labels import with_forward_returns, with_label_date, with_labels
 from tickerloom.sources.upsert_table import UpsertTable
 from tickerloom.storage import materialize
@@ -19,7 +26,7 @@ class LabelStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, horizons: Sequence[int] = HORIZONS) -> None:
-        self.table = UpsertTable(spark, path, KEY)
+        self.table = UpsertTable(spark, path, TIME_ORDER)
         self._horizons = horizons
         self._returns = ["label_date", *map(forward_return_name, horizons)]
         self._targets = [target_name(h, top) for h in horizons for top in TOP_PERCENTS]

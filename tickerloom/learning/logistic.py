@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import FEATURES
 from tickerloom.learning.scaling import feature_moments
-from tickerloom.learning.trials import Fit, Trial
+from tickerloom.learning.trials import Census, Fit, Trial
 
 TERMS = (*FEATURES, "intercept")
 PENALTY = np.array([1.0] * len(FEATURES) + [0.0])
@@ -50,11 +50,10 @@ class Logistic:
     max_iterations: int = 1_000
     tolerance: float = 1e-8
 
-    def fit(self, dataset: DataFrame, sizes: Mapping[Trial, int]) -> list[LogisticModel]:
-        trials = list(sizes)
+    def fit(self, dataset: DataFrame, trials: Mapping[Trial, Census]) -> list[LogisticModel]:
         searches = {
             trial: _NewtonSearch(mean, unit)
-            for trial, (mean, unit) in zip(trials, _scalers(dataset, trials))
+            for trial, (mean, unit) in zip(trials, _scalers(dataset, list(trials)))
         }
         for _ in range(self.max_iterations):
             active = {trial: search for trial, search in searches.items() if not search.converged}

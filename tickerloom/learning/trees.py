@@ -1,6 +1,5 @@
 """The random forest and the gradient-boosted trees, both trained by MLlib on all training rows."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -21,12 +20,9 @@ from pyspark.sql import functions as F
 from tickerloom.columns import KEY
 from tickerloom.concurrency import run_together
 from tickerloom.learning.folds import feature_vector
-from tickerloom.learning.trials import Trial
+from tickerloom.learning.trials import Census, Trial, partitions_for
 from tickerloom.storage import scratch_path, shared_folder
 
-SMALL_PARTITION_ROWS = 10_000
-MAX_PARTITION_ROWS = 500_000
-
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -64,25 +60,26 @@ class TreeModel:
 
 
 class _TreeLearner(ABC):
-    def fit(self, dataset: DataFrame, sizes: Mapping[Trial, int]) -> list[TreeModel]:
+    def fit(self, dataset: DataFrame, trials: Mapping[Trial, Census]) -> list[TreeModel]:
         spark = dataset.sparkSession
         shared_folder(spark)  # MLlib checkpoints there, to keep boosting's lineage short.
-        return run_together(spark, [partial(self._fit_one, dataset, *job) for job in sizes.items()])
+        fits = [partial(self._fit_one, dataset, trial, census) for trial, census in trials.items()]
+        return run_together(spark, fits)
 
-    def _fit_one(self, dataset: DataFrame, trial: Trial, n_rows: int) -> TreeModel:
+    def _fit_one(self, dataset: DataFrame, trial: Trial, census: Census) -> TreeModel:
         # MLlib seeds its draws per partition. A layout that follows from the rows alone makes the
         # model the same on any cluster and for any physical order of the dataset.
         rows = (
             dataset.where(trial.fold.train)
             .select(*KEY, F.col(trial.target).alias("label"), feature_vector())
-            .repartition(_partitions_for(n_rows), *KEY)
+            .repartition(partitions_for(census.n_train), *KEY)
             .sortWithinPartitions(*KEY)
             .select("label", array_to_vector("features").alias("_vector"))
         )
-        return TreeModel(self._estimator(rows, n_rows).fit(rows))
+        return TreeModel(self._estimator(census).fit(rows))
 
     @abstractmethod
-    def _estimator(self, rows: DataFrame, n_rows: int) -> Estimator:
+    def _estimator(self, census: Census) -> Estimator:
         """The MLlib estimator for these training rows."""
 
 
@@ -102,7 +99,7 @@ class Forest(_TreeLearner):
     bins: int = 16
     seed: int = 42
 
-    def _estimator(self, rows: DataFrame, n_rows: int) -> Estimator:
+    def _estimator(self, census: Census) -> Estimator:
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
@@ -136,9 +133,9 @@ class Boosted(_TreeLearner):
     bins: int = 16
     seed: int = 42
 
-    def _estimator(self, rows: DataFrame, n_rows: int) -> Estimator:
+    def _estimator(self, census: Census) -> Estimator:
         # MLlib's residuals are four times the label minus the probability.
-        residual_variance = 16 * rows.agg(F.var_pop("label")).first()[0]
+        residual_variance = 16 * census.positive_share * (1 - census.positive_share)
         return GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
@@ -146,13 +143,8 @@ class Boosted(_TreeLearner):
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             minInstancesPerNode=self.min_leaf_rows,
-            minInfoGain=self.split_penalty * residual_variance / (self.row_share * n_rows),
+            minInfoGain=self.split_penalty * residual_variance / (self.row_share * census.n_train),
             maxBins=self.bins,
             seed=self.seed,
             featuresCol="_vector",
         )
-
-
-def _partitions_for(n_rows: int) -> int:
-    """Few partitions for few rows, as each costs a task per tree level, but never huge ones."""
-    return math.ceil(max(math.sqrt(n_rows / SMALL_PARTITION_ROWS), n_rows / MAX_PARTITION_ROWS))

@@ -1,5 +1,6 @@
 """Fit one kind of model to many targets and folds of a stored dataset, and score the test rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
@@ -18,6 +19,8 @@ SCORED_SCHEMA = """
     ticker string, trade_date date, true_label int, realized_return double, score double,
     prediction int
 """
+SMALL_PARTITION_ROWS = 10_000
+MAX_PARTITION_ROWS = 500_000
 
 
 class Trial(NamedTuple):
@@ -32,6 +35,19 @@ class Trial(NamedTuple):
         return f"IF({self.fold.train}, {self.target}, NULL)"
 
 
+class Census(NamedTuple):
+    """How many rows a trial trains on, how many of them have label 1, and how many it tests."""
+
+    n_train: int
+    n_positive: int
+    n_test: int
+
+    @property
+    def positive_share(self) -> float:
+        """The mean training label."""
+        return self.n_positive / self.n_train
+
+
 class Model(Protocol):
     """A fitted classifier."""
 
@@ -44,8 +60,8 @@ class Learner(Protocol):
 
     name: str
 
-    def fit(self, dataset: DataFrame, sizes: Mapping[Trial, int]) -> list[Model]:
-        """A model for each trial, given its number of training rows. They hold both classes."""
+    def fit(self, dataset: DataFrame, trials: Mapping[Trial, Census]) -> list[Model]:
+        """A model for each trial, in order. The training rows of each hold both classes."""
 
 
 @dataclass(frozen=True)
@@ -66,6 +82,7 @@ class Fit:
     target: str
     fold: Fold
     n_train: int
+    n_test: int
     model: Model
 
     def tag(self, rows: DataFrame) -> DataFrame:
@@ -80,8 +97,8 @@ class Fit:
 
     def score_test_rows(self, dataset: DataFrame) -> DataFrame:
         """The scored table of the fold's test rows."""
-        rows = self.model.score(dataset.where(self.fold.test).select("*", feature_vector()))
-        scored = rows.selectExpr(
+        test = dataset.where(self.fold.test).coalesce(partitions_for(self.n_test))
+        scored = self.model.score(test.select("*", feature_vector())).selectExpr(
             f"{self.fold.train} AS in_training",
             *KEY,
             f"{self.target} AS true_label",
@@ -98,17 +115,16 @@ def trials_for(targets: Sequence[str], folds: Sequence[Fold]) -> list[Trial]:
 
 def fit_trials(learner: Learner, dataset: DataFrame, trials: Sequence[Trial]) -> list[Fit]:
     """Fit each trial that has training rows, on all of those rows and no others."""
-    if not trials:
-        return []
-    census = [f"struct(count({t.training_label}), sum({t.training_label}))" for t in trials]
-    counts = dict(zip(trials, dataset.selectExpr(*census).first()))
-    sizes = {trial: n for trial, (n, positives) in counts.items() if n and 0 < positives < n}
-    models = dict(zip(sizes, learner.fit(dataset, sizes))) if sizes else {}
-    return [
-        Fit(learner.name, *trial, n, models.get(trial) or ConstantModel(positives / n))
-        for trial, (n, positives) in counts.items()
-        if n
-    ]
+    counted = {trial: census for trial, census in _count_rows(dataset, trials) if census.n_train}
+    # The largest fits start first, so that none of them is left running alone at the end.
+    by_size = sorted(counted.items(), key=lambda item: -item[1].n_train)
+    mixed = {trial: census for trial, census in by_size if 0 < census.positive_share < 1}
+    models = dict(zip(mixed, learner.fit(dataset, mixed))) if mixed else {}
+    fits = []
+    for trial, census in counted.items():
+        model = models.get(trial, ConstantModel(census.positive_share))
+        fits.append(Fit(learner.name, *trial, census.n_train, census.n_test, model))
+    return fits
 
 
 def score_fits(dataset: DataFrame, fits: Sequence[Fit]) -> DataFrame:
@@ -116,3 +132,17 @@ def score_fits(dataset: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     if not fits:
         return dataset.sparkSession.createDataFrame([], SCORED_SCHEMA)
     return materialize_parts([fit.score_test_rows(dataset) for fit in fits])
+
+
+def partitions_for(n_rows: int) -> int:
+    """Few partitions for few rows, since every task has to unpack the model, but no huge ones."""
+    return math.ceil(max(1, math.sqrt(n_rows / SMALL_PARTITION_ROWS), n_rows / MAX_PARTITION_ROWS))
+
+
+def _count_rows(dataset: DataFrame, trials: Sequence[Trial]) -> list[tuple[Trial, Census]]:
+    counts = [
+        f"array(count({t.training_label}), sum({t.training_label}), count_if({t.fold.test}))"
+        for t in trials
+    ]
+    results = dataset.selectExpr(*counts).first() if trials else []
+    return [(trial, Census(*result)) for trial, result in zip(trials, results)]

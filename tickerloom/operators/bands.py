@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numeric import double_array_sql
 
 BANDS_PER_PARTITION = 4
+PROBED_SHARE = 0.1
 
 
 def with_even_bands(rows: DataFrame, value: str) -> DataFrame:
     """Add ``band``, with several bands per shuffle partition. Values must be finite.
 
-    The cut points come from a sketch, which takes a pass over ``rows``. They enter the plan as
-    constants, so every later pass and every retry sees the same bands.
+    The cut points are estimated in a pass over ``rows``. They decide how even the bands are, never
+    a result. They enter the plan as constants, so later passes and retries see the same bands.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_bands = BANDS_PER_PARTITION * partitions
     shares = [step / n_bands for step in range(1, n_bands)]
-    cuts = sorted(set(rows.approxQuantile(value, shares, 0.5 / n_bands)))
+    probe = rows.select(value).sample(PROBED_SHARE, seed=0)
+    cuts = sorted(set(probe.approxQuantile(value, shares, 0.5 / n_bands)))
     return with_bands(rows, value, double_array_sql(cuts), len(cuts))
 
 
