@@ -52,7 +52,7 @@ def company_profiles(panel: DataFrame) -> DataFrame:
     """
     per_ticker = panel.groupBy("ticker", "sector", *SNAPSHOT_FIGURES)
     companies = with_company_ratios(materialize(per_ticker.agg(F.count("*").alias("n_rows"))))
-    moments = peer_moments(with_company_ratios(panel), ["sector"], SECTOR_MEASURES)
+    moments = materialize(peer_moments(with_company_ratios(panel), ["sector"], SECTOR_MEASURES))
     ranks = mean_ranks(companies, "ticker", _ranked_measures(), weight="n_rows")
     return (
         with_zscores(companies, moments, ["sector"], MEASURE_OF_SECTOR_FEATURE)

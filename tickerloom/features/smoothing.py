@@ -10,7 +10,6 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -49,27 +48,45 @@ def _smooth_batches(
     batches: Iterator[pa.RecordBatch], spans: Sequence[int], macd: MacdSpans | None
 ) -> Iterator[pa.RecordBatch]:
     """Extend each batch. The last ticker's prices are held over, as the next may continue it."""
-    held_over = None
+    held_over = []
     for batch in batches:
-        fresh = batch.select(["ticker", "adj_close"]).to_pandas()
-        rows = pd.concat([held_over, fresh], ignore_index=True)
-        tickers, _ = pd.factorize(rows["ticker"], use_na_sentinel=False)
-        for name, values in _indicators(tickers, rows["adj_close"].to_numpy(), spans, macd).items():
-            own = values[-len(fresh) :]
+        rows = pa.Table.from_batches([*held_over, batch.select(["ticker", "adj_close"])])
+        tickers = rows["ticker"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        starts = np.searchsorted(tickers, tickers)
+        for name, values in _indicators(rows["adj_close"].to_numpy(), starts, spans, macd).items():
+            own = values[-len(batch) :]
             batch = batch.append_column(name, pa.array(own, mask=~np.isfinite(own)))
-        held_over = rows[tickers == tickers[-1]]
+        held_over = rows.slice(starts[-1]).to_batches()
         yield batch
 
 
 def _indicators(
-    tickers: np.ndarray, prices: np.ndarray, spans: Sequence[int], macd: MacdSpans | None
+    prices: np.ndarray, starts: np.ndarray, spans: Sequence[int], macd: MacdSpans | None
 ) -> dict[str, np.ndarray]:
-    def average(values: np.ndarray, span: int) -> np.ndarray:
-        return pd.Series(values).groupby(tickers).ewm(span=span, adjust=False).mean().to_numpy()
-
-    columns = {f"ema{span}": average(prices, span) for span in spans}
+    columns = {f"ema{span}": _average(prices, starts, span) for span in spans}
     if macd:
-        line = average(prices, macd.fast) - average(prices, macd.slow)
-        signal = average(line, macd.signal)
+        line = _average(prices, starts, macd.fast) - _average(prices, starts, macd.slow)
+        signal = _average(line, starts, macd.signal)
         columns.update(zip(MACD_COLUMNS, (line, signal, line - signal)))
     return columns
+
+
+def _average(values: np.ndarray, starts: np.ndarray, span: int) -> np.ndarray:
+    """The exponential average of series laid end to end; ``starts`` has each row's first row.
+
+    A row's average is its own part plus ``keep`` times the one before. Substituting that into
+    itself doubles how far back it reaches, so a dozen array steps finish all series together.
+    """
+    alpha, row, known = 2 / (span + 1), np.arange(len(values)), np.isfinite(values)
+    latest = np.maximum.accumulate(np.where(known, row, -1))
+    previous = np.r_[-1, latest[:-1]]
+    begun = latest >= starts
+    old_weight = np.where(previous >= starts, (1 - alpha) ** (row - previous), 0.0)
+    keep = np.where(known, old_weight / (old_weight + alpha), begun)
+    average = (1 - keep) * np.where(known, values, 0.0)
+    reach = 1
+    while keep.any():
+        average[reach:] += keep[reach:] * average[:-reach]
+        keep[reach:] = keep[reach:] * keep[:-reach]
+        reach *= 2
+    return np.where(begun, average, np.nan)

@@ -24,7 +24,7 @@ def parse_decimal(text: Column | str) -> Column:
 
 def parse_money(text: Column | str) -> Column:
     """Like ``parse_decimal``, after removing dollar signs and thousands commas."""
-    return parse_decimal(F.translate(text, "$,", ""))
+    return parse_decimal(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
 
 
 def parse_date(text: Column | str) -> Column:

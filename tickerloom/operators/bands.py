@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numeric import double_array_sql
+from tickerloom.operators.shape import evaluated_once
 
 BANDS_PER_PARTITION = 4
 PROBED_SHARE = 0.1
@@ -38,7 +39,8 @@ def with_bands(rows: DataFrame, value: str, cuts: str, max_cuts: int) -> DataFra
         step = 2**power
         passed = f"IF({value} > get({cuts}, band + {step - 1}), band + {step}, band)"
         rows = rows.withColumn("band", F.expr(passed))
-    return rows.withColumn("band", F.expr(f"2 * band + int({value} <=> get({cuts}, band))"))
+    band = F.expr(f"2 * band + int({value} <=> get({cuts}, band))")
+    return rows.withColumn("band", evaluated_once(band))
 
 
 def holds_one_value() -> Column:

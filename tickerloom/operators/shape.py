@@ -31,6 +31,15 @@ def record(**fields: Column | str) -> Column:
     return F.struct(*named(fields))
 
 
+def evaluated_once(value: Column) -> Column:
+    """The value, computed once per row however often later steps mention it.
+
+    Spark pushes a filter below a projection by copying the projection's expression into every
+    mention. It does not push past a generator, and exploding one element is one.
+    """
+    return F.explode(F.array(value))
+
+
 def stack(rows: DataFrame, keep: Sequence[str], values: Iterable[Column | str]) -> DataFrame:
     """One row per input row and non-null value: ``keep``, ``value`` and its index ``measure``.
 

@@ -25,7 +25,11 @@ def peer_moments(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) ->
 def with_zscores(
     rows: DataFrame, moments: DataFrame, by: Sequence[str], measure_of: Mapping[str, str]
 ) -> DataFrame:
-    """Add each key of ``measure_of`` as the z-score of its measure; null for a null group key."""
+    """Add each key of ``measure_of`` as the z-score of its measure; null for a null group key.
+
+    Pass stored ``moments``. Spark then broadcasts them if they are small, and otherwise its
+    adaptive skew join can split a hot group.
+    """
     scores = {
         name: ratio(F.col(measure) - F.col(f"{measure}_mean"), f"{measure}_std")
         for name, measure in measure_of.items()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import ACCOUNTING_FIGURES, KEY
 from tickerloom.functions.text import csv_fields, parse_date, parse_decimal, unquote
-from tickerloom.operators.shape import named
+from tickerloom.operators.shape import evaluated_once, named
 
 # The usual fields of the file, in order, with their types.
 STANDARD_LAYOUT = {
@@ -30,10 +30,9 @@ def parse_pit_lines(lines: DataFrame, layout: Mapping[str, str] = STANDARD_LAYOU
     fields = F.col("fields")
     text = {name: unquote(F.get(fields, index)) for index, name in enumerate(layout)}
     is_header = text["trade_date"].eqNullSafe("Date")
-    # Exploding one element keeps later filters from each splitting the line all over again.
     records = (
         lines.where(F.col("line_text") != "")
-        .select("line_no", F.explode(F.array(csv_fields("line_text"))).alias("fields"))
+        .select("line_no", evaluated_once(csv_fields("line_text")).alias("fields"))
         .where((F.array_size(fields) <= len(layout)) & ~is_header)
         .select("line_no", *named(text))
     )
