@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.columns import HORIZONS, SECTOR_FEATURES
-from tickerloom.features.dataset import DATASET_COLUMNS
+from tickerloom.features.dataset import DATASET_COLUMNS, WARM_UP_ROWS
 from tickerloom.operators.series import so_far
 from tickerloom.operators.shape import named, record
 from tickerloom.panel.membership import with_membership
 
-# The rows that the longest window, the 60-day volatility, needs before it has a value.
-WARM_UP_ROWS = 60
 SNAPSHOT_DEPENDENT = (
     *SECTOR_FEATURES,
     "div_yield",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.audits import coverage, prices, signals
 from tickerloom.columns import ACCOUNTING_FIGURES, FEATURE_PERIOD, KEY, OUTCOMES, STUDY_PERIOD
 from tickerloom.features.dataset import candidate_rows, complete_rows
+from tickerloom.learning.folds import row_folds
 from tickerloom.market import TableMarket
 from tickerloom.panel.assembly import join_attributes_asof
 from tickerloom.panel.membership import membership_changes
@@ -61,6 +62,12 @@ def signal_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.decile_returns(materialize(needed))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features look different in a fold's test rows than in the rows its models saw."""
+    dataset = materialize(TableMarket(spark, data_dir).dataset())
+    return signals.drift_per_feature(dataset, row_folds(dataset))
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of every feature, to inspect tails and to choose bin edges."""
     return signals.sketched_percentiles(TableMarket(spark, data_dir).dataset())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.columns import FEATURES, MAIN_TARGET, RETURN_OF_TARGET, TARGETS
 from tickerloom.functions.numeric import double_array_sql, whole_quotient
 from tickerloom.learning.baselines import per_target
+from tickerloom.learning.folds import Fold
 from tickerloom.operators.ranking import tally
 from tickerloom.operators.shape import label_of, named, record, stack
 
@@ -94,6 +95,32 @@ def decile_returns(dataset: DataFrame, signals: Sequence[str] = STYLE_SIGNALS) -
     )
 
 
+def drift_per_feature(
+    dataset: DataFrame, folds: Sequence[Fold], features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """How far each feature of a stored dataset moves between a fold's training and test rows.
+
+    ``distance`` is the largest gap between the two cumulative distributions (Kolmogorov and
+    Smirnov), from 0 to 1. Each feature is ordered once for all folds.
+    """
+    if not folds:
+        return dataset.sparkSession.createDataFrame([], "fold int, feature string, distance double")
+    members, distances = {}, []
+    for fold in folds:
+        train, test = f"train_{fold.number}", f"test_{fold.number}"
+        members |= {train: F.expr(fold.train), test: F.expr(fold.test)}
+        gap = F.expr(f"abs({train}_below / {train}_total - {test}_below / {test}_total)")
+        distances.append(record(fold=F.lit(fold.number), distance=F.max(gap)))
+    values = stack(dataset.withColumns(members), list(members), features)
+    return (
+        tally(values, "value", ["measure"], {name: F.count_if(name) for name in members})
+        .groupBy("measure")
+        .agg(F.array(*distances).alias("distances"))
+        .select(label_of("measure", features).alias("feature"), F.inline("distances"))
+        .select("fold", "feature", "distance")
+    )
+
+
 def sketched_percentiles(dataset: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Percentiles 1 to 99 of each feature from one pass, each within 0.1% of its true rank."""
     shares = F.expr(double_array_sql(point / 100 for point in range(1, 100)))

@@ -74,14 +74,24 @@ def top_k_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_top_k_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The compounded result of holding each date's best tenth for one day.
+    """The compounded result of holding each date's best tenth for one day, before costs."""
+    return backtest.daily_backtest(_next_day_scores(spark, data_dir))
 
-    Only the next-day targets take part, since five-day returns overlap.
-    """
-    next_day = F.col("target_name").isin([target_name(1, top) for top in TOP_PERCENTS])
-    scored = scored_rows(read_table(spark, data_dir, "archived_scores")).where(next_day)
-    standing = keep_last(scored.drop("fold"), [*MODEL, *KEY], "row_no")
-    return backtest.daily_backtest(standing.drop("row_no"))
+
+def daily_net_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of the daily strategy when every trade costs 0.1%, and its drawdowns."""
+    return backtest.daily_backtest_after_costs(_next_day_scores(spark, data_dir))
+
+
+def daily_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, how well a model's scores order the realised returns, not just the labels."""
+    scored = scored_rows(read_table(spark, data_dir, "archived_scores"))
+    return over_time.rank_correlation(scored, identity="row_no")
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a model's scores can be read as probabilities, by tenth of the score range."""
+    return curves.calibration_points(_archive(spark, data_dir), MODEL)
 
 
 def monthly_model_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +127,10 @@ def export_results(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_rows(read_table(spark, data_dir, "archived_scores"))
+
+
+def _next_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One score per model, date and ticker. Five-day returns overlap and cannot be compounded."""
+    next_day = F.col("target_name").isin([target_name(1, top) for top in TOP_PERCENTS])
+    scored = scored_rows(read_table(spark, data_dir, "archived_scores")).where(next_day)
+    return keep_last(scored.drop("fold"), [*MODEL, *KEY], "row_no").drop("row_no")

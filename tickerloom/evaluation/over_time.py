@@ -1,10 +1,11 @@
-"""Whether a model's skill holds from month to month, and against other models day by day."""
+"""Whether a model's skill holds over time: by month, by day, and day by day against its rivals."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.evaluation.metrics import ranking_quality
 from tickerloom.evaluation.scored import MODEL
+from tickerloom.operators.ranking import mean_ranks
 from tickerloom.operators.shape import named
 from tickerloom.storage import materialize
 
@@ -29,6 +30,20 @@ def monthly_skill(scored: DataFrame) -> DataFrame:
     )
 
 
+def rank_correlation(scored: DataFrame, identity: str = "ticker") -> DataFrame:
+    """Per model and date, Spearman's correlation of score and return: the information coefficient.
+
+    Rows without a return are left out. It is null if all scores or all returns are equal.
+    ``identity`` tells a date's rows apart.
+    """
+    day = [*MODEL, "trade_date"]
+    measures = {"by_score": F.col("score"), "by_return": F.col("realized_return")}
+    ranks = mean_ranks(scored.dropna(subset="realized_return"), identity, measures, day)
+    spreads = F.stddev_pop("by_score") * F.stddev_pop("by_return")
+    correlation = F.try_divide(F.covar_pop("by_score", "by_return"), spreads)
+    return ranks.groupBy(*day).agg(F.count("*").alias("n_rows"), correlation.alias("correlation"))
+
+
 def paired_daily_comparison(scored: DataFrame) -> DataFrame:
     """A paired t-test of daily ROC AUC for each two models of a target.
 

@@ -27,20 +27,21 @@ from tickerloom.panel.assembly import join_companies
 from tickerloom.storage import materialize
 
 DATASET_COLUMNS = (*TIME_ORDER, *OUTCOMES, *FEATURES)
+# The earlier rows that the longest window, the 60-day volatility, needs before it has a value.
+WARM_UP_ROWS = 60
 
 
-def with_features(prices: DataFrame, profiles: DataFrame, period: Period) -> DataFrame:
+def with_features(prices: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add all features to rows of key, ``adj_close`` and filled ``volume``.
 
-    The rows are shuffled once, by ticker, while they are still narrow. Rows after ``period`` are
-    measured against its statistics and do not move them.
+    The rows are shuffled once, by ticker, while they are still narrow.
     """
     return (
         prices.transform(technical.with_trailing_returns)
         .transform(technical.with_volatility)
         .transform(technical.with_moving_averages)
         .transform(technical.with_relative_strength)
-        .transform(technical.with_volume_zscore, basis=period)
+        .transform(technical.with_volume_zscore)
         .transform(join_companies, profiles)
         .transform(with_daily_ratios)
         .transform(with_smoothed_prices)
@@ -59,7 +60,7 @@ def candidate_rows(panel: DataFrame, period: Period = FEATURE_PERIOD) -> DataFra
 
     def featured() -> DataFrame:
         ahead = with_label_date(with_forward_returns(prices), max(HORIZONS))
-        return with_features(ahead, materialize(company_profiles(rows)), period)
+        return with_features(ahead, materialize(company_profiles(rows)))
 
     def bars() -> DataFrame:
         return materialize(label_bars(materialize(forward_returns(prices))))

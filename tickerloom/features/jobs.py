@@ -15,7 +15,7 @@ from tickerloom.columns import (
 )
 from tickerloom.features import fundamentals, labels, point_in_time, technical
 from tickerloom.features.label_store import LabelStore
-from tickerloom.features.smoothing import with_smoothed_prices
+from tickerloom.features.smoothing import MACD_COLUMNS, with_smoothed_prices
 from tickerloom.functions.dates import calendar_parts
 from tickerloom.market import TableMarket
 from tickerloom.panel.assembly import fill_attributes, join_attributes_asof, join_companies
@@ -58,8 +58,9 @@ def refresh_labels(spark: SparkSession, data_dir: str, work_dir: str | None = No
         stored_labels.refresh(uncorrected.where(FEATURE_PERIOD.covers()))
     corrected = prices.merge(read_table(spark, data_dir, "price_corrections"))
     histories = prices.prices.lookup(corrected.where(FEATURE_PERIOD.covers()).select("ticker"))
+    closes = materialize(histories.where(FEATURE_PERIOD.covers()).select(*KEY, "adj_close"))
     return (
-        stored_labels.refresh(histories.where(FEATURE_PERIOD.covers()))
+        stored_labels.refresh(closes)
         .where(F.col("change_kind") != "repriced")
         .select(*KEY, "change_kind", "n_flipped", *OUTCOMES)
     )
@@ -88,7 +89,7 @@ def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macd_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12-26-9 MACD line, signal and histogram."""
-    return with_smoothed_prices(_closes(spark, data_dir), spans=()).drop("adj_close")
+    return with_smoothed_prices(_closes(spark, data_dir), spans=()).select(*KEY, *MACD_COLUMNS)
 
 
 def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,9 +32,10 @@ class LabelStore:
         self._targets = [target_name(h, top) for h in horizons for top in TOP_PERCENTS]
 
     def refresh(self, histories: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Take in the whole current price history of some tickers; return the rows that changed.
+        """Take in the stored, current prices of some tickers; return the rows that changed.
 
-        Returns are recomputed for those tickers only. Thresholds are recomputed only on dates
+        A ticker's rows must run to its latest date, from its first one or from any that has a
+        price. Returns are recomputed for these rows only. Thresholds are recomputed only on dates
         where a return moved, but there they can relabel any ticker.
         """
         dated = with_label_date(histories, max(self._horizons))
@@ -43,8 +44,9 @@ class LabelStore:
             labels = with_labels(materialize(fresh), self._horizons)
             return self.table.upsert(self._changes(labels, labels.limit(0)), batch_id)
 
-        moved = materialize(_differing(fresh, self.table.lookup(histories.select("ticker"))))
-        moved = moved.drop("old")
+        recent = F.col("trade_date") >= histories.agg(F.min("trade_date")).first()[0]
+        before = self.table.lookup(histories.select("ticker")).where(recent)
+        moved = materialize(_differing(fresh, before).drop("old"))
         stored = materialize(self.table.lookup(moved.select("trade_date")))
         unmoved = stored.select(*fresh.columns).join(moved, list(KEY), "left_anti")
         labels = with_labels(materialize(unmoved.unionByName(moved)), self._horizons)

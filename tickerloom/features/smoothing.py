@@ -28,32 +28,39 @@ class MacdSpans(NamedTuple):
 EMA_SPANS = (10, 20, 50)
 STANDARD_MACD = MacdSpans(fast=12, slow=26, signal=9)
 MACD_COLUMNS = ("macd_line", "macd_signal", "macd_hist")
+# The averages from which the standard indicators can be continued.
+CARRIED_AVERAGES = (*(f"ema{span}" for span in (*EMA_SPANS, *STANDARD_MACD[:2])), "macd_signal")
 
 
 def with_smoothed_prices(
     prices: DataFrame, spans: Sequence[int] = EMA_SPANS, macd: MacdSpans | None = STANDARD_MACD
 ) -> DataFrame:
-    """Add ``ema<span>`` of ``adj_close`` for each span and, unless ``macd`` is None, the MACD.
+    """Add ``ema<span>`` of ``adj_close`` for each span, and the MACD with its two averages.
 
     An average starts at the ticker's first price. It stands still on rows without a price, while
-    its weight against the next price keeps decaying.
+    its weight against the next price keeps decaying. Where the input already holds an average, it
+    is taken as given and continued.
     """
+    spans = list(dict.fromkeys([*spans, *((macd.fast, macd.slow) if macd else ())]))
     names = [*(f"ema{span}" for span in spans), *(MACD_COLUMNS if macd else ())]
-    schema = StructType([*prices.schema, *(StructField(name, DoubleType()) for name in names)])
+    added = [StructField(name, DoubleType()) for name in names]
+    smooth = partial(_smooth_batches, names=names, spans=spans, macd=macd)
     in_order = prices.repartition("ticker").sortWithinPartitions(*KEY)
-    return in_order.mapInArrow(partial(_smooth_batches, spans=spans, macd=macd), schema)
+    return in_order.mapInArrow(smooth, StructType([*prices.drop(*names).schema, *added]))
 
 
 def _smooth_batches(
-    batches: Iterator[pa.RecordBatch], spans: Sequence[int], macd: MacdSpans | None
+    batches: Iterator[pa.RecordBatch], names: list[str], spans: list[int], macd: MacdSpans | None
 ) -> Iterator[pa.RecordBatch]:
-    """Extend each batch. The last ticker's prices are held over, as the next may continue it."""
+    """Extend each batch. The last ticker's rows are held over, as the next may continue it."""
     held_over = []
     for batch in batches:
-        rows = pa.Table.from_batches([*held_over, batch.select(["ticker", "adj_close"])])
+        given = [name for name in names if name in batch.schema.names]
+        rows = pa.Table.from_batches([*held_over, batch.select(["ticker", "adj_close", *given])])
         tickers = rows["ticker"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
         starts = np.searchsorted(tickers, tickers)
-        for name, values in _indicators(rows["adj_close"].to_numpy(), starts, spans, macd).items():
+        batch = batch.drop_columns(given)
+        for name, values in zip(names, _indicators(rows, starts, spans, macd)):
             own = values[-len(batch) :]
             batch = batch.append_column(name, pa.array(own, mask=~np.isfinite(own)))
         held_over = rows.slice(starts[-1]).to_batches()
@@ -61,17 +68,23 @@ def _smooth_batches(
 
 
 def _indicators(
-    prices: np.ndarray, starts: np.ndarray, spans: Sequence[int], macd: MacdSpans | None
-) -> dict[str, np.ndarray]:
-    columns = {f"ema{span}": _average(prices, starts, span) for span in spans}
-    if macd:
-        line = _average(prices, starts, macd.fast) - _average(prices, starts, macd.slow)
-        signal = _average(line, starts, macd.signal)
-        columns.update(zip(MACD_COLUMNS, (line, signal, line - signal)))
-    return columns
-
-
-def _average(values: np.ndarray, starts: np.ndarray, span: int) -> np.ndarray:
+    rows: pa.Table, starts: np.ndarray, spans: list[int], macd: MacdSpans | None
+) -> list[np.ndarray]:
+    def given(name: str) -> np.ndarray | float:
+        return rows[name].to_numpy() if name in rows.column_names else np.nan
+
+    prices = given("adj_close")
+    averages = {span: _average(prices, starts, span, given(f"ema{span}")) for span in spans}
+    if not macd:
+        return list(averages.values())
+    line = averages[macd.fast] - averages[macd.slow]
+    signal = _average(line, starts, macd.signal, given("macd_signal"))
+    return [*averages.values(), line, signal, line - signal]
+
+
+def _average(
+    values: np.ndarray, starts: np.ndarray, span: int, given: np.ndarray | float
+) -> np.ndarray:
     """The exponential average of series laid end to end; ``starts`` has each row's first row.
 
     A row's average is its own part plus ``keep`` times the one before. Substituting that into
@@ -84,6 +97,7 @@ def _average(values: np.ndarray, starts: np.ndarray, span: int) -> np.ndarray:
     old_weight = np.where(previous >= starts, (1 - alpha) ** (row - previous), 0.0)
     keep = np.where(known, old_weight / (old_weight + alpha), begun)
     average = (1 - keep) * np.where(known, values, 0.0)
+    keep, average = keep * np.isnan(given), np.where(np.isnan(given), average, given)
     reach = 1
     while keep.any():
         average[reach:] += keep[reach:] * average[:-reach]

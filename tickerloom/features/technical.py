@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.columns import Period
 from tickerloom.functions.numeric import finite, growth, ratio
 from tickerloom.operators.rolling import with_rolling_deviations, with_rolling_means
 from tickerloom.operators.series import history, latest_known, whole_history
@@ -51,20 +50,20 @@ def with_relative_strength(prices: DataFrame, length: int = 14) -> DataFrame:
     move = F.col("adj_close") - F.col("_previous")
     moves = {"_rise": F.when(move < 0, 0.0).otherwise(move), "_size": F.abs(move)}
     moved = prices.withColumn("_previous", F.lag("adj_close").over(history())).withColumns(moves)
-    means = with_rolling_means(moved, {"_rises": ("_rise", length), "_sizes": ("_size", length)})
-    return means.select(*prices.columns, (100 * ratio("_rises", "_sizes")).alias(f"rsi_{length}"))
+    means = {"_rises": ("_rise", length), "_sizes": ("_size", length)}
+    return (
+        with_rolling_means(moved, means)
+        .withColumn(f"rsi_{length}", 100 * ratio("_rises", "_sizes"))
+        .drop("_previous", *moves, *means)
+    )
 
 
-def with_volume_zscore(
-    prices: DataFrame, frame: WindowSpec | None = None, basis: Period | None = None
-) -> DataFrame:
+def with_volume_zscore(prices: DataFrame, frame: WindowSpec | None = None) -> DataFrame:
     """Add ``volume_z``, the volume in sample standard deviations from its mean over ``frame``.
 
-    The default frame is the ticker's whole history, later rows included. With ``basis``, only
-    volumes of that period enter the mean and the deviation.
+    The default frame is the ticker's whole history, later rows included.
     """
     frame = frame or whole_history()
-    usual = F.when(basis.covers(), F.col("volume")) if basis else F.col("volume")
-    moments = {"_mean": F.avg(usual).over(frame), "_std": F.stddev_samp(usual).over(frame)}
+    moments = {"_mean": F.avg("volume").over(frame), "_std": F.stddev_samp("volume").over(frame)}
     zscore = ratio(F.col("volume") - F.col("_mean"), finite("_std"))
     return prices.withColumns(moments).withColumn("volume_z", zscore).drop(*moments)

@@ -47,6 +47,7 @@ def row_folds(dataset: DataFrame, n_folds: int = N_FOLDS) -> list[Fold]:
 
 def purged_folds(dataset: DataFrame, n_folds: int = N_FOLDS) -> list[Fold]:
     """Expanding folds over whole dates, withholding rows whose ``label_date`` reaches the test."""
+    # One row per date, which the calendar bounds.
     dates = sorted(row.trade_date for row in dataset.select("trade_date").distinct().collect())
     folds = []
     for number, span in enumerate(_test_spans(len(dates), n_folds), start=1):

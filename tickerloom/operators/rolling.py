@@ -65,14 +65,14 @@ def _blocks_of(statistic: str, length: int, block: int) -> list[str]:
 def _pool(
     rows: DataFrame, blocks: dict[str, str], block: int, longest: int, results: dict[str, str]
 ) -> DataFrame:
-    lagged = [
-        f"lag({name}, {offset}) OVER ({HISTORY}) AS {name}_{offset}"
+    lagged = {
+        f"{name}_{offset}": F.expr(f"lag({name}, {offset}) OVER ({HISTORY})" if offset else name)
         for name in blocks
         for offset in range(0, longest, block)
-    ]
+    }
     return (
         rows.withColumns({name: F.expr(sql) for name, sql in blocks.items()})
-        .selectExpr("*", *lagged)
+        .withColumns(lagged)
         .withColumns({name: finite(F.expr(sql)) for name, sql in results.items()})
-        .select(*rows.columns, *results)
+        .drop(*blocks, *lagged)
     )

@@ -88,5 +88,6 @@ def _in_file_order(scan: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_serial"),
     )
-    numbered = number_slices(placed, ["file_id", "_split"], "_serial")
+    # Stored, because a second scan may split the files differently once executors come or go.
+    numbered = number_slices(materialize(placed), ["file_id", "_split"], "_serial")
     return numbered.withColumnRenamed("position", "line_no").drop("_split", "n_rows")

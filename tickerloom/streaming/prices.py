@@ -1,37 +1,21 @@
 """Streams of price lines: the price table itself, the latest indicators, and next-day labels."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.columns import FEATURE_PERIOD, KEY, STUDY_PERIOD, Period, outcome_names
+from tickerloom.columns import FEATURE_PERIOD, KEY, STUDY_PERIOD, outcome_names
 from tickerloom.features import technical
 from tickerloom.features.label_store import LabelStore
-from tickerloom.features.smoothing import MACD_COLUMNS, with_smoothed_prices
+from tickerloom.features.smoothing import CARRIED_AVERAGES, MACD_COLUMNS, with_smoothed_prices
 from tickerloom.operators.dedup import keep_last
-from tickerloom.panel.cleaning import in_period, standing_prices, with_finite_quotes
+from tickerloom.panel.cleaning import in_period, with_finite_quotes
 from tickerloom.sources.upsert_table import UpsertTable
+from tickerloom.storage import materialize
 from tickerloom.streaming.base import StreamJob
+from tickerloom.streaming.history import PriceHistory
 
 INDICATORS = ("ret_1d", "vol_20d", "ema10", "ema20", "ema50", "rsi_14", *MACD_COLUMNS)
-
-
-class PriceHistory:
-    """The standing price lines seen so far, reduced to the ``columns`` that a stream needs."""
-
-    def __init__(self, spark: SparkSession, path: str, period: Period, *columns: str) -> None:
-        self._table = UpsertTable(spark, path, KEY, partial(keep_last, keys=KEY, order="line_no"))
-        self._period, self._columns = period, columns
-
-    def add(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        """Merge a batch of lines, and return their tickers."""
-        standing = standing_prices(lines.select(*KEY, "line_no", *self._columns), self._period)
-        return self._table.upsert(standing, batch_id).select("ticker")
-
-    def of(self, tickers: DataFrame) -> DataFrame:
-        """The whole history of these tickers, since a late price moves all that follows it."""
-        return self._table.lookup(tickers).drop("line_no")
+VOLATILITY_ROWS = 20
 
 
 class PriceIngest(StreamJob):
@@ -58,22 +42,21 @@ class LatestIndicators(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
-        self._prices = PriceHistory(spark, f"{folder}/prices", FEATURE_PERIOD, "adj_close")
-        self._indicators = UpsertTable(spark, f"{folder}/indicators", ["ticker"])
+        self._history = PriceHistory(spark, folder, FEATURE_PERIOD, tail_rows=VOLATILITY_ROWS)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         daily = (
-            self._prices.of(self._prices.add(batch, batch_id))
+            self._history.add(batch.select(*KEY, "line_no", "adj_close"), batch_id)
             .transform(technical.with_trailing_returns, lengths=[1])
-            .transform(technical.with_volatility, lengths=[20])
+            .transform(technical.with_volatility, lengths=[VOLATILITY_ROWS])
             .transform(technical.with_relative_strength)
             .transform(with_smoothed_prices)
         )
-        latest = keep_last(daily, ["ticker"], "trade_date", n_days=F.count("*"))
-        self._indicators.upsert(latest.select(*KEY, "n_days", "adj_close", *INDICATORS), batch_id)
+        kept = sorted({"adj_close", *INDICATORS, *CARRIED_AVERAGES})
+        self._history.remember(daily, kept, batch_id)
 
     def result(self) -> DataFrame:
-        return self._indicators.read()
+        return self._history.latest().select(*KEY, "n_days", "adj_close", *INDICATORS)
 
 
 class NextDayLabels(StreamJob):
@@ -81,11 +64,14 @@ class NextDayLabels(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
-        self._prices = PriceHistory(spark, f"{folder}/prices", FEATURE_PERIOD, "adj_close")
+        self._history = PriceHistory(spark, folder, FEATURE_PERIOD, tail_rows=1)
         self._labels = LabelStore(spark, f"{folder}/labels", horizons=[1])
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self._labels.refresh(self._prices.of(self._prices.add(batch, batch_id)), batch_id)
+        closes = self._history.add(batch.select(*KEY, "line_no", "adj_close"), batch_id)
+        stored = materialize(closes)
+        self._labels.refresh(stored, batch_id)
+        self._history.remember(stored, ["adj_close"], batch_id)
 
     def result(self) -> DataFrame:
         return self._labels.table.read().select(*KEY, "label_date", *outcome_names(1)).dropna()
