@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.sources.tables import COLUMN_TYPES, table_path
 from tickerloom.statements import statement_files, used_by
 
+# Thousands of tiny jobs never repay the optimising compiler.
+SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def local_session() -> SparkSession:
     """A session whose time zone is far from UTC, so that any reliance on it shows."""
@@ -21,6 +24,7 @@ def local_session() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "12g")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM_OPTIONS)
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -77,6 +77,12 @@ def test_row_numbers_follow_the_sort_order(rows, frame, by):
     assert column(numbered, "n_rows", ["id"]) == list(groups.transform("size").sort_index())
 
 
+def test_one_group_of_tied_rows_is_numbered_by_many_tasks(rows):
+    numbered = number_rows(rows.withColumn("x", F.lit(1.0)), ["x", "id"])
+    sizes = column(numbered.groupBy(F.spark_partition_id()).count(), "count", ["count"])
+    assert max(sizes) <= N_ROWS * 0.6
+
+
 def test_no_band_of_distinct_values_is_large(rows):
     banded = with_even_bands(rows.dropna(), "x")
     spans = banded.groupBy("band").agg(F.min("x"), F.max("x"), F.count_if(~holds_one_value()))

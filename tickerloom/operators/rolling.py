@@ -20,11 +20,11 @@ HISTORY = "PARTITION BY ticker ORDER BY trade_date"
 def with_rolling_means(rows: DataFrame, windows: Mapping[str, tuple[str, int]]) -> DataFrame:
     """Add each name as the mean of its ``(column, length)``."""
     block = _block_length([length for _, length in windows.values()])
-    blocks = {f"_mean_{value}": _over_block("avg", value, block) for value, _ in windows.values()}
+    blocks = {f"_sum_{value}": _over_block("sum", value, block) for value, _ in windows.values()}
     means = {}
     for name, (value, length) in windows.items():
-        block_means = _blocks_of(f"_mean_{value}", length, block)
-        means[name] = f"({' + '.join(block_means)}) / {len(block_means)}"
+        total = " + ".join(_blocks_of(f"_sum_{value}", length, block))
+        means[name] = f"({total}) / {length}"
     return _pool(rows, blocks, block, max(length for _, length in windows.values()), means)
 
 
