@@ -1,7 +1,7 @@
 """L2-regularised logistic regression on standardised features, many fits at a time.
 
 The objective is the summed log loss plus half the squared weights, with a free intercept. Several
-features are nearly collinear, so a gradient method needs hundreds of passes over the data for
+features are nearly collinear, so MLlib's solver needs over a hundred passes over the data for
 each fit. Newton's method needs about six, and all targets and folds share them: in a pass, each
 task sums the loss, gradient and Hessian of every fit over its rows, and Spark adds up the sums.
 """
