@@ -13,8 +13,8 @@ from tickerloom.storage import materialize
 SECTOR_MEASURES = ("log_mktcap", "pe", "pb", "ps", "ebitda_to_mktcap")
 MEASURE_OF_SECTOR_FEATURE = dict(zip(SECTOR_FEATURES, SECTOR_MEASURES))
 
-# Digits past this one depend on the order in which tasks add up. Dropping them makes the training
-# table, and so every fitted tree, the same under any partitioning.
+# Later digits depend on the order in which tasks add up, and could tip a value across a tree's
+# split point. Without them, nearly every z-score is identical under any partitioning.
 STABLE_DECIMALS = 11
 
 
