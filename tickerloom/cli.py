@@ -13,6 +13,8 @@ from tickerloom.plans.study import STAGE_CHOICES, choose_settings, run_study
 log = logging.getLogger("tickerloom")
 
 SUMMARY_ROWS_SHOWN = 100
+# Recording the Python call site of every column expression slows down building wide plans.
+SESSION_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": False}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -40,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.shapley and not settings.shapley:
         log.warning("--shapley has no effect with --fast")
 
-    spark = SparkSession.builder.appName("tickerloom").getOrCreate()
+    spark = SparkSession.builder.appName("tickerloom").config(map=SESSION_SETTINGS).getOrCreate()
     market = CsvMarket(spark, *options.csv) if options.csv else TableMarket(spark, options.tables)
     results = run_study(market, options.work_dir, settings, options.stage)
     if results:

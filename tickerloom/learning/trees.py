@@ -7,18 +7,18 @@ from functools import partial
 from typing import ClassVar
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.columns import KEY
 from tickerloom.concurrency import run_together
+from tickerloom.learning.estimators import (
+    BoostedClassifier,
+    BoostedModel,
+    ForestClassifier,
+    ForestModel,
+)
 from tickerloom.learning.folds import feature_vector
 from tickerloom.learning.trials import Census, Trial, partitions_for
 from tickerloom.storage import scratch_path, shared_folder
@@ -28,7 +28,7 @@ from tickerloom.storage import scratch_path, shared_folder
 class TreeModel:
     """A fitted MLlib ensemble."""
 
-    ensemble: RandomForestClassificationModel | GBTClassificationModel
+    ensemble: ForestModel | BoostedModel
 
     def score(self, rows: DataFrame) -> DataFrame:
         score = vector_to_array("probability")[1]
@@ -100,7 +100,7 @@ class Forest(_TreeLearner):
     seed: int = 42
 
     def _estimator(self, census: Census) -> Estimator:
-        return RandomForestClassifier(
+        return ForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy=str(self.features_per_split),
@@ -136,7 +136,7 @@ class Boosted(_TreeLearner):
     def _estimator(self, census: Census) -> Estimator:
         # MLlib's residuals are four times the label minus the probability.
         residual_variance = 16 * census.positive_share * (1 - census.positive_share)
-        return GBTClassifier(
+        return BoostedClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
