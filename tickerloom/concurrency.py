@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,12 +17,13 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     """Run the actions concurrently and return their results in order.
 
     A tree ensemble is a long chain of short jobs, so several chains are needed to fill a cluster.
-    The actions inherit the caller's job group and tags. After a failure no further one starts.
+    The actions inherit the caller's job group, tags and scratch scope. After a failure no further
+    one starts.
     """
     inherit = inheritable_thread_target(spark)
     pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
     try:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

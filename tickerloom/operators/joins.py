@@ -1,14 +1,18 @@
 """Joins that need more than ``DataFrame.join`` offers."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.columns import KEY
+from tickerloom.storage import materialize
 
 LEFT_SUFFIX = "_x"
 RIGHT_SUFFIX = "_y"
+SLICES_PER_PARTITION = 4
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def left_join_suffixed(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,6 +30,38 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(summary.withColumnsRenamed(aliases), same_group).drop(*aliases.values())
 
 
+def join_salted(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    spread: Sequence[Column | str],
+    how: str = "inner",
+) -> DataFrame:
+    """Give each row the columns of its group in ``summary``, however large the group is.
+
+    ``summary`` has one row per group, with the group's size as ``n_rows``, and is stored here. A
+    group above a fraction of one task's share is split by the hash of the ``spread`` columns. Only
+    a few groups per shuffle partition can be that large, so their list is broadcast.
+    """
+    summary = materialize(summary)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = summary.agg(F.sum("n_rows")).first()[0] or 1
+    n_salts = F.ceil(F.col("n_rows") / math.ceil(total / (SLICES_PER_PARTITION * partitions)))
+    hot = summary.where(n_salts > 1).select(*keys, n_salts.alias("_salt"))
+    salted = rows.join(F.broadcast(hot), list(keys), "left").withColumn(
+        "_salt", F.coalesce(F.pmod(F.xxhash64(*spread), "_salt"), F.lit(0))
+    )
+    copies = summary.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.greatest(n_salts - 1, F.lit(0))))
+    )
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_if_few(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Count a stored table of fixed-width keys, and mark it for broadcast if it is that small."""
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
+
 def asof_join(rows: DataFrame, facts: DataFrame, fact_date: str) -> DataFrame:
     """Give each row its ticker's latest fact dated on or before it, with its date as ``fact_date``.
 

@@ -1,7 +1,9 @@
 """Parquet tables on shared storage: named ones that last, and scratch ones that cut lineage."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 from uuid import uuid4
 
@@ -12,6 +14,8 @@ from tickerloom.concurrency import run_together
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows as the Parquet table at ``path``, replacing an older one, and read it back."""
@@ -54,8 +58,25 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there goes when the application ends."""
-    return f"{_run_folder(spark.sparkContext, shared_folder(spark))}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder, for as long as the scope or else the application."""
+    parent = _scope_folder.get() or _run_folder(spark.sparkContext, shared_folder(spark))
+    return f"{parent}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables made inside the block in a new folder, and remove it afterwards.
+
+    A result that must outlast the block goes to a path taken before it.
+    """
+    path = scratch_path(spark, "scope")
+    token = _scope_folder.set(path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, folder = _locate(spark.sparkContext, path)
+        file_system.delete(folder, True)
 
 
 def shared_folder(spark: SparkSession) -> str:
