@@ -36,8 +36,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Add what the whole ``text``, of any length, says about its licensing.
 
-    - ``license_sentences``: the identifiers in text order; ``unknown`` for a legal-sounding sentence
-      that is not known, which also breaks a rule, since an altered licence is another licence.
+    - ``license_sentences``: the identifiers in text order; ``unknown`` for any other sentence
+      that sounds legal. That also breaks a rule, since an altered licence is another licence.
     - ``licenses``: the distinct licences found, in the order of the rules.
     - ``license_category``: the most restrictive of their categories, or ``none``.
 
