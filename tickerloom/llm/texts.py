@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tickerloom.operators.shape import evaluated_once
 
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -44,8 +45,11 @@ def with_computed(
     """Add the columns of ``schema``, which ``compute`` makes from Arrow arrays of the inputs.
 
     Only the inputs leave the JVM. They arrive in slices sized by the first of them, so that the
-    working memory follows ``SLICE_BYTES`` or the longest single value, never the partition.
+    working memory follows ``SLICE_BYTES`` or the longest single value, never the partition. Unless
+    the session sets its own limit, Spark's batches are cut to that size too.
     """
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, str(SLICE_BYTES)))
     fields = StructType.fromDDL(schema)
 
     def compute_batch(*columns: pa.Array) -> pa.Array:
