@@ -13,7 +13,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -54,10 +54,8 @@ def read_index(packages: DataFrame) -> DataFrame:
     packages give no rows. A package that is damaged, has no index, or indexes a WARC file that is
     missing or not stored as it is, is an error that names it.
     """
-    paths = packages.select("path").dropna()
-    n_tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = paths.distinct().repartition(n_tasks, F.xxhash64("path"))
-    return spread.mapInArrow(_index_batches, from_arrow_schema(INDEX_SCHEMA))
+    paths = _spread(packages.select("path").dropna().distinct(), "path")
+    return paths.mapInArrow(_index_batches, from_arrow_schema(INDEX_SCHEMA))
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -66,15 +64,20 @@ def read_records(index: DataFrame) -> DataFrame:
     A record of any size is read whole. Repeated rows give repeated records, rows with a null among
     the three are skipped, and other columns are ignored. A damaged record is an error.
     """
+    ranges = index.select("path", "offset", "length").dropna()
     return (
-        index.select("path", "offset", "length")
-        .dropna()
-        .repartition("path", F.expr(f"offset div {STRETCH_BYTES}"))
+        _spread(ranges, "path", F.expr(f"offset div {STRETCH_BYTES}"))
         .sortWithinPartitions("path", "offset")
         .mapInArrow(_record_batches, from_arrow_schema(RECORD_SCHEMA))
     )
 
 
+def _spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Name the number of tasks: Spark would size them by these rows, not the bytes behind them."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_tasks, F.xxhash64(*keys))
+
+
 @contextmanager
 def _opened(uri: str) -> Iterator[pa.NativeFile]:
     file_system, path = locate(uri)
