@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, sql_answers, tuples, write_uncommitted
 from tickerloom.columns import FEATURE_PERIOD
+from tickerloom.concurrency import run_together
 from tickerloom.features.jobs import refresh_labels
 from tickerloom.features.label_store import LabelStore
 from tickerloom.features.labels import forward_returns, with_labels
@@ -16,7 +17,7 @@ from tickerloom.panel.jobs import load_prices
 from tickerloom.sources.result_files import publish_csv
 from tickerloom.sources.tables import read_table
 from tickerloom.sources.upsert_table import UpsertTable
-from tickerloom.storage import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tickerloom.storage import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 
 
 def stand_in_session(master, settings):
@@ -35,7 +36,7 @@ def test_upserts_survive_replays_stops_and_compaction(spark, tmp_path):
     def rows(**values):
         return spark.createDataFrame(list(values.items()), "k string, v int")
 
-    table = UpsertTable(spark, str(tmp_path), ["k"], max_folders=2)
+    table = UpsertTable(spark, str(tmp_path), ["k"], max_folders=2, n_buckets=1)
     assert not table.exists()
     table.upsert(rows(a=1, b=1), 0)
     table.upsert(rows(b=None, c=2), 1)
@@ -52,6 +53,29 @@ def test_upserts_survive_replays_stops_and_compaction(spark, tmp_path):
     assert tuples(table.lookup(rows(c=0, z=0).select("k"))) == [("c", 3)]
 
 
+def test_a_small_batch_reads_and_compacts_only_its_buckets(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], max_folders=1, n_buckets=16)
+    table.upsert(spark.range(500).withColumn("v", F.lit(0)))
+    far_apart = spark.range(0, 500, 499)
+    table.upsert(far_apart.withColumn("v", F.lit(1)))
+    assert len(list(tmp_path.glob("*-compacted/*=*"))) == 2
+    found = table.lookup(far_apart)
+    assert sum(str(tmp_path) in file for file in found.inputFiles()) == 2
+    assert tuples(found) == [(0, 1), (499, 1)]
+    assert tuples(table.read()) == [(n, int(n in (0, 499))) for n in range(500)]
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def is_there(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    earlier = materialize(spark.range(1))
+    with scratch_scope(spark):
+        (inner,) = run_together(spark, [lambda: materialize(spark.range(1))])
+        assert is_there(inner)
+    assert is_there(earlier) and not is_there(inner)
+
+
 def test_csv_results_come_back_exactly_and_replace_older_files(spark, tmp_path):
     values = [("a/b", "", None), ("a/b", ' x, "y"\n', 0.1 + 0.2), ("c", "z\\", -1e-300)]
     result = spark.createDataFrame(values, "target_name string, model_name string, x double")

@@ -44,8 +44,7 @@ class LabelStore:
             labels = with_labels(materialize(fresh), self._horizons)
             return self.table.upsert(self._changes(labels, labels.limit(0)), batch_id)
 
-        recent = F.col("trade_date") >= histories.agg(F.min("trade_date")).first()[0]
-        before = self.table.lookup(histories.select("ticker")).where(recent)
+        before = self.table.lookup(histories.select(*TIME_ORDER))
         moved = materialize(_differing(fresh, before).drop("old"))
         stored = materialize(self.table.lookup(moved.select("trade_date")))
         unmoved = stored.select(*fresh.columns).join(moved, list(KEY), "left_anti")

@@ -57,6 +57,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    file_system, folder = _locate(spark.sparkContext, path)
+    return file_system.getContentSummary(folder).getLength()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for as long as the scope or else the application."""
     parent = _scope_folder.get() or _run_folder(spark.sparkContext, shared_folder(spark))
@@ -106,5 +112,5 @@ def _run_folder(context: SparkContext, parent: str) -> str:
 
 def _locate(context: SparkContext, path: str):
     """The Hadoop file system and path object, so that any storage Spark can write to works."""
-    located = context._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(context._jsc.hadoopConfiguration()), located
