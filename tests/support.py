@@ -103,11 +103,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
     for name in actual.column_names:
         ours, theirs = actual[name].combine_chunks(), expected[name].combine_chunks()
         if pa.types.is_list(ours.type):
+            assert ours.value_lengths().equals(theirs.value_lengths()), name
             ours, theirs = ours.flatten(), theirs.flatten()
         if pa.types.is_timestamp(ours.type):
             ours, theirs = ours.cast(pa.int64()), theirs.cast(pa.int64())
         assert ours.type == theirs.type, name
-        if name in inexact:
+        if pa.types.is_floating(ours.type):
             assert ours.is_null().equals(theirs.is_null()), f"nulls differ in {name}"
             np.testing.assert_allclose(
                 ours.fill_null(0), theirs.fill_null(0), rtol=1e-9, atol=tolerance, err_msg=name

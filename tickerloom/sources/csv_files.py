@@ -6,6 +6,8 @@ splits; the number of lines in each split turns places within it into line numbe
 
 import csv
 import re
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ SNAPSHOT_HEADERS = {
     "Price/Sales": "ps",
     "Price/Book": "pb",
 }
+# The usual ways to write that a number is missing, in lower case.
+MISSING_MARKS = ("n/a", "#n/a", "na", "nan", "null", "none")
+MAX_EXTRA_COLUMNS = 1_000
 
 
 def column_name(header: str) -> str:
@@ -45,19 +50,33 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_prices(spark: SparkSession, path: str) -> DataFrame:
-    """Typed price rows. A file with a missing column or a malformed line is an error."""
+    """Typed price rows, with the files' further columns as text.
+
+    A file with a missing column or a malformed line is an error, and so are more than
+    ``MAX_EXTRA_COLUMNS`` further ones. One whose name is taken gets ``extra_`` in front.
+    """
     files = PriceFiles(read_lines(spark, path))
     report = materialize(files.validate())
     faulty = report.where(~F.col("status").isin("ok", "empty")).orderBy("file_id").first()
     if faulty:
         raise ValueError(f"unusable price file: {faulty.asDict()}")
-    return files.typed_rows(report).drop("file_id")
-
-
-def read_pit(spark: SparkSession, path: str) -> DataFrame:
+    headers = sorted(row.header for row in files.extra_headers().take(MAX_EXTRA_COLUMNS + 1))
+    if len(headers) > MAX_EXTRA_COLUMNS:
+        raise ValueError(f"{path} has more than {MAX_EXTRA_COLUMNS} extra columns")
+    rows, spellings = files.typed_rows(report), defaultdict(list)
+    for header in headers:
+        name = column_name(header)
+        name = f"extra_{name}" if name in ("", *rows.columns) else name
+        spellings[name].append(F.try_element_at("extras", F.lit(header)))
+    extras = {name: F.coalesce(*values) for name, values in spellings.items()}
+    return rows.withColumns(extras).drop("file_id", "extras")
+
+
+def read_pit(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Typed point-in-time rows, with whatever columns the first header names.
 
-    An unfamiliar column is numeric if most of its values are numbers, and text otherwise.
+    ``types`` declares columns as ``double``, ``date`` or ``string``. Any other unfamiliar column is
+    numeric only if each of its values is a number or says that one is missing, so none is lost.
     """
     lines = read_lines(spark, path)
     header = lines.agg(F.min_by("line_text", "line_no")).first()[0] or ""
@@ -65,11 +84,13 @@ def read_pit(spark: SparkSession, path: str) -> DataFrame:
     if not set(KEY) <= set(names) or len(set(names)) < len(names):
         raise ValueError(f"{path} needs a header of distinct names with Date and Ticker: {header}")
     names = [name or f"unnamed_{place}" for place, name in enumerate(names)]
-    layout = {name: STANDARD_LAYOUT.get(name, "string") for name in names}
-    unfamiliar = [name for name in names if name not in STANDARD_LAYOUT]
+    known = {**STANDARD_LAYOUT, **(types or {})}
+    layout = {name: known.get(name, "string") for name in names}
+    unfamiliar = [name for name in names if name not in known]
     if unfamiliar:
-        mostly_numbers = [2 * F.count(parse_decimal(name)) > F.count(name) for name in unfamiliar]
-        verdicts = parse_pit_lines(lines, layout).agg(*mostly_numbers).first()
+        stated = {name: ~F.lower(F.trim(name)).isin(*MISSING_MARKS) for name in unfamiliar}
+        all_numbers = [F.count(parse_decimal(name)) == F.count_if(stated[name]) for name in stated]
+        verdicts = parse_pit_lines(lines, layout).agg(*all_numbers).first()
         layout |= {name: "double" for name, numeric in zip(unfamiliar, verdicts) if numeric}
     return parse_pit_lines(lines, layout)
 

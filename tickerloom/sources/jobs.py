@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.panel.extras import panel_with_extras
 from tickerloom.sources.pit_file import parse_pit_lines
 from tickerloom.sources.price_files import PriceFiles
 from tickerloom.sources.tables import read_table
-from tickerloom.storage import scratch_path
+from tickerloom.storage import scratch_path, write_table
 
 
 def validate_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +16,18 @@ def validate_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_price_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the rows of all sound price files as one typed table, and list the rejected files."""
-    files = PriceFiles(read_table(spark, data_dir, "price_file_lines"))
-    return files.load(work_dir or scratch_path(spark, "price-files"))
+    folder = work_dir or scratch_path(spark, "price-files")
+    lines = PriceFiles(read_table(spark, data_dir, "price_file_lines")).accept(folder)
+    return write_table(lines.drop("extras"), f"{folder}/prices")
+
+
+def consolidate_price_files(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Merge the sound price files into one stored panel that keeps every extra column."""
+    folder = work_dir or scratch_path(spark, "price-files")
+    lines = PriceFiles(read_table(spark, data_dir, "price_file_lines")).accept(folder)
+    return write_table(panel_with_extras(lines), f"{folder}/panel")
 
 
 def read_pit_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,12 +69,18 @@ class PriceFiles:
         )
 
     def typed_rows(self, report: DataFrame) -> DataFrame:
-        """The data lines of the files that ``report``, the result of ``validate``, calls ok."""
+        """The data lines of the files that ``report``, the result of ``validate``, calls ok.
+
+        ``extras`` maps the names of a file's further columns to the line's text in them.
+        """
         accepted = report.where(F.col("status") == "ok").select("file_id")
         text = {
             column: unquote(F.get("fields", F.get("places", index)))
             for index, column in enumerate(REQUIRED_HEADERS.values())
         }
+        text["extras"] = F.transform_values(
+            "extra_places", lambda _, at: unquote(F.get("fields", at))
+        )
         return (
             self._lines.where(F.col("line_text") != "")
             .join(self._headers.join(accepted, "file_id", "left_semi"), PART)
@@ -87,22 +93,31 @@ class PriceFiles:
                 "ticker",
                 parse_date("trade_date").alias("trade_date"),
                 *(parse_decimal(name).alias(name) for name in QUOTE),
+                "extras",
             )
         )
 
-    def load(self, folder: str) -> DataFrame:
-        """Write the ``prices`` of good files and the ``rejected_files``; return the prices."""
+    def extra_headers(self) -> DataFrame:
+        """The distinct ``header`` names, over all files, beyond the required ones."""
+        return self._headers.select(
+            F.explode(F.map_keys("extra_places")).alias("header")
+        ).distinct()
+
+    def accept(self, folder: str) -> DataFrame:
+        """Write the ``rejected_files`` with their reasons, and return the rows of the others."""
         report = materialize(self.validate())
         write_table(report.where(F.col("status") != "ok"), f"{folder}/rejected_files")
-        return write_table(self.typed_rows(report), f"{folder}/prices")
+        return self.typed_rows(report)
 
 
 def _header_per_part(lines: DataFrame) -> DataFrame:
-    """For each part of a file: where the header is, its width, and the required fields' places."""
+    """For each part of a file: where the header is, its width, and its fields' places."""
     first_lines = lines.groupBy(*PART).agg(F.min(F.struct("line_no", "line_text")).alias("first"))
     names = F.transform(csv_fields("header.line_text"), lambda field: F.trim(unquote(field)))
     places = [F.array_position("names", header).cast("int") - 1 for header in REQUIRED_HEADERS]
     missing = [F.when(place < 0, header) for header, place in zip(REQUIRED_HEADERS, places)]
+    extra = F.array_except(F.array_compact("names"), F.lit(["", *REQUIRED_HEADERS]))
+    extra_places = F.transform(extra, lambda name: F.array_position("names", name).cast("int") - 1)
     return (
         first_lines.withColumn("header", F.min("first").over(Window.partitionBy("file_id")))
         .withColumn("names", F.coalesce(names, F.array()))
@@ -111,6 +126,7 @@ def _header_per_part(lines: DataFrame) -> DataFrame:
             F.col("header.line_no").alias("header_line"),
             F.array_size("names").alias("n_fields"),
             F.array(*places).alias("places"),
+            F.map_from_arrays(extra, extra_places).alias("extra_places"),
             F.concat_ws(",", *missing).alias("missing_columns"),
         )
     )
