@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.columns import KEY
 from tickerloom.evaluation.metrics import roc_auc_of_levels
 from tickerloom.evaluation.scored import MODEL_FOLD
 from tickerloom.functions.numeric import double_array_sql, ratio_or
 from tickerloom.operators.bands import holds_one_value, with_bands
+from tickerloom.operators.joins import join_salted
 from tickerloom.operators.shape import named
-from tickerloom.storage import materialize
 
 N_STEPS = 1_000
 SKETCH_ACCURACY = 10_000
@@ -28,10 +29,12 @@ def estimate_metrics(scored: DataFrame, by: Sequence[str] = MODEL_FOLD) -> DataF
     positive_score = F.when(F.col("true_label") == 1, F.col("score"))
     shares = F.expr(double_array_sql(step / N_STEPS for step in range(N_STEPS + 1)))
     sketches = {
+        "n_rows": F.count("*"),
         "cuts": F.array_distinct(F.percentile_approx(positive_score, shares, SKETCH_ACCURACY)),
         "top10_cutoff": F.percentile_approx("score", 0.9, SKETCH_ACCURACY),
     }
-    sketched = scored.join(materialize(scored.groupBy(*by).agg(*named(sketches))), list(by))
+    spread = ["score", *(name for name in KEY if name in scored.columns)]
+    sketched = join_salted(scored, scored.groupBy(*by).agg(*named(sketches)), by, spread)
     histogram = (
         with_bands(sketched, "score", "cuts", N_STEPS + 1)
         .groupBy(*by, "top10_cutoff", "band")

@@ -9,10 +9,10 @@ from tickerloom.evaluation.publishing import publish_results
 from tickerloom.evaluation.scored import (
     MODEL,
     MODEL_FOLD,
-    best_first,
     in_top,
     labelled_rows,
     scored_rows,
+    top_first,
 )
 from tickerloom.operators.dedup import keep_last
 from tickerloom.operators.shape import union_all
@@ -63,7 +63,7 @@ def precision_at_k_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_fraction_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-scored tenth of each fold's rows, with their rank."""
     columns = ["row_no", *MODEL_FOLD, *KEY, "score", "true_label"]
-    ranked = best_first(_archive(spark, data_dir).select(*columns), MODEL_FOLD)
+    ranked = top_first(_archive(spark, data_dir).select(*columns), MODEL_FOLD, backtest.TOP_PERCENT)
     picks = ranked.where(in_top(backtest.TOP_PERCENT))
     return picks.select(*columns, F.col("position").alias("score_rank"))
 

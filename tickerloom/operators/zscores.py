@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numeric import finite, ratio
+from tickerloom.operators.joins import broadcast_if_few
 from tickerloom.operators.shape import named
 
+MAX_BROADCAST_GROUPS = 200_000
+
 
 def peer_moments(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Each group's ``<measure>_mean`` and sample standard deviation ``<measure>_std``.
@@ -27,11 +30,12 @@ def with_zscores(
 ) -> DataFrame:
     """Add each key of ``measure_of`` as the z-score of its measure; null for a null group key.
 
-    Pass stored ``moments``. Spark then broadcasts them if they are small, and otherwise its
-    adaptive skew join can split a hot group.
+    Pass stored ``moments``. They are counted and, if few, broadcast, so that a hot group stays
+    where it lies. Beyond that limit Spark's adaptive skew join splits it.
     """
     scores = {
         name: ratio(F.col(measure) - F.col(f"{measure}_mean"), f"{measure}_std")
         for name, measure in measure_of.items()
     }
+    moments = broadcast_if_few(moments, MAX_BROADCAST_GROUPS)
     return rows.join(moments, list(by), "left").select(*rows.columns, *named(scores))
