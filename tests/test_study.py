@@ -7,7 +7,7 @@ import pytest
 from tests.made_up_market import write_tables
 from tests.support import assert_same_table, sql_answers, tuples, write_uncommitted
 from tickerloom import cli
-from tickerloom.columns import MAIN_TARGET
+from tickerloom.columns import MAIN_TARGET, TARGETS
 from tickerloom.learning.logistic import Logistic
 from tickerloom.learning.trees import Boosted, Forest
 from tickerloom.market import TableMarket
@@ -49,22 +49,23 @@ def test_only_committed_stages_are_skipped(spark, market_dir, tmp_path):
 
 def test_a_study_writes_results_and_every_diagnostic(spark, market_dir, tmp_path):
     settings = replace(
-        choose_settings(single_target=True, shapley=True),
+        choose_settings(shapley=True),
         learners=(Logistic(), Forest(trees=10, depth=3, features_per_split=20)),
         boosted=Boosted(trees=3),
     )
     results = run_study(TableMarket(spark, market_dir), str(tmp_path), settings)
-    areas = dict(tuples(results["summary"].select("model_name", "roc_auc_mean")))
+    assert [results[name].count() for name in ("metrics", "summary")] == [72, 24]
+    of_main_target = results["summary"].where(f"target_name = '{MAIN_TARGET}'")
+    areas = dict(tuples(of_main_target.select("model_name", "roc_auc_mean")))
     assert min(areas["logistic"], areas["forest"], areas["boosted"]) > 0.65 > areas["random"]
 
     rules = results["metrics"].where("model_name IN ('momentum', 'buy_hold')").drop("n_train")
     expected = sql_answers(market_dir).table("baseline_evaluation")
-    of_target = [name == MAIN_TARGET for name in expected["target_name"].to_pylist()]
-    assert_same_table(rules.toArrow(), expected.filter(of_target))
-    assert tuples(results["backtest"].select("model_name", "fold")) == [("boosted", 3)]
+    assert_same_table(rules.toArrow(), expected)
+    assert tuples(results["backtest"].select("model_name", "fold")) == [("boosted", 3)] * 4
 
-    folder = tmp_path / "results" / "single_target"
-    assert names_in(folder / "metrics") == {f"target={MAIN_TARGET}"}
+    folder = tmp_path / "results" / "full"
+    assert names_in(folder / "metrics") == {f"target={target}" for target in TARGETS}
     assert names_in(folder / "diagnostics") == set(DIAGNOSTICS)
     for name, models in DIAGNOSTICS.items():
         table = spark.read.parquet(f"{folder}/diagnostics/{name}")

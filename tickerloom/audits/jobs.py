@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.audits import coverage, prices, signals
+from tickerloom.audits import correlations, coverage, prices, signals
 from tickerloom.columns import ACCOUNTING_FIGURES, FEATURE_PERIOD, KEY, OUTCOMES, STUDY_PERIOD
 from tickerloom.features.dataset import candidate_rows, complete_rows
 from tickerloom.learning.folds import row_folds
@@ -68,6 +68,11 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.drift_per_feature(dataset, row_folds(dataset))
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each pair of features moves together; near-duplicates blur explanations."""
+    return correlations.pairwise_correlations(materialize(TableMarket(spark, data_dir).dataset()))
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of every feature, to inspect tails and to choose bin edges."""
     return signals.sketched_percentiles(TableMarket(spark, data_dir).dataset())

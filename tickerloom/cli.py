@@ -3,9 +3,11 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tickerloom.columns import FEATURE_PERIOD, STUDY_PERIOD, Period
 from tickerloom.evaluation.scored import MODEL
 from tickerloom.market import CsvMarket, TableMarket
 from tickerloom.plans.study import STAGE_CHOICES, choose_settings, run_study
@@ -30,6 +32,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--single-target", action="store_true", help="train the main target only")
     parser.add_argument("--fast", action="store_true", help="recent rows, two folds, no boosting")
     parser.add_argument("--shapley", action="store_true", help="explain the boosted model")
+    for kind, period in (("price", STUDY_PERIOD), ("feature", FEATURE_PERIOD)):
+        parser.add_argument(
+            f"--{kind}-period",
+            nargs=2,
+            type=date.fromisoformat,
+            default=(period.first, period.last),
+            metavar=("FIRST", "LAST"),
+            help=f"dates for which {kind}s are kept",
+        )
     return parser
 
 
@@ -44,6 +55,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName("tickerloom").config(map=SESSION_SETTINGS).getOrCreate()
     market = CsvMarket(spark, *options.csv) if options.csv else TableMarket(spark, options.tables)
-    results = run_study(market, options.work_dir, settings, options.stage)
+    periods = Period(*options.price_period), Period(*options.feature_period)
+    results = run_study(market, options.work_dir, settings, options.stage, *periods)
     if results:
         results["summary"].orderBy(*MODEL).show(SUMMARY_ROWS_SHOWN, truncate=False)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,13 +19,18 @@ class Period:
     first: date
     last: date
 
+    @classmethod
+    def of_years(cls, first: int, last: int) -> Self:
+        """Whole calendar years, both included."""
+        return cls(date(first, 1, 1), date(last, 12, 31))
+
     def covers(self, column: str = "trade_date") -> Column:
         """Whether the date lies in the period; null for a null date."""
         return F.col(column).between(self.first, self.last)
 
 
-STUDY_PERIOD = Period(date(2010, 1, 1), date(2024, 12, 31))
-FEATURE_PERIOD = Period(date(2018, 1, 1), date(2024, 12, 31))
+STUDY_PERIOD = Period.of_years(2010, 2024)
+FEATURE_PERIOD = Period.of_years(2018, 2024)
 
 KEY = ("ticker", "trade_date")
 TIME_ORDER = ("trade_date", "ticker")
@@ -115,10 +121,5 @@ SECTOR_FEATURES = (
 )
 RANK_FEATURES = ("mktcap_rank", "pe_rank", "pb_rank", "value_rank")
 CALENDAR_FEATURES = ("day_of_week", "month", "is_month_end", "is_quarter_end")
-FEATURES = (
-    *TECHNICAL_FEATURES,
-    *RATIO_FEATURES,
-    *SECTOR_FEATURES,
-    *RANK_FEATURES,
-    *CALENDAR_FEATURES,
-)
+FUNDAMENTAL_FEATURES = (*RATIO_FEATURES, *SECTOR_FEATURES, *RANK_FEATURES)
+FEATURES = (*TECHNICAL_FEATURES, *FUNDAMENTAL_FEATURES, *CALENDAR_FEATURES)

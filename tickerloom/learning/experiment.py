@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from tickerloom.columns import MAIN_TARGET
-from tickerloom.learning.folds import N_FOLDS, Fold, held_out_rows, row_folds
+from tickerloom.learning.folds import N_FOLDS, Fold, feature_columns, held_out_rows, row_folds
 from tickerloom.learning.time_order import most_recent
 from tickerloom.learning.trials import Fit, Learner, fit_trials, trials_for
 
@@ -20,12 +20,13 @@ class Experiment:
 
     rows: DataFrame
     folds: Sequence[Fold]
+    features: tuple[str, ...]
 
     @classmethod
     def over(cls, dataset: DataFrame, n_folds: int = N_FOLDS, latest: int | None = None) -> Self:
-        """Split a stored dataset, or only its ``latest`` rows."""
+        """Split a stored dataset, or only its ``latest`` rows. All its features are used."""
         rows = dataset if latest is None else most_recent(dataset, latest)
-        return cls(rows, row_folds(rows, n_folds))
+        return cls(rows, row_folds(rows, n_folds), feature_columns(dataset))
 
     @property
     def last_fold(self) -> Fold:
@@ -38,8 +39,8 @@ class Experiment:
 
     def fit(self, learner: Learner, targets: Sequence[str] = (MAIN_TARGET,)) -> list[Fit]:
         """A model per target and fold."""
-        return fit_trials(learner, self.rows, trials_for(targets, self.folds))
+        return fit_trials(learner, self.rows, trials_for(targets, self.folds, self.features))
 
     def fit_last(self, learner: Learner, targets: Sequence[str] = (MAIN_TARGET,)) -> list[Fit]:
         """A model per target, for the last fold only."""
-        return fit_trials(learner, self.rows, trials_for(targets, [self.last_fold]))
+        return fit_trials(learner, self.rows, trials_for(targets, [self.last_fold], self.features))

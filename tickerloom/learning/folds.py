@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.columns import FEATURES
+from tickerloom.columns import FEATURES, KEY, OUTCOMES
 from tickerloom.learning.time_order import TimeOrder
 from tickerloom.operators.shape import record
 
@@ -26,9 +26,14 @@ class Fold:
     purged: str = "false"
 
 
-def feature_vector() -> Column:
+def feature_columns(dataset: DataFrame) -> tuple[str, ...]:
+    """Every column that is not a key, a forward return or a target."""
+    return tuple(name for name in dataset.columns if name not in KEY + OUTCOMES)
+
+
+def feature_vector(features: Sequence[str] = FEATURES) -> Column:
     """The row's features as one array of doubles, named ``features``."""
-    return F.expr(f"array({', '.join(FEATURES)})").cast("array<double>").alias("features")
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in features)})").alias("features")
 
 
 def row_folds(dataset: DataFrame, n_folds: int = N_FOLDS) -> list[Fold]:

@@ -6,18 +6,30 @@ Unless a job says otherwise, it predicts the main target: beating the next day's
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.columns import KEY, MAIN_TARGET, OUTCOMES, RETURN_OF_TARGET, STUDY_PERIOD, TARGETS
+from tickerloom.columns import (
+    FEATURES,
+    FUNDAMENTAL_FEATURES,
+    KEY,
+    MAIN_TARGET,
+    OUTCOMES,
+    RETURN_OF_TARGET,
+    STUDY_PERIOD,
+    TARGETS,
+    TECHNICAL_FEATURES,
+)
 from tickerloom.evaluation.backtest import pooled_backtest, top_selection
 from tickerloom.evaluation.metrics import evaluate
 from tickerloom.evaluation.scored import MODEL
 from tickerloom.features.dataset import candidate_rows, complete_rows
+from tickerloom.features.jobs import pit_accounting_features
 from tickerloom.features.labels import with_forward_returns, with_labels
 from tickerloom.features.technical import with_trailing_returns
-from tickerloom.learning import baselines, folds, importance, shapley
+from tickerloom.learning import baselines, folds, importance, selection, shapley
 from tickerloom.learning.experiment import Experiment
 from tickerloom.learning.learning_curve import learning_curves
 from tickerloom.learning.logistic import Logistic, coefficient_table
 from tickerloom.learning.look_ahead import compare_setups
+from tickerloom.learning.loss_curve import loss_curves
 from tickerloom.learning.picks import latest_picks
 from tickerloom.learning.scaling import scaling_report
 from tickerloom.learning.time_order import most_recent, with_ordinal
@@ -26,11 +38,18 @@ from tickerloom.learning.trials import Learner, score_fits
 from tickerloom.market import TableMarket
 from tickerloom.operators.sampling import sample_exact
 from tickerloom.operators.shape import named, union_all
-from tickerloom.storage import materialize
+from tickerloom.sources.result_files import publish_csv
+from tickerloom.storage import materialize, scratch_path, write_table
 
 BOOSTING_SAMPLE_ROWS = 300_000
 EXPLANATION_SAMPLE_ROWS = 20_000
 SAMPLE_SEED = 42
+FEATURE_SETS = {
+    "technical": TECHNICAL_FEATURES,
+    "fundamental": FUNDAMENTAL_FEATURES,
+    "standard": FEATURES,
+    "extended": None,
+}
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +185,30 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning_curves(training, [Logistic(), Forest()], [MAIN_TARGET]).drop("target_name")
 
 
+def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last fold's boosted model round by round: how it learns, and when it overfits."""
+    experiment = _experiment(spark, data_dir)
+    return loss_curves(experiment.rows, experiment.fit_last(Boosted())).drop("target_name")
+
+
+def feature_set_study(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """What technical, fundamental and added accounting features give the logistic model."""
+    folder = work_dir or scratch_path(spark, "feature-sets")
+    added = pit_accounting_features(spark, data_dir).dropna()
+    extended = TableMarket(spark, data_dir).dataset().join(added, list(KEY))
+    experiment = Experiment.over(write_table(extended, f"{folder}/extended_dataset"))
+    metrics = selection.compare_feature_sets(experiment, FEATURE_SETS, "standard", Logistic())
+    return publish_csv(metrics, f"{folder}/metrics")
+
+
+def model_selection_study(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Choose among six models on the earlier folds, store the winner and test it once."""
+    folder = work_dir or scratch_path(spark, "selection")
+    return selection.select_model(_experiment(spark, data_dir), f"{folder}/model")
+
+
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 features whose splits gain the last fold's boosted model most."""
     fits = _experiment(spark, data_dir).fit_last(Boosted())

@@ -1,9 +1,10 @@
 """L2-regularised logistic regression on standardised features, many fits at a time.
 
-The objective is the summed log loss plus half the squared weights, with a free intercept. Several
-features are nearly collinear, so MLlib's solver needs over a hundred passes over the data for
-each fit. Newton's method needs about six, and all targets and folds share them: in a pass, each
-task sums the loss, gradient and Hessian of every fit over its rows, and Spark adds up the sums.
+The objective is the summed log loss plus ``penalty`` times half the squared weights, with a free
+intercept. Several features are nearly collinear, so MLlib's solver needs over a hundred passes over
+the data for each fit. Newton's method needs about six, and all targets and folds share them: in a
+pass, each task sums the loss, gradient and Hessian of every fit over its rows, and Spark adds up
+the sums.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -16,17 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.columns import FEATURES
-from tickerloom.learning.scaling import feature_moments
-from tickerloom.learning.trials import Census, Fit, Trial
+from tickerloom.learning.scaling import scalers
+from tickerloom.learning.trials import Census, Fit, Trial, shared_features
 
-TERMS = (*FEATURES, "intercept")
-PENALTY = np.array([1.0] * len(FEATURES) + [0.0])
+INTERCEPT = "intercept"
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Weights for ``TERMS``. ``unit`` is one over each feature's scale, or 0 if it is constant."""
+    """Weights, the intercept last. ``unit`` is one over each feature's scale, or 0 if constant."""
 
     mean: np.ndarray
     unit: np.ndarray
@@ -47,12 +46,13 @@ class Logistic:
     """The learner. It stops once a step would gain less than ``tolerance`` of the objective."""
 
     name: ClassVar[str] = "logistic"
+    penalty: float = 1.0
     max_iterations: int = 1_000
     tolerance: float = 1e-8
 
     def fit(self, dataset: DataFrame, trials: Mapping[Trial, Census]) -> list[LogisticModel]:
         searches = {
-            trial: _NewtonSearch(mean, unit)
+            trial: _NewtonSearch(mean, unit, self.penalty)
             for trial, (mean, unit) in zip(trials, _scalers(dataset, list(trials)))
         }
         for _ in range(self.max_iterations):
@@ -71,7 +71,7 @@ def coefficient_table(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
         (fit.target, fit.fold.number, term, float(weight), fit.n_train)
         for fit in fits
         if isinstance(fit.model, LogisticModel)
-        for term, weight in zip(TERMS, fit.model.weights)
+        for term, weight in zip((*fit.features, INTERCEPT), fit.model.weights)
     ]
     schema = "target_name string, fold int, term string, weight double, n_train bigint"
     return spark.createDataFrame(rows, schema)
@@ -80,9 +80,10 @@ def coefficient_table(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
 class _NewtonSearch:
     """The best weights so far and the step being tried. A step that overshoots is halved."""
 
-    def __init__(self, mean: np.ndarray, unit: np.ndarray) -> None:
+    def __init__(self, mean: np.ndarray, unit: np.ndarray, penalty: float) -> None:
         self.mean, self.unit = mean, unit
-        self.best, self.step = np.zeros(len(TERMS)), np.zeros(len(TERMS))
+        self.penalties = np.r_[np.full(len(mean), penalty), 0.0]
+        self.best, self.step = np.zeros((2, len(self.penalties)))
         self.best_objective = np.inf
         self.converged = False
 
@@ -90,14 +91,14 @@ class _NewtonSearch:
         return LogisticModel(self.mean, self.unit, self.best + self.step)
 
     def advance(self, sums: np.ndarray, tolerance: float) -> None:
-        (loss,), gradient, hessian = np.split(sums, [1, 1 + len(TERMS)])
+        (loss,), gradient, hessian = np.split(sums, [1, 1 + len(self.best)])
         weights = self.best + self.step
-        objective = loss + PENALTY @ weights**2 / 2
+        objective = loss + self.penalties @ weights**2 / 2
         if objective > self.best_objective:
             self.step = self.step / 2
             return
-        gradient = gradient + PENALTY * weights
-        hessian = hessian.reshape(len(TERMS), -1) + np.diag(PENALTY)
+        gradient = gradient + self.penalties * weights
+        hessian = hessian.reshape(len(weights), -1) + np.diag(self.penalties)
         self.best, self.best_objective = weights, objective
         self.step = np.linalg.solve(hessian, -gradient)
         self.converged = -gradient @ self.step / 2 <= tolerance * objective
@@ -105,10 +106,7 @@ class _NewtonSearch:
 
 def _scalers(dataset: DataFrame, trials: Sequence[Trial]) -> list[tuple[np.ndarray, np.ndarray]]:
     conditions = list(dict.fromkeys(trial.fold.train for trial in trials))
-    means, units = np.zeros((2, len(conditions), len(FEATURES)))
-    for subset, feature, mean, std in feature_moments(dataset, conditions).collect():
-        if 0 < std < np.inf:
-            means[subset, feature], units[subset, feature] = mean, 1 / std
+    means, units = scalers(dataset, conditions, shared_features(trials))
     by_condition = dict(zip(conditions, zip(means, units)))
     return [by_condition[trial.fold.train] for trial in trials]
 
@@ -119,7 +117,7 @@ def _loss_derivatives(dataset: DataFrame, points: Mapping[Trial, LogisticModel])
     labels = [f"{trial.training_label} AS label_{index}" for index, trial in enumerate(points)]
     totals = (
         dataset.where(any_training)
-        .selectExpr(*FEATURES, *labels)
+        .selectExpr(*(f"`{name}`" for name in shared_features(points)), *labels)
         .mapInArrow(partial(_sum_over_task, models=list(points.values())), "cell long, sum double")
         .groupBy("cell")
         .agg(F.sum("sum").alias("sum"))
@@ -131,11 +129,12 @@ def _loss_derivatives(dataset: DataFrame, points: Mapping[Trial, LogisticModel])
 def _sum_over_task(
     batches: Iterator[pa.RecordBatch], models: Sequence[LogisticModel]
 ) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros((len(models), 1 + len(TERMS) + len(TERMS) ** 2))
+    n_terms = len(models[0].weights)
+    sums = np.zeros((len(models), 1 + n_terms + n_terms**2))
     for batch in batches:
         columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-        features = np.column_stack(columns[: len(FEATURES)])
-        for total, model, labels in zip(sums, models, columns[len(FEATURES) :]):
+        features = np.column_stack(columns[: n_terms - 1])
+        for total, model, labels in zip(sums, models, columns[n_terms - 1 :]):
             trains = ~np.isnan(labels)
             scaled = (features[trains] - model.mean) * model.unit
             x, y = np.column_stack([scaled, np.ones(len(scaled))]), labels[trains]

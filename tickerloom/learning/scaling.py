@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,9 @@ from tickerloom.operators.shape import label_of, named
 _PER_FEATURE = ("mean", "variance", "min", "max")
 
 
-def feature_moments(rows: DataFrame, conditions: Sequence[str]) -> DataFrame:
+def feature_moments(
+    rows: DataFrame, conditions: Sequence[str], features: Sequence[str] = FEATURES
+) -> DataFrame:
     """``mean`` and population ``std`` of each feature over the rows that meet each condition.
 
     ``subset`` and ``measure`` are the indexes of the condition and the feature. Conditions overlap
@@ -23,7 +26,7 @@ def feature_moments(rows: DataFrame, conditions: Sequence[str]) -> DataFrame:
     """
     met = F.array(*map(F.expr, conditions)).cast("array<boolean>")
     parts = (
-        rows.select(met.alias("met"), array_to_vector(feature_vector()).alias("features"))
+        rows.select(met.alias("met"), array_to_vector(feature_vector(features)).alias("features"))
         .groupBy("met")
         .agg(Summarizer.metrics("count", *_PER_FEATURE).summary(F.col("features")).alias("part"))
         .select("part.*", F.posexplode("met").alias("subset", "is_met"))
@@ -45,6 +48,15 @@ def feature_moments(rows: DataFrame, conditions: Sequence[str]) -> DataFrame:
     return pooled.groupBy("subset", "measure").agg(*named(moments))
 
 
+def scalers(rows: DataFrame, conditions: Sequence[str], features: Sequence[str]) -> np.ndarray:
+    """The means, and one over the scales, by condition and feature. Both are 0 for a constant."""
+    moments = np.zeros((2, len(conditions), len(features)))
+    for subset, feature, mean, std in feature_moments(rows, conditions, features).collect():
+        if 0 < std < np.inf:
+            moments[:, subset, feature] = mean, 1 / std
+    return moments
+
+
 def scaling_report(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """Per fold and feature: the training mean and scale, and the scaled test rows' moments.
 

@@ -1,125 +1,106 @@
-"""The random forest and the gradient-boosted trees, both trained by MLlib on all training rows."""
+"""The random forest and the gradient-boosted trees, each trained on all training rows."""
 
-from abc import ABC, abstractmethod
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import ClassVar
-
-from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tickerloom.columns import KEY
-from tickerloom.concurrency import run_together
-from tickerloom.learning.estimators import (
-    BoostedClassifier,
-    BoostedModel,
-    ForestClassifier,
-    ForestModel,
+from typing import ClassVar, NamedTuple
+
+import numpy as np
+from pyspark import RDD, Broadcast
+from pyspark.sql import DataFrame
+
+from tickerloom.learning.ensemble import TreeModel, descend
+from tickerloom.learning.histograms import (
+    Block,
+    GrowingTrees,
+    Splits,
+    best_splits,
+    binned_blocks,
+    histogram_cells,
+    narrowed,
+    split_nodes,
+    summed_histograms,
 )
-from tickerloom.learning.folds import feature_vector
-from tickerloom.learning.trials import Census, Trial, partitions_for
-from tickerloom.storage import scratch_path, shared_folder
+from tickerloom.learning.trials import Census, Trial
 
-
-@dataclass(frozen=True)
-class TreeModel:
-    """A fitted MLlib ensemble."""
-
-    ensemble: ForestModel | BoostedModel
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        score = vector_to_array("probability")[1]
-        return self._predict(rows).select(*rows.columns, score.alias("score"))
-
-    def with_log_odds(self, rows: DataFrame) -> DataFrame:
-        """Add ``log_odds`` of a boosted model, which is twice MLlib's margin."""
-        log_odds = 2 * vector_to_array("rawPrediction")[1]
-        return self._predict(rows).select(*rows.columns, log_odds.alias("log_odds"))
-
-    def nodes(self, spark: SparkSession) -> DataFrame:
-        """One row per tree node, read from the saved model. A leaf's ``feature`` is -1."""
-        path = scratch_path(spark, "ensemble")
-        self.ensemble.save(path)
-        return spark.read.parquet(f"{path}/data").selectExpr(
-            "treeID AS tree",
-            "nodeData.id AS node",
-            "nodeData.split.featureIndex AS feature",
-            "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-            "nodeData.leftChild AS at_or_below",
-            "nodeData.rightChild AS above",
-            "nodeData.prediction",
-            "nodeData.impurityStats[0] AS cover",
-            "nodeData.gain * nodeData.impurityStats[0] AS improvement",
-        )
-
-    def _predict(self, rows: DataFrame) -> DataFrame:
-        return self.ensemble.transform(rows.withColumn("_vector", array_to_vector("features")))
-
-
-class _TreeLearner(ABC):
-    def fit(self, dataset: DataFrame, trials: Mapping[Trial, Census]) -> list[TreeModel]:
-        spark = dataset.sparkSession
-        shared_folder(spark)  # MLlib checkpoints there, to keep boosting's lineage short.
-        fits = [partial(self._fit_one, dataset, trial, census) for trial, census in trials.items()]
-        return run_together(spark, fits)
-
-    def _fit_one(self, dataset: DataFrame, trial: Trial, census: Census) -> TreeModel:
-        # MLlib seeds its draws per partition. A layout that follows from the rows alone makes the
-        # model the same on any cluster and for any physical order of the dataset.
-        rows = (
-            dataset.where(trial.fold.train)
-            .select(*KEY, F.col(trial.target).alias("label"), feature_vector())
-            .repartition(partitions_for(census.n_train), *KEY)
-            .sortWithinPartitions(*KEY)
-            .select("label", array_to_vector("features").alias("_vector"))
-        )
-        return TreeModel(self._estimator(census).fit(rows))
-
-    @abstractmethod
-    def _estimator(self, census: Census) -> Estimator:
-        """The MLlib estimator for these training rows."""
+# A bootstrap sample takes each row a Poisson(1) number of times.
+BOOTSTRAP_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+# Gradients and curvatures are summed as whole multiples of one over this.
+GRADIENT_STEPS = 1 << 14
+# The cached margins take in the finished trees this often. In between, each pass adds them anew.
+REFRESH_ROUNDS = 25
 
 
 @dataclass(frozen=True)
-class Forest(_TreeLearner):
+class Forest:
     """Gini trees on bootstrap samples. The score is the trees' mean leaf share of label 1.
 
-    The candidate split points are the edges of ``bins`` quantile bins that leave at least
-    ``min_leaf_rows`` on both sides.
+    The candidate split points are the edges of ``bins`` quantile bins, and a leaf may hold a single
+    row. All trees of all trials grow together, one level per pass.
     """
 
     name: ClassVar[str] = "forest"
     trees: int = 200
     depth: int = 8
     features_per_split: int = 6
-    min_leaf_rows: int = 20
     bins: int = 16
     seed: int = 42
 
-    def _estimator(self, census: Census) -> Estimator:
-        return ForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            featureSubsetStrategy=str(self.features_per_split),
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.bins,
-            seed=self.seed,
-            cacheNodeIds=True,
-            featuresCol="_vector",
-        )
+    def fit(self, dataset: DataFrame, trials: Mapping[Trial, Census]) -> list[TreeModel]:
+        blocks, edges = binned_blocks(dataset, trials, self.bins, self.seed)
+        grown = GrowingTrees.blank(len(trials), self.trees, self.depth)
+        random = np.random.default_rng(self.seed)
+        try:
+            for level in range(self.depth):
+                shuffled = random.random((self.trees, 1 << level, edges.shape[1])).argsort()
+                candidates = shuffled[..., : self.features_per_split].astype(np.int16)
+                state = blocks.context.broadcast((grown.features, grown.cuts, candidates))
+                histograms = partial(self._histograms, state=state, level=level)
+                for (trial, tree), splits in split_nodes(blocks, histograms, 0, 1).items():
+                    chosen = candidates[tree, np.arange(1 << level), splits.candidates]
+                    grown.record(trial, tree, chosen, splits)
+                    if level == self.depth - 1:
+                        shares = splits.totals / np.maximum(splits.weights, 1)
+                        grown.values[trial, tree] = shares.ravel() / self.trees
+                        grown.covers[trial, tree] = splits.weights.ravel()
+        finally:
+            blocks.unpersist()
+        return [grown.model(trial, own, 0.0, False) for trial, own in enumerate(edges)]
+
+    def _histograms(self, block: Block, state: Broadcast, level: int) -> Iterator[tuple]:
+        features, cuts, candidates = state.value
+        shape = (2, self.bins, *candidates.shape[1:])
+        for tree in range(self.trees):
+            times = np.searchsorted(BOOTSTRAP_STEPS, block.draws(tree))
+            sample = np.repeat(np.arange(len(times)), times)
+            bins = block.bins.take(sample, axis=0)
+            nodes = descend(bins, features[block.trial, tree], cuts[block.trial, tree], level)
+            places = candidates[tree].take(nodes, axis=0) + (sample * bins.shape[1])[:, None]
+            cells = histogram_cells(block.bins.take(places), nodes, 1 << level)
+            cells += ((block.labels[sample] == 0) * math.prod(shape[1:]))[:, None]
+            counts = np.bincount(cells.ravel(), minlength=math.prod(shape)).reshape(shape)
+            counts[1] += counts[0]
+            yield (block.trial, tree), narrowed(counts)
+
+
+class _RecentTrees(NamedTuple):
+    """The trees from round ``first`` on, which the cached margins do not hold yet."""
+
+    first: int
+    features: np.ndarray
+    cuts: np.ndarray
+    values: np.ndarray
 
 
 @dataclass(frozen=True)
-class Boosted(_TreeLearner):
-    """Gradient-boosted trees with log loss.
+class Boosted:
+    """Gradient-boosted trees with log loss, Newton steps and an L2 ``leaf_penalty``.
 
-    MLlib does not shrink leaf values, so on a weak signal it soon fits noise. Two penalties take
-    that role. A leaf needs ``min_leaf_rows``. And a split must remove as much residual variance
-    per row as a root split with the chi-square statistic ``split_penalty`` would; that bar falls
-    in step with the number of rows.
+    Rounds overlap: in each pass one tree gets its last level and its leaf values, from the
+    gradients of all trees before it, while the next ``depth - 1`` trees get one upper level each
+    from the same gradients. So upper splits are chosen a few small steps early, and a fit takes
+    about one pass per round instead of one per round and level.
     """
 
     name: ClassVar[str] = "boosted"
@@ -128,23 +109,80 @@ class Boosted(_TreeLearner):
     learning_rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8
-    min_leaf_rows: int = 50
-    split_penalty: float = 12.0
+    leaf_penalty: float = 100.0
     bins: int = 16
     seed: int = 42
 
-    def _estimator(self, census: Census) -> Estimator:
-        # MLlib's residuals are four times the label minus the probability.
-        residual_variance = 16 * census.positive_share * (1 - census.positive_share)
-        return BoostedClassifier(
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            minInstancesPerNode=self.min_leaf_rows,
-            minInfoGain=self.split_penalty * residual_variance / (self.row_share * census.n_train),
-            maxBins=self.bins,
-            seed=self.seed,
-            featuresCol="_vector",
-        )
+    def fit(self, dataset: DataFrame, trials: Mapping[Trial, Census]) -> list[TreeModel]:
+        blocks, edges = binned_blocks(dataset, trials, self.bins, self.seed)
+        grown = GrowingTrees.blank(len(trials), self.trees, self.depth)
+        bases = [math.log(it.positive_share / (1 - it.positive_share)) for it in trials.values()]
+        shuffled = np.random.default_rng(self.seed).random((self.trees, edges.shape[1])).argsort()
+        candidates = shuffled[:, : max(1, round(self.feature_share * edges.shape[1]))]
+        arrays, n_cached = (grown.features, grown.cuts, grown.values), 0
+        try:
+            for step in range(self.trees + self.depth - 1):
+                growing = range(max(0, step + 1 - self.depth), min(step + 1, self.trees))
+                if growing.start - n_cached == REFRESH_ROUNDS:
+                    blocks = self._refresh(
+                        blocks, [it[:, n_cached : growing.start] for it in arrays]
+                    )
+                    n_cached = growing.start
+                histograms = partial(
+                    self._histograms,
+                    recent=_RecentTrees(
+                        n_cached, *(it[:, n_cached : growing.stop] for it in arrays)
+                    ),
+                    work={tree: (step - tree, candidates[tree]) for tree in growing},
+                    bases=bases,
+                )
+                for (trial, tree), sums in summed_histograms(blocks, histograms).items():
+                    self._grow(grown, trial, tree, candidates[tree], sums)
+        finally:
+            blocks.unpersist()
+        return [grown.model(trial, own, bases[trial], True) for trial, own in enumerate(edges)]
+
+    def _grow(
+        self, grown: GrowingTrees, trial: int, tree: int, candidates: np.ndarray, sums: np.ndarray
+    ) -> None:
+        splits = best_splits(sums, self.leaf_penalty * GRADIENT_STEPS, min_weight=1)
+        splits = Splits(*splits[:2], *(it / GRADIENT_STEPS for it in splits[2:]))
+        grown.record(trial, tree, candidates[splits.candidates], splits)
+        if splits.totals.size == 1 << self.depth:
+            curvatures = np.maximum(splits.weights + self.leaf_penalty, 1 / GRADIENT_STEPS)
+            grown.values[trial, tree] = self.learning_rate * (splits.totals / curvatures).ravel()
+            grown.covers[trial, tree] = splits.weights.ravel()
+
+    def _refresh(self, blocks: RDD, finished: list[np.ndarray]) -> RDD:
+        """Replace the cached blocks by ones whose margins include the finished trees."""
+        trees = blocks.context.broadcast(finished)
+        fresh = blocks.map(lambda block: block._replace(margins=self._margins(block, *trees.value)))
+        fresh.persist(blocks.getStorageLevel()).count()
+        blocks.unpersist()
+        return fresh
+
+    def _margins(self, block: Block, *trees: np.ndarray) -> np.ndarray:
+        margins = block.margins + np.zeros(len(block.labels))
+        for features, cuts, values in zip(*(array[block.trial] for array in trees)):
+            margins += values[descend(block.bins, features, cuts, self.depth)]
+        return margins
+
+    def _histograms(
+        self, block: Block, recent: _RecentTrees, work: dict[int, tuple], bases: list[float]
+    ) -> Iterator[tuple]:
+        """``work`` has the level and the candidate features of each tree that is growing."""
+        finished = (array[:, : min(work) - recent.first] for array in recent[1:])
+        chances = 1 / (1 + np.exp(-bases[block.trial] - self._margins(block, *finished)))
+        gradients = np.rint(GRADIENT_STEPS * (block.labels - chances))
+        curvatures = np.ceil(GRADIENT_STEPS * chances * (1 - chances))
+        for tree, (level, candidates) in work.items():
+            own, sample = (block.trial, tree - recent.first), block.draws(tree) < self.row_share
+            bins = block.bins[sample]
+            nodes = descend(bins, recent.features[own], recent.cuts[own], level)
+            cells = histogram_cells(bins[:, candidates], nodes, 1 << level).ravel()
+            shape = (self.bins, 1 << level, len(candidates))
+            sums = [
+                np.bincount(cells, weights[sample].repeat(len(candidates)), math.prod(shape))
+                for weights in (gradients, curvatures)
+            ]
+            yield (block.trial, tree), narrowed(np.reshape(sums, (2, *shape)))

@@ -1,14 +1,14 @@
 """Fit one kind of model to many targets and folds of a stored dataset, and score the test rows."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.columns import KEY, RETURN_OF_TARGET
+from tickerloom.columns import FEATURES, KEY, RETURN_OF_TARGET
 from tickerloom.evaluation.scored import predicted_class
 from tickerloom.learning.folds import Fold, feature_vector
 from tickerloom.operators.shape import named
@@ -24,10 +24,11 @@ MAX_PARTITION_ROWS = 500_000
 
 
 class Trial(NamedTuple):
-    """One model to fit: a target column and a fold."""
+    """One model to fit: a target column, a fold and the feature columns."""
 
     target: str
     fold: Fold
+    features: tuple[str, ...] = FEATURES
 
     @property
     def training_label(self) -> str:
@@ -81,6 +82,7 @@ class Fit:
     model_name: str
     target: str
     fold: Fold
+    features: tuple[str, ...]
     n_train: int
     n_test: int
     model: Model
@@ -98,7 +100,7 @@ class Fit:
     def score_test_rows(self, dataset: DataFrame) -> DataFrame:
         """The scored table of the fold's test rows."""
         test = dataset.where(self.fold.test).coalesce(partitions_for(self.n_test))
-        scored = self.model.score(test.select("*", feature_vector())).selectExpr(
+        scored = self.model.score(test.select("*", feature_vector(self.features))).selectExpr(
             f"{self.fold.train} AS in_training",
             *KEY,
             f"{self.target} AS true_label",
@@ -108,15 +110,23 @@ class Fit:
         return self.tag(scored).withColumn("prediction", predicted_class())
 
 
-def trials_for(targets: Sequence[str], folds: Sequence[Fold]) -> list[Trial]:
+def trials_for(
+    targets: Sequence[str], folds: Sequence[Fold], features: tuple[str, ...] = FEATURES
+) -> list[Trial]:
     """Every target on every fold."""
-    return [Trial(target, fold) for target in targets for fold in folds]
+    return [Trial(target, fold, features) for target in targets for fold in folds]
+
+
+def shared_features(trials: Iterable[Trial | Fit]) -> tuple[str, ...]:
+    """The features of trials that are handled together, which must be the same for all."""
+    (features,) = {trial.features for trial in trials}
+    return features
 
 
 def fit_trials(learner: Learner, dataset: DataFrame, trials: Sequence[Trial]) -> list[Fit]:
     """Fit each trial that has training rows, on all of those rows and no others."""
     counted = {trial: census for trial, census in _count_rows(dataset, trials) if census.n_train}
-    # The largest fits start first, so that none of them is left running alone at the end.
+    # Taken from the largest down, the trials' blocks of rows fill the tasks evenly.
     by_size = sorted(counted.items(), key=lambda item: -item[1].n_train)
     mixed = {trial: census for trial, census in by_size if 0 < census.positive_share < 1}
     models = dict(zip(mixed, learner.fit(dataset, mixed))) if mixed else {}

@@ -65,8 +65,16 @@ def run_training(
 ) -> dict[str, DataFrame]:
     """Train and evaluate on a stored dataset; return the CSV results by name, as read back."""
     experiment = Experiment.over(dataset, settings.n_folds, settings.latest_rows)
-    spans = write_table(fold_spans(experiment.rows, experiment.folds), f"{folder}/folds")
+    tasks = [partial(_fit_and_report, experiment, folder, settings)]
+    if settings.probe:
+        tasks.append(partial(_write_learning_curves, experiment, folder, settings))
+    return run_together(dataset.sparkSession, tasks)[0]
 
+
+def _fit_and_report(
+    experiment: Experiment, folder: str, settings: TrainingSettings
+) -> dict[str, DataFrame]:
+    spans = write_table(fold_spans(experiment.rows, experiment.folds), f"{folder}/folds")
     learners = [*settings.learners, *([settings.boosted] if settings.boosted else [])]
     log.info("fitting %s", ", ".join(learner.name for learner in learners))
     fitting = [partial(experiment.fit, learner, settings.targets) for learner in learners]
@@ -87,7 +95,8 @@ def run_training(
         "confusion_matrix": lambda: confusion_cells(last_scores),
     }
     if settings.probe:
-        diagnostics |= _probes(experiment, last_fits, settings)
+        probed = [fit for fit in last_fits if fit.model_name != Boosted.name]
+        diagnostics["permutation_importance"] = lambda: shuffle_importance(experiment.rows, probed)
     if settings.boosted:
         diagnostics |= _boosted_diagnostics(experiment, last_fits, last_scores, settings)
     _write_all(experiment, diagnostics, f"{folder}/diagnostics")
@@ -104,15 +113,10 @@ def _of_boosted(scores: DataFrame) -> DataFrame:
     return scores.where(F.col("model_name") == Boosted.name)
 
 
-def _probes(
-    experiment: Experiment, fits: Sequence[Fit], settings: TrainingSettings
-) -> dict[str, Callable[[], DataFrame]]:
+def _write_learning_curves(experiment: Experiment, folder: str, settings: TrainingSettings) -> None:
     training = experiment.rows.where(experiment.last_fold.train)
-    probed = [fit for fit in fits if fit.model_name != Boosted.name]
-    return {
-        "learning_curve": lambda: learning_curves(training, settings.learners, settings.targets),
-        "permutation_importance": lambda: shuffle_importance(experiment.rows, probed),
-    }
+    points = learning_curves(training, settings.learners, settings.targets)
+    write_table(points, f"{folder}/diagnostics/learning_curve")
 
 
 def _boosted_diagnostics(
@@ -126,11 +130,11 @@ def _boosted_diagnostics(
         "precision_at_k_curve": lambda: curves.precision_by_percent(scored),
     }
     if settings.shapley:
-        explained = shapley.explain_fits(experiment.rows, boosted)
+        explained, features = shapley.explain_fits(experiment.rows, boosted), experiment.features
         tables |= {
-            "shapley_contributions": lambda: shapley.contribution_rows(explained),
-            "shapley_importance": lambda: shapley.contribution_importance(explained),
-            "shapley_dependence": lambda: shapley.contribution_dependence(explained),
+            "shapley_contributions": lambda: shapley.contribution_rows(explained, features),
+            "shapley_importance": lambda: shapley.contribution_importance(explained, features),
+            "shapley_dependence": lambda: shapley.contribution_dependence(explained, features),
         }
     return tables
 
