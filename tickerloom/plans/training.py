@@ -78,7 +78,7 @@ def _fit_and_report(
     learners = [*settings.learners, *([settings.boosted] if settings.boosted else [])]
     log.info("fitting %s", ", ".join(learner.name for learner in learners))
     fitting = [partial(experiment.fit, learner, settings.targets) for learner in learners]
-    fits = [fit for group in run_together(dataset.sparkSession, fitting) for fit in group]
+    fits = [fit for group in run_together(experiment.rows.sparkSession, fitting) for fit in group]
 
     baselines = score_baselines(experiment.held_out(), settings.targets)
     fitted = score_fits(experiment.rows, fits).select(*baselines.columns)
