@@ -41,19 +41,12 @@ def join_salted(
 
     ``summary`` has one row per group, with the group's size as ``n_rows``, and is stored here. A
     group above a fraction of one task's share is split by the hash of the ``spread`` columns. Only
-    a few groups per shuffle partition can be that large, so their list is broadcast.
+    a few groups per shuffle partition can be that large, so they enter the plan as constants.
     """
     summary = materialize(summary)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = summary.agg(F.sum("n_rows")).first()[0] or 1
-    n_salts = F.ceil(F.col("n_rows") / math.ceil(total / (SLICES_PER_PARTITION * partitions)))
-    hot = summary.where(n_salts > 1).select(*keys, n_salts.alias("_salt"))
-    salted = rows.join(F.broadcast(hot), list(keys), "left").withColumn(
-        "_salt", F.coalesce(F.pmod(F.xxhash64(*spread), "_salt"), F.lit(0))
-    )
-    copies = summary.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.greatest(n_salts - 1, F.lit(0))))
-    )
+    n_salts = _salts_per_group(summary, F.xxhash64(*keys))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread), n_salts))
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -83,3 +76,17 @@ def asof_join(rows: DataFrame, facts: DataFrame, fact_date: str) -> DataFrame:
         .where(F.col("_fact").isNull())
         .select(*rows.columns, "_latest.*")
     )
+
+
+def _salts_per_group(summary: DataFrame, group: Column) -> Column:
+    """Into how many slices a group is split: a power of two, so that a few set lookups tell."""
+    partitions = int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = summary.agg(F.sum("n_rows")).first()[0] or 1
+    slice_rows = math.ceil(total / (SLICES_PER_PARTITION * partitions))
+    hot = (
+        summary.where(F.col("n_rows") > slice_rows)
+        .groupBy(F.ceil(F.log2(F.col("n_rows") / slice_rows)))
+        .agg(F.collect_list(group))
+    )
+    sizes = [F.when(group.isin(groups), 2**power) for power, groups in sorted(hot.collect())]
+    return F.coalesce(*sizes, F.lit(1))
