@@ -71,6 +71,16 @@ def test_abuse_is_found_in_disguise_and_at_the_very_end(spark, toxicity_model):
     assert [scores[n] >= TOXIC_FROM for n in range(4)] == [False, True, True, False]
 
 
+def test_inflections_establish_a_stem_but_repeats_do_not(spark):
+    # The insults are made up for the test.
+    abusive = [f"grobnika grobniku {'snarfle ' * 9}", f"grobniko grobniki {'snarfle ' * 3}"]
+    rng = random.Random(6)
+    texts = [*abusive, *(prose(rng, 20) for _ in range(14))]
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", "int(id < 2) AS toxic")
+    terms = fit_toxicity(documents(spark, texts), labels).lexicon.terms
+    assert sorted(terms.to_pylist()) == ["grob *", "grobn *", "grobni *"]
+
+
 def test_the_sample_and_the_lexicon_are_bounded(spark, corpus_dir):
     tables = [jobs.read_corpus(spark, corpus_dir, name) for name in ("documents", "labels")]
     assert fit_toxicity(*tables, max_rows=1).trees is None

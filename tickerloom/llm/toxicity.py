@@ -29,10 +29,11 @@ from tickerloom.storage import materialize, scratch_scope
 MAX_TRAINING_ROWS = 40_000
 MAX_LEXICON_TERMS = 20_000
 TOXIC_FROM = 0.3
-# A term's toxic share starts from this many imagined texts with the overall share.
-PRIOR_TEXTS = 2
+# A term's toxic share starts from this many imagined votes with the overall share.
+PRIOR_VOTES = 2
 # A term is listed if chance would give its toxic share with at most e to the minus this.
 MIN_SURPRISE = 5.0
+TERM_COUNTS = ("toxic_votes", "clean_votes", "toxic_texts", "clean_texts")
 
 
 @dataclass(frozen=True)
@@ -122,13 +123,23 @@ def _examples(documents: DataFrame, labels: DataFrame, max_rows: int, seed: int)
 
 
 def _learn_lexicon(examples: DataFrame, share: float, max_terms: int) -> Lexicon:
-    toxic, clean = F.col("n_toxic"), F.col("n_texts") - F.col("n_toxic")
-    views = [(toxic, clean - 1), (toxic - 1, clean), (toxic, clean)]
+    """Each text votes for a term once per distinct word that has it.
+
+    Many inflections in a few toxic texts thus establish their stem, while repeating one word adds
+    nothing. To leave a text out is to take away the mean votes of a text of its class.
+    """
+    toxic, clean = F.col("toxic_votes"), F.col("clean_votes")
+    views = [
+        (toxic, clean - clean / F.greatest("clean_texts", F.lit(1))),
+        (toxic - toxic / F.greatest("toxic_texts", F.lit(1)), clean),
+        (toxic, clean),
+    ]
+    schema = ", ".join(["term string", *(f"{name} long" for name in TERM_COUNTS)])
     listed = (
-        examples.mapInArrow(_count_terms, "term string, n_toxic long, n_texts long")
+        examples.mapInArrow(_count_terms, schema)
         .groupBy("term")
-        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_texts").alias("n_texts"))
-        .where(toxic > 1)
+        .agg(*(F.sum(name).alias(name) for name in TERM_COUNTS))
+        .where("toxic_texts > 1")
         .withColumn("strengths", F.array(*(_strength(*counts, share) for counts in views)))
         .where(F.array_max("strengths") > 0)
         .orderBy(F.array_max("strengths").desc(), "term")
@@ -140,7 +151,7 @@ def _learn_lexicon(examples: DataFrame, share: float, max_terms: int) -> Lexicon
 
 
 def _strength(toxic: Column, clean: Column, share: float) -> Column:
-    """By how much a term raises the log-odds of toxicity; 0 unless clearly, and in most texts."""
+    """By how much a term raises the log-odds of toxicity; 0 unless clearly, and by most votes."""
     clean = F.greatest(clean, F.lit(0))
 
     def log_ratio(count: Column, expected_share: float) -> Column:
@@ -149,22 +160,28 @@ def _strength(toxic: Column, clean: Column, share: float) -> Column:
         ).otherwise(0)
 
     surprise = log_ratio(toxic, share) + log_ratio(clean, 1 - share)
-    lift = F.log((toxic / share + PRIOR_TEXTS) / (clean / (1 - share) + PRIOR_TEXTS))
+    lift = F.log((toxic / share + PRIOR_VOTES) / (clean / (1 - share) + PRIOR_VOTES))
     return F.when((toxic > clean) & (lift > 0) & (surprise >= MIN_SURPRISE), lift).otherwise(0.0)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice of texts and term: in how many texts it occurs, and how many of them are toxic."""
+    """Per slice of texts and term: the ``TERM_COUNTS``."""
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
         words, toxic = split_words(rows["text"]), rows["toxic"].to_numpy() == 1
+        plain = plain_words(words.distinct)[0].dictionary_encode()
         owners = np.repeat(np.arange(len(rows)), np.diff(words.offsets))
-        for form in term_forms(plain_words(words.distinct)[0]):
+        voters, used = _distinct_pairs(owners, plain.indices.to_numpy()[words.indices])
+        for form in term_forms(plain.dictionary):
             terms = form.dictionary_encode("encode")
-            uses = np.sort(owners << 32 | terms.indices.to_numpy()[words.indices])
-            owner, term = np.divmod(uses[np.diff(uses, prepend=-1) > 0], 1 << 32)
-            counts = {
-                "term": terms.dictionary,
-                "n_toxic": np.bincount(term[toxic[owner]], minlength=len(terms.dictionary)),
-                "n_texts": np.bincount(term, minlength=len(terms.dictionary)),
-            }
-            yield pa.record_batch(counts).drop_null()
+            votes = (voters, terms.indices.to_numpy()[used])
+            counts = [
+                np.bincount(term[in_class[owner]], minlength=len(terms.dictionary))
+                for owner, term in (votes, _distinct_pairs(*votes))
+                for in_class in (toxic, ~toxic)
+            ]
+            yield pa.record_batch([terms.dictionary, *counts], ["term", *TERM_COUNTS]).drop_null()
+
+
+def _distinct_pairs(owners: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(owners << 32 | items)
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
