@@ -1,6 +1,7 @@
 """Joins that need more than ``DataFrame.join`` offers."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,7 +45,7 @@ def join_salted(
     a few groups per shuffle partition can be that large, so they enter the plan as constants.
     """
     summary = materialize(summary)
-    n_salts = _salts_per_group(summary, F.xxhash64(*keys))
+    n_salts = _salts_per_group(summary, keys)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread), n_salts))
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -78,15 +79,24 @@ def asof_join(rows: DataFrame, facts: DataFrame, fact_date: str) -> DataFrame:
     )
 
 
-def _salts_per_group(summary: DataFrame, group: Column) -> Column:
-    """Into how many slices a group is split: a power of two, so that a few set lookups tell."""
+def _salts_per_group(summary: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many slices a group is split: a power of two, so that a few set lookups tell.
+
+    Fewer than ``SLICES_PER_PARTITION`` groups per shuffle partition can exceed a slice, which
+    bounds what is collected.
+    """
+    group = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     partitions = int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = summary.agg(F.sum("n_rows")).first()[0] or 1
     slice_rows = math.ceil(total / (SLICES_PER_PARTITION * partitions))
-    hot = (
-        summary.where(F.col("n_rows") > slice_rows)
-        .groupBy(F.ceil(F.log2(F.col("n_rows") / slice_rows)))
-        .agg(F.collect_list(group))
+    hot = summary.where(F.col("n_rows") > slice_rows).selectExpr(
+        f"ceil(log2(n_rows / {slice_rows}))", group
     )
-    sizes = [F.when(group.isin(groups), 2**power) for power, groups in sorted(hot.collect())]
+    by_power = defaultdict(list)
+    for power, hashed in sorted(hot.collect()):
+        by_power[power].append(f"{hashed}L")
+    sizes = [
+        F.when(F.expr(f"{group} IN ({', '.join(hashes)})"), 2**power)
+        for power, hashes in by_power.items()
+    ]
     return F.coalesce(*sizes, F.lit(1))
