@@ -31,11 +31,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         edges = materialize(edges)
         n_tasks = max(1, math.ceil(edges.count() / edges_per_task))
         edges = materialize(edges.coalesce(n_tasks).mapInArrow(contract, EDGE_SCHEMA))
-        if _neighbourhoods(edges).where("least < vertex AND n_rows > 1").isEmpty():
+        if n_tasks == 1 or _are_stars(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges)))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether what different tasks contracted needs no more joining."""
+    return _neighbourhoods(edges).where("least < vertex AND n_rows > 1").isEmpty()
+
+
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     """Each ``vertex`` with its degree ``n_rows`` and the ``least`` of itself and its neighbours."""
     ends = edges.select(F.explode(F.array("node", "root")).alias("vertex"), "root")
