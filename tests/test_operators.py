@@ -10,7 +10,7 @@ from tests.support import column, day, tuples
 from tickerloom.operators import sampling
 from tickerloom.operators.bands import holds_one_value, with_even_bands
 from tickerloom.operators.dedup import keep_first, keep_last
-from tickerloom.operators.joins import asof_join, left_join_suffixed
+from tickerloom.operators.joins import asof_join, join_salted, left_join_suffixed
 from tickerloom.operators.ordering import number_rows
 from tickerloom.operators.quantiles import daily_quantiles
 from tickerloom.operators.ranking import mean_ranks, tally
@@ -140,3 +140,21 @@ def test_samples_are_exact_uniform_and_repeatable(rows, monkeypatch):
     assert len(draw(rows, size=N_ROWS + 1)) == N_ROWS
     monkeypatch.setattr(sampling, "SPARE_DEVIATIONS", -10)
     assert draw(rows) == drawn
+
+
+def test_a_salted_join_keeps_every_row_and_spreads_a_hot_group(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(3_000).selectExpr("id", "IF(id < 2000, -1, id % 100) AS `group key`")
+    summary = rows.groupBy("group key").agg(F.count("*").alias("n_rows"))
+    joined = join_salted(rows, summary, ["group key"], spread=["id"])
+    found = tuples(joined.select("id", "n_rows", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(n, 2_000 if n < 2_000 else 10) for n in range(3_000)]
+    assert np.bincount([task for _, _, task in found[:2_000]]).max() < 1_000
+
+
+def test_a_salted_join_of_no_rows_is_empty(spark):
+    rows = spark.range(0)
+    summary = rows.groupBy("id").agg(F.count("*").alias("n_rows"))
+    assert join_salted(rows, summary, ["id"], spread=["id"]).isEmpty()
