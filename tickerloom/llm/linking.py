@@ -2,9 +2,8 @@
 
 A task sees a tile of one or two blocks of members and emits only a spanning forest. A group that is
 larger than a block is dealt into blocks twice, independently, which joins a crowd of mutual matches
-at a cost linear in its size. Only the members still outside the group's main component are then
-compared with all the others, so no match is lost and the main component is never paired with
-itself.
+at a cost linear in its size. If it still has several components, exact bounds on the overlap tell
+which further blocks each member has to meet, and it is sent to those alone.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.components import EDGE_SCHEMA, connected_components
+from tickerloom.llm.prefix_filter import needed_blocks
 from tickerloom.operators.joins import join_salted
 from tickerloom.storage import materialize
 
@@ -29,78 +29,87 @@ Matcher = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
 
 def connect_matches(
-    members: DataFrame, payloads: DataFrame, matcher: Matcher, block_weight: int = BLOCK_WEIGHT
+    members: DataFrame,
+    payloads: DataFrame,
+    matcher: Matcher,
+    block_weight: int = BLOCK_WEIGHT,
+    percent: int = 1,
 ) -> DataFrame:
     """The components, as ``node`` and ``root``, of the nodes that share a group and match.
 
     ``members`` is a stored table of ``group_id``, ``node`` and ``weight``; a node may be in many
-    groups. ``payloads`` holds each ``node`` once, with the ``payload`` that the matcher compares.
+    groups. ``payloads`` holds each ``node`` once, with its set of 64-bit hashes as ``payload``.
+    Sets with a Jaccard similarity under ``percent`` are known not to match.
     """
-    members = materialize(join_salted(members, _groups(members), ["group_id"], spread=["node"]))
-    n_blocks = f"ceil(group_weight / {block_weight})"
-    dealt = members.selectExpr(
-        "*", f"explode(IF({n_blocks} > 1, array(0L, 1L), array(0L))) AS tile_row"
-    ).selectExpr(
+    members = _in_distinct_groups(members, block_weight)
+    dealt = members.selectExpr("*", "explode(IF(n_blocks > 1, array(0, 1), array(0))) AS tile_row")
+    roots = connected_components(_link_tiles(_single_blocks(dealt), payloads, matcher))
+
+    rooted = members.where("n_blocks > 1").join(roots, "node", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
+    divided = materialize(_main_components(rooted))
+    if divided.isEmpty():
+        return roots
+    blocked = join_salted(rooted.drop("n_rows"), divided, ["group_id"], spread=["node"]).selectExpr(
+        "group_id", "node", "root", "root = main AS inside", "pmod(hash(node), n_blocks) AS block"
+    )
+    tiles = needed_blocks(blocked.join(payloads, "node"), percent).selectExpr(
         "*",
-        f"pmod(xxhash64(group_id, tile_row, node), {n_blocks}) AS tile_column",
-        "node AS root",
-        "node AS side",
+        "least(block, partner_block) AS tile_row",
+        "greatest(block, partner_block) AS tile_column",
+        "IF(block = partner_block, node, block) AS side",
     )
-    roots = connected_components(_link_tiles(dealt, payloads, matcher))
+    return connected_components(roots.union(_link_tiles(materialize(tiles), payloads, matcher)))
 
-    crowded = members.where(f"{n_blocks} > 1")
-    if crowded.isEmpty():
-        return roots
-    rooted = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    missed = _link_tiles(_outsider_tiles(materialize(rooted), block_weight), payloads, matcher)
-    return connected_components(roots.union(missed))
+
+def cluster_candidates(
+    members: DataFrame, payloads: DataFrame, matcher: Matcher, block_weight: int = BLOCK_WEIGHT
+) -> DataFrame:
+    """A cheap first sieve for any payloads: like ``connect_matches``, but never splits a crowd.
+
+    A group that is larger than a block is taken as connected without comparing anything.
+    """
+    members = _in_distinct_groups(members, block_weight)
+    tiles = _single_blocks(members.where("n_blocks = 1").withColumn("tile_row", F.lit(0)))
+    stars = members.where("n_blocks > 1").selectExpr("node", "first_member AS root").distinct()
+    return connected_components(_link_tiles(tiles, payloads, matcher).union(stars))
 
 
-def _groups(members: DataFrame) -> DataFrame:
-    """The groups of two or more, with their sizes. Of groups with equal members one is enough."""
+def _in_distinct_groups(members: DataFrame, block_weight: int) -> DataFrame:
+    """The members of groups of two or more. Of groups with equal members one is enough."""
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("n_rows"),
-        F.sum("weight").alias("group_weight"),
+        F.ceil(F.sum("weight") / block_weight).alias("n_blocks"),
         F.min("node").alias("first_member"),
         F.bit_xor(F.xxhash64("node")).alias("membership"),
     )
-    return (
+    distinct = (
         groups.where("n_rows > 1")
-        .groupBy("n_rows", "group_weight", "first_member", "membership")
+        .groupBy("n_rows", "n_blocks", "first_member", "membership")
         .agg(F.min("group_id").alias("group_id"))
-        .drop("first_member", "membership")
+        .drop("membership")
+    )
+    return materialize(join_salted(members, distinct, ["group_id"], spread=["node"]))
+
+
+def _single_blocks(members: DataFrame) -> DataFrame:
+    return members.selectExpr(
+        "*",
+        "pmod(xxhash64(group_id, tile_row, node), n_blocks) AS tile_column",
+        "node AS root",
+        "node AS side",
     )
 
 
-def _outsider_tiles(rooted: DataFrame, block_weight: int) -> DataFrame:
-    """Pair each block of a group's outsiders with every block of that group, once."""
-    main_parts = (
+def _main_components(rooted: DataFrame) -> DataFrame:
+    """For each group with several components, the root of the heaviest as ``main``."""
+    return (
         rooted.groupBy("group_id", "n_rows", "root")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("group_id", "n_rows")
-        .agg(F.max(F.struct("weight", "root")).alias("main"), F.count("*").alias("n_parts"))
+        .agg(F.max(F.struct("weight", "root")).alias("heaviest"), F.count("*").alias("n_parts"))
         .where("n_parts > 1")
-    )
-    return (
-        join_salted(rooted.drop("n_rows"), main_parts, ["group_id"], spread=["node"])
-        .selectExpr(
-            "*",
-            "root = main.root AS inside",
-            f"ceil((group_weight - main.weight) / {block_weight}) AS n_outside",
-            f"ceil(main.weight / {block_weight}) AS n_inside",
-        )
-        .selectExpr(
-            "*",
-            "IF(inside, n_outside + pmod(xxhash64(node), n_inside),"
-            " pmod(xxhash64(node), n_outside)) AS block",
-            "explode(sequence(0L, n_outside + IF(inside, 0, n_inside) - 1)) AS partner",
-        )
-        .selectExpr(
-            "*",
-            "least(block, partner) AS tile_row",
-            "greatest(block, partner) AS tile_column",
-            "IF(block = partner, node, block) AS side",
-        )
+        .selectExpr("group_id", "n_rows", "heaviest.root AS main")
     )
 
 

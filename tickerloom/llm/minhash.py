@@ -6,31 +6,30 @@
    ``min_collisions - 1`` longest lists, so only the prefix of shortest lists is merged, and the
    long lists of boilerplate are skipped.
 3. For the sets of a prefix list, collisions in all other lists are counted by probing the
-   signatures, giving up on a pair as soon as it has missed too often. That leaves clusters.
+   signatures, giving up on a pair as soon as it has missed too often. That leaves clusters. A list
+   too long for one task stays one cluster, and its collisions are counted in the next step.
 4. Only clustered documents are shingled again, and their candidates confirmed on the full sets.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.linking import BLOCK_WEIGHT, connect_matches
-from tickerloom.llm.shingles import SHINGLE_WORDS, scrambled, shingle_sets
-from tickerloom.llm.texts import text_or_empty, with_computed
+from tickerloom.llm.distinct_sets import DistinctSets
+from tickerloom.llm.linking import BLOCK_WEIGHT, cluster_candidates, connect_matches
+from tickerloom.llm.shingles import SHINGLE_WORDS, scrambled
 from tickerloom.operators.joins import broadcast_if_few, join_salted
 from tickerloom.storage import materialize, scratch_path, scratch_scope, write_table
 
 PROBE_STRIDE = 48
 SHINGLES_PER_STEP = 1024
-# A block of documents is sized in units of this many shingles, and each takes at least one.
-SHINGLES_PER_WEIGHT = 4096
 
 
 @dataclass(frozen=True)
@@ -47,7 +46,7 @@ class MinHash:
     miss_chance: float = 1e-6
     block_weight: int = BLOCK_WEIGHT
 
-    @property
+    @cached_property
     def min_collisions(self) -> int:
         """The highest match threshold that keeps to ``miss_chance``, by the binomial law."""
         n, p = self.coordinates, self.percent / 100
@@ -64,36 +63,16 @@ class MinHash:
                 np.minimum(row, permuted.min(axis=1), out=row)
         return least
 
-    def sketch(self, texts: pa.Array) -> list:
-        """Per text: its set's size and digest, the keys of its lists, and its signature's marks."""
-        sets = shingle_sets(texts, self.shingle_words)
+    def sketch(self, sets: Sequence[np.ndarray]) -> list[pa.Array]:
+        """Per set: the keys of its lists, and its signature's marks."""
         signatures = self.signatures(sets)
         keys = (signatures << 16).view(np.int64) | np.arange(self.coordinates)
-        return [
-            np.array([len(shingles) for shingles in sets]),
-            pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets]),
-            pa.ListArray.from_arrays(np.arange(len(sets) + 1) * self.coordinates, keys.ravel()),
-            pa.array(_marks(signatures)),
-        ]
-
-    def full_sets(self, texts: pa.Array) -> list[pa.Array]:
-        """Per text: its whole set, followed by its signature's marks."""
-        sets = shingle_sets(texts, self.shingle_words)
-        marks = _marks(self.signatures(sets))
-        return [pa.array([shingles.tobytes() + own for shingles, own in zip(sets, marks)])]
-
-
-@dataclass(frozen=True)
-class _Thresholds:
-    """The two matchers: enough collisions, and enough common shingles."""
-
-    coordinates: int
-    min_collisions: int
-    percent: int
+        offsets = np.arange(len(sets) + 1) * self.coordinates
+        return [pa.ListArray.from_arrays(offsets, keys.ravel()), pa.array(_marks(signatures))]
 
     def colliding(self, payloads: Sequence[bytes]) -> Callable:
-        joined = b"".join(payload[-self.coordinates :] for payload in payloads)
-        marks = np.frombuffer(joined, np.uint8).reshape(-1, self.coordinates)
+        """The matcher of signatures' marks: enough collisions."""
+        marks = np.frombuffer(b"".join(payloads), np.uint8).reshape(-1, self.coordinates)
 
         def matches(one: int, others: np.ndarray) -> np.ndarray:
             spare = np.full(len(others), self.coordinates - self.min_collisions)
@@ -106,8 +85,9 @@ class _Thresholds:
         return matches
 
     def similar(self, payloads: Sequence[bytes]) -> Callable:
-        candidates_of = self.colliding(payloads)
-        sets = [np.frombuffer(payload[: -self.coordinates], np.uint64) for payload in payloads]
+        """The matcher of whole sets: enough collisions, and enough common shingles."""
+        sets = [np.frombuffer(payload, np.uint64) for payload in payloads]
+        candidates_of = self.colliding(_marks(self.signatures(sets)))
         sizes = np.array([len(shingles) for shingles in sets])
         distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
         numbered = np.split(numbers, sizes.cumsum()[:-1])
@@ -134,42 +114,25 @@ def near_duplicate_groups(documents: DataFrame, settings: MinHash = MinHash()) -
     columns other than ``doc_id`` and ``text`` are ignored.
     """
     spark = documents.sparkSession
-    texts = documents.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("node"), F.xxhash64("text").alias("version"), "text"
-    )
     result = scratch_path(spark, "groups")
     with scratch_scope(spark):
-        schema = "n_shingles long, digest binary, lists array<long>, payload binary"
-        sketched = with_computed(texts, settings.sketch, schema, text_or_empty()).drop("text")
-        sketches = materialize(sketched.withColumn("row_no", F.monotonically_increasing_id()))
-        standing = F.max(F.struct("version", "row_no", "n_shingles", "digest")).alias("row")
-        named = materialize(
-            sketches.groupBy("node")
-            .agg(standing, F.count("*").alias("n_versions"))
-            .select("node", "row.*", "n_versions")
-        )
-        sets = materialize(
-            named.where("n_shingles > 0")
-            .groupBy("digest")
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.min("node").alias("node"),
-                *(
-                    F.min_by(name, "node").alias(name)
-                    for name in ("row_no", "version", "n_shingles")
-                ),
-            )
+        schema = "lists array<long>, payload binary"
+        sets = DistinctSets(documents, settings.shingle_words, settings.sketch, schema)
+        clusters = cluster_candidates(
+            materialize(_prefix_postings(sets.sketches, settings.min_collisions)),
+            sets.sketches.select("node", "payload"),
+            settings.colliding,
+            settings.block_weight,
         )
-        distinct = sketches.join(broadcast_if_few(sets.select("row_no")), "row_no", "left_semi")
-        tests = _Thresholds(settings.coordinates, settings.min_collisions, settings.percent)
-        clusters = connect_matches(
-            materialize(_prefix_postings(distinct, tests.min_collisions)),
-            distinct.select("node", "payload"),
-            tests.colliding,
+        members = sets.members(clusters)
+        roots = connect_matches(
+            members,
+            sets.payloads(members),
+            settings.similar,
             settings.block_weight,
+            settings.percent,
         )
-        roots = _confirm(_cluster_members(clusters, sets), texts, settings, tests)
-        return write_table(_name_components(named, sets, roots), result)
+        return write_table(sets.components(roots), result)
 
 
 def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
@@ -205,36 +168,3 @@ def _prefix_postings(sketches: DataFrame, min_collisions: int) -> DataFrame:
         .where(F.size("lists") >= min_collisions)
         .selectExpr(f"explode_outer({prefix}) AS group_id", "node", "1 AS weight")
     )
-
-
-def _cluster_members(clusters: DataFrame, sets: DataFrame) -> DataFrame:
-    with_roots = clusters.union(clusters.select("root", "root").distinct())
-    weight = f"ceil(n_shingles / {SHINGLES_PER_WEIGHT}) AS weight"
-    return materialize(
-        with_roots.join(sets, "node").selectExpr("root AS group_id", "node", "version", weight)
-    )
-
-
-def _confirm(
-    members: DataFrame, texts: DataFrame, settings: MinHash, tests: _Thresholds
-) -> DataFrame:
-    wanted = broadcast_if_few(members.select("node", "version"))
-    chosen = texts.join(wanted, ["node", "version"], "left_semi")
-    sets = with_computed(chosen, settings.full_sets, "payload binary", text_or_empty())
-    payloads = materialize(sets.select("node", "payload"))
-    return connect_matches(members.drop("version"), payloads, tests.similar, settings.block_weight)
-
-
-def _name_components(named: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
-    least = sets.join(roots, "node", "left").selectExpr(
-        "digest", "n_rows", "coalesce(root, node) AS least"
-    )
-    worded = join_salted(named.where("n_shingles > 0"), least, ["digest"], spread=["node"])
-    wordless = named.where("n_shingles = 0").withColumn("least", F.col("node"))
-    return worded.unionByName(wordless, allowMissingColumns=True).selectExpr(
-        "node AS doc_id",
-        "n_shingles",
-        "least AS component_id",
-        "node = least AS kept",
-        "n_versions AS n_rows",
-    )
