@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm.bpe import ID_BYTES, Vocabulary, decode_tokens, encode_texts
+from tickerloom.llm.collocations import top_collocations
+from tickerloom.llm.jaccard_join import similar_groups
 from tickerloom.llm.language import LanguageModel, fit_languages, identify_languages
 from tickerloom.llm.licenses import scan_licenses
 from tickerloom.llm.minhash import MinHash, near_duplicate_groups
 from tickerloom.llm.packing import cut_pieces, place_pieces
 from tickerloom.llm.search import is_usable, top_inner_products
+from tickerloom.llm.spelling import group_spellings, letter_runs
 from tickerloom.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity, score_toxicity
 from tickerloom.llm.wrappers import extract_main_text
 from tickerloom.sources.tables import table_path
@@ -124,3 +127,18 @@ def token_round_trip(
         "sha2(token_ids, 256) AS ids_sha256",
         "sha2(decoded_text, 256) AS decoded_sha256",
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases: names, idioms and boilerplate to look into."""
+    return top_collocations(read_corpus(spark, data_dir))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact groups of documents that share 90% of their word trigrams."""
+    return similar_groups(read_corpus(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's vocabulary, each word with the far commoner spelling that it may stand for."""
+    return group_spellings(letter_runs(read_corpus(spark, data_dir)))

@@ -1,4 +1,4 @@
-"""Plain SQL that states what two of the jobs return, for checking them against DuckDB."""
+"""Plain SQL that states what some of the jobs return, for checking them against DuckDB."""
 
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
@@ -17,7 +17,7 @@ FROM scored
 QUALIFY rank <= 5
 """
 
-NEAR_DUPLICATES_SQL = r"""
+_SHINGLE_COMPONENTS_SQL = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -25,7 +25,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
+        [array_to_string(words[i:i + {width} - 1], ' ')
+         FOR i IN range(1, greatest(len(words) - {width} + 2, 2))]
     ) AS shingle
     FROM worded
     WHERE len(words) > 0
@@ -42,7 +43,7 @@ WITH RECURSIVE worded AS (
     )
     JOIN sizes x ON x.doc_id = one
     JOIN sizes y ON y.doc_id = other
-    WHERE 100 * common >= 85 * (x.n_shingles + y.n_shingles - common)
+    WHERE 100 * common >= {percent} * (x.n_shingles + y.n_shingles - common)
 ), reached AS (
     SELECT doc_id, doc_id AS member FROM documents
     UNION
@@ -52,3 +53,45 @@ SELECT doc_id, n_shingles, min(member) AS component_id, doc_id = min(member) AS
 FROM reached JOIN sizes USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+NEAR_DUPLICATES_SQL = _SHINGLE_COMPONENTS_SQL.format(width=5, percent=85)
+
+SIMILAR_DOCUMENTS_SQL = (
+    f"SELECT * EXCLUDE (kept) FROM ({_SHINGLE_COMPONENTS_SQL.format(width=3, percent=90)})"
+)
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS MATERIALIZED (
+    SELECT lang, phrase, count(*) AS a, string_split(phrase, ' ') AS words
+    FROM (
+        SELECT lang, unnest(flatten([
+            [array_to_string(words[i:i + k], ' ') FOR i IN range(1, len(words) - k + 1)]
+            FOR k IN range(4)])) AS phrase
+        FROM pieces
+    )
+    GROUP BY lang, phrase
+    HAVING a >= 30
+), contained AS (
+    SELECT lang, a AS longer, unnest(flatten([
+        [array_to_string(words[i:i + k], ' ') FOR i IN range(1, len(words) - k + 1)]
+        FOR k IN range(len(words) - 1)])) AS phrase
+    FROM counts
+), scored AS (
+    SELECT c.lang, c.phrase, c.a, x.a AS l, y.a AS r,
+           (2000000 * c.a::HUGEINT // (x.a + y.a))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) c
+    JOIN counts x ON x.lang = c.lang AND x.phrase = array_to_string(c.words[:k], ' ')
+    JOIN counts y ON y.lang = c.lang AND y.phrase = array_to_string(c.words[k + 1:], ' ')
+    ANTI JOIN contained z ON z.lang = c.lang AND z.phrase = c.phrase AND 100 * longer >= 80 * c.a
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
