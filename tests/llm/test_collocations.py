@@ -90,7 +90,8 @@ def test_bounds_spare_most_phrases_from_being_expanded(spark, rows, monkeypatch)
     monkeypatch.setattr(collocations, "count_around", counting)
     settings = Collocations(top=3, min_count=3, max_words=5, widening=4)
     assert tuples(top_collocations(corpus(spark, rows), settings)) == every_phrase(rows, settings)
-    assert sum(expanded) < len(every_phrase(rows, replace(settings, top=10**6))) / 10
+    candidates = every_phrase(rows, replace(settings, top=10**6, absorbed_percent=101))
+    assert sum(expanded) < len(candidates) / 10
 
 
 def test_odd_rows_and_clashing_columns(spark):
