@@ -6,14 +6,9 @@ from pyspark.sql import functions as F
 from tickerloom.columns import KEY, TOP_PERCENTS, target_name
 from tickerloom.evaluation import backtest, confusion, curves, estimates, metrics, over_time
 from tickerloom.evaluation.publishing import publish_results
-from tickerloom.evaluation.scored import (
-    MODEL,
-    MODEL_FOLD,
-    in_top,
-    labelled_rows,
-    scored_rows,
-    top_first,
-)
+from tickerloom.evaluation.scored import MODEL, MODEL_FOLD, labelled_rows, scored_rows
+from tickerloom.evaluation.thresholds import tuned_thresholds
+from tickerloom.evaluation.top_fraction import top_rows
 from tickerloom.operators.dedup import keep_last
 from tickerloom.operators.shape import union_all
 from tickerloom.sources.tables import read_table
@@ -63,8 +58,7 @@ def precision_at_k_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_fraction_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-scored tenth of each fold's rows, with their rank."""
     columns = ["row_no", *MODEL_FOLD, *KEY, "score", "true_label"]
-    ranked = top_first(_archive(spark, data_dir).select(*columns), MODEL_FOLD, backtest.TOP_PERCENT)
-    picks = ranked.where(in_top(backtest.TOP_PERCENT))
+    picks = top_rows(_archive(spark, data_dir).select(*columns), MODEL_FOLD, backtest.TOP_PERCENT)
     return picks.select(*columns, F.col("position").alias("score_rank"))
 
 
@@ -94,6 +88,11 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.calibration_points(_archive(spark, data_dir), MODEL)
 
 
+def decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fold's score cut-off as the earlier folds would choose it, tested against 0.5."""
+    return tuned_thresholds(_archive(spark, data_dir))
+
+
 def monthly_model_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's accuracy and ROC AUC month by month, folds pooled."""
     return over_time.monthly_skill(_archive(spark, data_dir))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.concurrency import run_together
-from tickerloom.evaluation.scored import MODEL, MODEL_FOLD, in_top, score_levels, top_first
+from tickerloom.evaluation.scored import MODEL, MODEL_FOLD, score_levels
+from tickerloom.evaluation.top_fraction import top_means
 from tickerloom.functions.numeric import ratio_or
 from tickerloom.operators.shape import named
 
@@ -54,9 +55,8 @@ def roc_auc_of_levels() -> Column:
 
 def precision_at(scored: DataFrame, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Each group's ``precision_at_<k>``, the mean label of its best-scored ``k`` percent."""
-    ranked = top_first(scored.drop("prediction", "realized_return"), by, max(percents))
-    means = {f"precision_at_{k}": F.avg(F.when(in_top(k), F.col("true_label"))) for k in percents}
-    return ranked.groupBy(*by).agg(*named(means))
+    precisions = {f"precision_at_{k}": f"true_label_top_{k}" for k in percents}
+    return top_means(scored, by, percents, ["true_label"]).select(*by, *named(precisions))
 
 
 def summarize_folds(metrics: DataFrame, by: Sequence[str] = MODEL) -> DataFrame:

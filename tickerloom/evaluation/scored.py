@@ -9,17 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.columns import KEY
 from tickerloom.functions.numeric import finite, is_finite, top_count
-from tickerloom.operators.joins import join_salted
 from tickerloom.operators.ordering import number_rows
 from tickerloom.operators.ranking import tally
 
 MODEL = ("target_name", "model_name")
 MODEL_FOLD = (*MODEL, "fold")
 DECISION_THRESHOLD = 0.5
-# A sketched quantile is off by at most one in this many rows.
-FLOOR_ACCURACY = 1_000
 
 
 def predicted_class(score: str = "score") -> Column:
@@ -44,31 +40,15 @@ def labelled_rows(archive: DataFrame) -> DataFrame:
     return scored_rows(archive).where(F.col("true_label").isin(0, 1))
 
 
-def best_first(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add each row's ``position`` from the group's best score down, and the group's ``n_rows``.
-
-    Ties go to the later date, then the higher ticker, then the higher ``row_no`` if there is one.
-    """
+def ranking_order(scored: DataFrame, by: Sequence[str]) -> list[Column]:
+    """The best score first. Ties go to the later date, the higher ticker, any higher ``row_no``."""
     order = [name for name in ("score", "trade_date", "ticker", "row_no") if name in scored.columns]
-    return number_rows(scored, [F.desc(name) for name in order if name not in by], by)
-
+    return [F.desc(name) for name in order if name not in by]
 
-def top_first(scored: DataFrame, by: Sequence[str], percent: int) -> DataFrame:
-    """Like ``best_first`` for each group's best ``percent``; the other rows are placed after them.
 
-    A sketch gives a score that is surely not above the last of the best. Only the rows from there
-    up are sorted, and even if they all tie they spread over tasks.
-    """
-    share = max(0.0, 1 - percent / 100 - 2 / FLOOR_ACCURACY)
-    floors = scored.groupBy(*by).agg(
-        F.count("*").alias("n_rows"),
-        F.percentile_approx("score", share, FLOOR_ACCURACY).alias("floor"),
-    )
-    sized = join_salted(scored, floors, by, spread=KEY).withColumnRenamed("n_rows", "n_all")
-    contends = F.col("score") >= F.col("floor")
-    top = best_first(sized.where(contends), by).drop("n_rows")
-    rest = sized.where(~contends).withColumn("position", F.col("n_all") + 1)
-    return top.unionByName(rest).drop("floor").withColumnRenamed("n_all", "n_rows")
+def best_first(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in its group's ``ranking_order``, and the group's ``n_rows``."""
+    return number_rows(scored, ranking_order(scored, by), by)
 
 
 def in_top(percent: int) -> Column:

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.columns import KEY
-from tickerloom.storage import materialize
+from tickerloom.storage import materialize, size_of
 
 LEFT_SUFFIX = "_x"
 RIGHT_SUFFIX = "_y"
 SLICES_PER_PARTITION = 4
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 4 << 20
 
 
 def left_join_suffixed(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,6 +52,15 @@ def join_salted(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_stored_summary(
+    rows: DataFrame, summary: DataFrame, path: str, keys: Sequence[str], spread: Sequence[str]
+) -> DataFrame:
+    """Like ``join_salted``, but a summary whose files at ``path`` are small is broadcast."""
+    if size_of(rows.sparkSession, path) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(summary), list(keys))
+    return join_salted(rows, summary, keys, spread)
+
+
 def broadcast_if_few(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Count a stored table of fixed-width keys, and mark it for broadcast if it is that small."""
     return F.broadcast(keys) if keys.count() <= limit else keys
