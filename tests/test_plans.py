@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.evaluation import jobs as evaluation
 from tickerloom.features import jobs as features
+from tickerloom.features.dataset import ml_dataset
 from tickerloom.market import TableMarket
 from tickerloom.operators.bands import with_bands
 from tickerloom.panel.jobs import load_pit_attributes
@@ -54,12 +55,20 @@ def test_an_indicator_reads_four_columns_of_its_period(spark, market_dir, plan_o
     assert "partial_max_by" in plan
 
 
-def test_all_features_share_one_shuffle_of_the_panel(spark, market_dir, plan_of):
-    plan = plan_of(TableMarket(spark, market_dir).dataset())
-    # The other shuffle is of the company profiles; the broadcast is of one row per date.
-    assert count_nodes(plan, "Exchange") == 2
-    assert count_nodes(plan, "BroadcastExchange") == 1
-    assert count_nodes(plan, "MapInArrow") == 1
+def test_features_and_labels_share_one_shuffle(spark, market_dir, plan_of, monkeypatch):
+    panel = TableMarket(spark, market_dir).feature_panel()
+    with monkeypatch.context() as patch:
+        stored, writer_of = [], type(panel).write.fget
+        patch.setattr(type(panel), "write", property(lambda it: stored.append(it) or writer_of(it)))
+        dataset = ml_dataset(panel)
+    plans = [plan_of(rows) for rows in (*stored, dataset)]
+    (outcomes,) = [plan for plan in plans if re.search(r"lead\(_known#\d+, 5,", plan)]
+    assert count_nodes(outcomes, "Exchange") == 1
+    # This shuffle is of the company profiles; the broadcast is of one row per date.
+    assert count_nodes(plans[-1], "Exchange") == 1 and "Bucketed: true" in plans[-1]
+    assert count_nodes(plans[-1], "BroadcastExchange") == 1
+    assert count_nodes(plans[-1], "MapInArrow") == 1
+    assert not spark.catalog.listTables()
 
 
 def test_a_csv_line_is_split_once(spark, market_dir, plan_of):

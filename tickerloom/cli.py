@@ -11,6 +11,7 @@ from tickerloom.columns import FEATURE_PERIOD, STUDY_PERIOD, Period
 from tickerloom.evaluation.scored import MODEL
 from tickerloom.market import CsvMarket, TableMarket
 from tickerloom.plans.study import STAGE_CHOICES, choose_settings, run_study
+from tickerloom.sources.dated_tables import MONTHS_PER_SPAN, STANDARD_SPAN
 
 log = logging.getLogger("tickerloom")
 
@@ -32,6 +33,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--single-target", action="store_true", help="train the main target only")
     parser.add_argument("--fast", action="store_true", help="recent rows, two folds, no boosting")
     parser.add_argument("--shapley", action="store_true", help="explain the boosted model")
+    parser.add_argument(
+        "--span", choices=MONTHS_PER_SPAN, default=STANDARD_SPAN, help="dates per table partition"
+    )
     for kind, period in (("price", STUDY_PERIOD), ("feature", FEATURE_PERIOD)):
         parser.add_argument(
             f"--{kind}-period",
@@ -56,6 +60,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName("tickerloom").config(map=SESSION_SETTINGS).getOrCreate()
     market = CsvMarket(spark, *options.csv) if options.csv else TableMarket(spark, options.tables)
     periods = Period(*options.price_period), Period(*options.feature_period)
-    results = run_study(market, options.work_dir, settings, options.stage, *periods)
+    results = run_study(market, options.work_dir, settings, options.stage, *periods, options.span)
     if results:
         results["summary"].orderBy(*MODEL).show(SUMMARY_ROWS_SHOWN, truncate=False)

@@ -15,7 +15,6 @@ from tickerloom.concurrency import run_together
 from tickerloom.features import technical
 from tickerloom.features.fundamentals import company_profiles, with_daily_ratios
 from tickerloom.features.labels import (
-    forward_returns,
     label_bars,
     with_forward_returns,
     with_label_date,
@@ -24,7 +23,8 @@ from tickerloom.features.labels import (
 from tickerloom.features.smoothing import with_smoothed_prices
 from tickerloom.functions.dates import calendar_parts
 from tickerloom.panel.assembly import join_companies
-from tickerloom.storage import materialize
+from tickerloom.sources.dated_tables import rows_in
+from tickerloom.storage import materialize, materialize_by
 
 DATASET_COLUMNS = (*TIME_ORDER, *OUTCOMES, *FEATURES)
 # The earlier rows that the longest window, the 60-day volatility, needs before it has a value.
@@ -34,7 +34,7 @@ WARM_UP_ROWS = 60
 def with_features(prices: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add all features to rows of key, ``adj_close`` and filled ``volume``.
 
-    The rows are shuffled once, by ticker, while they are still narrow.
+    Unless they are grouped by ticker already, the rows are shuffled once, while still narrow.
     """
     return (
         prices.transform(technical.with_trailing_returns)
@@ -53,20 +53,23 @@ def candidate_rows(panel: DataFrame, period: Period = FEATURE_PERIOD) -> DataFra
     """The dataset's columns and ``label_date`` for all of a stored enriched panel's period.
 
     The period is cut first, so windows start afresh in it. Incomplete rows are still here; they
-    count in every threshold, z-score and rank.
+    count in every threshold, z-score and rank. The prices are shuffled by ticker once and stored
+    that way with their forward returns, for both the label thresholds and the features to read.
     """
-    rows = panel.where(period.covers())
-    prices = rows.select(*KEY, "adj_close", "volume")
+    rows = rows_in(panel, period)
 
-    def featured() -> DataFrame:
-        ahead = with_label_date(with_forward_returns(prices), max(HORIZONS))
-        return with_features(ahead, materialize(company_profiles(rows)))
+    def with_outcomes(prices: DataFrame) -> DataFrame:
+        return with_label_date(with_forward_returns(prices), max(HORIZONS))
 
-    def bars() -> DataFrame:
-        return materialize(label_bars(materialize(forward_returns(prices))))
+    def outcomes_and_bars() -> tuple[DataFrame, DataFrame]:
+        ahead = materialize_by(rows.select(*KEY, "adj_close", "volume"), "ticker", with_outcomes)
+        return ahead, materialize(label_bars(ahead))
 
-    features, daily_bars = run_together(panel.sparkSession, [featured, bars])
-    return with_labels(features, bars=daily_bars).select(*DATASET_COLUMNS, "label_date", "sector")
+    (ahead, bars), profiles = run_together(
+        panel.sparkSession, [outcomes_and_bars, lambda: materialize(company_profiles(rows))]
+    )
+    labelled = with_labels(with_features(ahead, profiles), bars=bars)
+    return labelled.select(*DATASET_COLUMNS, "label_date", "sector")
 
 
 def complete_rows(candidates: DataFrame) -> DataFrame:

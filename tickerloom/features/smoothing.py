@@ -12,9 +12,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickerloom.columns import KEY
+from tickerloom.operators.series import history
 
 
 class MacdSpans(NamedTuple):
@@ -45,7 +47,9 @@ def with_smoothed_prices(
     names = [*(f"ema{span}" for span in spans), *(MACD_COLUMNS if macd else ())]
     added = [StructField(name, DoubleType()) for name in names]
     smooth = partial(_smooth_batches, names=names, spans=spans, macd=macd)
-    in_order = prices.repartition("ticker").sortWithinPartitions(*KEY)
+    # The window brings a ticker's rows together, and shuffles only if they are not yet.
+    numbered = prices.withColumn("_row_number", F.row_number().over(history()))
+    in_order = numbered.sortWithinPartitions(*KEY)
     return in_order.mapInArrow(smooth, StructType([*prices.drop(*names).schema, *added]))
 
 
@@ -56,10 +60,10 @@ def _smooth_batches(
     held_over = []
     for batch in batches:
         given = [name for name in names if name in batch.schema.names]
-        rows = pa.Table.from_batches([*held_over, batch.select(["ticker", "adj_close", *given])])
-        tickers = rows["ticker"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
-        starts = np.searchsorted(tickers, tickers)
-        batch = batch.drop_columns(given)
+        inputs = batch.select(["_row_number", "adj_close", *given])
+        rows = pa.Table.from_batches([*held_over, inputs])
+        starts = np.arange(1, len(rows) + 1) - rows["_row_number"].to_numpy()
+        batch = batch.drop_columns(["_row_number", *given])
         for name, values in zip(names, _indicators(rows, starts, spans, macd)):
             own = values[-len(batch) :]
             batch = batch.append_column(name, pa.array(own, mask=~np.isfinite(own)))

@@ -1,9 +1,10 @@
 """Split the dataset for walk-forward validation.
 
-A fold is a pair of conditions on one stored table, so no fold copies or sorts any rows.
+A fold is a pair of conditions on one stored table, so no fold copies or sorts any rows. If the
+table is laid out by date, the conditions also name its partitions, so a fold opens only its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tickerloom.columns import FEATURES, KEY, OUTCOMES
 from tickerloom.learning.time_order import TimeOrder
 from tickerloom.operators.shape import record
+from tickerloom.sources.dated_tables import SPAN, before_sql
 
 N_FOLDS = 3
 
@@ -26,9 +28,14 @@ class Fold:
     purged: str = "false"
 
 
+def any_of(conditions: Iterable[str]) -> str:
+    """SQL that holds where at least one of the conditions does."""
+    return " OR ".join(f"({sql})" for sql in dict.fromkeys(conditions)) or "false"
+
+
 def feature_columns(dataset: DataFrame) -> tuple[str, ...]:
-    """Every column that is not a key, a forward return or a target."""
-    return tuple(name for name in dataset.columns if name not in KEY + OUTCOMES)
+    """Every column that is not a key, a forward return, a target or a partition column."""
+    return tuple(name for name in dataset.columns if name not in KEY + OUTCOMES + SPAN)
 
 
 def feature_vector(features: Sequence[str] = FEATURES) -> Column:
@@ -56,13 +63,14 @@ def purged_folds(dataset: DataFrame, n_folds: int = N_FOLDS) -> list[Fold]:
     dates = sorted(row.trade_date for row in dataset.select("trade_date").distinct().collect())
     folds = []
     for number, span in enumerate(_test_spans(len(dates), n_folds), start=1):
-        first, last = f"DATE '{dates[span.start]}'", f"DATE '{dates[span[-1]]}'"
+        earlier = before_sql(dataset, dates[span.start])
+        settled = f"label_date < DATE '{dates[span.start]}'"
         folds.append(
             Fold(
                 number,
-                train=f"label_date < {first}",
-                test=f"trade_date BETWEEN {first} AND {last}",
-                purged=f"trade_date < {first} AND label_date >= {first}",
+                train=f"{earlier} AND {settled}",
+                test=f"{before_sql(dataset, dates[span[-1]], 'true')} AND NOT {earlier}",
+                purged=f"{earlier} AND NOT {settled}",
             )
         )
     return folds
@@ -85,7 +93,8 @@ def with_fold_roles(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
 
 def held_out_rows(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """The test rows of all folds, with their ``fold``."""
-    return with_fold_roles(rows, folds).where(F.col("fold_role") == "test").drop("fold_role")
+    tested = rows.where(any_of(fold.test for fold in folds))
+    return with_fold_roles(tested, folds).where(F.col("fold_role") == "test").drop("fold_role")
 
 
 def fold_spans(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:

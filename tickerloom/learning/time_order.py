@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.columns import TIME_ORDER
 from tickerloom.operators.ordering import number_rows
+from tickerloom.sources.dated_tables import before_sql
 
 QUICK_RUN_ROWS = 150_000
 
@@ -21,7 +22,7 @@ class TimeOrder:
     """
 
     def __init__(self, rows: DataFrame) -> None:
-        self._keys = rows.select(*TIME_ORDER)
+        self._rows = rows
         days = sorted(rows.groupBy("trade_date").count().collect())
         self._dates = [day.trade_date for day in days]
         *self._starts, self.n_rows = accumulate((day["count"] for day in days), initial=0)
@@ -36,11 +37,11 @@ class TimeOrder:
                 next_rows[self._dates[day], n - self._starts[day] + 1] = n
         if next_rows:
             dates, positions = zip(*next_rows)
-            on_dates = self._keys.where(F.col("trade_date").isin(*dates))
+            on_dates = self._rows.select(*TIME_ORDER).where(F.col("trade_date").isin(*dates))
             numbered = number_rows(on_dates, ["ticker"], by=["trade_date"])
             for row in numbered.where(F.col("position").isin(*positions)).collect():
                 if n := next_rows.get((row.trade_date, row.position)):
-                    conditions[n] = _before(f"DATE '{row.trade_date}'", row.ticker)
+                    conditions[n] = before_sql(self._rows, row.trade_date, _precedes(row.ticker))
         return conditions
 
 
@@ -57,7 +58,6 @@ def most_recent(rows: DataFrame, size: int = QUICK_RUN_ROWS) -> DataFrame:
     return rows.where(f"NOT {older}")
 
 
-def _before(day: str, ticker: str) -> str:
+def _precedes(ticker: str) -> str:
     # A ticker can be any text. In hexadecimal it needs no escaping.
-    text = f"string(X'{ticker.encode().hex()}')"
-    return f"(trade_date < {day} OR (trade_date = {day} AND ticker < {text}))"
+    return f"ticker < string(X'{ticker.encode().hex()}')"

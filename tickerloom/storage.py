@@ -1,18 +1,20 @@
 """Parquet tables on shared storage: named ones that last, and scratch ones that cut lineage."""
 
+import math
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
 from uuid import uuid4
 
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.concurrency import run_together
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BUCKET_ROWS = 2_000_000
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -43,6 +45,48 @@ def materialize_parts(parts: Sequence[DataFrame]) -> DataFrame:
     return spark.read.schema(parts[0].schema).parquet(*paths)
 
 
+def materialize_by(rows: DataFrame, key: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Shuffle stored rows by ``key``, apply ``step`` to them, and keep the result in buckets.
+
+    Later windows and joins by that key need no shuffle. Spark learns of buckets only from its
+    catalog, so the scratch table is registered there for the moment that it takes to open it.
+    """
+    spark, name = rows.sparkSession, f"tickerloom_{uuid4().hex}"
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / BUCKET_ROWS))
+    n_buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = step(rows.repartition(n_buckets, key)).write.bucketBy(n_buckets, key)
+    writer.saveAsTable(name, "parquet", path=qualified(spark, scratch_path(spark, "buckets")))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def checkpointed(spark: SparkSession, source: RDD, change: Callable) -> Iterator[RDD]:
+    """The source with each partition changed, cached and also written to the shared folder.
+
+    It no longer depends on the source. The cache and the new checkpoint go when the block ends.
+    """
+    shared_folder(spark)
+    changed = source.mapPartitions(change).persist(StorageLevel.MEMORY_AND_DISK)
+    changed.checkpoint()
+    try:
+        changed.count()
+        yield changed
+    finally:
+        changed.unpersist()
+        if written := changed.getCheckpointFile():
+            file_system, folder = _locate(spark.sparkContext, written)
+            file_system.delete(folder, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority of the file system on which Spark would look."""
+    file_system, located = _locate(spark.sparkContext, path)
+    return file_system.makeQualified(located).toString()
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` was committed. Files without the commit marker do not count."""
     file_system, marker = _locate(spark.sparkContext, f"{path}/_SUCCESS")
