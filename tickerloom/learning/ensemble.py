@@ -1,18 +1,21 @@
 """A fitted ensemble of trees, held as arrays whose size the settings fix, not the data."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.learning.learners import ArrayModel, as_columns
+
 NO_SPLIT = -1
 
 
 @dataclass(frozen=True)
-class TreeModel:
+class TreeModel(ArrayModel):
     """Complete trees in heap order: node ``n`` sends a row to ``2n``, or if above to ``2n + 1``.
 
     ``features``, ``thresholds`` and ``gains`` are by tree and inner node, from node 1; a node that
@@ -28,22 +31,45 @@ class TreeModel:
     base: float
     in_log_odds: bool
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        if not self.in_log_odds:
-            return self._with_output(rows, "score").withColumn("score", F.expr("least(score, 1)"))
-        chance = F.expr("1 / (1 + exp(-log_odds))")
-        return self.with_log_odds(rows).withColumn("score", chance).drop("log_odds")
+    @property
+    def depth(self) -> int:
+        """The number of levels above the leaves."""
+        return self.values.shape[1].bit_length() - 1
+
+    def predict(self, columns: np.ndarray) -> np.ndarray:
+        return self._scores(sum(self.tree_outputs(columns)))
+
+    def predict_swapped(self, columns: np.ndarray, donors: np.ndarray) -> np.ndarray:
+        """A tree is walked again only from where a swapped feature turns a row the other way."""
+        totals = np.zeros((len(columns) + 1, columns.shape[1]))
+        for split_on, thresholds, values in zip(self.features, self.thresholds, self.values):
+            leaves, cells, detours = _detours(columns, donors, split_on, thresholds, self.depth)
+            changed = totals.take(cells) + values.take(detours)
+            totals += values.take(leaves)
+            totals.put(cells, changed)
+        return self._scores(totals)
+
+    def for_tasks(self) -> Self:
+        return replace(self, gains=np.empty(0), covers=np.empty(0))
 
     def with_log_odds(self, rows: DataFrame) -> DataFrame:
         """Add ``log_odds`` of a boosted model."""
-        return self._with_output(rows, "log_odds")
 
-    def tree_outputs(self, features: pa.Array) -> Iterator[np.ndarray]:
-        """What each tree in turn adds to the output of these feature arrays."""
-        matrix = features.flatten().to_numpy().reshape(len(features), -1)
-        depth = self.values.shape[1].bit_length() - 1
+        def log_odds(features: pa.Array) -> pa.Array:
+            return pa.array(self.base + sum(self.tree_outputs(as_columns(features))))
+
+        return rows.withColumn("log_odds", F.arrow_udf(log_odds, "double")("features"))
+
+    def tree_outputs(self, columns: np.ndarray) -> Iterator[np.ndarray]:
+        """What each tree in turn adds to the output of these rows."""
+        rows = np.arange(columns.shape[1])
         for split_on, thresholds, values in zip(self.features, self.thresholds, self.values):
-            yield values[descend(matrix, split_on, thresholds, depth)]
+            yield values.take(descend(columns, rows, split_on, thresholds, self.depth))
+
+    def split_points(self) -> dict[int, np.ndarray]:
+        """For each feature that is split on, its distinct thresholds."""
+        used = np.unique(self.features[self.features != NO_SPLIT]).tolist()
+        return {it: np.unique(self.thresholds[self.features == it]) for it in used}
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """One row per split and leaf; each tree's root is node 0. A leaf's ``feature`` is -1."""
@@ -65,7 +91,7 @@ class TreeModel:
                 "cover": self.covers[tree, first_leaf : first_leaf + n_below].sum(),
             }
             if place < n_leaves:
-                row["feature"] = self.features[tree, place]
+                row["feature"] = int(self.features[tree, place])
                 row["improvement"] = self.gains[tree, place]
                 row["threshold"] = self.thresholds[tree, place]
                 row["at_or_below"], row["above"] = len(places), len(places) + 1
@@ -75,19 +101,41 @@ class TreeModel:
             rows.append(row)
         return rows
 
-    def _with_output(self, rows: DataFrame, name: str) -> DataFrame:
-        def output(features: pa.Array) -> pa.Array:
-            return pa.array(self.base + sum(self.tree_outputs(features)))
-
-        return rows.withColumn(name, F.arrow_udf(output, "double")("features"))
+    def _scores(self, totals: np.ndarray) -> np.ndarray:
+        outputs = self.base + totals
+        return 1 / (1 + np.exp(-outputs)) if self.in_log_odds else np.minimum(outputs, 1)
 
 
-def descend(matrix: np.ndarray, features: np.ndarray, cuts: np.ndarray, depth: int) -> np.ndarray:
-    """Which node of one tree's level ``depth`` each row reaches, counting from 0."""
-    cells, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-    nodes, columns = np.ones(len(matrix), np.intp), features.astype(np.intp)
+def descend(
+    columns: np.ndarray, rows: np.ndarray, features: np.ndarray, cuts: np.ndarray, depth: int
+) -> np.ndarray:
+    """Which node of one tree's level ``depth`` each of the rows reaches, counting from 0."""
+    nodes, starts = np.ones(len(rows), np.intp), features.astype(np.intp) * columns.shape[1]
     for _ in range(depth):
-        above = cells.take(row_starts + columns.take(nodes)) > cuts.take(nodes)
+        above = columns.take(starts.take(nodes) + rows) > cuts.take(nodes)
         nodes += nodes
         nodes += above
     return nodes - (1 << depth)
+
+
+def _detours(
+    columns: np.ndarray, donors: np.ndarray, features: np.ndarray, cuts: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's leaf; the cells of ``columns`` whose swap leads elsewhere; and where it leads."""
+    rows, starts = np.arange(columns.shape[1]), features.astype(np.intp) * columns.shape[1]
+    nodes, has_left = np.ones(len(rows), np.intp), np.zeros(columns.size, bool)
+    swapped = owners = detours = np.zeros(0, np.intp)
+    for _ in range(depth):
+        cells = starts.take(detours) + owners
+        values = np.where(cells == swapped, donors.take(swapped), columns.take(cells))
+        detours = 2 * detours + (values > cuts.take(detours))
+
+        cells, bars = starts.take(nodes) + rows, cuts.take(nodes)
+        above = columns.take(cells) > bars
+        nodes = 2 * nodes + above
+        leaving = np.flatnonzero(((donors.take(cells) > bars) != above) & ~has_left.take(cells))
+        has_left[cells[leaving]] = True
+        swapped = np.concatenate([swapped, cells[leaving]])
+        owners = np.concatenate([owners, leaving])
+        detours = np.concatenate([detours, nodes[leaving] ^ 1])
+    return nodes - (1 << depth), swapped, detours - (1 << depth)

@@ -7,9 +7,10 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from tickerloom.columns import MAIN_TARGET
+from tickerloom.learning.estimators import Classifier
 from tickerloom.learning.folds import N_FOLDS, Fold, feature_columns, held_out_rows, row_folds
 from tickerloom.learning.time_order import most_recent
-from tickerloom.learning.trials import Fit, Learner, fit_trials, trials_for
+from tickerloom.learning.trials import Fit, fit_trials, trials_for
 
 NO_ROWS = Fold(0, train="false", test="false")
 
@@ -37,10 +38,10 @@ class Experiment:
         """The test rows of all folds, with their ``fold``."""
         return held_out_rows(self.rows, self.folds)
 
-    def fit(self, learner: Learner, targets: Sequence[str] = (MAIN_TARGET,)) -> list[Fit]:
+    def fit(self, learner: Classifier, targets: Sequence[str] = (MAIN_TARGET,)) -> list[Fit]:
         """A model per target and fold."""
         return fit_trials(learner, self.rows, trials_for(targets, self.folds, self.features))
 
-    def fit_last(self, learner: Learner, targets: Sequence[str] = (MAIN_TARGET,)) -> list[Fit]:
+    def fit_last(self, learner: Classifier, targets: Sequence[str] = (MAIN_TARGET,)) -> list[Fit]:
         """A model per target, for the last fold only."""
         return fit_trials(learner, self.rows, trials_for(targets, [self.last_fold], self.features))

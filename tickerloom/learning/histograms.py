@@ -1,62 +1,26 @@
-"""What the two tree learners share: binned training rows, and one pass that splits many nodes.
+"""What the two tree learners share: one pass that splits many nodes.
 
 MLlib fits one ensemble at a time, with a job per tree level: over 20,000 jobs for a study. Here all
 fits share each pass: tasks sum histograms over their cached blocks of rows, and Spark adds them up.
-The blocks are an RDD because they are NumPy arrays that are read hundreds of times.
-
-Sums are integers and random draws are hashes of a row's key, so a model does not depend on how the
-rows are ordered or partitioned, nor on tasks being run again.
+The sums are integers, so a model does not depend on how the rows are ordered or partitioned.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark import RDD
 
-from tickerloom.columns import KEY
-from tickerloom.functions.numeric import uniform_draw
 from tickerloom.learning.ensemble import NO_SPLIT, TreeModel
-from tickerloom.learning.folds import feature_vector
-from tickerloom.learning.trials import (
-    MAX_PARTITION_ROWS,
-    Census,
-    Trial,
-    partitions_for,
-    shared_features,
-)
-
-# A trial's bin edges are the quantiles of about this many of its training rows.
-EDGE_SAMPLE_ROWS = 2_000
+
 # A gain below this share of a node's own term is rounding.
 NEGLIGIBLE_GAIN = 1e-12
-RUN_ROWS = 128
 MERGE_FAN_IN = 32
 
 
-class Block(NamedTuple):
-    """Some training rows of one trial. ``margins`` are their log-odds so far, when boosting."""
-
-    trial: int
-    bins: np.ndarray
-    labels: np.ndarray
-    seeds: np.ndarray
-    margins: np.ndarray | float = 0.0
-
-    def draws(self, tree: int) -> np.ndarray:
-        """A uniform number for each row, independent from tree to tree."""
-        mixed = (self.seeds + np.uint64(tree)) * np.uint64(0x9E3779B97F4A7C15)
-        return ((mixed ^ mixed >> 32) * np.uint64(0xBF58476D1CE4E5B9) >> 11) / 2.0**53
-
-
 class Splits(NamedTuple):
     """Per node: its best candidate's number, the bin and the gain; and its children's two sums."""
 
@@ -91,59 +55,26 @@ class GrowingTrees:
 
     def model(self, trial: int, edges: np.ndarray, base: float, in_log_odds: bool) -> TreeModel:
         """The trial's finished model."""
-        features = self.features[trial].astype(int)
+        features = self.features[trial]
         features[:, 0] = NO_SPLIT
         arrays = (self.gains[trial], self.values[trial], self.covers[trial])
         return TreeModel(features, edges[features, self.cuts[trial]], *arrays, base, in_log_odds)
 
 
-def binned_blocks(
-    dataset: DataFrame, trials: Mapping[Trial, Census], n_bins: int, seed: int
-) -> tuple[RDD, np.ndarray]:
-    """All trials' training rows as cached blocks, and the bins' upper edges by trial and feature.
-
-    The dataset is scanned once for the edges and once for the rows, which are shuffled as one byte
-    per feature. The caller unpersists the blocks.
-    """
-    labels = F.array(*(F.expr(f"coalesce({trial.training_label}, -1)") for trial in trials))
-    rows = dataset.select(
-        feature_vector(shared_features(trials)),
-        labels.cast("array<tinyint>").alias("labels"),
-        F.xxhash64(F.lit(seed), *KEY).alias("seed"),
-        uniform_draw(seed + 1, *KEY).alias("draw"),
-    )
-    sizes = [census.n_train for census in trials.values()]
-    edges = _bin_edges(rows, [EDGE_SAMPLE_ROWS / size for size in sizes], n_bins)
-
-    first_blocks = list(accumulate(map(partitions_for, sizes), initial=0))
-    n_cores = dataset.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(first_blocks[-1], max(n_cores, math.ceil(sum(sizes) / MAX_PARTITION_ROWS)))
-    chunks = rows.mapInArrow(
-        partial(_bin_batches, edges=edges, first_blocks=first_blocks),
-        "trial long, block long, bins binary, labels binary, seeds binary",
-    ).repartitionById(n_tasks, F.col("block").cast("int"))
-    return chunks.rdd.mapPartitions(_join_chunks).persist(StorageLevel.MEMORY_AND_DISK), edges
-
-
-def split_nodes(
-    blocks: RDD, histograms: Callable[[Block], Iterable], penalty: float, min_weight: float
-) -> dict:
+def split_nodes(histograms: RDD, penalty: float, min_weight: float) -> dict:
     """One pass: add up the blocks' keyed histograms, and return the ``Splits`` of each key.
 
     A histogram holds totals and weights, by bin, node and candidate feature.
     """
-    summed = blocks.flatMap(histograms).reduceByKey(
-        partial(np.add, dtype=np.int64), blocks.getNumPartitions()
-    )
-    return summed.mapValues(
-        partial(best_splits, penalty=penalty, min_weight=min_weight)
-    ).collectAsMap()
+    summed = histograms.reduceByKey(_added, histograms.getNumPartitions())
+    choose = partial(best_splits, penalty=penalty, min_weight=min_weight)
+    return summed.mapValues(choose).collectAsMap()
 
 
-def summed_histograms(blocks: RDD, histograms: Callable[[Block], Iterable]) -> dict:
+def summed_histograms(histograms: RDD) -> dict:
     """One pass that returns the sums themselves, for histograms of a few megabytes in all."""
-    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), MERGE_FAN_IN)))
-    per_task = blocks.flatMap(histograms).mapPartitions(lambda keyed: [_add_up(keyed)])
+    depth = max(1, math.ceil(math.log(histograms.getNumPartitions(), MERGE_FAN_IN)))
+    per_task = histograms.mapPartitions(lambda keyed: [_add_up(keyed)])
     return per_task.treeReduce(lambda one, other: _add_up([*one.items(), *other.items()]), depth)
 
 
@@ -151,8 +82,9 @@ def best_splits(histogram: np.ndarray, penalty: float, min_weight: float) -> Spl
     """Maximise the children's sum of total squared over weight plus penalty.
 
     For counts of ones and of rows that is the Gini gain, and for gradients and curvatures Newton's.
+    Of gains that are equal but for rounding, the first candidate and the lowest bin win.
     """
-    totals, weights = histogram.astype(float).cumsum(axis=1)
+    totals, weights = histogram.astype(float, order="C").cumsum(axis=1)
 
     def term(total: np.ndarray, weight: np.ndarray) -> np.ndarray:
         return total**2 / np.maximum(weight + penalty, 1)
@@ -161,9 +93,11 @@ def best_splits(histogram: np.ndarray, penalty: float, min_weight: float) -> Spl
     gains = term(totals, weights) + term(totals[-1] - totals, weights_above) - whole
     gains *= (np.minimum(weights, weights_above) >= min_weight) & (gains > NEGLIGIBLE_GAIN * whole)
 
-    nodes, candidates = np.arange(gains.shape[1]), gains.max(axis=0).argmax(axis=1)
+    nodes, of_candidates = np.arange(gains.shape[1]), gains.max(axis=0)
+    good_enough = of_candidates.max(axis=1) - NEGLIGIBLE_GAIN * whole[:, 0]
+    candidates = (of_candidates >= good_enough[:, None]).argmax(axis=1)
     gains = gains[:, nodes, candidates]
-    cuts = np.where(gains.any(axis=0), gains.argmax(axis=0), len(gains) - 1)
+    cuts = np.where(gains.any(axis=0), (gains >= good_enough).argmax(axis=0), len(gains) - 1)
 
     def of_children(sums: np.ndarray) -> np.ndarray:
         below = sums[cuts, nodes, candidates]
@@ -172,18 +106,21 @@ def best_splits(histogram: np.ndarray, penalty: float, min_weight: float) -> Spl
     return Splits(candidates, cuts, gains.max(axis=0), of_children(totals), of_children(weights))
 
 
-def histogram_cells(bins: np.ndarray, nodes: np.ndarray, n_nodes: int) -> np.ndarray:
-    """For each row and candidate feature, its place in a flat table by bin, node and candidate."""
-    n_candidates = bins.shape[1]
-    cells = np.multiply(bins, n_nodes * n_candidates, dtype=np.intp, order="C")
-    cells += (nodes * n_candidates)[:, None]
-    cells += np.arange(n_candidates)
-    return cells
+def as_histogram(sums: np.ndarray) -> np.ndarray:
+    """A histogram from complex sums by candidate, node and bin.
+
+    With the total as real part and the weight as imaginary part, one addition per row makes both.
+    """
+    return _narrowed(np.array([sums.real, sums.imag])).transpose(0, 3, 2, 1)
 
 
-def narrowed(sums: np.ndarray) -> np.ndarray:
+def _narrowed(sums: np.ndarray) -> np.ndarray:
     """Whole numbers in the smallest signed type that holds them, to be shuffled."""
-    return sums.astype(np.min_scalar_type(-1 - int(np.abs(sums).max())))
+    return sums.astype(np.min_scalar_type(-1 - int(max(sums.max(), -sums.min()))))
+
+
+def _added(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return _narrowed(np.add(one, other, dtype=np.int64))
 
 
 def _add_up(keyed: Iterable[tuple]) -> dict:
@@ -191,53 +128,3 @@ def _add_up(keyed: Iterable[tuple]) -> dict:
     for key, histogram in keyed:
         sums[key] = np.add(sums[key], histogram, dtype=np.int64) if key in sums else histogram
     return sums
-
-
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _bin_edges(rows: DataFrame, shares: Sequence[float], n_bins: int) -> np.ndarray:
-    drawn = " OR ".join(f"labels[{n}] >= 0 AND draw < {share}D" for n, share in enumerate(shares))
-    sample = rows.where(drawn).toArrow()
-    features, labels = (_matrix(sample[name].combine_chunks()) for name in ("features", "labels"))
-    edges = np.full((len(shares), features.shape[1], n_bins), np.inf)
-    for trial, share in enumerate(shares):
-        own = features[(labels[:, trial] >= 0) & (sample["draw"].to_numpy() < share)]
-        edges[trial, :, :-1] = np.sort(own, axis=0)[
-            (len(own) - 1) * np.arange(1, n_bins) // n_bins
-        ].T
-    return edges
-
-
-def _bin_batches(
-    batches: Iterator[pa.RecordBatch], edges: np.ndarray, first_blocks: Sequence[int]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        features, labels = _matrix(batch["features"]), _matrix(batch["labels"])
-        seeds = batch["seed"].to_numpy()
-        for trial, (first, stop) in enumerate(pairwise(first_blocks)):
-            own = np.flatnonzero(labels[:, trial] >= 0)
-            bins = (features[own] > edges[trial].T[:, None]).sum(axis=0, dtype=np.uint8)
-            # Rows travel in runs, each to the block that its first row picks.
-            starts = np.arange(0, len(own), RUN_ROWS)
-            packed = {"bins": bins, "labels": labels[own, trial], "seeds": seeds[own]}
-            yield pa.record_batch(
-                {"trial": np.full(len(starts), trial)}
-                | {"block": first + seeds[own[starts]] % (stop - first)}
-                | {
-                    name: pa.array(
-                        [rows[at : at + RUN_ROWS].tobytes() for at in starts], pa.binary()
-                    )
-                    for name, rows in packed.items()
-                }
-            )
-
-
-def _join_chunks(chunks: Iterable[Row]) -> Iterator[Block]:
-    parts = defaultdict(list)
-    for trial, block, *packed in chunks:
-        parts[trial, block].append(packed)
-    for (trial, _), own in parts.items():
-        bins, labels, seeds = (np.frombuffer(b"".join(column), np.uint8) for column in zip(*own))
-        yield Block(trial, bins.reshape(len(labels), -1), labels, seeds.view(np.uint64))

@@ -24,22 +24,25 @@ from tickerloom.features.dataset import candidate_rows, complete_rows
 from tickerloom.features.jobs import pit_accounting_features
 from tickerloom.features.labels import with_forward_returns, with_labels
 from tickerloom.features.technical import with_trailing_returns
-from tickerloom.learning import baselines, folds, importance, selection, shapley
+from tickerloom.learning import baselines, custom_study, folds, importance, selection, shapley
+from tickerloom.learning.estimators import Classifier
 from tickerloom.learning.experiment import Experiment
 from tickerloom.learning.learning_curve import learning_curves
 from tickerloom.learning.logistic import Logistic, coefficient_table
 from tickerloom.learning.look_ahead import compare_setups
 from tickerloom.learning.loss_curve import loss_curves
 from tickerloom.learning.picks import latest_picks
+from tickerloom.learning.resolution import compare_resolutions
 from tickerloom.learning.scaling import scaling_report
 from tickerloom.learning.time_order import most_recent, with_ordinal
 from tickerloom.learning.trees import Boosted, Forest
-from tickerloom.learning.trials import Learner, score_fits
+from tickerloom.learning.trials import score_fits
 from tickerloom.market import TableMarket
 from tickerloom.operators.sampling import sample_exact
 from tickerloom.operators.shape import named, union_all
+from tickerloom.sources.dated_tables import materialize_dated, write_dated
 from tickerloom.sources.result_files import publish_csv
-from tickerloom.storage import materialize, scratch_path, write_table
+from tickerloom.storage import materialize, scratch_path
 
 BOOSTING_SAMPLE_ROWS = 300_000
 EXPLANATION_SAMPLE_ROWS = 20_000
@@ -196,7 +199,7 @@ def feature_set_study(spark: SparkSession, data_dir: str, work_dir: str | None =
     folder = work_dir or scratch_path(spark, "feature-sets")
     added = pit_accounting_features(spark, data_dir).dropna()
     extended = TableMarket(spark, data_dir).dataset().join(added, list(KEY))
-    experiment = Experiment.over(write_table(extended, f"{folder}/extended_dataset"))
+    experiment = Experiment.over(write_dated(extended, f"{folder}/extended_dataset"))
     metrics = selection.compare_feature_sets(experiment, FEATURE_SETS, "standard", Logistic())
     return publish_csv(metrics, f"{folder}/metrics")
 
@@ -209,6 +212,29 @@ def model_selection_study(
     return selection.select_model(_experiment(spark, data_dir), f"{folder}/model")
 
 
+def custom_model_study(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    classifier: Classifier | None = None,
+) -> DataFrame:
+    """The fold metrics, learning curve and importances of any classifier, which is also stored.
+
+    Pass a ``pyspark.ml`` estimator or pipeline as it is. The default is Gaussian naive Bayes.
+    """
+    results = custom_study.study_classifier(
+        _experiment(spark, data_dir),
+        classifier or custom_study.gaussian_naive_bayes(),
+        work_dir or scratch_path(spark, "custom-model"),
+    )
+    return custom_study.one_row_per_figure(results)
+
+
+def split_resolution_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What 16 bins per feature cost the two tree models against 256, on the top-tenth targets."""
+    return compare_resolutions(_experiment(spark, data_dir), [Forest(), Boosted()])
+
+
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 features whose splits gain the last fold's boosted model most."""
     fits = _experiment(spark, data_dir).fit_last(Boosted())
@@ -241,10 +267,11 @@ def shapley_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 def _experiment(spark: SparkSession, data_dir: str, *only: str) -> Experiment:
     """The walk-forward experiment on the whole dataset, or on ``only`` some of its columns."""
     dataset = TableMarket(spark, data_dir).dataset()
-    return Experiment.over(materialize(dataset.select(*only) if only else dataset))
+    stored = materialize(dataset.select(*only)) if only else materialize_dated(dataset)
+    return Experiment.over(stored)
 
 
-def _walk_forward_scores(experiment: Experiment, learner: Learner) -> DataFrame:
+def _walk_forward_scores(experiment: Experiment, learner: Classifier) -> DataFrame:
     scored = score_fits(experiment.rows, experiment.fit(learner))
     return scored.select("fold", *KEY, "true_label", "score", "prediction")
 

@@ -17,21 +17,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.learning.learners import ArrayModel, Census, Trial, shared_features, training_rows
 from tickerloom.learning.scaling import scalers
-from tickerloom.learning.trials import Census, Fit, Trial, shared_features
+from tickerloom.learning.trials import Fit
 
 INTERCEPT = "intercept"
 
 
 @dataclass(frozen=True)
-class LogisticModel:
+class LogisticModel(ArrayModel):
     """Weights, the intercept last. ``unit`` is one over each feature's scale, or 0 if constant."""
 
     mean: np.ndarray
     unit: np.ndarray
     weights: np.ndarray
 
+    def predict(self, columns: np.ndarray) -> np.ndarray:
+        log_odds = np.full(columns.shape[1], self.weights[-1])
+        for values, mean, slope in zip(columns, self.mean, self.weights[:-1] * self.unit):
+            log_odds += (values - mean) * slope
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-log_odds))
+
     def score(self, rows: DataFrame) -> DataFrame:
+        """A single model is one SQL expression, so its rows need not leave the JVM."""
         slopes = self.weights[:-1] * self.unit
         terms = [
             f"(features[{index}] - {mean}D) * {slope}D"
@@ -113,10 +122,9 @@ def _scalers(dataset: DataFrame, trials: Sequence[Trial]) -> list[tuple[np.ndarr
 
 def _loss_derivatives(dataset: DataFrame, points: Mapping[Trial, LogisticModel]) -> np.ndarray:
     """One pass over the rows. Per trial: its summed loss, gradient and flattened Hessian."""
-    any_training = " OR ".join(dict.fromkeys(f"({trial.fold.train})" for trial in points))
     labels = [f"{trial.training_label} AS label_{index}" for index, trial in enumerate(points)]
     totals = (
-        dataset.where(any_training)
+        training_rows(dataset, points)
         .selectExpr(*(f"`{name}`" for name in shared_features(points)), *labels)
         .mapInArrow(partial(_sum_over_task, models=list(points.values())), "cell long, sum double")
         .groupBy("cell")

@@ -1,34 +1,34 @@
 """The random forest and the gradient-boosted trees, each trained on all training rows."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, NamedTuple
 
 import numpy as np
-from pyspark import RDD, Broadcast
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from tickerloom.learning.blocks import Block, TrainingBlocks, TrialRows
 from tickerloom.learning.ensemble import TreeModel, descend
 from tickerloom.learning.histograms import (
-    Block,
     GrowingTrees,
     Splits,
+    as_histogram,
     best_splits,
-    binned_blocks,
-    histogram_cells,
-    narrowed,
     split_nodes,
     summed_histograms,
 )
-from tickerloom.learning.trials import Census, Trial
+from tickerloom.learning.learners import Census, Trial
 
 # A bootstrap sample takes each row a Poisson(1) number of times.
 BOOTSTRAP_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 # Gradients and curvatures are summed as whole multiples of one over this.
 GRADIENT_STEPS = 1 << 14
-# The cached margins take in the finished trees this often. In between, each pass adds them anew.
+# The margins take in the finished trees and are checkpointed this often. In between, each pass
+# adds those trees anew.
 REFRESH_ROUNDS = 25
 
 
@@ -48,40 +48,41 @@ class Forest:
     seed: int = 42
 
     def fit(self, dataset: DataFrame, trials: Mapping[Trial, Census]) -> list[TreeModel]:
-        blocks, edges = binned_blocks(dataset, trials, self.bins, self.seed)
         grown = GrowingTrees.blank(len(trials), self.trees, self.depth)
-        random = np.random.default_rng(self.seed)
-        try:
+        random, context = np.random.default_rng(self.seed), dataset.sparkSession.sparkContext
+        with TrainingBlocks(dataset, trials, self.bins, self.seed, self.trees) as training:
             for level in range(self.depth):
-                shuffled = random.random((self.trees, 1 << level, edges.shape[1])).argsort()
-                candidates = shuffled[..., : self.features_per_split].astype(np.int16)
-                state = blocks.context.broadcast((grown.features, grown.cuts, candidates))
-                histograms = partial(self._histograms, state=state, level=level)
-                for (trial, tree), splits in split_nodes(blocks, histograms, 0, 1).items():
+                lots = random.random((self.trees, 1 << level, training.edges.shape[1]))
+                candidates = lots.argsort()[..., : self.features_per_split].astype(np.int16)
+                state = context.broadcast((grown.features, grown.cuts, candidates))
+                histograms = training.in_shares(partial(self._histograms, state=state, level=level))
+                for (trial, tree), splits in split_nodes(histograms, 0, 1).items():
                     chosen = candidates[tree, np.arange(1 << level), splits.candidates]
                     grown.record(trial, tree, chosen, splits)
                     if level == self.depth - 1:
                         shares = splits.totals / np.maximum(splits.weights, 1)
                         grown.values[trial, tree] = shares.ravel() / self.trees
                         grown.covers[trial, tree] = splits.weights.ravel()
-        finally:
-            blocks.unpersist()
-        return [grown.model(trial, own, 0.0, False) for trial, own in enumerate(edges)]
+                state.unpersist()
+        return [grown.model(trial, own, 0.0, False) for trial, own in enumerate(training.edges)]
 
-    def _histograms(self, block: Block, state: Broadcast, level: int) -> Iterator[tuple]:
+    def _histograms(
+        self, block: Block, share: slice, state: Broadcast, level: int
+    ) -> Iterator[tuple]:
+        """The level's histograms of every trial, for a share of the trees."""
         features, cuts, candidates = state.value
-        shape = (2, self.bins, *candidates.shape[1:])
-        for tree in range(self.trees):
-            times = np.searchsorted(BOOTSTRAP_STEPS, block.draws(tree))
-            sample = np.repeat(np.arange(len(times)), times)
-            bins = block.bins.take(sample, axis=0)
-            nodes = descend(bins, features[block.trial, tree], cuts[block.trial, tree], level)
-            places = candidates[tree].take(nodes, axis=0) + (sample * bins.shape[1])[:, None]
-            cells = histogram_cells(block.bins.take(places), nodes, 1 << level)
-            cells += ((block.labels[sample] == 0) * math.prod(shape[1:]))[:, None]
-            counts = np.bincount(cells.ravel(), minlength=math.prod(shape)).reshape(shape)
-            counts[1] += counts[0]
-            yield (block.trial, tree), narrowed(counts)
+        for trial in range(len(features)):
+            rows = block.of(trial)
+            for tree in range(self.trees)[share] if len(rows.labels) else ():
+                draws = rows.draws(tree)
+                sample = np.flatnonzero(draws > BOOTSTRAP_STEPS[0])
+                counts = BOOTSTRAP_STEPS.searchsorted(draws[sample]) * (rows.labels[sample] + 1j)
+                nodes = descend(rows.bins, sample, features[trial, tree], cuts[trial, tree], level)
+                starts = candidates[tree].T.astype(np.intp) * len(rows.labels)
+                sums, places = np.zeros((*starts.shape, self.bins), complex), nodes * self.bins
+                for own, start in zip(sums, starts):
+                    np.add.at(own.ravel(), places + rows.bins.take(start[nodes] + sample), counts)
+                yield (trial, tree), as_histogram(sums)
 
 
 class _RecentTrees(NamedTuple):
@@ -114,33 +115,34 @@ class Boosted:
     seed: int = 42
 
     def fit(self, dataset: DataFrame, trials: Mapping[Trial, Census]) -> list[TreeModel]:
-        blocks, edges = binned_blocks(dataset, trials, self.bins, self.seed)
         grown = GrowingTrees.blank(len(trials), self.trees, self.depth)
         bases = [math.log(it.positive_share / (1 - it.positive_share)) for it in trials.values()]
-        shuffled = np.random.default_rng(self.seed).random((self.trees, edges.shape[1])).argsort()
-        candidates = shuffled[:, : max(1, round(self.feature_share * edges.shape[1]))]
-        arrays, n_cached = (grown.features, grown.cuts, grown.values), 0
-        try:
+        arrays = (grown.features, grown.cuts, grown.values)
+
+        def trees_between(first: int, stop: int) -> _RecentTrees:
+            return _RecentTrees(first, *(array[:, first:stop] for array in arrays))
+
+        # So many shares of the trials have equally many rows.
+        even_shares = math.gcd(*Counter(census.n_train for census in trials.values()).values())
+        with TrainingBlocks(dataset, trials, self.bins, self.seed, even_shares) as training:
+            n_features, n_cached = training.edges.shape[1], 0
+            shuffled = np.random.default_rng(self.seed).random((self.trees, n_features)).argsort()
+            candidates = shuffled[:, : max(1, round(self.feature_share * n_features))]
             for step in range(self.trees + self.depth - 1):
                 growing = range(max(0, step + 1 - self.depth), min(step + 1, self.trees))
                 if growing.start - n_cached == REFRESH_ROUNDS:
-                    blocks = self._refresh(
-                        blocks, [it[:, n_cached : growing.start] for it in arrays]
-                    )
-                    n_cached = growing.start
+                    finished, n_cached = trees_between(n_cached, growing.start), growing.start
+                    training.replace(partial(self._with_margins, finished=finished))
                 histograms = partial(
                     self._histograms,
-                    recent=_RecentTrees(
-                        n_cached, *(it[:, n_cached : growing.stop] for it in arrays)
-                    ),
+                    recent=trees_between(n_cached, growing.stop),
                     work={tree: (step - tree, candidates[tree]) for tree in growing},
                     bases=bases,
                 )
-                for (trial, tree), sums in summed_histograms(blocks, histograms).items():
+                summed = summed_histograms(training.in_shares(histograms))
+                for (trial, tree), sums in summed.items():
                     self._grow(grown, trial, tree, candidates[tree], sums)
-        finally:
-            blocks.unpersist()
-        return [grown.model(trial, own, bases[trial], True) for trial, own in enumerate(edges)]
+        return [grown.model(at, own, bases[at], True) for at, own in enumerate(training.edges)]
 
     def _grow(
         self, grown: GrowingTrees, trial: int, tree: int, candidates: np.ndarray, sums: np.ndarray
@@ -153,36 +155,48 @@ class Boosted:
             grown.values[trial, tree] = self.learning_rate * (splits.totals / curvatures).ravel()
             grown.covers[trial, tree] = splits.weights.ravel()
 
-    def _refresh(self, blocks: RDD, finished: list[np.ndarray]) -> RDD:
-        """Replace the cached blocks by ones whose margins include the finished trees."""
-        trees = blocks.context.broadcast(finished)
-        fresh = blocks.map(lambda block: block._replace(margins=self._margins(block, *trees.value)))
-        fresh.persist(blocks.getStorageLevel()).count()
-        blocks.unpersist()
-        return fresh
-
-    def _margins(self, block: Block, *trees: np.ndarray) -> np.ndarray:
-        margins = block.margins + np.zeros(len(block.labels))
-        for features, cuts, values in zip(*(array[block.trial] for array in trees)):
-            margins += values[descend(block.bins, features, cuts, self.depth)]
+    def _with_margins(self, blocks: Iterable[Block], finished: _RecentTrees) -> Iterator[Block]:
+        n_trials, n_trees, _ = finished.values.shape
+        for block in blocks:
+            margins = [
+                self._margins(block, trial, block.of(trial), finished, n_trees)
+                for trial in range(n_trials)
+            ]
+            yield block._replace(margins=margins)
+
+    def _margins(
+        self, block: Block, trial: int, rows: TrialRows, recent: _RecentTrees, n_finished: int
+    ) -> np.ndarray:
+        margins = block.margins[trial].copy() if block.margins else np.zeros(len(rows.labels))
+        for features, cuts, values in zip(*(array[trial, :n_finished] for array in recent[1:])):
+            margins += values.take(_reached(rows.bins, features, cuts, self.depth))
         return margins
 
     def _histograms(
-        self, block: Block, recent: _RecentTrees, work: dict[int, tuple], bases: list[float]
+        self, block: Block, share: slice, recent: _RecentTrees, work: dict, bases: list[float]
     ) -> Iterator[tuple]:
-        """``work`` has the level and the candidate features of each tree that is growing."""
-        finished = (array[:, : min(work) - recent.first] for array in recent[1:])
-        chances = 1 / (1 + np.exp(-bases[block.trial] - self._margins(block, *finished)))
-        gradients = np.rint(GRADIENT_STEPS * (block.labels - chances))
-        curvatures = np.ceil(GRADIENT_STEPS * chances * (1 - chances))
-        for tree, (level, candidates) in work.items():
-            own, sample = (block.trial, tree - recent.first), block.draws(tree) < self.row_share
-            bins = block.bins[sample]
-            nodes = descend(bins, recent.features[own], recent.cuts[own], level)
-            cells = histogram_cells(bins[:, candidates], nodes, 1 << level).ravel()
-            shape = (self.bins, 1 << level, len(candidates))
-            sums = [
-                np.bincount(cells, weights[sample].repeat(len(candidates)), math.prod(shape))
-                for weights in (gradients, curvatures)
-            ]
-            yield (block.trial, tree), narrowed(np.reshape(sums, (2, *shape)))
+        """For a share of the trials. ``work`` has each growing tree's level and candidates."""
+        for trial in range(len(bases))[share]:
+            rows = block.of(trial)
+            margins = self._margins(block, trial, rows, recent, min(work) - recent.first)
+            chances = 1 / (1 + np.exp(-bases[trial] - margins))
+            gradients = np.rint(GRADIENT_STEPS * (rows.labels - chances))
+            slopes = gradients + 1j * np.ceil(GRADIENT_STEPS * chances * (1 - chances))
+            for tree, (level, candidates) in work.items():
+                own = trial, tree - recent.first
+                nodes = _reached(rows.bins, recent.features[own], recent.cuts[own], level)
+                places, sampled = nodes * self.bins, slopes * (rows.draws(tree) < self.row_share)
+                sums = np.zeros((len(candidates), 1 << level, self.bins), complex)
+                for of_feature, feature in zip(sums, candidates):
+                    np.add.at(of_feature.ravel(), places + rows.bins[feature], sampled)
+                yield (trial, tree), as_histogram(sums)
+
+
+def _reached(bins: np.ndarray, features: np.ndarray, cuts: np.ndarray, depth: int) -> np.ndarray:
+    """Like ``descend`` for all rows. In a shallow tree, testing bytes at every node is faster."""
+    nodes = np.zeros(bins.shape[1], np.min_scalar_type(1 << depth))
+    for level in range(depth):
+        own, numbers = slice(1 << level, 2 << level), np.arange(1 << level, dtype=nodes.dtype)
+        above = (bins[features[own]] > cuts[own, None]) & (nodes == numbers[:, None])
+        nodes += nodes + above.any(axis=0)
+    return nodes.astype(np.intp)

@@ -1,17 +1,29 @@
 """Fit one kind of model to many targets and folds of a stored dataset, and score the test rows."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple, Protocol
-
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.columns import FEATURES, KEY, RETURN_OF_TARGET
-from tickerloom.evaluation.scored import predicted_class
-from tickerloom.learning.folds import Fold, feature_vector
-from tickerloom.operators.shape import named
+from tickerloom.learning.estimators import Classifier, as_learner
+from tickerloom.learning.folds import Fold, any_of, feature_vector
+from tickerloom.learning.learners import (
+    ArrayModel,
+    Census,
+    ConstantModel,
+    Model,
+    Trial,
+    as_columns,
+    shared_features,
+)
+from tickerloom.operators.shape import label_of, named
 from tickerloom.storage import materialize_parts
 
 SCORED_SCHEMA = """
@@ -19,60 +31,8 @@ SCORED_SCHEMA = """
     ticker string, trade_date date, true_label int, realized_return double, score double,
     prediction int
 """
-SMALL_PARTITION_ROWS = 10_000
-MAX_PARTITION_ROWS = 500_000
-
-
-class Trial(NamedTuple):
-    """One model to fit: a target column, a fold and the feature columns."""
-
-    target: str
-    fold: Fold
-    features: tuple[str, ...] = FEATURES
-
-    @property
-    def training_label(self) -> str:
-        """SQL for the label on training rows, and null on all others."""
-        return f"IF({self.fold.train}, {self.target}, NULL)"
-
-
-class Census(NamedTuple):
-    """How many rows a trial trains on, how many of them have label 1, and how many it tests."""
-
-    n_train: int
-    n_positive: int
-    n_test: int
-
-    @property
-    def positive_share(self) -> float:
-        """The mean training label."""
-        return self.n_positive / self.n_train
-
-
-class Model(Protocol):
-    """A fitted classifier."""
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of label 1, to rows with a ``features`` array."""
-
-
-class Learner(Protocol):
-    """A kind of classifier with its settings."""
-
-    name: str
-
-    def fit(self, dataset: DataFrame, trials: Mapping[Trial, Census]) -> list[Model]:
-        """A model for each trial, in order. The training rows of each hold both classes."""
-
-
-@dataclass(frozen=True)
-class ConstantModel:
-    """What can be learned from training rows of a single class: that class."""
-
-    label: float
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("score", F.lit(self.label))
+# Fewer rows than this do not repay a task of their own.
+MIN_TASK_ROWS = 5_000
 
 
 @dataclass(frozen=True)
@@ -89,25 +49,23 @@ class Fit:
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Prefix the rows with ``target_name``, ``model_name``, ``fold`` and ``n_train``."""
-        tags = {
-            "target_name": F.lit(self.target),
-            "model_name": F.lit(self.model_name),
-            "fold": F.lit(self.fold.number),
-            "n_train": F.lit(self.n_train).cast("long"),
-        }
-        return rows.select(*named(tags), "*")
+        return tag_fits(rows.withColumn("fit", F.lit(0)), [self])
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``score`` and ``prediction`` to rows with a ``features`` array."""
+        predicted = (F.col("score") >= self.model.threshold).cast("int")
+        return self.model.score(rows).withColumn("prediction", predicted)
 
     def score_test_rows(self, dataset: DataFrame) -> DataFrame:
         """The scored table of the fold's test rows."""
-        test = dataset.where(self.fold.test).coalesce(partitions_for(self.n_test))
-        scored = self.model.score(test.select("*", feature_vector(self.features))).selectExpr(
-            f"{self.fold.train} AS in_training",
+        test = dataset.where(self.fold.test).select(
+            F.expr(self.fold.train).alias("in_training"),
             *KEY,
-            f"{self.target} AS true_label",
-            f"{RETURN_OF_TARGET[self.target]} AS realized_return",
-            "score",
+            F.col(self.target).cast("int").alias("true_label"),
+            F.col(RETURN_OF_TARGET[self.target]).cast("double").alias("realized_return"),
+            feature_vector(self.features),
         )
-        return self.tag(scored).withColumn("prediction", predicted_class())
+        return self.tag(self.score(test).drop("features"))
 
 
 def trials_for(
@@ -117,36 +75,101 @@ def trials_for(
     return [Trial(target, fold, features) for target in targets for fold in folds]
 
 
-def shared_features(trials: Iterable[Trial | Fit]) -> tuple[str, ...]:
-    """The features of trials that are handled together, which must be the same for all."""
-    (features,) = {trial.features for trial in trials}
-    return features
+def fit_trials(classifier: Classifier, dataset: DataFrame, trials: Sequence[Trial]) -> list[Fit]:
+    """Fit each trial that has training rows, on all of those rows and no others.
 
-
-def fit_trials(learner: Learner, dataset: DataFrame, trials: Sequence[Trial]) -> list[Fit]:
-    """Fit each trial that has training rows, on all of those rows and no others."""
+    Trials that differ only in their test rows share one model.
+    """
+    learner = as_learner(classifier)
     counted = {trial: census for trial, census in _count_rows(dataset, trials) if census.n_train}
-    # Taken from the largest down, the trials' blocks of rows fill the tasks evenly.
-    by_size = sorted(counted.items(), key=lambda item: -item[1].n_train)
-    mixed = {trial: census for trial, census in by_size if 0 < census.positive_share < 1}
+    first_with = {}
+    twins = {it: first_with.setdefault((it.training_label, it.features), it) for it in counted}
+    # Dealt out from the largest down, the trials fill tasks evenly.
+    by_size = sorted(first_with.values(), key=lambda trial: -counted[trial].n_train)
+    mixed = {trial: counted[trial] for trial in by_size if 0 < counted[trial].positive_share < 1}
     models = dict(zip(mixed, learner.fit(dataset, mixed))) if mixed else {}
     fits = []
     for trial, census in counted.items():
-        model = models.get(trial, ConstantModel(census.positive_share))
+        model = models.get(twins[trial], ConstantModel(census.positive_share))
         fits.append(Fit(learner.name, *trial, census.n_train, census.n_test, model))
     return fits
 
 
 def score_fits(dataset: DataFrame, fits: Sequence[Fit]) -> DataFrame:
-    """One stored scored table with the test rows of all the fits."""
+    """One stored scored table with the test rows of all the fits, which share their features.
+
+    All array models are applied in one scan. Any other model scans its own test rows.
+    """
     if not fits:
         return dataset.sparkSession.createDataFrame([], SCORED_SCHEMA)
-    return materialize_parts([fit.score_test_rows(dataset) for fit in fits])
-
-
-def partitions_for(n_rows: int) -> int:
-    """Few partitions for few rows, since every task has to unpack the model, but no huge ones."""
-    return math.ceil(max(1, math.sqrt(n_rows / SMALL_PARTITION_ROWS), n_rows / MAX_PARTITION_ROWS))
+    together, alone = split_by_kind(fits)
+    parts = [fit.score_test_rows(dataset) for fit in alone]
+    return materialize_parts([*parts, score_together(dataset, together)] if together else parts)
+
+
+def score_together(dataset: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """The scored table of array models. A row is read, and leaves the JVM, once for all of them."""
+    inputs = list(dict.fromkeys(sql for fit in fits for sql in (fit.fold.test, *_carried(fit))))
+    rows = dataset.where(any_of(fit.fold.test for fit in fits)).select(
+        feature_vector(shared_features(fits)),
+        *(F.expr(f"{sql} AS input_{at}") for at, sql in enumerate(inputs)),
+    )
+    score = partial(_score_batches, fits=broadcast_fits(dataset.sparkSession, fits), inputs=inputs)
+    schema = """
+        fit long, in_training boolean, ticker string, trade_date date, true_label int,
+        realized_return double, score double, prediction int
+    """
+    return tag_fits(rows.mapInArrow(score, schema), fits)
+
+
+def split_by_kind(fits: Sequence[Fit]) -> tuple[list[Fit], list[Fit]]:
+    """The fits of array models, and the others."""
+    return (
+        [fit for fit in fits if isinstance(fit.model, ArrayModel)],
+        [fit for fit in fits if not isinstance(fit.model, ArrayModel)],
+    )
+
+
+def broadcast_fits(spark: SparkSession, fits: Sequence[Fit]) -> Broadcast:
+    """The fits of array models, whose size follows from their settings and not from the data."""
+    return spark.sparkContext.broadcast([replace(it, model=it.model.for_tasks()) for it in fits])
+
+
+def tag_fits(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """Replace ``fit``, an index into the fits, by the columns of ``Fit.tag``."""
+    tags = {
+        "target_name": label_of("fit", (fit.target for fit in fits)),
+        "model_name": label_of("fit", (fit.model_name for fit in fits)),
+        "fold": label_of("fit", (fit.fold.number for fit in fits)),
+        "n_train": label_of("fit", (fit.n_train for fit in fits)).cast("long"),
+    }
+    return rows.withColumn("fit", F.col("fit").cast("int")).select(*named(tags), "*").drop("fit")
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many cores that many rows can keep busy."""
+    return min(spark.sparkContext.defaultParallelism, math.ceil(max(1, n_rows) / MIN_TASK_ROWS))
+
+
+def _carried(fit: Fit) -> list[str]:
+    """SQL for the columns that a scored row takes from the dataset."""
+    return [fit.fold.train, *KEY, f"int({fit.target})", f"double({RETURN_OF_TARGET[fit.target]})"]
+
+
+def _score_batches(
+    batches: Iterator[pa.RecordBatch], fits: Broadcast, inputs: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    names = ["fit", "in_training", *KEY, "true_label", "realized_return", "score", "prediction"]
+    for batch in batches:
+        columns, given = as_columns(batch["features"]), dict(zip(inputs, batch.columns[1:]))
+        for number, fit in enumerate(fits.value):
+            tested = np.flatnonzero(given[fit.fold.test].to_numpy(zero_copy_only=False))
+            if len(tested):
+                scores = fit.model.predict(columns.take(tested, axis=1))
+                carried = [given[sql].take(tested) for sql in _carried(fit)]
+                predicted = (scores >= fit.model.threshold).astype(np.int32)
+                numbers = np.full(len(tested), number)
+                yield pa.record_batch([numbers, *carried, scores, predicted], names)
 
 
 def _count_rows(dataset: DataFrame, trials: Sequence[Trial]) -> list[tuple[Trial, Census]]:
@@ -154,5 +177,6 @@ def _count_rows(dataset: DataFrame, trials: Sequence[Trial]) -> list[tuple[Trial
         f"array(count({t.training_label}), sum({t.training_label}), count_if({t.fold.test}))"
         for t in trials
     ]
-    results = dataset.selectExpr(*counts).first() if trials else []
+    used = dataset.where(any_of(sql for it in trials for sql in (it.fold.train, it.fold.test)))
+    results = used.selectExpr(*counts).first() if trials else []
     return [(trial, Census(*result)) for trial, result in zip(trials, results)]

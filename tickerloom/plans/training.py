@@ -22,6 +22,7 @@ from tickerloom.evaluation.publishing import publish_results
 from tickerloom.evaluation.scored import MODEL_FOLD
 from tickerloom.learning import shapley
 from tickerloom.learning.baselines import score_baselines
+from tickerloom.learning.estimators import Classifier, as_learner
 from tickerloom.learning.experiment import Experiment
 from tickerloom.learning.folds import N_FOLDS, fold_spans
 from tickerloom.learning.importance import gain_importance, shuffle_importance
@@ -29,7 +30,7 @@ from tickerloom.learning.learning_curve import learning_curves
 from tickerloom.learning.logistic import Logistic
 from tickerloom.learning.time_order import QUICK_RUN_ROWS
 from tickerloom.learning.trees import Boosted, Forest
-from tickerloom.learning.trials import Fit, Learner, score_fits
+from tickerloom.learning.trials import Fit, score_fits
 from tickerloom.storage import write_table
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,7 @@ log = logging.getLogger(__name__)
 class TrainingSettings:
     """What to train, on which rows, and how deeply to inspect it.
 
-    ``probe`` asks for learning curves and permutation importances of the ``learners``. The
+    ``learners`` may be MLlib estimators. ``probe`` asks for their curves and importances. The
     ``boosted`` model, if there is one, gets the curves, the backtest and any ``shapley`` tables.
     """
 
@@ -47,7 +48,7 @@ class TrainingSettings:
     targets: Sequence[str] = TARGETS
     n_folds: int = N_FOLDS
     latest_rows: int | None = None
-    learners: Sequence[Learner] = (Logistic(), Forest())
+    learners: Sequence[Classifier] = (Logistic(), Forest())
     boosted: Boosted | None = Boosted()
     probe: bool = True
     shapley: bool = False
@@ -76,7 +77,7 @@ def _fit_and_report(
 ) -> dict[str, DataFrame]:
     spans = write_table(fold_spans(experiment.rows, experiment.folds), f"{folder}/folds")
     learners = [*settings.learners, *([settings.boosted] if settings.boosted else [])]
-    log.info("fitting %s", ", ".join(learner.name for learner in learners))
+    log.info("fitting %s", ", ".join(as_learner(learner).name for learner in learners))
     fitting = [partial(experiment.fit, learner, settings.targets) for learner in learners]
     fits = [fit for group in run_together(experiment.rows.sparkSession, fitting) for fit in group]
 
