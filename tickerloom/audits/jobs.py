@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.audits import correlations, coverage, prices, signals
+from tickerloom.audits import correlations, coverage, premia, prices, signals
 from tickerloom.columns import ACCOUNTING_FIGURES, FEATURE_PERIOD, KEY, OUTCOMES, STUDY_PERIOD
 from tickerloom.features.dataset import candidate_rows, complete_rows
 from tickerloom.learning.folds import row_folds
@@ -62,6 +62,11 @@ def signal_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.decile_returns(materialize(needed))
 
 
+def signal_premia(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What momentum, volatility, size and value each add to next-day returns, and how surely."""
+    return premia.summarize_premia(premia.daily_premia(TableMarket(spark, data_dir).dataset()))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features look different in a fold's test rows than in the rows its models saw."""
     dataset = materialize(TableMarket(spark, data_dir).dataset())
