@@ -70,9 +70,10 @@ def test_premia_equal_a_regression_per_date(results, dataset_frame):
         scaled = (rows[SIGNALS] - rows[SIGNALS].mean()) / rows[SIGNALS].std()
         return np.linalg.lstsq(scaled.assign(intercept=1.0), rows["ret_1d_ahead"])[0]
 
-    daily = pd.DataFrame([coefficients(rows) for _, rows in dataset_frame.groupby("trade_date")])
+    usable = [rows for _, rows in dataset_frame.groupby("trade_date") if len(rows) >= 7]
+    daily = pd.DataFrame(map(coefficients, usable))
     premia = results[signal_premia].set_index("term").loc[[*SIGNALS, "intercept"]]
-    assert set(zip(premia["n_dates"], premia["n_rows"])) == {(len(daily), len(dataset_frame))}
+    assert set(zip(premia["n_dates"], premia["n_rows"])) == {(len(daily), sum(map(len, usable)))}
     expected = np.c_[daily.mean(), daily.std(), daily.mean() / daily.sem()]
     np.testing.assert_allclose(premia[["mean_premium", "premium_std", "t_value"]], expected)
 

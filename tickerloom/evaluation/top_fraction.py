@@ -67,7 +67,7 @@ def _numbered(
     rows = join_stored_summary(scored, cut_offs, path, by, spread=KEY).where(wanted)
     if cut_offs.where(F.col(n_wanted) > TASK_SORT_ROWS).isEmpty():
         in_order = Window.partitionBy(*by).orderBy(*ranking_order(scored, by))
-        return rows.withColumn("position", F.row_number().over(in_order))
+        return rows.withColumn("position", F.row_number().over(in_order).cast("long"))
     numbered = best_first(rows.withColumnRenamed("n_rows", "n_all"), by)
     return numbered.drop("n_rows").withColumnRenamed("n_all", "n_rows")
 
