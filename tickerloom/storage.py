@@ -87,6 +87,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def real_folder(spark: SparkSession, path: str) -> str:
+    """Make the folder, and say where it really lies: with its scheme, and behind any mount."""
+    file_system, folder = _locate(spark.sparkContext, path)
+    file_system.mkdirs(folder)
+    return file_system.resolvePath(file_system.makeQualified(folder)).toString()
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` was committed. Files without the commit marker do not count."""
     file_system, marker = _locate(spark.sparkContext, f"{path}/_SUCCESS")
