@@ -1,14 +1,18 @@
 """Main-text extraction on made-up sites."""
 
 import random
+import re
+from functools import cache
+from html import unescape
 
 import pytest
 
 from tests.llm.made_up_corpus import LONG_TEXT, by_id, prose
-from tests.support import tuples
+from tests.support import sample_dir, tuples
+from tickerloom.llm import jobs
 from tickerloom.llm.content_slot import content_blocks
-from tickerloom.llm.dom import parse_html
-from tickerloom.llm.tree_matching import aligned_leaves, outline_of
+from tickerloom.llm.dom import children, parse_html
+from tickerloom.llm.tree_matching import aligned_nodes, kind_of
 from tickerloom.llm.wrappers import extract_main_text, induce_wrappers
 
 PAGE_SCHEMA = "page_id long, url string, html string"
@@ -40,6 +44,12 @@ SINGLE_PAGES = {
     "<div>" * 3000 + "deep": ["deep"],
     "&#" + "1" * 5000: ["�"],
     "<nav>only a menu</nav>": [],
+    "<div>" * 125 + "<nav><p>Menu</nav><h1>T</h1><p>Body<footer><p>End</footer>": ["T", "Body"],
+    "<article><p>a<section id=related-work><h2 id=social>b</h2><p>c</section>": ["a", "b", "c"],
+    "<article>It rose to <span class=market-share>41</span> then.": ["It rose to 41 then."],
+    "<article><pre>x <span class=hljs-comment># y</span> <i class=comment># z</i>": ["x # y # z"],
+    "<article class='post social-media'><p>One<p>Two": ["One", "Two"],
+    "<article><p>Sources<ul><li><a href=/a>A</a><li><a href=/b>B</a></ul>": ["Sources", "A", "B"],
 }
 
 
@@ -48,21 +58,89 @@ def test_a_page_without_a_wrapper(html):
     assert content_blocks(parse_html(html), {}) == SINGLE_PAGES[html]
 
 
-def test_matching_keeps_order_and_prefers_equal_texts():
-    ours = outline_of(parse_html("<div>menu</div><div><h1>A</h1><p>a</div><div>legal</div>"), [])
-    theirs = outline_of(
-        parse_html("<div>new</div><div>menu</div><div><p>b<p>c</div><div>legal</div>"), []
-    )
-    assert aligned_leaves(ours, theirs) == [(0, 1, True), (2, 2, False), (3, 4, True)]
+def aligned_texts(one, other):
+    ours, theirs = parse_html(one), parse_html(other)
+    pairs = sorted(aligned_nodes(ours.outline, theirs.outline).items())
+    return [(ours.texts[a], theirs.texts[b]) for a, b in pairs if ours.texts[a]]
 
 
-def test_very_wide_pages_are_aligned_by_their_equal_blocks():
-    ours, theirs = (
-        outline_of(
-            parse_html("".join(f"<p>{mark}{n}" for n in range(5000)) + "<p>end"), []
-        ) for mark in "ab"
-    )
-    assert aligned_leaves(ours, theirs) == [(5000, 5000, True)]
+def test_matching_keeps_order_and_prefers_equal_texts():
+    assert aligned_texts(
+        "<div>menu</div><div><h1>A</h1><p>a</div><div>legal</div>",
+        "<div>new</div><div>menu</div><div><p>b<p>c</div><div>legal</div>",
+    ) == [("menu", "menu"), ("a", "b"), ("legal", "legal")]
+
+
+@pytest.mark.parametrize(("tag", "size"), [("p", 5000), ("div", 3000)], ids=["wide", "deep"])
+def test_huge_pages_are_aligned_in_full(tag, size):
+    pages = ("".join(f"<{tag}>{mark}{n}" for n in range(size)) + "<p>end" for mark in "ab")
+    assert aligned_texts(*pages) == [*((f"a{n}", f"b{n}") for n in range(size)), ("end", "end")]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_matching_equals_a_plain_recursion(seed):
+    rng, pieces = random.Random(seed), ["<div>", "</div>", "<ul>", "</ul>", "<p>a", "<p>b", "<li>a"]
+    ours, theirs = (parse_html("".join(rng.choices(pieces, k=60))).outline for _ in range(2))
+
+    def own_score(a, b):
+        return 3 if a and ours[a].is_leaf and ours[a].digest == theirs[b].digest else 1
+
+    def best_tree(a, b):
+        return own_score(a, b) + best_forest(tuple(children(ours, a)), tuple(children(theirs, b)))
+
+    @cache
+    def best_forest(left, right):
+        if not left or not right:
+            return 0
+        alike = kind_of(ours[left[0]]) == kind_of(theirs[right[0]])
+        paired = alike and best_tree(left[0], right[0]) + best_forest(left[1:], right[1:])
+        return max(paired, best_forest(left[1:], right), best_forest(left, right[1:]))
+
+    pairs = sorted(aligned_nodes(ours, theirs).items())
+    assert sum(own_score(*pair) for pair in pairs) == best_tree(0, 0)
+    assert [b for _, b in pairs] == sorted({b for _, b in pairs})
+
+
+def plain_site(rng):
+    """Pages of bare divs in which everything varies. On some, comments outweigh the article."""
+
+    def box(blocks):
+        return f"<div>{''.join(f'<div>{block}</div>' for block in blocks)}</div>"
+
+    for number in range(24):
+        is_short = number % 6 == 5
+        article = [prose(rng, size) for size in [5, *[6 if is_short else 50] * (2 + number % 3)]]
+        menu = box(f"<a href=/{n}>{prose(rng, 2)}</a>" for n in range(rng.randint(2, 5)))
+        comments = box(prose(rng, 90 if is_short else 15) for _ in range(rng.randint(1, 4)))
+        yield f"{menu}<div>{prose(rng, 20)}</div>{box(article)}{comments}", article
+
+
+def test_wrappers_find_what_no_single_page_shows(spark):
+    rng = random.Random(4)
+    cases = [("plain", *page) for page in plain_site(rng)]
+    # One host with six layouts, and one with only two pages.
+    for host, layout in [*(("many", name) for name in "abcdef" * 3), ("few", "a"), ("few", "a")]:
+        text = prose(rng, 30)
+        cases.append((host, f"<p class={layout}>Banner {layout}<p>{text}<p>Legal line", [text]))
+    rows = [(n, f"http://{host}.example/{n}", html) for n, (host, html, _) in enumerate(cases)]
+    found = by_id(extract_main_text(spark.createDataFrame(rows, PAGE_SCHEMA)), "text", "page_id")
+    assert found == {n: "\n\n".join(blocks) for n, (_, _, blocks) in enumerate(cases)}
+    assert all(content_blocks(parse_html(html), {}) != blocks for _, html, blocks in cases)
+
+
+def test_every_sample_host_has_its_article_as_slot(spark):
+    pages = jobs.read_corpus(spark, sample_dir("sf0.1"), "pages")
+    host_wide = induce_wrappers(pages).where("layout IS NULL")
+    slots = host_wide.selectExpr("get_json_object(reference, '$[' || slot || '][0]')")
+    assert tuples(slots) == [("article",)] * len({row.url.split("/")[2] for row in pages.collect()})
+
+    def article_of(html):
+        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
+        plain = (unescape(re.sub("<[^>]*>", "", it.replace("<br>", " "))).split() for it in blocks)
+        return "\n\n".join(" ".join(words) for words in plain if words)
+
+    found = by_id(jobs.main_texts(spark, sample_dir("sf0.1")), "text", "page_id")
+    assert found == {row.page_id: article_of(row.html) for row in pages.collect()}
 
 
 def unmarked_page(blocks, number=0):

@@ -1,129 +1,170 @@
 """Choose, among the parts of a page that vary within its host, the slot that holds the article.
 
-Adverts, teasers and reader comments vary too. They are told from the article by the roles that the
-markup gives them, by being mostly links, and by lying outside the element that gathers the prose.
+Adverts, teasers and reader comments vary too. Summed over a host's aligned pages, the article's
+slot is the one that gathers the varying prose and the title, even if some pages say otherwise. A
+page without a wrapper has only its own evidence, and is narrowed more cautiously. Inside the slot
+everything stays but the template and what the markup plainly calls furniture.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from tickerloom.llm.dom import ARTICLE, FURNITURE, HEADINGS, MAIN, Node
+from tickerloom.llm.dom import ARTICLE, FURNITURE, HEADINGS, MAIN, SUSPECT, Outline, Page, children
 
-# From this many pages on, a constant block is template wherever it stands. On fewer it may be a
-# quotation or a copied article, so it only counts less when the slot is chosen.
-SURE_PAGES = 5
-UNSURE_WEIGHT = 0.1
 MENU_LINK_SHARE = 0.8
 # By how much the page's title, or an article or main element, strengthens a part's claim.
 LANDMARK_FACTOR = 4
+# The weight of a part with a suspect name, and of an article element whose text is constant.
+WEAK_CLAIM = 0.1
 PARAGRAPH_TAGS = HEADINGS | {"", "p", "pre", "blockquote"}
 LAYOUT_TAGS = frozenset("article center div form main section table tbody td tr".split())
 MENU_TAGS = frozenset("div dl ol section table ul".split())
-
-
-class _Part(NamedTuple):
-    """A node that is not furniture, with totals over what remains under it."""
-
-    node: Node
-    parts: list
-    size: int
-    n_linked: int
-    prose: float
-    titled: bool
-    marked: bool
-
-    @property
-    def claim(self) -> float:
-        """An element that is marked as the article keeps some claim even if it is all constant."""
-        least = self.marked * UNSURE_WEIGHT * (self.size - self.n_linked)
-        return max(self.prose, least) * LANDMARK_FACTOR ** (self.titled + self.marked)
-
-    def leaves(self) -> Iterator[Node]:
-        if self.node.text:
-            yield self.node
-        for part in self.parts:
-            yield from part.leaves()
-
-
-def content_blocks(page: Node, constant_on: Mapping[Node, int]) -> list[str]:
-    """The article's blocks in order, given on how many pages each template leaf is constant."""
-    whole = _measure(page, constant_on, _text_size(page), in_article=False)
-    if whole is None:
-        return []
-    slot = _narrow(whole)
-    leaves = list(slot.leaves())
-    varying = [leaf for leaf in leaves if constant_on.get(leaf, 0) < SURE_PAGES]
+BARE_LABELS = ("div", "td", "tr")
+
+
+class Evidence(NamedTuple):
+    """By node: the varying text outside links under it, and whether a varying title is among it."""
+
+    prose: Sequence[float]
+    titled: Sequence[bool]
+
+
+class Parts:
+    """What an outline's own markup and links say about each of its nodes."""
+
+    def __init__(self, outline: Outline) -> None:
+        self.outline = outline
+        self.below = [list(children(outline, at)) for at in range(len(outline))]
+        self._landmarks = [{it.role, it.tag} & {ARTICLE, MAIN, "h1", "p"} for it in outline]
+        for at in reversed(range(len(outline))):
+            self._landmarks[at].update(*(self._landmarks[child] for child in self.below[at]))
+
+        self.furniture, in_article = [False] * len(outline), [False] * len(outline)
+        for at, node in enumerate(outline):
+            if node.role == FURNITURE and not self._holds_article(at, in_article[at]):
+                self.furniture[at] = True
+            for child in self.below[at]:
+                self.furniture[child] = self.furniture[at]
+                in_article[child] = in_article[at] or node.role in (ARTICLE, MAIN)
+        self.marked = self.totals([node.role in (ARTICLE, MAIN) for node in outline])
+
+    def totals(self, values: Sequence[float]) -> list[float]:
+        """Each node's value plus those under it. Furniture counts for nothing."""
+        totals = [0] * len(values)
+        for at in reversed(range(len(values))):
+            if not self.furniture[at]:
+                totals[at] = values[at] + sum(map(totals.__getitem__, self.below[at]))
+        return totals
+
+    def evidence(self, template: Collection[int] = ()) -> Evidence:
+        """The evidence of this page alone."""
+        nodes = self.outline
+        varies = [node.is_leaf and at not in template for at, node in enumerate(nodes)]
+        prose = self.totals([own * (it.size - it.n_linked) for own, it in zip(varies, nodes)])
+        titles = self.totals([own and it.is_title for own, it in zip(varies, nodes)])
+        return Evidence(prose, list(map(bool, titles)))
+
+    def is_menu(self, at: int) -> bool:
+        """Whether the node is a list of links, without the page's heading."""
+        node = self.outline[at]
+        mostly_links = node.n_linked > MENU_LINK_SHARE * node.size
+        return node.tag in MENU_TAGS and mostly_links and "h1" not in self._landmarks[at]
+
+    def _holds_article(self, at: int, in_article: bool) -> bool:
+        """Whether seeming furniture is the article's own heading, or a wrapper around the page."""
+        node, landmarks = self.outline[at], self._landmarks[at]
+        is_most = node.tag in LAYOUT_TAGS and 2 * node.size > self.outline[0].size
+        holds_title = "h1" in landmarks and (in_article or (is_most and "p" in landmarks))
+        return holds_title or MAIN in landmarks
+
+
+class SlotSearch:
+    """Steps down from the root for as long as one child clearly is the article, or holds it."""
+
+    def __init__(self, parts: Parts, evidence: Evidence) -> None:
+        self._parts, self._nodes = parts, parts.outline
+        self._prose, self._titled = evidence
+
+    def slot(self) -> int:
+        """The node at which the steps end."""
+        at = 0
+        while self._nodes[at].role != ARTICLE and (contenders := self._contenders(at)):
+            best = max(contenders, key=self._rank)
+            rivals = [it for it in contenders if it != best and self._prose[it] > 0]
+            if self._nodes[best].tag not in LAYOUT_TAGS or not self._is_clear(at, best, rivals):
+                break
+            at = best
+        return at
+
+    def _contenders(self, at: int) -> list[int]:
+        parts = self._parts
+        return [it for it in parts.below[at] if not parts.furniture[it] and not parts.is_menu(it)]
+
+    def _claim(self, at: int) -> float:
+        node, marked = self._nodes[at], bool(self._parts.marked[at])
+        prose = max(self._prose[at], marked * WEAK_CLAIM * (node.size - node.n_linked))
+        weight = WEAK_CLAIM if node.role == SUSPECT and not self._titled[at] else 1
+        return weight * prose * LANDMARK_FACTOR ** (self._titled[at] + marked)
+
+    def _rank(self, at: int) -> tuple:
+        marked = bool(self._parts.marked[at])
+        return marked and self._titled[at], self._claim(at), marked
+
+    def _is_clear(self, parent: int, best: int, rivals: Sequence[int]) -> bool:
+        against = sum(map(self._claim, rivals))
+        if self._parts.marked[best]:
+            return self._titled[best] or self._claim(best) >= against
+        if any(self._continues(it, best) for it in rivals):
+            return False
+        return self._stands_out(parent, best, rivals, against)
+
+    def _stands_out(self, parent: int, best: int, rivals: Sequence[int], against: float) -> bool:
+        has_twin = any(self._nodes[it].label == self._nodes[best].label for it in rivals)
+        return self._claim(best) >= 2 * against and (self._titled[best] or not has_twin)
+
+    def _continues(self, sibling: int, best: int) -> bool:
+        """Whether a sibling is the title, a paragraph or a further section of the same article."""
+        node = self._nodes[sibling]
+        if node.label == self._nodes[best].label and node.label not in BARE_LABELS:
+            return True
+        return not self._titled[best] and (self._titled[sibling] or node.tag in PARAGRAPH_TAGS)
+
+
+class PooledSlotSearch(SlotSearch):
+    """The search on a reference, with the mean evidence of all the pages aligned with it.
+
+    That also shows which nodes are the site's frame: those with a child that never has prose.
+    """
+
+    def _stands_out(self, parent: int, best: int, rivals: Sequence[int], against: float) -> bool:
+        unaligned = self._prose[parent] - sum(self._prose[it] for it in self._parts.below[parent])
+        outweighs = self._claim(best) >= 2 * (against + unaligned)
+        in_frame = len(rivals) + 1 < len(self._parts.below[parent])
+        if self._nodes[best].is_leaf:
+            return in_frame and outweighs and not self._titled[best]
+        if in_frame:
+            return self._claim(best) > unaligned
+        has_lead = any(it < best and self._nodes[it].is_leaf for it in rivals)
+        return outweighs and (self._titled[best] or not has_lead)
+
+
+def content_blocks(page: Page, template: Collection[int], slot: int = 0) -> list[str]:
+    """The article's blocks in order. Without a ``slot`` from a wrapper, the page finds its own."""
+    nodes, parts = page.outline, Parts(page.outline)
+    evidence = parts.evidence(template)
+    slot = slot or SlotSearch(parts, evidence).slot()
+    # Links inside an article are its own. If the slot is simply the whole page, they are menus.
+    drops_menus = nodes[slot].size == nodes[0].size and nodes[slot].role not in (ARTICLE, MAIN)
+    leaves, at = [], slot
+    while at < slot + nodes[slot].n_nodes:
+        dropped = parts.furniture[at] or (drops_menus and parts.is_menu(at))
+        if page.texts[at] and not dropped:
+            leaves.append(at)
+        at += nodes[at].n_nodes if dropped else 1
+
+    varying = [at for at in leaves if at not in template]
+    n_varying, n_all = (sum(nodes[at].size for at in kept) for kept in (varying, leaves))
     # An article that is mostly constant, title and all, was published many times over.
-    mostly_constant = 2 * sum(len(leaf.text) for leaf in varying) < slot.size
-    republished = slot.node.role == ARTICLE and mostly_constant and not slot.titled
-    return [leaf.text for leaf in (leaves if republished else varying)]
-
-
-def _measure(
-    node: Node, constant_on: Mapping[Node, int], page_size: int, in_article: bool
-) -> _Part | None:
-    if node.role == FURNITURE and not _holds_article(node, page_size, in_article):
-        return None
-    marked = node.role in (ARTICLE, MAIN)
-    if node.text:
-        n_pages, size, n_linked = constant_on.get(node, 0), len(node.text), node.n_linked
-        weight = 1 if not n_pages else UNSURE_WEIGHT * (n_pages < SURE_PAGES)
-        titled = node.tag == "h1" and not n_pages
-        part = _Part(node, [], size, n_linked, weight * (size - n_linked), titled, marked)
-    else:
-        measured = (
-            _measure(it, constant_on, page_size, in_article or marked) for it in node.children
-        )
-        if not (parts := [it for it in measured if it]):
-            return None
-        _, _, sizes, linked, prose, titles, marks = zip(*parts)
-        totals = sum(sizes), sum(linked), sum(prose), any(titles), marked or any(marks)
-        part = _Part(node, parts, *totals)
-    is_menu = node.tag in MENU_TAGS and part.n_linked > MENU_LINK_SHARE * part.size
-    return None if is_menu and not part.titled else part
-
-
-def _holds_article(node: Node, page_size: int, in_article: bool) -> bool:
-    """Whether seeming furniture is the article's own heading, or a wrapper around the page."""
-    landmarks = {it.role if it.role == MAIN else it.tag for it in _descendants(node)}
-    if MAIN in landmarks:
-        return True
-    wraps_page = node.tag in LAYOUT_TAGS and "p" in landmarks and 2 * _text_size(node) > page_size
-    return "h1" in landmarks and (in_article or wraps_page)
-
-
-def _narrow(part: _Part) -> _Part:
-    """Step down for as long as one child clearly is the article, or holds it."""
-    while part.parts and part.node.role != ARTICLE:
-        best = max(part.parts, key=lambda it: (it.marked and it.titled, it.claim, it.marked))
-        rivals = [it for it in part.parts if it is not best and it.prose]
-        against = sum(rival.claim for rival in rivals)
-        if best.marked:
-            is_clear = best.titled or best.claim >= against
-        else:
-            is_clear = best.claim >= 2 * against and not any(_continues(it, best) for it in rivals)
-        if not is_clear or best.node.tag not in LAYOUT_TAGS:
-            break
-        part = best
-    return part
-
-
-def _continues(sibling: _Part, best: _Part) -> bool:
-    """Whether a sibling is the title, a paragraph or a further section of the same article."""
-    if sibling.prose <= UNSURE_WEIGHT * sibling.size:
-        return False
-    alike = sibling.node.label == best.node.label
-    if best.titled:
-        return alike and best.node.label not in ("div", "td", "tr")
-    return sibling.titled or sibling.node.tag in PARAGRAPH_TAGS or alike
-
-
-def _descendants(node: Node) -> list[Node]:
-    found = [node]
-    for parent in found:
-        found.extend(parent.children)
-    return found
-
-
-def _text_size(node: Node) -> int:
-    return sum(len(it.text) for it in _descendants(node))
+    all_constant = 2 * n_varying < n_all and not evidence.titled[slot]
+    republished = all_constant and nodes[slot].role == ARTICLE
+    return [page.texts[at] for at in (leaves if republished else varying)]

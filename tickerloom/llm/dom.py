@@ -1,9 +1,12 @@
 """A forgiving reader that turns HTML into a tree of blocks, whose leaves hold the visible text."""
 
 import re
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from html import unescape
+from typing import NamedTuple
+from zlib import crc32
 
-MAX_DEPTH = 120
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = HEADINGS | frozenset(
     """
@@ -29,7 +32,7 @@ IMPLIED_ENDS = {
 }
 
 # What a page's own markup says that an element is.
-FURNITURE, ARTICLE, MAIN = "furniture", "article", "main"
+FURNITURE, SUSPECT, ARTICLE, MAIN = "furniture", "suspect", "article", "main"
 TAG_ROLES = {
     **dict.fromkeys("aside dialog footer form header menu nav".split(), FURNITURE),
     "article": ARTICLE,
@@ -44,7 +47,17 @@ FURNITURE_WORDS = frozenset(
     signup social sponsor sponsored subscribe toolbar widget
     """.split()
 )
+# A name means furniture only if its other words are of this kind, as in "share-bar". With any other
+# word, as in "market-share", it may be about the text, and is merely suspect.
+LAYOUT_WORDS = frozenset(
+    """
+    area articles bar block body bottom box button buttons container content form global inline
+    inner item items left link links list main page panel posts primary reader right section site
+    slot stories text thread top unit user wrap wrapper
+    """.split()
+)
 
+_TITLE = re.compile(r"<title(?:\s[^<>]*+)?>([^<]*+)", re.IGNORECASE)
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -60,20 +73,48 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 
 
-class Node:
-    """A block element with ``children``, or a leaf with ``text``, ``n_linked`` of it in links.
+class Node(NamedTuple):
+    """A block element or a run of text, with totals over the ``n_nodes`` of its subtree.
 
-    ``label`` is the tag with the first word of its class or id: what two pages' nodes must share to
-    be aligned.
+    ``label`` is the tag with the first word of its class or id. ``size`` counts characters and
+    ``n_linked`` those in links. A leaf ``is_title`` if it is an ``h1`` or most of the page's title.
     """
 
-    def __init__(self, tag: str, label: str, role: str | None = None) -> None:
-        self.tag, self.label, self.role = tag, label, role
-        self.children: list[Node] = []
-        self.text, self.n_linked = "", 0
+    tag: str
+    label: str
+    role: str | None
+    n_nodes: int
+    size: int
+    n_linked: int
+    digest: int
+    is_title: bool
+
+    @property
+    def is_leaf(self) -> bool:
+        """Whether it has no children."""
+        return self.n_nodes == 1
+
+
+# A page's tree without its text, in document order. Being flat, it can be of any depth.
+Outline = Sequence[Node]
+
+
+class Page(NamedTuple):
+    """An outline, and by node the text of each leaf."""
+
+    outline: Outline
+    texts: Sequence[str]
 
 
-def parse_html(html: str) -> Node:
+def children(outline: Outline, parent: int) -> Iterator[int]:
+    """The places of a node's children."""
+    at, stop = parent + 1, parent + outline[parent].n_nodes
+    while at < stop:
+        yield at
+        at += outline[at].n_nodes
+
+
+def parse_html(html: str) -> Page:
     """The page's tree. Inline markup dissolves into its block, and empty blocks are left out."""
     builder = _TreeBuilder()
     pieces = _MARKUP.split(html.lstrip("\ufeff"))
@@ -85,12 +126,38 @@ def parse_html(html: str) -> Node:
             builder.start(tag.lower(), attributes)
         if text:
             builder.add_text(text)
-    return builder.finish()
+    title = _TITLE.search(html)
+    return _flattened(builder.finish(), " ".join(_decoded(title[1]).split()) if title else "")
+
+
+class _Element:
+    def __init__(self, tag: str, label: str, role: str | None = None) -> None:
+        self.tag, self.label, self.role = tag, label, role
+        self.children: list[_Element] = []
+        self.text, self.n_linked = "", 0
+
+
+def _flattened(root: _Element, title: str) -> Page:
+    in_order, waiting, nodes = [], [root], {}
+    while waiting:
+        in_order.append(waiting.pop())
+        waiting += reversed(in_order[-1].children)
+    for element in reversed(in_order):
+        if element.children:
+            *_, n_nodes, sizes, n_linked, digests, _ = zip(*map(nodes.get, element.children))
+            facts = 1 + sum(n_nodes), sum(sizes), sum(n_linked), hash(digests), False
+        else:
+            text = element.text
+            is_title = element.tag == "h1" or (2 * len(text) > len(title) and text in title)
+            facts = 1, len(text), element.n_linked, crc32(text.encode()), is_title
+        nodes[element] = Node(element.tag, element.label, element.role, *facts)
+    return Page([nodes[element] for element in in_order], [element.text for element in in_order])
 
 
 class _TreeBuilder:
     def __init__(self) -> None:
-        self._open = [Node("body", "body")]
+        self._open = [_Element("body", "body")]
+        self._n_open: Counter[str] = Counter()
         self._run: list[str] = []
         self._n_linked = 0
         # The depth at which a link or an unread element began. Neither outlasts its block.
@@ -108,9 +175,8 @@ class _TreeBuilder:
             self._end_run()
             while self._open[-1].tag == "p" or self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
                 self._close()
-            if len(self._open) == MAX_DEPTH:
-                self._close()
-            self._open.append(Node(tag, *_describe(tag, attributes)))
+            self._open.append(_Element(tag, *_describe(tag, attributes)))
+            self._n_open[tag] += 1
         elif tag == "br":
             self._run.append(" ")
         elif tag == "hr":
@@ -121,17 +187,15 @@ class _TreeBuilder:
     def end(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_run()
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].tag == tag:
-                    while len(self._open) > depth:
-                        self._close()
-                    break
+            n_before = self._n_open[tag]
+            while 0 < n_before == self._n_open[tag]:
+                self._close()
         elif tag in self._unread_tags[:1]:
             self._unread_tags.pop()
         elif tag == "a":
             self._link_depth = 0
 
-    def finish(self) -> Node:
+    def finish(self) -> _Element:
         self._end_run()
         while len(self._open) > 1:
             self._close()
@@ -141,7 +205,7 @@ class _TreeBuilder:
         if self._unread_tags:
             if tag == self._unread_tags[0]:
                 self._unread_tags.append(tag)
-        elif tag in UNREAD_TAGS or _describe(tag, attributes)[1] == FURNITURE:
+        elif tag in UNREAD_TAGS or _describe(tag, attributes, self._n_open["pre"])[1] == FURNITURE:
             if not attributes.endswith("/"):
                 self._unread_tags, self._unread_depth = [tag], len(self._open)
         elif tag == "a" and "href" in attributes.lower():
@@ -150,13 +214,14 @@ class _TreeBuilder:
     def _end_run(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                leaf = Node("", "")
+                leaf = _Element("", "")
                 leaf.text, leaf.n_linked = text, min(self._n_linked, len(text))
                 self._open[-1].children.append(leaf)
             self._run, self._n_linked = [], 0
 
     def _close(self) -> None:
         node = self._open.pop()
+        self._n_open[node.tag] -= 1
         if len(self._open) < self._link_depth:
             self._link_depth = 0
         if len(self._open) < self._unread_depth:
@@ -173,19 +238,23 @@ def _decoded(text: str) -> str:
     return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text))
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, str | None]:
-    """An element's label and role."""
+def _describe(tag: str, attributes: str, in_code: int = 0) -> tuple[str, str | None]:
+    """An element's label and role. The names of headings and in code speak of their text."""
     role = TAG_ROLES.get(tag)
     if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
         return tag, role
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = re.findall("[a-z]+", _DESCRIPTIVE_NAME.sub("", names))
+    worded = [re.findall("[a-z]+", name) for name in _DESCRIPTIVE_NAME.sub("", names).split()]
+    telling = [set(words) - FURNITURE_WORDS for words in worded if FURNITURE_WORDS & set(words)]
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     if hidden or _INVISIBLE_STYLE.search(values.get("style", "")):
         role = FURNITURE
     elif role == MAIN or values.get("role") == "main" or values.get("itemprop") == "articlebody":
         role = role or MAIN
-    elif not FURNITURE_WORDS.isdisjoint(words):
-        role = FURNITURE
+    elif telling and tag not in HEADINGS and not in_code:
+        role = FURNITURE if any(others <= LAYOUT_WORDS for others in telling) else role or SUSPECT
+    # The id of a heading or section is an anchor, which differs from page to page.
+    is_anchor = "class" not in values and (tag in HEADINGS or tag == "section")
+    words = [] if is_anchor else [word for words in worded for word in words]
     return ".".join([tag, *words[:1]]), role

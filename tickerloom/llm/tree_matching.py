@@ -1,73 +1,73 @@
 """Align two pages by simple tree matching (Yang 1991).
 
-Nodes can match only if their labels are equal and their parents match, and siblings keep their
-order. Among such matchings the largest is found, counting equal texts extra.
+Nodes can match only if they are of one kind and their parents match, and siblings keep their order.
+Among such matchings the largest is found, counting equal texts extra. It is exact for trees of any
+width and depth: two rows of each table are held, and nested tables wait on a stack of their own.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator
 from zlib import crc32
 
-from tickerloom.llm.dom import Node
+from tickerloom.llm.dom import Node, Outline, children
 
 EQUAL_TEXT_SCORE = 3
-# Sibling lists with more pairs than this are aligned by their equal subtrees, in linear time.
-MAX_TABLE_CELLS = 10_000
 
-# An outline is a page's tree without its text: [label hash, content hash, children] for an element,
-# and [label hash, text hash, leaf number] for a leaf. A leaf's label hash is negative.
-Outline = Sequence
-LABEL, DIGEST, CONTENT = range(3)
+# A matching among siblings is a chain: our node, theirs, the chain under them, and the one before.
+# Table cells share their chains.
+Chain = tuple | None
 
 
-def outline_of(node: Node, leaves: list[Node]) -> Outline:
-    """The node's outline. Its leaves are appended to ``leaves``, which numbers them."""
-    label = crc32(node.label.encode())
-    if node.text:
-        leaves.append(node)
-        return [~label, crc32(node.text.encode()), len(leaves) - 1]
-    children = [outline_of(child, leaves) for child in node.children]
-    return [label, hash(tuple((child[LABEL], child[DIGEST]) for child in children)), children]
+def kind_of(node: Node) -> tuple:
+    """What two nodes must have in common to be matched."""
+    is_link = node.is_leaf and node.n_linked == node.size
+    return node.label, node.is_leaf, node.is_title, is_link
 
 
 def layout_of(outline: Outline) -> int:
     """A hash of the structure that ignores text, and the order and number of like siblings."""
-    if outline[LABEL] < 0:
-        return outline[LABEL]
-    return hash((outline[LABEL], frozenset(map(layout_of, outline[CONTENT]))))
-
-
-def aligned_leaves(ours: Outline, theirs: Outline) -> list[tuple[int, int, bool]]:
-    """For each matched pair of leaves: our number, theirs, and whether the texts are equal."""
-    return _match(ours, theirs)[1] if ours[LABEL] == theirs[LABEL] else []
-
-
-def _match(ours: Outline, theirs: Outline) -> tuple[int, list[tuple[int, int, bool]]]:
-    """The score and the leaf pairs of the best matching under two nodes with equal labels."""
-    equal = ours[DIGEST] == theirs[DIGEST]
-    left, right = ours[CONTENT], theirs[CONTENT]
-    if ours[LABEL] < 0:
-        return EQUAL_TEXT_SCORE if equal else 1, [(left, right, equal)]
-    if equal or len(left) * len(right) > MAX_TABLE_CELLS:
-        matches = [_match(*pair) for pair in _equal_subtrees(left, right)]
-        return 1 + sum(score for score, _ in matches), [it for _, pairs in matches for it in pairs]
-
-    row = [(1, [])] * (len(right) + 1)
-    for child in left:
-        above, row = row, row[:1]
-        for at, other in enumerate(right):
-            best = row[at] if row[at][0] >= above[at + 1][0] else above[at + 1]
-            if child[LABEL] == other[LABEL]:
-                score, pairs = _match(child, other)
-                if above[at][0] + score > best[0]:
-                    best = above[at][0] + score, above[at][1] + pairs
+    layouts = [0] * len(outline)
+    for at in reversed(range(len(outline))):
+        below = frozenset(layouts[child] for child in children(outline, at))
+        layouts[at] = hash((crc32(outline[at].label.encode()), below))
+    return layouts[0]
+
+
+def aligned_nodes(ours: Outline, theirs: Outline) -> dict[int, int]:
+    """For each of our matched nodes, its partner. Of equal matchings the earliest is taken."""
+    waiting, result = [_match_children(ours, theirs, 0, 0)], None
+    while waiting:
+        try:
+            waiting.append(_match_children(ours, theirs, *waiting[-1].send(result)))
+            result = None
+        except StopIteration as finished:
+            waiting.pop()
+            result = finished.value
+
+    partners, chains = {0: 0}, [result[1]]
+    for chain in filter(None, chains):
+        partners[chain[0]] = chain[1]
+        chains += chain[2:]
+    return partners
+
+
+def _match_children(
+    ours: Outline, theirs: Outline, one: int, other: int
+) -> Generator[tuple[int, int], tuple[int, Chain], tuple[int, Chain]]:
+    """The best score and chain under two nodes. It yields the pairs whose result it needs."""
+    columns = [(at, kind_of(theirs[at]), theirs[at].digest) for at in children(theirs, other)]
+    row = [(1, None)] * (len(columns) + 1)
+    for child in children(ours, one):
+        kind, digest, is_leaf = kind_of(ours[child]), ours[child].digest, ours[child].is_leaf
+        above, row, best = row, row[:1], row[0]
+        for (at, their_kind, their_digest), before, without in zip(columns, above, above[1:]):
+            if without[0] >= best[0]:
+                best = without
+            if kind == their_kind:
+                if is_leaf:
+                    score, below = EQUAL_TEXT_SCORE if digest == their_digest else 1, None
+                else:
+                    score, below = yield child, at
+                if before[0] + score > best[0]:
+                    best = before[0] + score, (child, at, below, before[1])
             row.append(best)
     return row[-1]
-
-
-def _equal_subtrees(left: list[Outline], right: list[Outline]) -> Iterator[tuple[Outline, Outline]]:
-    unused = {}
-    for other in reversed(right):
-        unused.setdefault((other[LABEL], other[DIGEST]), []).append(other)
-    for child in left:
-        if equals := unused.get((child[LABEL], child[DIGEST])):
-            yield child, equals.pop()

@@ -1,78 +1,67 @@
 """Main-text extraction by wrapper induction.
 
-A host's wrapper is a few reference pages, one for each of its commonest layouts. Every page of the
-host is aligned with them, and a reference's block is template if nearly all the pages that have a
-block in its place have the same text there. The rest are slots, one of which holds the article.
+Each layout of a host has its smallest page as reference, and the commonest layout's also stands for
+the whole host. Every page is aligned with its two references and votes on their nodes. A leaf is
+template if nearly all pages that have one in its place have the same text there. The other nodes
+are slots, and the pages' pooled prose and titles show which of them holds the article.
 
 Pages never meet each other, only the references, and the votes are sums. A host of any size is
-therefore spread over many tasks, and induction shuffles outlines of hashes instead of pages.
+therefore spread over many tasks, and induction shuffles outlines without text instead of pages.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.content_slot import content_blocks
-from tickerloom.llm.dom import parse_html
+from tickerloom.llm.content_slot import Evidence, Parts, PooledSlotSearch, content_blocks
+from tickerloom.llm.dom import Node, Outline, Page, parse_html
 from tickerloom.llm.texts import text_or_empty, with_computed
-from tickerloom.llm.tree_matching import DIGEST, aligned_leaves, layout_of, outline_of
+from tickerloom.llm.tree_matching import aligned_nodes, layout_of
 from tickerloom.operators.joins import join_salted
 from tickerloom.storage import materialize, scratch_path, scratch_scope, write_table
 
-N_REFERENCES = 4
 CONSTANT_SHARE = 0.8
 BLOCK_SEPARATOR = "\n\n"
-_VOTES = pa.list_(pa.struct({"reference": pa.int32(), "leaf": pa.int32(), "equal": pa.bool_()}))
+# A page's prose is counted in so many parts, so that all pages weigh the same.
+PROSE_PARTS = 1_000_000
+SCOPE = ["host", "layout"]
+VOTES = ("aligned", "equal", "prose", "equal_prose", "titled")
 
+_VOTE_FIELDS = ("reference", "node", *VOTES)
 
-def induce_wrappers(
-    pages: DataFrame, n_references: int = N_REFERENCES, constant_share: float = CONSTANT_SHARE
-) -> DataFrame:
-    """Per ``host``: its number of pages ``n_rows`` and its ``wrapper`` as JSON, in a stored table.
 
-    All pages vote, but copies of a page only once. Pages whose ``url`` is null or names no host
-    teach nothing. Tied layouts and pages are ordered by their hashes.
+def induce_wrappers(pages: DataFrame, constant_share: float = CONSTANT_SHARE) -> DataFrame:
+    """A stored table of wrappers, one for each ``host`` and ``layout`` with two or more pages.
+
+    A null layout stands for the whole host. ``reference`` is an outline as JSON, ``template`` lists
+    its constant leaves, and ``slot`` is its node that holds the article. All pages vote, but copies
+    only once. Pages whose ``url`` is null or names no host teach nothing, and ties go by hashes.
     """
-    spark = pages.sparkSession
-    result = scratch_path(spark, "wrappers")
-    with scratch_scope(spark):
-        hosted = pages.select(_host().alias("host"), "html").where("host != ''")
-        schema = "outline string, digest long, layout long, n_leaves long"
-        outlines = materialize(
-            with_computed(hosted, _outline_pages, schema, text_or_empty("html"))
-            .groupBy("host", "layout", "n_leaves", "digest", "outline")
-            .agg(F.count("*").alias("n_copies"))
-        )
-        references = materialize(_references(outlines, n_references))
-        wrappers = references.join(_templates(outlines, references, constant_share), "host", "left")
-        wrapper = F.to_json(F.struct("references", "template"))
-        return write_table(
-            wrappers.select(
-                "host", "n_rows", F.when(F.col("template").isNotNull(), wrapper).alias("wrapper")
-            ),
-            result,
-        )
+    return _induce(_outlines(pages), constant_share)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Per row: ``page_id``, ``url`` and the article's ``text``, its blocks parted by blank lines.
 
-    Without ``wrappers`` they are induced from the pages themselves. Where a host has no template,
-    because it is unknown or has one page, every block counts as varying. The whole ``html`` is
-    read, however long or broken; a null or empty one gives the empty text. Rows map one to one, so
-    null ids and repeated rows stay and an empty table stays empty. Other columns are ignored.
+    Without ``wrappers`` they are induced from the pages themselves. A page whose host has none,
+    being unknown or having one page, is judged by itself. The whole ``html`` is read, however long,
+    deep or broken; a null or empty one gives the empty text. Rows map one to one, so null ids and
+    repeated rows stay and an empty table stays empty. Other columns are ignored.
     """
-    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
+    outlines = _outlines(pages)
+    wrappers = _induce(outlines, CONSTANT_SHARE) if wrappers is None else wrappers
+    fitting = _per_layout(outlines, wrappers, F.struct("reference", "template", "slot"))
     # Pages without a host get a key that matches nothing, so that they do not crowd one task.
     no_host = F.concat(F.lit("/"), F.xxhash64("page_id", "url"))
     host = F.coalesce(F.nullif(_host(), F.lit("")), no_host).alias("host")
-    wrapped = join_salted(
-        pages.select("page_id", "url", "html", host), wrappers, ["host"], ["page_id", "url"], "left"
-    )
-    extracted = with_computed(wrapped, _extract, "text string", text_or_empty("html"), "wrapper")
+    hosted = pages.select("page_id", "url", "html", host)
+    parsed = with_computed(hosted, _parse_pages, "layout long, page string", text_or_empty("html"))
+    wrapped = join_salted(parsed.drop("html"), fitting, SCOPE, ["page_id", "url"], "left")
+    extracted = with_computed(wrapped, _extract, "text string", "page", "fitting")
     return extracted.select("page_id", "url", "text")
 
 
@@ -80,86 +69,166 @@ def _host() -> Column:
     return F.lower(F.regexp_extract("url", r"^\s*(?:[\w+.-]+:)?//(?:[^/?#]*@)?([^/?#:\s]*)", 1))
 
 
-def _references(outlines: DataFrame, n_references: int) -> DataFrame:
-    """Per host, the outline of the smallest page of each of its commonest layouts."""
-    layouts = outlines.groupBy("host", "layout").agg(
-        F.count("*").alias("n_distinct"),
-        F.min_by("outline", F.struct("n_leaves", "digest")).alias("outline"),
+def _outlines(pages: DataFrame) -> DataFrame:
+    hosted = pages.select(_host().alias("host"), "html").where("host != ''")
+    schema = "layout long, n_nodes long, digest long, outline string"
+    return materialize(
+        with_computed(hosted, _outline_pages, schema, text_or_empty("html"))
+        .groupBy(*SCOPE, "n_nodes", "digest", "outline")
+        .agg(F.count("*").alias("n_copies"))
     )
-    commonest = Window.partitionBy("host").orderBy(F.desc("n_distinct"), "layout")
-    return (
-        layouts.withColumn("place", F.row_number().over(commonest))
-        .where(F.col("place") <= n_references)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list("outline")).alias("references"))
-        .join(outlines.groupBy("host").agg(F.sum("n_copies").alias("n_rows")), "host")
+
+
+def _induce(outlines: DataFrame, constant_share: float) -> DataFrame:
+    spark = outlines.sparkSession
+    result = scratch_path(spark, "wrappers")
+    with scratch_scope(spark):
+        references = materialize(_references(outlines))
+        fitting = _per_layout(outlines, references, F.col("reference"))
+        schema = f"votes array<struct<{', '.join(f'{name} long' for name in _VOTE_FIELDS)}>>"
+        paired = join_salted(outlines, fitting, SCOPE, spread=["digest"])
+        counted = (
+            with_computed(paired, _vote, schema, "outline", "fitting")
+            .select(*SCOPE, F.inline("votes"))
+            .groupBy("host", F.expr("IF(reference = 0, layout, NULL) AS voters"), "node")
+            .agg(*(F.sum(name).alias(name) for name in VOTES))
+            .groupBy(F.col("host").alias("voting_host"), "voters")
+            .agg(F.to_json(F.sort_array(F.collect_list(F.struct("node", *VOTES)))).alias("votes"))
+            .join(references, F.expr("voting_host = host AND voters <=> layout"))
+        )
+        conclude = partial(_conclude, constant_share=constant_share)
+        schema = "template array<long>, slot long"
+        wrappers = with_computed(counted, conclude, schema, "reference", "votes")
+        return write_table(wrappers.select(*references.columns, "template", "slot"), result)
+
+
+def _references(outlines: DataFrame) -> DataFrame:
+    layouts = outlines.groupBy(*SCOPE).agg(
+        F.count("*").alias("n_pages"),
+        F.min_by("outline", F.struct("n_nodes", "digest", "outline")).alias("reference"),
+    )
+    hosts = layouts.groupBy("host").agg(
+        F.sum("n_pages").alias("n_pages"),
+        F.max_by("reference", F.struct("n_pages", "layout")).alias("reference"),
     )
+    return layouts.unionByName(hosts, allowMissingColumns=True).where("n_pages > 1")
 
 
-def _templates(outlines: DataFrame, references: DataFrame, constant_share: float) -> DataFrame:
-    """Per host, the constant leaves of its references, each with the number of pages that agree."""
-    paired = join_salted(outlines, references, ["host"], spread=["digest"])
-    schema = "votes array<struct<reference int, leaf int, equal boolean>>"
+def _per_layout(outlines: DataFrame, scoped: DataFrame, value: Column) -> DataFrame:
+    """Per layout: ``n_rows``, and as JSON in ``fitting`` its own value and its host's, or nulls."""
+    layouts = outlines.groupBy(*SCOPE).agg(F.sum("n_copies").alias("n_own_rows"))
+    host_wide = scoped.where("layout IS NULL").select(
+        "host", value.alias("shared"), F.col("n_pages").alias("n_rows")
+    )
     return (
-        with_computed(paired, _vote, schema, "outline", F.to_json("references"))
-        .select("host", F.inline("votes"))
-        .groupBy("host", "reference", "leaf")
-        .agg(F.count_if("equal").alias("n_pages"), F.count("*").alias("n_aligned"))
-        .where((F.col("n_pages") > 1) & (F.col("n_pages") >= constant_share * F.col("n_aligned")))
-        .groupBy("host")
-        .agg(
-            F.sort_array(F.collect_list(F.array("reference", "leaf", "n_pages"))).alias("template")
-        )
+        join_salted(layouts, host_wide, ["host"], ["layout"], "left")
+        .join(scoped.select(*SCOPE, value.alias("own")), SCOPE, "left")
+        .selectExpr(*SCOPE, "n_own_rows AS n_rows", "to_json(array(own, shared)) AS fitting")
     )
 
 
 def _outline_pages(pages: pa.Array) -> list[pa.Array]:
-    rows = []
-    for html in pages.to_pylist():
-        outline = outline_of(parse_html(html), leaves := [])
-        rows.append((json.dumps(outline), outline[DIGEST], layout_of(outline), len(leaves)))
+    outlines = (parse_html(html).outline for html in pages.to_pylist())
+    rows = [(layout_of(it), len(it), it[0].digest, json.dumps(it)) for it in outlines]
     return [pa.array(column) for column in zip(*rows)]
 
 
-def _vote(outlines: pa.Array, references: pa.Array) -> list[pa.Array]:
-    parsed = _parse_each(references, lambda text: [json.loads(it) for it in json.loads(text)])
+def _parse_pages(pages: pa.Array) -> list[pa.Array]:
+    parsed = map(parse_html, pages.to_pylist())
+    rows = [(layout_of(page.outline), json.dumps(page, ensure_ascii=False)) for page in parsed]
+    return [pa.array(column) for column in zip(*rows)]
+
+
+def _vote(outlines: pa.Array, fitting: pa.Array) -> list[pa.Array]:
+    references = _parse_each(fitting, lambda it: _outline(json.loads(it)))
     votes = [
-        [
-            (number, leaf, equal)
-            for number, reference in enumerate(own)
-            for leaf, _, equal in aligned_leaves(reference, outline)
-        ]
-        for outline, own in zip(map(json.loads, outlines.to_pylist()), parsed)
+        list(_votes(_outline(json.loads(outline)), own))
+        for outline, own in zip(outlines.to_pylist(), references)
     ]
-    return [pa.array(votes, _VOTES)]
+    return [pa.array(votes, pa.list_(pa.struct(dict.fromkeys(_VOTE_FIELDS, pa.int64()))))]
+
+
+def _votes(outline: Outline, references: list[Outline | None]) -> Iterator[tuple]:
+    prose, titled = Parts(outline).evidence()
+    for number, partners in enumerate(_alignments(references, outline)):
+        for node, own in partners.items():
+            equal = int(references[number][node].digest == outline[own].digest)
+            share = PROSE_PARTS * prose[own] // max(prose[0], 1)
+            yield number, node, 1, equal, share, equal * share, int(titled[own])
+
+
+def _conclude(references: pa.Array, votes: pa.Array, constant_share: float) -> list[pa.Array]:
+    templates, slots = [], []
+    for reference, counted in zip(references.to_pylist(), votes.to_pylist()):
+        parts, nodes = Parts(_outline(json.loads(reference))), json.loads(counted)
+        template = {
+            at
+            for at, (node, it) in enumerate(zip(parts.outline, nodes))
+            if node.is_leaf and it["equal"] >= max(2, constant_share * it["aligned"])
+        }
+        templates.append(sorted(template))
+        slots.append(PooledSlotSearch(parts, _pooled_evidence(parts, nodes, template)).slot())
+    return [pa.array(templates, pa.list_(pa.int64())), pa.array(slots)]
+
+
+def _pooled_evidence(parts: Parts, nodes: list[dict], template: set[int]) -> Evidence:
+    """The pages' mean evidence without the template's part, on the scale of the reference."""
+    n_pages, own_titles = nodes[0]["aligned"], parts.evidence(template).titled
+    fixed_prose, fixed_titles = (
+        parts.totals([it[name] * (it["node"] in template) for it in nodes])
+        for name in ("equal_prose", "titled")
+    )
+    scale = parts.outline[0].size / (PROSE_PARTS * n_pages)
+    return Evidence(
+        [scale * (it["prose"] - fixed) for it, fixed in zip(nodes, fixed_prose)],
+        [
+            2 * it["titled"] > n_pages and (varies or not fixed)
+            for it, fixed, varies in zip(nodes, fixed_titles, own_titles)
+        ],
+    )
 
 
-def _extract(pages: pa.Array, wrappers: pa.Array) -> list[pa.Array]:
+def _extract(pages: pa.Array, fitting: pa.Array) -> list[pa.Array]:
+    def parse(wrapper: dict) -> dict:
+        return wrapper | {"reference": _outline(json.loads(wrapper["reference"]))}
+
     texts = []
-    for html, wrapper in zip(pages.to_pylist(), _parse_each(wrappers, _parse_wrapper)):
-        page, constant_on = parse_html(html), {}
-        outline = outline_of(page, leaves := [])
-        for reference, template in wrapper:
-            for leaf, own, equal in aligned_leaves(reference, outline):
-                if equal and template.get(leaf, 0) > constant_on.get(leaves[own], 0):
-                    constant_on[leaves[own]] = template[leaf]
-        texts.append(BLOCK_SEPARATOR.join(content_blocks(page, constant_on)))
+    for stored, own in zip(pages.to_pylist(), _parse_each(fitting, parse)):
+        nodes, blocks = json.loads(stored)
+        page = Page(_outline(nodes), blocks)
+        template, slot = _apply(list(filter(None, own)), page.outline)
+        texts.append(BLOCK_SEPARATOR.join(content_blocks(page, template, slot)))
     return [pa.array(texts, pa.string())]
 
 
-def _parse_wrapper(text: str | None) -> list[tuple[list, dict[int, int]]]:
-    """Each reference's outline, with the number of agreeing pages for its constant leaves."""
-    if text is None:
-        return []
-    wrapper = json.loads(text)
-    references = [(json.loads(outline), {}) for outline in wrapper["references"]]
-    for reference, leaf, n_pages in wrapper["template"]:
-        references[reference][1][leaf] = n_pages
-    return references
+def _apply(wrappers: list[dict], outline: Outline) -> tuple[set[int], int]:
+    """The page's template leaves, and its slot by the first wrapper that finds one."""
+    template, slot = set(), 0
+    references = [wrapper["reference"] for wrapper in wrappers]
+    for wrapper, partners in zip(wrappers, _alignments(references, outline)):
+        for leaf in partners.keys() & wrapper["template"]:
+            if outline[partners[leaf]].digest == wrapper["reference"][leaf].digest:
+                template.add(partners[leaf])
+        slot = slot or partners.get(wrapper["slot"], 0)
+    return template, slot
+
+
+def _alignments(references: list[Outline | None], outline: Outline) -> Iterator[dict[int, int]]:
+    """The page aligned with each reference. Mostly they are one and the same."""
+    latest, partners = None, {}
+    for reference in references:
+        if reference != latest:
+            latest, partners = reference, aligned_nodes(reference, outline) if reference else {}
+        yield partners
+
+
+def _outline(nodes: list[list]) -> Outline:
+    return list(map(Node._make, nodes))
 
 
-def _parse_each(values: pa.Array, parse: Callable) -> list:
-    """Parse a column whose values repeat, each distinct one once."""
-    encoded = values.dictionary_encode("encode")
-    parsed = [parse(value) for value in encoded.dictionary.to_pylist()]
+def _parse_each(fitting: pa.Array, parse: Callable) -> list[list]:
+    """Parse the entries of a column of JSON lists that repeat, each distinct list once."""
+    encoded = fitting.fill_null("[]").dictionary_encode()
+    lists = map(json.loads, encoded.dictionary.to_pylist())
+    parsed = [[entry and parse(entry) for entry in entries] for entries in lists]
     return [parsed[at] for at in encoded.indices.to_numpy()]
