@@ -3,10 +3,13 @@
 import re
 
 import pytest
+import regex
 
-from tests.llm.made_up_corpus import LONG_TEXT, documents
-from tickerloom.llm.license_rules import RULES, SENTENCES, Rule
-from tickerloom.llm.licenses import scan_licenses
+from tests.llm.made_up_corpus import LONG_TEXT, by_id, documents
+from tests.support import sample_dir
+from tickerloom.llm import jobs
+from tickerloom.llm.license_rules import CLAUSES, LEGAL_WORDS, RULES, SENTENCES, SPELLINGS, Rule
+from tickerloom.llm.licenses import SENTENCE_END, SPDX_LINE, scan_licenses
 
 BSD = """
  * Copyright (c) 2020 Made Up, Inc. All rights reserved.
@@ -21,6 +24,7 @@ ENDORSEMENT = """ * 3. The name of the author may not be used to endorse or prom
 """
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person\nobtaining a copy.\n\n"
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in copies."
+COMPILED = {name: regex.compile(rf"\b(?:{pattern})\b") for name, pattern in SENTENCES.items()}
 
 CASES = {
     BSD: (["BSD-2-Clause", "LicenseRef-All-Rights-Reserved"], "permissive"),
@@ -60,6 +64,23 @@ CASES = {
     "This isn't licensed under the MIT License.": ([], "none"),
     "She compared the Apache License with the GPL, and renewed her driving licence.": ([], "none"),
     f"{LONG_TEXT}. Dedicated to the public domain": (["LicenseRef-Public-Domain"], "public_domain"),
+    "Released under Apache 2.0.": (["Apache-2.0"], "permissive"),
+    "Released under MPL 2.0.": (["MPL-2.0"], "copyleft"),
+    "Released under the BSD 3-Clause.": (["BSD-3-Clause"], "permissive"),
+    "SPDX-License-Identifier: Apache-2.0 AND GPL-2.0-only": (
+        ["GPL-2.0-only", "Apache-2.0"], "copyleft"
+    ),
+    "SPDX-License-Identifier: MIT OR GPL-3.0-only": (["GPL-3.0-only", "MIT"], "copyleft"),
+    "SPDX-License-Identifier: GPL-2.0+ WITH Classpath-exception-2.0 OR ISC OR EPL-2.0": (
+        ["GPL-2.0-or-later", "EPL-2.0", "ISC"], "copyleft"
+    ),
+    "Licensed under the MIT License or the GPL version 3.": (["GPL-3.0-only", "MIT"], "copyleft"),
+    "It is not licensed under the MIT License or the GPL.": ([], "none"),
+    "The GPL is a famous licence that I dislike.": ([], "none"),
+    "Under the MIT license, which is compatible with the GPL.": (["MIT"], "permissive"),
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": (["GPL-3.0-only"], "copyleft"),
+    "MIT License\nCopyright (c) 2020 Made Up": (["MIT"], "permissive"),
+    "Under GPL 2. Sooner or later it rose by 3. Mit.": (["GPL-2.0-only"], "copyleft"),
     "": ([], "none"),
     None: ([], "none"),
 }
@@ -75,6 +96,43 @@ def test_a_notice_is_recognised(scanned, text):
     assert (scanned[text].licenses, scanned[text].license_category) == CASES[text]
 
 
+def scanned_plainly(text):
+    """Every sentence is normalised and tried against every pattern."""
+    sequence, licenses = "", []
+    for raw in regex.split(SENTENCE_END, regex.sub(SPDX_LINE, r"\1. ", (text or "").lower())):
+        sentence, names = raw, []
+        for pattern, new in [*SPELLINGS, ("^ | $", ""), *CLAUSES]:
+            sentence = regex.sub(pattern, new.replace("$", "\\"), sentence)
+        for clause in sentence.split("\n"):
+            hits = {name: pattern.search(clause) for name, pattern in COMPILED.items()}
+            names += [name for _, name in sorted((it.start(), k) for k, it in hits.items() if it)]
+        names = names or ["unknown"] * any(word in raw for word in LEGAL_WORDS)
+        sequence += "".join(f"<{name}>" for name in names)
+    for rule in RULES:
+        wanted = "".join(f"<{name}>" for name in rule.sentences.split())
+        if wanted in sequence:
+            sequence = sequence.replace(wanted, "<>")
+            licenses.append(rule.license)
+    return list(dict.fromkeys(licenses))
+
+
+def test_the_job_equals_a_plain_scanner(spark):
+    texts = by_id(jobs.read_corpus(spark, sample_dir("sf0.001")), "text")
+    found = by_id(jobs.license_scan(spark, sample_dir("sf0.001")), "licenses")
+    assert found == {key: scanned_plainly(text) for key, text in texts.items()}
+    assert any(found.values())
+
+
+def test_skipping_text_without_cues_changes_nothing(spark):
+    names = "MIT ISC MPL EPL GFDL-1.3 LGPLv3 CC0 CC\nBY CC_BY_SA Apache-2 new-BSD Unlicense"
+    texts = [lead + name for name in names.split(" ") for lead in ("", "Under ", "subject to\t")]
+    texts += ["(C) 2020", "It is in the public\ndomain", "Distributed on an AS IS BASIS"]
+    texts += ["You may obtain a copy of the GNU", *(it for it in CASES if len(it or "") < 999)]
+    rows = documents(spark, texts)
+    skipping, reading_all = (scan_licenses(rows, it) for it in (SENTENCES, dict(SENTENCES)))
+    assert skipping.collect() == reading_all.collect()
+
+
 def test_sentences_are_listed_in_text_order(scanned):
     expected = ["copyright", "rights_reserved", "bsd_grant", "bsd_source", "bsd_binary"]
     assert scanned[BSD].license_sentences == expected
@@ -88,8 +146,8 @@ def test_rules_use_known_sentences_and_none_is_hidden_by_an_earlier_one():
 
 
 def test_own_sentences_and_rules(spark):
-    rows = documents(spark, ["House license applies. No warranty on Mondays."])
-    sentences = {"house": "house license", "mondays": "warranty on mondays"}
+    rows = documents(spark, ["House rules apply. No warranty on Mondays."])
+    sentences = {"house": "house rules", "mondays": "warranty on mondays"}
     found = scan_licenses(rows, sentences, [Rule("House", "restricted", "house mondays")]).first()
     assert (found.licenses, found.license_category) == (["House"], "restricted")
 

@@ -6,12 +6,16 @@ numbers with one space between them. "Version 2.0" therefore reads ``version 2 0
 
 from typing import NamedTuple
 
-# A sentence without one of these says nothing about licensing.
+# An unknown sentence with one of these may alter a licence.
 LEGAL_WORDS = (
     *("licen", "copyright", "©", "reserv", "réserv", "vorbehalten", "permission", "warrant"),
     *("redistribut", "public domain", "creative", "cc by", "cc-by", "cc0", "gpl", "software"),
     "notice",
 )
+# However it is spelled, each of ``SENTENCES`` has one of these, or a word that starts with one of
+# the short names. Text without any need not be normalised and matched.
+CUES = (*LEGAL_WORDS, "(c)", "domain", "basis", "gnu", "gfdl", "bsd", "apache")
+SHORT_NAMES = ("mit", "isc", "mpl", "epl", "cc")
 
 # Replacements that bring the spellings of one statement together, applied in this order.
 SPELLINGS = (
@@ -34,11 +38,36 @@ SPELLINGS = (
 
 # Words that put a work under the licence named next, unless they are negated. A mere mention of a
 # licence is not a grant.
-_UNDER = (
-    r"(?:(?<!\b(?:not|never) \w{0,12} ?\w{0,12} ?)(?:under|subject to|governed by|covered by)"
-    r"(?: the terms(?: and conditions)? of)?|license(?: identifier)?|^)"
-    r"(?: ?(?:the|an?|gnu)\b)* ?"
+_GRANT = (
+    r"(?:(?=under|subject|governed|covered)(?<!\b(?:not|never) \w{0,12} ?\w{0,12} ?)"
+    r"(?:under|subject to|governed by|covered by)(?: the terms(?: and conditions)? of)?"
+    r"|license(?: identifier)?) "
 )
+_ARTICLES = r"(?:(?:either of|either|both|the|an?|gnu) ){0,3}"
+_UNDER = _GRANT + _ARTICLES
+# A licence's name, with its version and the other words that belong to it.
+_NAME = (
+    _ARTICLES + r"(?:mit|expat|isc|(?:[23] clause |simplified |new |modified |revised )?bsd|apache"
+    r"|(?:mozilla|eclipse) public|[me]pl|unlicense|creative commons(?: cc0| zero)|cc0|cc by"
+    r"|[al]?gpl|gfdl)\b"
+    r"(?: (?:license|software|style|clause|version|\d+|only|nc|sa|nd|international|either"
+    r"|as published by the free software foundation|of the license|with \w+ exception"
+    r"|or (?:at your option )?(?:any )?later)\b){0,16}+"
+)
+_JOINT = r"(?: (?:and|or|with|at your option|alternatively)\b){0,3} "
+_MONTH = "january|february|march|april|may|june|july|august|september|october|november|december"
+
+# Replacements that give each granted licence a line of its own. A name is a grant by itself only
+# if it is a whole sentence or heading, and a grant goes on through a list of names.
+CLAUSES = (
+    (
+        rf"^(?!{_ARTICLES}(?:mit|isc)\b(?! license))"
+        rf"(?={_NAME}(?:{_JOINT}{_NAME}){{0,8}}(?:$| copyright| (?:{_MONTH}) \d{{4}}))",
+        "under ",
+    ),
+    (rf"((?:\b{_GRANT}|\G(?!^)){_NAME}){_JOINT}(?={_NAME})", "$1\nunder "),
+)
+
 _VERSION = (
     r"(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version)?"
 )
@@ -68,7 +97,9 @@ def _words(name: str) -> str:
     return name.lower().replace("-", " ")
 
 
-_VERSIONED = r"(?:[al]?gpl|gfdl|apache(?: software)?|mpl|epl|public license|by|nc|sa|nd)"
+_VERSIONED = (
+    r"(?:[al]?gpl|gfdl|apache(?: software)?|mpl|epl|public license|cc by(?: nc)?(?: sa| nd)?)"
+)
 _NUMBERS = ("1.0", "1.1", "1.2", "1.3", "2.0", "2.1", "2.5", "3.0", "4.0")
 
 SENTENCES = {
@@ -112,7 +143,7 @@ SENTENCES = {
     },
     # These begin after the licence's name, so that they follow its identifier in the sequence.
     **{f"version_{it}": rf"(?<=\b{_VERSIONED}){_VERSION} {_number(it)}" for it in _NUMBERS},
-    "or_later": r"or (?:at your option )?(?:any )?later",
+    "or_later": r"or(?<=(?:gpl|gfdl).{0,120}) (?:at your option )?(?:any )?later",
 }
 
 # From the most to the least restrictive.

@@ -1,6 +1,6 @@
 """Find the licences that a text states, by sentence rules and with built-in functions only.
 
-Sentences that sound legal are normalised and mapped to the identifiers of known licence sentences.
+Sentences are normalised and mapped to the identifiers of known licence sentences.
 The sequence of identifiers is then matched against ordered rules (German, Manabe and Inoue 2010).
 All of it happens within the row, so nothing is shuffled.
 """
@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.license_rules import (
     CATEGORIES,
+    CLAUSES,
+    CUES,
     LEGAL_WORDS,
     RESERVED,
     RULES,
     SENTENCES,
+    SHORT_NAMES,
     SPELLINGS,
     Rule,
 )
@@ -49,8 +52,20 @@ def scan_licenses(
     return with_fields(identified, _apply_rules(F.col("license_sentences"), rules))
 
 
-def _sounds_legal(text: Column) -> Column:
-    return reduce(operator.or_, [text.contains(word) for word in LEGAL_WORDS])
+def _has_any(text: Column, words: Sequence[str]) -> Column:
+    return reduce(operator.or_, [text.contains(word) for word in words])
+
+
+def _has_cue(text: Column) -> Column:
+    at_word_start = [
+        text.contains(name) & text.rlike(rf"{name}(?<![\p{{L}}\p{{N}}]{name})")
+        for name in SHORT_NAMES
+    ]
+    return reduce(operator.or_, at_word_start, _has_any(text, CUES))
+
+
+def _replaced(text: Column, replacements: Sequence[tuple[str, str]]) -> Column:
+    return reduce(lambda so_far, pair: F.regexp_replace(so_far, *pair), replacements, text)
 
 
 def _identifiers(sentences: Mapping[str, str]) -> Column:
@@ -58,18 +73,29 @@ def _identifiers(sentences: Mapping[str, str]) -> Column:
         return F.split(F.regexp_replace(text, SPDX_LINE, "$1. "), SENTENCE_END)
 
     def normalise(sentence: Column) -> Column:
-        return F.trim(reduce(lambda text, pair: F.regexp_replace(text, *pair), SPELLINGS, sentence))
+        return F.split(_replaced(F.trim(_replaced(sentence, SPELLINGS)), CLAUSES), "\n")
 
     def identify(sentence: Column) -> Column:
         places = [F.regexp_instr(sentence, F.lit(rf"\b(?:{it})\b")) for it in sentences.values()]
         tried = F.arrays_zip(F.array(*places).alias("place"), F.lit(list(sentences)).alias("name"))
-        found = F.sort_array(F.filter(tried, lambda it: it["place"] > 0))["name"]
-        return F.coalesce(F.nullif(found, F.array().cast("array<string>")), F.lit([UNKNOWN]))
+        return F.sort_array(F.filter(tried, lambda it: it["place"] > 0))["name"]
+
+    def read(sentence: Column) -> Column:
+        nothing = F.array().cast("array<string>")
+        otherwise = F.when(_has_any(sentence, LEGAL_WORDS), F.lit([UNKNOWN])).otherwise(nothing)
+        return F.aggregate(
+            normalise(sentence),
+            nothing,
+            lambda found, clause: F.concat(found, identify(clause)),
+            lambda found: F.when(F.size(found) > 0, found).otherwise(otherwise),
+        )
+
+    def worth_reading(texts: Column) -> Column:
+        """The cues hold for the standard sentences only, so with others everything is read."""
+        return F.filter(texts, _has_cue) if sentences is SENTENCES else texts
 
-    # Most texts have no legal word at all, and are never split.
-    suspects = F.filter(F.array(F.lower(text_or_empty())), _sounds_legal)
-    legal = F.filter(F.flatten(F.transform(suspects, split)), _sounds_legal)
-    return F.flatten(F.transform(F.transform(legal, normalise), identify))
+    suspects = worth_reading(F.array(F.lower(text_or_empty())))
+    return F.flatten(F.transform(worth_reading(F.flatten(F.transform(suspects, split))), read))
 
 
 def _apply_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
