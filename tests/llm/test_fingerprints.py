@@ -37,6 +37,7 @@ def sampled_in_full(text, n_samples):
 def test_samples_equal_the_formula_over_all_words(spark):
     rng = random.Random(0)
     texts = ["one", "a a a a a a a B b", *(prose(rng, size) for size in (10, 100, 1000, 4000))]
+    texts += [" ".join(map(str, range(300))), *(prose(rng, 40) for _ in range(60))]
     expected = {n: sampled_in_full(text, 64) for n, text in enumerate(texts)}
     assert by_id(fingerprint_texts(documents(spark, texts)), "fingerprint") == expected
 

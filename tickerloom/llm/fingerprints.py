@@ -8,7 +8,8 @@ least ``a = c / exp(r * (t - beta + 1))``. Two texts agree in a sample with the
 
 With uniform draws u1..u4, ``r = -ln(u1 * u2)``, ``beta = -ln(u1) / r`` and ``c = -ln(u3 * u4)``
 have those laws and are independent. Then ``a = c * u2 * (u1 * u2)^t``, which has a lower bound
-without logarithms. The bound rules out most words of a sample before the costly part is computed.
+without logarithms. The text's heaviest words run first, and a word whose bound is above their best
+``a`` cannot win. That spares most words the costly part and never changes a sample.
 """
 
 from collections.abc import Sequence
@@ -21,13 +22,14 @@ from tickerloom.llm.texts import text_or_empty
 from tickerloom.operators.shape import evaluated_once
 
 N_SAMPLES = 64
-# Samples are drawn in bands, which keeps the generated code small enough to be compiled.
+# Samples are aggregated in bands, which keeps the generated code small enough to be compiled.
 BAND_SAMPLES = 16
 # A sample is written as this many hex digits, so different ones look alike once in 4,096 times.
 SAMPLE_DIGITS = 3
-# The least ``a`` times the text's total weight is exponential with mean 1. It lies above this
-# limit, where another word than the true winner may be chosen, in 6 of a million samples.
-RACE_LIMIT = 12
+# So many of a text's heaviest words set the time that the others must be able to beat.
+N_PACEMAKERS = 3
+# Times are compared as whole multiples of one over this.
+TIME_STEPS = 10**8
 
 # Where each uniform draw lies in the 64-bit hash: (lowest bit, bits). Long texts are decided by
 # very small values of u2.
@@ -78,51 +80,64 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 
 def _weighted_terms(texts: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Each text's distinct word hashes with their counts, found by sorting within the row.
+    """Per text: its distinct word hashes with their counts, and the ``heaviest`` of them.
 
-    A text without words has the empty word once.
+    They are found by sorting within the row. A text without words has the empty word once.
     """
     words = F.array_remove(F.split(F.lower("text"), r"\s"), "")
     hashes = F.transform(words, lambda word: F.xxhash64(word))
     run_ends = "filter(sequence(1, total), at -> NOT (terms[at - 1] <=> get(terms, at)))"
-    runs = "arrays_zip(array_distinct(terms), slice(array_prepend(ends, 0), 1, size(ends)), ends)"
+    weights = "transform(ends, (stop, at) -> double(stop - coalesce(get(ends, at - 1), 0)))"
+    heaviest = (
+        f"transform(slice(sort_array(weights, false), 1, {N_PACEMAKERS}),"
+        " weight -> element_at(weighted, int(array_position(weights, weight))))"
+    )
     return (
         texts.select(*identity, evaluated_once(hashes).alias("hashes"))
         .selectExpr(*identity, "IF(size(hashes) > 0, sort_array(hashes), array(0L)) AS terms")
         .select(*identity, evaluated_once(F.col("terms")).alias("terms"))
         .withColumn("total", F.size("terms"))
         .withColumn("ends", F.expr(run_ends))
-        .selectExpr(*identity, "total", f"inline_outer({runs}) AS (term, start, stop)")
-        .selectExpr(*identity, "double(total) AS total", "term", "double(stop - start) AS weight")
+        .withColumns({"weights": F.expr(weights), "terms": F.array_distinct("terms")})
+        .withColumn("weighted", F.arrays_zip("terms", "weights"))
+        .selectExpr(*identity, "double(total) AS total", "weighted", f"{heaviest} AS heaviest")
     )
 
 
 def _race_entries(terms: DataFrame, identity: Sequence[str], n_samples: int) -> DataFrame:
     """Per sample, the words that may win it, as one number: ``a`` above the (word, level) label."""
-    hashes = ", ".join(f"xxhash64(term ^ band ^ {lane}L)" for lane in range(BAND_SAMPLES))
-    draws = [
-        f"((shiftrightunsigned(bits, {low}) & {2**width - 1}L) + 0.5D)"
-        f" * {2.0**-width:.20e}D AS {name}"
-        for name, (low, width) in _DRAW_BITS.items()
-    ]
-    # The level is 0 unless weight * u2 reaches 1, and exp(r * (t - beta)) never exceeds the weight.
-    may_win = (
-        f"IF(weight * u2 < 1, weight, u1) * u2 * (1 - u3 * u4) * total < {RACE_LIMIT} * weight"
-    )
-    level = "IF(weight * u2 < 1, 0, floor(ln(u1 / weight) / ln(u1 * u2)))"
-    race_time = "-ln(u3 * u4) * u2 * IF(level = 0, 1D, pow(u1 * u2, level)) * total"
-    n_labels = 16**SAMPLE_DIGITS
+    pacemakers = [f"heaviest[least({at}, size(heaviest) - 1)]" for at in range(N_PACEMAKERS)]
+    pace = F.least(*(F.expr(_Runner(f"{it}.terms", f"{it}.weights").time) for it in pacemakers))
+    runner, n_labels = _Runner("term", "weight"), 16**SAMPLE_DIGITS
     return (
-        terms.selectExpr("*", f"explode(sequence(0L, {n_samples - 1}L, {BAND_SAMPLES}L)) AS band")
-        .selectExpr("*", f"posexplode(array({hashes})) AS (lane, bits)")
-        .selectExpr("*", *draws)
-        .where(may_win)
-        .selectExpr("*", f"{level} AS level")
+        terms.selectExpr("*", f"explode(sequence(0L, {n_samples - 1}L)) AS sample")
+        .withColumn("pace", evaluated_once(pace + 2 / TIME_STEPS))
+        .selectExpr("*", "inline_outer(weighted) AS (term, weight)")
+        .where(f"{runner.least_weighted_time} <= pace * weight")
         .selectExpr(
             *identity,
-            "band",
-            "lane",
-            f"bigint(least({race_time}, 1e6) * 1e8) * {n_labels}"
-            f" + ((term ^ level) & {n_labels - 1}) AS entry",
+            f"sample div {BAND_SAMPLES} AS band",
+            f"sample % {BAND_SAMPLES} AS lane",
+            f"bigint(least({runner.time}, 1e6) * {TIME_STEPS}D) * {n_labels}"
+            f" + ((term ^ {runner.level}) & {n_labels - 1}) AS entry",
         )
     )
+
+
+class _Runner:
+    """SQL for a word in the row's ``sample``: its level, and ``a`` times the total weight."""
+
+    def __init__(self, term: str, weight: str) -> None:
+        u1, u2, u3, u4 = (
+            f"(((shiftrightunsigned(xxhash64({term} ^ sample), {low}) & {2**width - 1}L) + 0.5D)"
+            f" * {2.0**-width:.20e}D)"
+            for low, width in _DRAW_BITS.values()
+        )
+        # The level is 0 unless weight * u2 reaches 1; exp(r * (t - beta)) is at most the weight.
+        is_lowest = f"{weight} * {u2} < 1"
+        self.level = f"IF({is_lowest}, 0, floor(ln({u1} / {weight}) / ln({u1} * {u2})))"
+        decay = f"IF({is_lowest}, 1D, pow({u1} * {u2}, {self.level}))"
+        self.time = f"-ln({u3} * {u4}) * {u2} * {decay} * total"
+        self.least_weighted_time = (
+            f"IF({is_lowest}, {weight}, {u1}) * {u2} * (1 - {u3} * {u4}) * total"
+        )
