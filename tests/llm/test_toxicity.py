@@ -1,6 +1,7 @@
 """Toxicity: hand-worked features, the trees and their calibration, and held-out accuracy."""
 
 import random
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,13 @@ from tests.llm.made_up_corpus import INSULTS, by_id, documents, prose
 from tests.support import sample_dir
 from tickerloom.llm import jobs
 from tickerloom.llm.boosted_trees import CalibratedTrees, isotonic_curve
-from tickerloom.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
+from tickerloom.llm.toxicity import (
+    TOXIC_FROM,
+    _examples,
+    _learn_lexicon,
+    fit_toxicity,
+    score_toxicity,
+)
 from tickerloom.llm.toxicity_features import FEATURES, Lexicon, feature_matrix, plain_words
 
 
@@ -81,10 +88,25 @@ def test_inflections_establish_a_stem_but_repeats_do_not(spark):
     assert sorted(terms.to_pylist()) == ["grob *", "grobn *", "grobni *"]
 
 
-def test_the_sample_and_the_lexicon_are_bounded(spark, corpus_dir):
+def test_the_sample_is_bounded(spark, corpus_dir):
     tables = [jobs.read_corpus(spark, corpus_dir, name) for name in ("documents", "labels")]
     assert fit_toxicity(*tables, max_rows=1).trees is None
-    assert len(fit_toxicity(*tables, max_terms=3).lexicon.terms) == 3
+
+
+def test_the_lexicon_keeps_every_telling_term(spark):
+    words = ["".join(letters) for letters in permutations("bcdfghjklmnpqr", 4)]
+    rows = [(" ".join(words), 1)] * 3 + [("kalo mira", 0)] * 27
+    lexicon = _learn_lexicon(spark.createDataFrame(rows, "text string, toxic long"), 0.1)
+    assert len(words) > 24_000 and set(words) <= set(lexicon.terms.to_pylist())
+
+
+def test_near_copies_count_once_but_a_shared_footer_merges_nothing(spark):
+    rng = random.Random(7)
+    footers, original = [prose(rng, 30) for _ in range(5)], prose(rng, 300)
+    texts = [f"{prose(rng, 120)} {footer}" for footer in footers * 60]
+    texts += [f"{original} {ending}" for ending in "abcde"]
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", "0 AS toxic")
+    assert _examples(documents(spark, texts), labels, 1_000, 0).count() == 301
 
 
 @pytest.mark.parametrize(

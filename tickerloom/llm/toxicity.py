@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.boosted_trees import CalibratedTrees
@@ -27,12 +27,14 @@ from tickerloom.operators.sampling import sample_exact
 from tickerloom.storage import materialize, scratch_scope
 
 MAX_TRAINING_ROWS = 40_000
-MAX_LEXICON_TERMS = 20_000
 TOXIC_FROM = 0.3
 # A term's toxic share starts from this many imagined votes with the overall share.
 PRIOR_VOTES = 2
 # A term is listed if chance would give its toxic share with at most e to the minus this.
 MIN_SURPRISE = 5.0
+# Texts are taken as near copies if they share half of their so many least shingles.
+SKETCH_SHINGLES = 64
+EXAMPLE = ("family", "toxic", "variant")
 TERM_COUNTS = ("toxic_votes", "clean_votes", "toxic_texts", "clean_texts")
 
 
@@ -55,29 +57,28 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_LEXICON_TERMS,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a 0 or 1 in ``labels.toxic``.
 
-    A uniform sample of at most ``max_rows`` labels is used, and the lexicon keeps the ``max_terms``
-    most telling terms. These two bound all that is broadcast or collected; texts never are. Other
-    labels and null ids are ignored, and an id that is labelled both ways is toxic. With one class
-    the model gives that class to every text, and with no labels it gives 0.
+    A uniform sample of at most ``max_rows`` labels is used. Its features and all the terms that are
+    clearly toxic in it are collected; texts never are. Other labels and null ids are ignored, and
+    an id that is labelled both ways is toxic. With one class the model gives that class to every
+    text, and with no labels it gives 0.
     """
     with scratch_scope(documents.sparkSession):
         examples = materialize(_examples(documents, labels, max_rows, seed))
         share = examples.agg(F.avg("toxic")).first()[0] or 0.0
         if share in (0.0, 1.0):
             return ToxicityModel(share)
-        lexicon = _learn_lexicon(examples, share, max_terms)
+        lexicon = _learn_lexicon(examples, share)
 
         def describe(texts: pa.Array, toxic: pa.Array) -> np.ndarray:
             return feature_matrix(texts, lexicon, toxic.to_numpy()).T
 
         schema = ", ".join(f"{name} double" for name in FEATURES)
         described = with_computed(examples, describe, schema, "text", "toxic").drop("text")
-        table = described.toArrow().sort_by([("family", "ascending"), ("toxic", "ascending")])
+        table = described.toArrow().sort_by([(name, "ascending") for name in EXAMPLE])
     matrix = np.column_stack([table[name].to_numpy() for name in FEATURES])
     rising = np.isin(FEATURES, ABUSE_FEATURES)
     trees = CalibratedTrees.fit(matrix, table["toxic"].to_numpy(), rising)
@@ -97,10 +98,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """The sampled texts, one per label and ``family`` of texts with the same least shingle.
+    """The sampled texts, without near copies that have the same label.
 
-    Near copies mostly share a family. Counted singly, they would put every rare word of one toxic
-    text into the lexicon.
+    Counted singly, those would put every rare word of one toxic text into the lexicon. Texts with
+    the same least shingle are a ``family``, and only those that resemble its head go into the head.
     """
     known = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
@@ -115,14 +116,22 @@ def _examples(documents: DataFrame, labels: DataFrame, max_rows: int, seed: int)
         .agg(F.max(text_or_empty()).alias("text"))
     )
 
-    def family(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array([shingles[:1].tobytes() for shingles in shingle_sets(texts)])]
-
-    related = with_computed(texts, family, "family binary", "text")
-    return related.groupBy("family", "toxic").agg(F.max("text").alias("text"))
+    def sketch(texts: pa.Array) -> list[pa.Array]:
+        least = [shingles[:SKETCH_SHINGLES].view(np.int64) for shingles in shingle_sets(texts)]
+        return [pa.array([it[:1].tobytes() for it in least]), pa.array(least, pa.list_(pa.int64()))]
+
+    head = F.first("sketch").over(Window.partitionBy("family", "toxic").orderBy(F.desc("text")))
+    alike = "2 * size(array_intersect(sketch, head)) >= greatest(size(sketch), size(head))"
+    return (
+        with_computed(texts, sketch, "family binary, sketch array<long>", "text")
+        .withColumn("head", head)
+        .withColumn("variant", F.expr(f"IF({alike}, 0, xxhash64(text))"))
+        .groupBy(*EXAMPLE)
+        .agg(F.max("text").alias("text"))
+    )
 
 
-def _learn_lexicon(examples: DataFrame, share: float, max_terms: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, share: float) -> Lexicon:
     """Each text votes for a term once per distinct word that has it.
 
     Many inflections in a few toxic texts thus establish their stem, while repeating one word adds
@@ -142,9 +151,8 @@ def _learn_lexicon(examples: DataFrame, share: float, max_terms: int) -> Lexicon
         .where("toxic_texts > 1")
         .withColumn("strengths", F.array(*(_strength(*counts, share) for counts in views)))
         .where(F.array_max("strengths") > 0)
-        .orderBy(F.array_max("strengths").desc(), "term")
-        .limit(max_terms)
         .toArrow()
+        .sort_by("term")
     )
     strengths = listed["strengths"].combine_chunks().flatten().to_numpy()
     return Lexicon(listed["term"].combine_chunks(), strengths.reshape(-1, len(views)).T)
