@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_table, sample_dir, tuples
-from tickerloom.llm import jobs
+from tickerloom.llm import jobs, search
 from tickerloom.llm.cover_tree import CoverTree, DualTreeSearch
 from tickerloom.llm.search import top_inner_products
 from tickerloom.llm.statements import NEAREST_VECTORS_SQL
@@ -51,9 +51,9 @@ def test_the_search_is_exact(shape):
 
 
 def test_most_pairs_of_clustered_vectors_are_pruned():
-    search = dual_tree(SHAPES["clustered"], np.arange(0, 4000, 10))
-    search.run()
-    assert search.n_scored < 0.2 * 400 * 4000
+    trees = dual_tree(SHAPES["clustered"], np.arange(0, 4000, 10))
+    trees.run()
+    assert trees.n_scored < 0.2 * 400 * 4000
 
 
 def test_children_nest_cover_and_keep_apart():
@@ -75,6 +75,21 @@ def test_blocks_do_not_change_the_result(spark):
     assert tuples(found) == every_pair(vectors, range(0, 120, 2), 4)
 
 
+def test_most_blocks_of_clustered_vectors_never_meet_a_query(spark, monkeypatch):
+    in_blocks, n_requests = search._CellIndex.search, []
+
+    def counting(index, requests, k):
+        n_requests.append(requests.count())
+        return in_blocks(index, requests, k)
+
+    monkeypatch.setattr(search._CellIndex, "search", counting)
+    vectors = SHAPES["clustered"]
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id long, embedding array<int>")
+    found = top_inner_products(rows.where("vec_id % 20 = 0"), rows, 5, block_rows=50)
+    assert tuples(found) == every_pair(vectors, range(0, 4000, 20), 5)
+    assert sum(n_requests) < 0.1 * 200 * 80
+
+
 def test_odd_rows(spark):
     usable = [
         (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, []), (4, [0.5, 0.0]), (4, [0.0, 9.0])

@@ -1,23 +1,28 @@
 """Exact top-k search by inner product, for query sets and tables of any size.
 
-Queries and vectors are dealt into blocks by a hash of their ids, so equal vectors never crowd one
-task and neither side is broadcast. Each pair of blocks is one dual-tree search, and only its k best
-per query are shuffled on.
+Vectors are partitioned by the upper nodes of a cover tree, and a full cell is cut into blocks by a
+hash of the ids, so equal vectors never crowd one task. Each query first searches one block of its
+most promising cell. It is then sent only to the cells whose covering radius lets them reach its
+k-th score. The queries and vectors that meet in a task are searched with a tree on each side, and
+only the k best per query are shuffled on. Vectors without clusters leave little to prune.
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tickerloom.llm.cells import Cells, as_matrix
 from tickerloom.llm.cover_tree import CoverTree, DualTreeSearch
+from tickerloom.llm.texts import with_computed
 from tickerloom.storage import materialize
 
 BLOCK_ROWS = 8192
+TILE = ("cell", "block", "query_block")
 
 
 def is_usable(vector: str = "embedding") -> Column:
@@ -43,34 +48,90 @@ def top_inner_products(
     )
     number = "long" if integral else "double"
     queries, vectors = _usable_rows(queries, number), _usable_rows(vectors, number)
-    n_rows, n_columns = (max(1, math.ceil(it.count() / block_rows)) for it in (queries, vectors))
-
-    def own(n_blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
-
-    def every(n_blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_tile(asking, offered, k)
-
-    asking = queries.select(
-        "*", own(n_rows).alias("tile_row"), every(n_columns).alias("tile_column")
+    (n_queries, one_width), (n_vectors, other_width) = (
+        side.selectExpr("count(*)", "max(size(embedding))").first() for side in (queries, vectors)
     )
-    offered = vectors.select(
-        "*", every(n_rows).alias("tile_row"), own(n_columns).alias("tile_column")
+    if not n_queries or not n_vectors:
+        schema = f"query_id long, rank int, vec_id long, score {number}"
+        return queries.sparkSession.createDataFrame([], schema)
+    index = _CellIndex(vectors, n_vectors, max(one_width, other_width), block_rows, number)
+
+    seeded = index.with_first_block(queries)
+    first = materialize(index.search(seeded, k))
+    bars = first.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.expr(f"IF(count(*) = {k}, double(min(score)), NULL) AS bar")
     )
+    rest = index.search(index.further_blocks(seeded.join(bars, "vec_id", "left")), k)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        asking.groupBy("tile_row", "tile_column")
-        .cogroup(offered.groupBy("tile_row", "tile_column"))
-        .applyInArrow(search, f"query_id long, vec_id long, score {number}")
+        first.union(rest)
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
 
 
+class _CellIndex:
+    """The vectors with their ``cell`` and ``block``. What is broadcast has a row per cell."""
+
+    def __init__(
+        self, vectors: DataFrame, n_vectors: int, width: int, block_rows: int, number: str
+    ) -> None:
+        self._width, self._block_rows, self._number = width, block_rows, number
+        self._cells = Cells.over(vectors, math.ceil(n_vectors / block_rows), width)
+        schema = "cell long, distance double"
+        placed = materialize(with_computed(vectors, self._cells.nearest, schema, "embedding"))
+        n_blocks = F.ceil(F.count("*") / block_rows).alias("n_blocks")
+        sizes = placed.groupBy("cell").agg(n_blocks, F.max("distance").alias("radius")).toArrow()
+        self._radii = np.full(len(self._cells.centres), -1.0)
+        self._radii[sizes["cell"].to_numpy()] = sizes["radius"].to_numpy()
+        self._sizes = F.broadcast(vectors.sparkSession.createDataFrame(sizes.drop("radius")))
+        self._vectors = self._in_one_block(placed.drop("distance"))
+
+    def with_first_block(self, queries: DataFrame) -> DataFrame:
+        """Each query with the ``cell`` and ``block`` from which it gets a first k-th score."""
+        choose = partial(self._cells.most_promising, radii=self._radii)
+        chosen = with_computed(queries, choose, "cell long", "embedding")
+        return materialize(self._in_one_block(chosen))
+
+    def further_blocks(self, seeded: DataFrame) -> DataFrame:
+        """Each query once for every other block whose cell could reach its ``bar``."""
+        reach = partial(self._cells.within_reach, radii=self._radii)
+        return (
+            materialize(with_computed(seeded, reach, "cells array<long>", "embedding", "bar"))
+            .selectExpr("vec_id", "embedding", "(cell, block) AS first", "explode(cells) AS cell")
+            .join(self._sizes, "cell")
+            .withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
+            .where("(cell, block) != first")
+        )
+
+    def search(self, requests: DataFrame, k: int) -> DataFrame:
+        """Each request's ``k`` best in its block. Blocks that nobody asks for are not shuffled."""
+        n_query_blocks = F.ceil(F.count("*") / self._block_rows).alias("n_query_blocks")
+        demand = materialize(requests.groupBy("cell", "block").agg(n_query_blocks))
+        asking, offered = (
+            side.join(demand, ["cell", "block"])
+            .selectExpr("cell", "block", f"{query_block} AS query_block", "vec_id", "embedding")
+            .toDF(*TILE, "vec_id", "embedding")
+            .groupBy(*TILE)
+            for side, query_block in (
+                (requests, "pmod(bigint(hash(vec_id)), n_query_blocks)"),
+                (self._vectors, "explode(sequence(0L, n_query_blocks - 1))"),
+            )
+        )
+        width = self._width
+
+        def search_tile(queries: pa.Table, vectors: pa.Table) -> pa.Table:
+            return _search_tile(queries, vectors, width, k)
+
+        schema = f"query_id long, vec_id long, score {self._number}"
+        return asking.cogroup(offered).applyInArrow(search_tile, schema)
+
+    def _in_one_block(self, rows: DataFrame) -> DataFrame:
+        block = F.pmod(F.xxhash64("vec_id"), F.col("n_blocks"))
+        return rows.join(self._sizes, "cell").withColumn("block", block).drop("n_blocks")
+
+
 def _usable_rows(rows: DataFrame, number: str) -> DataFrame:
     return materialize(
         rows.where(F.col("vec_id").isNotNull() & is_usable())
@@ -79,21 +140,11 @@ def _usable_rows(rows: DataFrame, number: str) -> DataFrame:
     )
 
 
-def _search_tile(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
+def _search_tile(asking: pa.Table, offered: pa.Table, width: int, k: int) -> pa.Table:
     names = ["query_id", "vec_id", "score"]
     if not len(asking) or not len(offered):
         types = [pa.int64(), pa.int64(), asking["embedding"].type.value_type]
         return pa.schema(zip(names, types)).empty_table()
-    sides = (asking, offered)
-    width = max(pc.max(pc.list_value_length(side["embedding"])).as_py() for side in sides)
-    trees = (_index(side.sort_by("vec_id"), width) for side in sides)
+    sides = (side.sort_by("vec_id") for side in (asking, offered))
+    trees = (CoverTree(it["vec_id"].to_numpy(), as_matrix(it["embedding"], width)) for it in sides)
     return pa.table(list(DualTreeSearch(*trees, k).run()), names)
-
-
-def _index(rows: pa.Table, width: int) -> CoverTree:
-    components = pc.list_flatten(rows["embedding"]).to_numpy()
-    vectors = np.zeros((len(rows), width), components.dtype)
-    vectors[
-        np.arange(width) < pc.list_value_length(rows["embedding"]).to_numpy()[:, None]
-    ] = components
-    return CoverTree(rows["vec_id"].to_numpy(), vectors)
