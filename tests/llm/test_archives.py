@@ -129,3 +129,12 @@ def test_unreadable_packages_are_named(tmp_path):
 def test_deliberately_damaged_records_are_refused(stored):
     with pytest.raises(ValueError):
         parse_record(stored)
+
+
+def test_archives_can_be_written_through_a_mount_that_only_spark_knows(spark, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.archives.link./mounted", tmp_path.as_uri())
+    pages = spark.createDataFrame([(1, "http://a.example", DECEPTIVE)], PAGE_SCHEMA)
+    packages = write_archives(pages, "viewfs://archives/mounted/a")
+    (record,) = read_records(read_index(packages)).collect()
+    assert record.payload == DECEPTIVE.encode() and list(tmp_path.glob("a/*.wacz"))

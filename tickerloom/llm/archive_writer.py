@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.warc import RESPONSE, REVISIT, format_record, locate, sha1_label
 from tickerloom.operators.joins import join_salted
-from tickerloom.storage import scratch_scope, write_table
+from tickerloom.storage import real_folder, scratch_scope, write_table
 
 PACKAGE_BYTES = 1 << 30
 # A package's index is sorted in memory.
@@ -60,6 +60,8 @@ def write_archives(
     )
     is_revisit = (F.col("page_id") < F.col("original")) & (F.length("payload") >= min_revisit_bytes)
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
+    # Tasks write without Hadoop, so they must be told where Spark would have put the files.
+    folder = real_folder(pages.sparkSession, folder).removeprefix("file:")
     packager = _Packager(folder, f"{moment:%Y-%m-%dT%H:%M:%SZ}", package_bytes)
     with scratch_scope(pages.sparkSession):
         records = join_salted(payloads, originals, ["digest"], spread=["page_id", "url"]).select(
