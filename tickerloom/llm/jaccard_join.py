@@ -11,19 +11,18 @@ a whole part (Arasu, Ganti and Kaushik 2006), and only sets that equal parts con
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.components import connected_components
 from tickerloom.llm.distinct_sets import DistinctSets
 from tickerloom.llm.linking import BLOCK_WEIGHT, connect_matches
 from tickerloom.llm.shingles import scrambled
-from tickerloom.operators.joins import join_salted
 from tickerloom.storage import materialize, scratch_path, scratch_scope, write_table
 
 BITS_PER_SHINGLE = 4
@@ -140,8 +139,24 @@ def _overlap(ours: np.ndarray, theirs: np.ndarray) -> int:
 
 
 def _sharing_a_part(sketches: DataFrame) -> DataFrame:
-    """Edges from each set to the least set with the same part, however many have that part."""
-    postings = sketches.select("node", F.explode("part_keys").alias("part"))
-    shared = postings.groupBy("part").agg(F.count("*").alias("n_rows"), F.min("node").alias("root"))
-    met = join_salted(postings, shared.where("n_rows > 1"), ["part"], spread=["node"])
-    return met.where("node != root").select("node", "root").distinct()
+    """Edges that connect all sets with the same part, from one shuffle.
+
+    Each batch connects its own sets first and posts a part once, so a common part is not hot.
+    """
+    schema = "part long, node long, root long"
+    postings = sketches.select("node", "part_keys").mapInArrow(_post_parts, schema)
+    root = F.coalesce("root", F.min("node").over(Window.partitionBy("part")))
+    return postings.select("node", root.alias("root")).where("node != root").distinct()
+
+
+def _post_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each part with its first node and no root; then finished edges, under their node as part."""
+    for batch in batches:
+        nodes = np.repeat(batch["node"].to_numpy(), batch["part_keys"].value_lengths().to_numpy())
+        keys = batch["part_keys"].flatten().to_numpy()
+        parts, firsts, numbers = np.unique(keys, return_index=True, return_inverse=True)
+        no_roots = pa.nulls(len(parts), pa.int64())
+        yield pa.record_batch({"part": parts, "node": nodes[firsts], "root": no_roots})
+        edges = np.array([nodes, nodes[firsts][numbers]])
+        later, first = np.unique(edges[:, edges[0] != edges[1]], axis=1)
+        yield pa.record_batch({"part": later, "node": later, "root": first})
