@@ -53,7 +53,8 @@ def connect_matches(
     blocked = join_salted(rooted.drop("n_rows"), divided, ["group_id"], spread=["node"]).selectExpr(
         "group_id", "node", "root", "root = main AS inside", "pmod(hash(node), n_blocks) AS block"
     )
-    tiles = needed_blocks(blocked.join(payloads, "node"), percent).selectExpr(
+    # Storing the members measures them, so that few of them cause no shuffle of all payloads.
+    tiles = needed_blocks(materialize(blocked).join(payloads, "node"), percent).selectExpr(
         "*",
         "least(block, partner_block) AS tile_row",
         "greatest(block, partner_block) AS tile_column",
