@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.phrase_counts import ANY_WORD, count_around, count_words_and_pairs
 from tickerloom.llm.texts import text_or_empty
-from tickerloom.operators.joins import join_salted
+from tickerloom.operators.joins import join_salted, join_stored_summary
 from tickerloom.operators.ordering import number_rows
 from tickerloom.storage import materialize, scratch_path, scratch_scope, write_table
 
@@ -90,11 +90,13 @@ def _contenders(queue: DataFrame, top: int) -> DataFrame:
     """Number the open and the settled phrases apart, and drop those that cannot reach the top."""
     order = [F.desc("score"), F.desc("a"), "phrase"]
     numbered = number_rows(materialize(queue), order, ["lang", "is_open"]).drop("n_rows")
-    last_places = numbered.where(f"NOT is_open AND position = {top}")
+    last_place = F.expr(f"max(IF(NOT is_open AND position = {top}, struct(score, a), NULL)) AS bar")
+    path = scratch_path(queue.sparkSession, "bars")
+    bars = write_table(numbered.groupBy("lang").agg(F.count("*").alias("n_rows"), last_place), path)
     return (
-        numbered.join(last_places.selectExpr("lang", "struct(score, a) AS bar"), "lang", "left")
+        join_stored_summary(numbered, bars, path, ["lang"], spread=["phrase"])
         .where(f"IF(is_open, bar IS NULL OR struct(score, a) >= bar, position <= {top})")
-        .drop("bar")
+        .drop("n_rows", "bar")
     )
 
 
