@@ -26,6 +26,8 @@ from tickerloom.storage import materialize
 ANY_WORD = ""
 # Why a run of words is looked for: to count it, or to count the phrases that are one word longer.
 COUNTED, GROWN = 1, 2
+# The arrays made of a slice of text are some thirty times its size.
+SLICE_BYTES = 2 << 20
 
 _BREAKS_AS_NEWLINES = np.frombuffer(bytes.maketrans(b".,;:!?\v\f\r", b"\n" * 9), np.uint8)
 
@@ -104,10 +106,10 @@ def _frequent(texts: DataFrame, count: Callable, min_count: int) -> DataFrame:
 def _per_language(compute: Callable[[_Pieces], Iterator[pa.RecordBatch]]) -> Callable:
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang in batch["lang"].unique():
-                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for part in slices(texts):
-                    yield from compute(_Pieces(lang.as_py(), texts[part]))
+            for rows in (batch[part] for part in slices(batch["text"], SLICE_BYTES)):
+                for lang in rows["lang"].unique():
+                    texts = rows["text"].filter(pc.equal(rows["lang"], lang))
+                    yield from compute(_Pieces(lang.as_py(), texts))
 
     return over_batches
 

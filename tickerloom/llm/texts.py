@@ -59,11 +59,11 @@ def with_computed(
     return with_fields(rows, F.arrow_udf(compute_batch, fields)(*inputs))
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Consecutive row ranges of about ``SLICE_BYTES`` bytes or list elements each."""
+def slices(values: pa.Array, size: int | None = None) -> Iterator[slice]:
+    """Consecutive row ranges of about ``size`` or ``SLICE_BYTES`` bytes or list elements each."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     starts = offsets_of(measure(values).fill_null(0).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(starts // (size or SLICE_BYTES))) + 1
     return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(values)]))
 
 
