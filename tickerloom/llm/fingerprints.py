@@ -106,38 +106,35 @@ def _weighted_terms(texts: DataFrame, identity: Sequence[str]) -> DataFrame:
 
 def _race_entries(terms: DataFrame, identity: Sequence[str], n_samples: int) -> DataFrame:
     """Per sample, the words that may win it, as one number: ``a`` above the (word, level) label."""
-    pacemakers = [f"heaviest[least({at}, size(heaviest) - 1)]" for at in range(N_PACEMAKERS)]
-    pace = F.least(*(F.expr(_Runner(f"{it}.terms", f"{it}.weights").time) for it in pacemakers))
-    runner, n_labels = _Runner("term", "weight"), 16**SAMPLE_DIGITS
+    hashes = ", ".join(f"xxhash64(term ^ band ^ {lane}L)" for lane in range(BAND_SAMPLES))
+    draws = {
+        name: f"(((shiftrightunsigned(bits, {low}) & {2**width - 1}L) + 0.5D)"
+        f" * {2.0**-width:.20e}D)"
+        for name, (low, width) in _DRAW_BITS.items()
+    }
+    # The level is 0 unless weight * u2 reaches 1, and exp(r * (t - beta)) never exceeds the weight.
+    level = "IF(weight * {u2} < 1, 0, floor(ln({u1} / weight) / ln({u1} * {u2})))"
+    decay = "IF(weight * {u2} < 1, 1D, pow({u1} * {u2}, " + level + "))"
+    time = "-ln({u3} * {u4}) * {u2} * " + decay + " * total"
+    least_time = "IF(weight * u2 < 1, weight, u1) * u2 * (1 - u3 * u4) * total"
+    paces = (
+        f"transform(sequence(0L, {n_samples - 1}L), sample -> 2D / {TIME_STEPS} + array_min("
+        "zip_with(heaviest.weights, transform(heaviest.terms, term -> xxhash64(term ^ sample)),"
+        f" (weight, bits) -> {time.format(**draws)})))"
+    )
+    columns, n_labels = {name: name for name in draws}, 16**SAMPLE_DIGITS
     return (
-        terms.selectExpr("*", f"explode(sequence(0L, {n_samples - 1}L)) AS sample")
-        .withColumn("pace", evaluated_once(pace + 2 / TIME_STEPS))
-        .selectExpr("*", "inline_outer(weighted) AS (term, weight)")
-        .where(f"{runner.least_weighted_time} <= pace * weight")
+        terms.selectExpr(*identity, "total", "weighted", f"{paces} AS paces")
+        .selectExpr(*identity, "total", "paces", "inline_outer(weighted) AS (term, weight)")
+        .selectExpr("*", f"explode(sequence(0L, {n_samples - 1}L, {BAND_SAMPLES}L)) AS band")
+        .selectExpr("*", f"posexplode(array({hashes})) AS (lane, bits)")
+        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in draws.items()))
+        .where(f"{least_time} <= weight * get(paces, int(band) + lane)")
         .selectExpr(
             *identity,
-            f"sample div {BAND_SAMPLES} AS band",
-            f"sample % {BAND_SAMPLES} AS lane",
-            f"bigint(least({runner.time}, 1e6) * {TIME_STEPS}D) * {n_labels}"
-            f" + ((term ^ {runner.level}) & {n_labels - 1}) AS entry",
+            "band",
+            "lane",
+            f"bigint(least({time.format(**columns)}, 1e6) * {TIME_STEPS}D) * {n_labels}"
+            f" + ((term ^ {level.format(**columns)}) & {n_labels - 1}) AS entry",
         )
     )
-
-
-class _Runner:
-    """SQL for a word in the row's ``sample``: its level, and ``a`` times the total weight."""
-
-    def __init__(self, term: str, weight: str) -> None:
-        u1, u2, u3, u4 = (
-            f"(((shiftrightunsigned(xxhash64({term} ^ sample), {low}) & {2**width - 1}L) + 0.5D)"
-            f" * {2.0**-width:.20e}D)"
-            for low, width in _DRAW_BITS.values()
-        )
-        # The level is 0 unless weight * u2 reaches 1; exp(r * (t - beta)) is at most the weight.
-        is_lowest = f"{weight} * {u2} < 1"
-        self.level = f"IF({is_lowest}, 0, floor(ln({u1} / {weight}) / ln({u1} * {u2})))"
-        decay = f"IF({is_lowest}, 1D, pow({u1} * {u2}, {self.level}))"
-        self.time = f"-ln({u3} * {u4}) * {u2} * {decay} * total"
-        self.least_weighted_time = (
-            f"IF({is_lowest}, {weight}, {u1}) * {u2} * (1 - {u3} * {u4}) * total"
-        )
