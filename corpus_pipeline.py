@@ -46,7 +46,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its place in a sequence, together with its ``token_ids``.
 
-    A null text is packed as an empty one, and columns other than the id and text are ignored.
+    A null text is packed as an empty one, a null id stays null, and a repeated row is packed again
+    in a place of its own. Columns other than the id and text are ignored.
     """
     return place_pieces(jobs.checked_pieces(docs)).select(*jobs.PIECE_COLUMNS, "token_ids")
 
