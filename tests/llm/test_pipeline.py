@@ -31,6 +31,15 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, corpus_dir
     assert all(len(piece.token_ids) == 4 * piece.length for piece in pieces)
 
 
+def test_a_repeated_row_is_packed_again_in_a_place_of_its_own(spark, corpus_dir):
+    docs = documents(spark, ["one two three", "one two three", None], [1, 1, None])
+    pieces = corpus_pipeline.pack(spark, docs, corpus_dir).collect()
+    first, second = (piece for piece in pieces if piece.doc_id == 1)
+    assert first.token_ids == second.token_ids
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == 3
+    assert [piece.length for piece in pieces if piece.doc_id is None] == [1]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels"):
         jobs.read_corpus(spark, corpus_dir, name).limit(0).write.parquet(
