@@ -3,6 +3,8 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from tests.made_up_market import write_tables
 from tests.support import assert_same_table, sql_answers, tuples, write_uncommitted
@@ -90,3 +92,18 @@ def test_the_fast_run_from_the_command_line(spark, market_dir, tmp_path, capsys)
     assert "backtest" not in names_in(folder)
     assert names_in(folder / "diagnostics") == {"classification_report", "confusion_matrix"}
     assert tuples(spark.read.parquet(f"{folder}/scores").select("fold").distinct()) == [(1,), (2,)]
+
+
+def test_a_saved_pipeline_joins_a_study_from_the_command_line(spark, experiment, tmp_path):
+    Pipeline(stages=[DecisionTreeClassifier(maxDepth=2)]).save(f"{tmp_path}/mine")
+    experiment.rows.write.parquet(f"{tmp_path}/ml_dataset")
+    arguments = ["--tables", str(tmp_path), "--work-dir", str(tmp_path), "--stage", "train"]
+    cli.main([*arguments, "--fast", "--classifier", "small_tree", f"{tmp_path}/mine"])
+    metrics = spark.read.csv(f"{tmp_path}/results/fast/metrics", header=True)
+    areas = [float(row.roc_auc) for row in metrics.where("model_name = 'small_tree'").collect()]
+    assert len(areas) == 2 and min(areas) > 0.65
+
+
+def test_two_models_of_one_name_are_refused():
+    with pytest.raises(ValueError, match="more than one model is named forest"):
+        replace(choose_settings(), learners=(Forest(depth=4), Logistic(), Forest(depth=8)))

@@ -3,12 +3,15 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.sql import SparkSession
 
 from tickerloom.columns import FEATURE_PERIOD, STUDY_PERIOD, Period
 from tickerloom.evaluation.scored import MODEL
+from tickerloom.learning.estimators import EstimatorLearner
 from tickerloom.market import CsvMarket, TableMarket
 from tickerloom.plans.study import STAGE_CHOICES, choose_settings, run_study
 from tickerloom.sources.dated_tables import MONTHS_PER_SPAN, STANDARD_SPAN
@@ -33,6 +36,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--single-target", action="store_true", help="train the main target only")
     parser.add_argument("--fast", action="store_true", help="recent rows, two folds, no boosting")
     parser.add_argument("--shapley", action="store_true", help="explain the boosted model")
+    parser.add_argument(
+        "--classifier",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "DIR"),
+        help="also train the unfitted MLlib pipeline saved in DIR; may be repeated",
+    )
     parser.add_argument(
         "--span", choices=MONTHS_PER_SPAN, default=STANDARD_SPAN, help="dates per table partition"
     )
@@ -58,6 +69,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         log.warning("--shapley has no effect with --fast")
 
     spark = SparkSession.builder.appName("tickerloom").config(map=SESSION_SETTINGS).getOrCreate()
+    added = [EstimatorLearner(Pipeline.load(folder), name) for name, folder in options.classifier]
+    settings = replace(settings, learners=(*settings.learners, *added))
     market = CsvMarket(spark, *options.csv) if options.csv else TableMarket(spark, options.tables)
     periods = Period(*options.price_period), Period(*options.feature_period)
     results = run_study(market, options.work_dir, settings, options.stage, *periods, options.span)

@@ -21,7 +21,7 @@ from tickerloom.evaluation.metrics import METRICS, evaluate
 from tickerloom.evaluation.publishing import publish_results
 from tickerloom.evaluation.scored import MODEL_FOLD
 from tickerloom.learning import shapley
-from tickerloom.learning.baselines import score_baselines
+from tickerloom.learning.baselines import BASELINES, score_baselines
 from tickerloom.learning.estimators import Classifier, as_learner
 from tickerloom.learning.experiment import Experiment
 from tickerloom.learning.folds import N_FOLDS, fold_spans
@@ -53,6 +53,17 @@ class TrainingSettings:
     probe: bool = True
     shapley: bool = False
 
+    def __post_init__(self) -> None:
+        # Results are grouped by model name, so two models of one name would be measured as one.
+        names = [*(as_learner(learner).name for learner in self.all_learners), *BASELINES]
+        if repeated := sorted({name for name in names if names.count(name) > 1}):
+            raise ValueError(f"more than one model is named {', '.join(repeated)}")
+
+    @property
+    def all_learners(self) -> list[Classifier]:
+        """The learners, followed by the boosted one if there is one."""
+        return [*self.learners, *([self.boosted] if self.boosted else [])]
+
 
 FULL = TrainingSettings("full")
 SINGLE_TARGET = TrainingSettings("single_target", targets=(MAIN_TARGET,))
@@ -76,7 +87,7 @@ def _fit_and_report(
     experiment: Experiment, folder: str, settings: TrainingSettings
 ) -> dict[str, DataFrame]:
     spans = write_table(fold_spans(experiment.rows, experiment.folds), f"{folder}/folds")
-    learners = [*settings.learners, *([settings.boosted] if settings.boosted else [])]
+    learners = settings.all_learners
     log.info("fitting %s", ", ".join(as_learner(learner).name for learner in learners))
     fitting = [partial(experiment.fit, learner, settings.targets) for learner in learners]
     fits = [fit for group in run_together(experiment.rows.sparkSession, fitting) for fit in group]
