@@ -13,6 +13,7 @@ from tickerloom.columns import FEATURES, MAIN_TARGET
 from tickerloom.concurrency import run_together
 from tickerloom.evaluation.metrics import ranking_quality
 from tickerloom.learning import jobs
+from tickerloom.learning.estimators import FittedPipeline
 from tickerloom.learning.folds import feature_vector
 from tickerloom.learning.model_store import load_model
 from tickerloom.learning.trials import score_fits
@@ -72,6 +73,27 @@ def test_the_stored_pipeline_gives_exact_log_odds(spark, figures, work_dir, data
     np.testing.assert_allclose(scores, bayes_log_odds(train, outliers), rtol=1e-6)
 
 
+def test_the_stored_pipeline_makes_picks_without_training(spark, market_dir, figures, work_dir):
+    picks = jobs.next_day_picks(spark, market_dir, f"{work_dir}/model").toPandas()
+    ranked = picks.sort_values("score_rank")
+    assert picks["trade_date"].nunique() == 1 and ranked["score"].is_monotonic_decreasing
+    # Only the pipeline gives log-odds; the model that the job would train gives probabilities.
+    assert ranked["picked"].iloc[0] and ranked["score"].iloc[-1] < 0
+
+
+@pytest.mark.parametrize("family", ["binomial", "multinomial"])
+def test_logistic_log_odds_stay_linear_where_probabilities_round_off(spark, family):
+    rows = spark.range(0, 8, numPartitions=1).selectExpr("double(id) AS x", "int(id > 3) AS label")
+    vector = VectorAssembler(inputCols=["x"], outputCol="features")
+    fitted = Pipeline(stages=[vector, LogisticRegression(family=family, maxIter=2)]).fit(rows)
+    weights, intercepts = fitted.stages[1].coefficientMatrix, fitted.stages[1].interceptVector
+    signs, far_out = np.array([-1, 1][-len(intercepts) :]), [-2000.0, -1000.0, 1000.0]
+    given = spark.createDataFrame([([x],) for x in far_out], "features array<double>")
+    scores = [row.score for row in FittedPipeline(fitted, ("x",)).score(given).collect()]
+    expected = signs @ (weights.toArray() * far_out + intercepts.toArray()[:, None])
+    np.testing.assert_allclose(scores, expected)
+
+
 def test_estimators_of_any_shape_need_no_adapter(spark, experiment):
     own_columns = [
         VectorAssembler(inputCols=["ret_1d", "rsi_14"], outputCol="features"),

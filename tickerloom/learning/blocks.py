@@ -17,7 +17,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickerloom.columns import KEY
@@ -37,6 +37,17 @@ BLOCK_RUNS = 512
 NOT_TRAINING = -1
 
 
+def row_seed(seed: int) -> Column:
+    """The hash of a row's key from which all its random draws follow, named ``seed``."""
+    return F.xxhash64(F.lit(seed), *KEY).alias("seed")
+
+
+def tree_draws(seeds: np.ndarray, tree: int) -> np.ndarray:
+    """A uniform number for each row's seed, independent from tree to tree."""
+    mixed = (seeds + np.uint64(tree)) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed ^ mixed >> 32) * np.uint64(0xBF58476D1CE4E5B9) >> 11) / 2.0**53
+
+
 class TrialRows(NamedTuple):
     """One trial's rows of a block. ``bins`` is by feature and row."""
 
@@ -45,9 +56,8 @@ class TrialRows(NamedTuple):
     seeds: np.ndarray
 
     def draws(self, tree: int) -> np.ndarray:
-        """A uniform number for each row, independent from tree to tree."""
-        mixed = (self.seeds + np.uint64(tree)) * np.uint64(0x9E3779B97F4A7C15)
-        return ((mixed ^ mixed >> 32) * np.uint64(0xBF58476D1CE4E5B9) >> 11) / 2.0**53
+        """The rows' ``tree_draws``."""
+        return tree_draws(self.seeds, tree)
 
 
 class Block(NamedTuple):
@@ -91,7 +101,7 @@ class TrainingBlocks:
         rows = training_rows(dataset, trials).select(
             feature_vector(shared_features(trials)),
             F.expr(f"array({labels})").cast("array<tinyint>").alias("labels"),
-            F.xxhash64(F.lit(seed), *KEY).alias("seed"),
+            row_seed(seed),
             uniform_draw(seed + 1, *KEY).alias("draw"),
         )
         sizes = [census.n_train for census in trials.values()]

@@ -39,14 +39,16 @@ class TreeModel(ArrayModel):
     def predict(self, columns: np.ndarray) -> np.ndarray:
         return self._scores(sum(self.tree_outputs(columns)))
 
-    def predict_swapped(self, columns: np.ndarray, donors: np.ndarray) -> np.ndarray:
+    def predict_swapped(
+        self, columns: np.ndarray, donors: np.ndarray, families: np.ndarray
+    ) -> np.ndarray:
         """A tree is walked again only from where a swapped feature turns a row the other way."""
-        totals = np.zeros((len(columns) + 1, columns.shape[1]))
+        totals = np.zeros((families.max() + 2, columns.shape[1]))
         for split_on, thresholds, values in zip(self.features, self.thresholds, self.values):
-            leaves, cells, detours = _detours(columns, donors, split_on, thresholds, self.depth)
-            changed = totals.take(cells) + values.take(detours)
+            leaves, swaps, detours = _detours(columns, donors, families, split_on, thresholds)
+            changed = totals.take(swaps) + values.take(detours)
             totals += values.take(leaves)
-            totals.put(cells, changed)
+            totals.put(swaps, changed)
         return self._scores(totals)
 
     def for_tasks(self) -> Self:
@@ -119,23 +121,28 @@ def descend(
 
 
 def _detours(
-    columns: np.ndarray, donors: np.ndarray, features: np.ndarray, cuts: np.ndarray, depth: int
+    columns: np.ndarray,
+    donors: np.ndarray,
+    families: np.ndarray,
+    features: np.ndarray,
+    cuts: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's leaf; the cells of ``columns`` whose swap leads elsewhere; and where it leads."""
+    """Each row's leaf; the swaps, by family and row, that lead elsewhere; and where they lead."""
     rows, starts = np.arange(columns.shape[1]), features.astype(np.intp) * columns.shape[1]
+    depth, family_starts = len(features).bit_length() - 1, families.take(features) * len(rows)
     nodes, has_left = np.ones(len(rows), np.intp), np.zeros(columns.size, bool)
     swapped = owners = detours = np.zeros(0, np.intp)
     for _ in range(depth):
-        cells = starts.take(detours) + owners
-        values = np.where(cells == swapped, donors.take(swapped), columns.take(cells))
+        cells, swaps = starts.take(detours) + owners, family_starts.take(detours) + owners
+        values = np.where(swaps == swapped, donors.take(cells), columns.take(cells))
         detours = 2 * detours + (values > cuts.take(detours))
 
         cells, bars = starts.take(nodes) + rows, cuts.take(nodes)
-        above = columns.take(cells) > bars
+        above, swaps = columns.take(cells) > bars, family_starts.take(nodes) + rows
         nodes = 2 * nodes + above
-        leaving = np.flatnonzero(((donors.take(cells) > bars) != above) & ~has_left.take(cells))
-        has_left[cells[leaving]] = True
-        swapped = np.concatenate([swapped, cells[leaving]])
+        leaving = np.flatnonzero(((donors.take(cells) > bars) != above) & ~has_left.take(swaps))
+        has_left[swaps[leaving]] = True
+        swapped = np.concatenate([swapped, swaps[leaving]])
         owners = np.concatenate([owners, leaving])
         detours = np.concatenate([detours, nodes[leaving] ^ 1])
     return nodes - (1 << depth), swapped, detours - (1 << depth)

@@ -13,7 +13,12 @@ from functools import partial
 from typing import ClassVar
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayesModel
+from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
+from pyspark.ml.feature import (
+    UnivariateFeatureSelectorModel,
+    VarianceThresholdSelectorModel,
+    VectorAssembler,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Params
 from pyspark.ml.tuning import (
@@ -44,10 +49,30 @@ class FittedPipeline:
     stages: PipelineModel
     features: tuple[str, ...]
 
+    @property
+    def classifier(self) -> Params:
+        """The last stage."""
+        return _steps(self.stages)[-1]
+
+    def plain_inputs(self) -> list[int] | None:
+        """The numbers of the features that the classifier reads; None if a stage alters values."""
+        held = {name: [at] for at, name in enumerate(self.features)}
+        held["features"] = list(range(len(self.features)))
+        for step in _steps(self.stages)[:-1]:
+            match step:
+                case VectorAssembler():
+                    made = [at for name in step.getInputCols() for at in held[name]]
+                case UnivariateFeatureSelectorModel() | VarianceThresholdSelectorModel():
+                    made = [held[step.getFeaturesCol()][at] for at in sorted(step.selectedFeatures)]
+                case _:
+                    return None
+            held[step.getOutputCol()] = made
+        return held.get(_setting(self.classifier, "featuresCol"))
+
     def score(self, rows: DataFrame) -> DataFrame:
         # The row travels as one struct, so that none of its columns meets a stage's.
         boxed = rows.select(F.struct("*").alias("_row"), *_inputs(self.stages, self.features))
-        score = _log_odds(_steps(self.stages)[-1])
+        score = _log_odds(self.classifier)
         return self.stages.transform(boxed).select("_row.*", score.alias("score"))
 
 
@@ -116,6 +141,10 @@ def _log_odds(classifier: Params) -> Column:
     if isinstance(classifier, NaiveBayesModel):
         log_likelihoods = vector_to_array(F.col(raw))
         return log_likelihoods[1] - log_likelihoods[0]
+    if isinstance(classifier, LogisticRegressionModel) and raw:
+        # The binomial form gives the log-odds with both signs, the multinomial one per class.
+        margins, is_binomial = vector_to_array(F.col(raw)), len(classifier.interceptVector) == 1
+        return margins[1] if is_binomial else margins[1] - margins[0]
     if chances:
         both = vector_to_array(F.col(chances))
         against, in_favour = (F.greatest(both[at], F.lit(sys.float_info.min)) for at in (0, 1))

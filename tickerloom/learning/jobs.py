@@ -6,6 +6,7 @@ Unless a job says otherwise, it predicts the main target: beating the next day's
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.audits.correlations import correlated_families
 from tickerloom.columns import (
     FEATURES,
     FUNDAMENTAL_FEATURES,
@@ -31,7 +32,9 @@ from tickerloom.learning.learning_curve import learning_curves
 from tickerloom.learning.logistic import Logistic, coefficient_table
 from tickerloom.learning.look_ahead import compare_setups
 from tickerloom.learning.loss_curve import loss_curves
-from tickerloom.learning.picks import latest_picks
+from tickerloom.learning.model_store import load_model
+from tickerloom.learning.out_of_bag import compare_with_test
+from tickerloom.learning.picks import latest_picks, rank_latest
 from tickerloom.learning.resolution import compare_resolutions
 from tickerloom.learning.scaling import scaling_report
 from tickerloom.learning.time_order import most_recent, with_ordinal
@@ -126,6 +129,11 @@ def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _walk_forward_scores(_experiment(spark, data_dir), Forest())
 
 
+def forest_out_of_bag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every target, how far the forest's out-of-bag ROC AUC flatters its walk-forward one."""
+    return compare_with_test(_experiment(spark, data_dir), Forest())
+
+
 def boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test row scored by boosted trees trained on the rows before it."""
     return _walk_forward_scores(_experiment(spark, data_dir), Boosted())
@@ -168,10 +176,16 @@ def boosted_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled_backtest(scored).withColumnRenamed("n_rows", "n_test")
 
 
-def next_day_picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest date's tickers, ranked by a logistic model trained on all labelled history."""
-    candidates = candidate_rows(TableMarket(spark, data_dir).feature_panel())
-    return latest_picks(Logistic(), materialize(candidates))
+def next_day_picks(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The latest date's tickers, ranked by a logistic model trained on all labelled history.
+
+    With ``model_dir``, the model that a study stored there ranks them, and nothing is trained.
+    """
+    candidates = materialize(candidate_rows(TableMarket(spark, data_dir).feature_panel()))
+    if model_dir is None:
+        return latest_picks(Logistic(), candidates)
+    model, features = load_model(spark, model_dir)
+    return rank_latest(model, candidates, features or FEATURES)
 
 
 def look_ahead_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,6 +262,31 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.shuffle_importance(experiment.rows, fits).drop("target_name")
 
 
+def family_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What shuffling a family of correlated features costs, as its members hide each other's worth.
+
+    Families are found in the training rows, and ranked for the last logistic and forest models.
+    """
+    experiment = _experiment(spark, data_dir)
+    family_of = correlated_families(experiment.rows.where(experiment.last_fold.train))
+    fits = experiment.fit_last(Logistic()) + experiment.fit_last(Forest())
+    ranking = importance.shuffle_importance(
+        experiment.rows, fits, top=len(FEATURES), family_of=family_of
+    )
+    return ranking.drop("target_name").withColumnRenamed("feature", "family")
+
+
+def importance_comparison(
+    spark: SparkSession, data_dir: str, classifier: Classifier | None = None
+) -> DataFrame:
+    """A tree model's features ranked by gain, Shapley value and shuffling, to see fitted noise.
+
+    Pass the library's or MLlib's trees, forest or boosting. The default is MLlib's boosting.
+    """
+    trees = classifier or custom_study.shallow_boosting()
+    return custom_study.compare_importances(_experiment(spark, data_dir), trees).drop(*MODEL)
+
+
 def shapley_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature adds to the boosted model's log-odds, for every row of the last test."""
     return shapley.contribution_rows(_explained(spark, data_dir)).drop(*MODEL)

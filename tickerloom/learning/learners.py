@@ -71,13 +71,19 @@ class ArrayModel(ABC):
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """Each row's score, whichever other rows it comes with."""
 
-    def predict_swapped(self, columns: np.ndarray, donors: np.ndarray) -> np.ndarray:
-        """Per feature, the scores with only that one taken from ``donors``; last, with none."""
+    def predict_swapped(
+        self, columns: np.ndarray, donors: np.ndarray, families: np.ndarray
+    ) -> np.ndarray:
+        """Per family, the scores with only its features taken from ``donors``; last, with none.
+
+        ``families`` has each feature's family, numbered from 0.
+        """
         scores, mixed = [], columns.copy()
-        for feature in range(len(columns)):
-            mixed[feature] = donors[feature]
+        for family in range(families.max() + 1):
+            members = families == family
+            mixed[members] = donors[members]
             scores.append(self.predict(mixed))
-            mixed[feature] = columns[feature]
+            mixed[members] = columns[members]
         return np.array([*scores, self.predict(columns)])
 
     def for_tasks(self) -> Self:

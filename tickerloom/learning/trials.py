@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.columns import FEATURES, KEY, RETURN_OF_TARGET
-from tickerloom.learning.estimators import Classifier, as_learner
+from tickerloom.concurrency import run_together
+from tickerloom.learning.ensemble import TreeModel
+from tickerloom.learning.estimators import Classifier, FittedPipeline, as_learner
 from tickerloom.learning.folds import Fold, any_of, feature_vector
+from tickerloom.learning.imported_trees import import_trees
 from tickerloom.learning.learners import (
     ArrayModel,
     Census,
@@ -98,11 +101,11 @@ def fit_trials(classifier: Classifier, dataset: DataFrame, trials: Sequence[Tria
 def score_fits(dataset: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     """One stored scored table with the test rows of all the fits, which share their features.
 
-    All array models are applied in one scan. Any other model scans its own test rows.
+    All array models and MLlib trees share one scan. Any other model scans its own test rows.
     """
     if not fits:
         return dataset.sparkSession.createDataFrame([], SCORED_SCHEMA)
-    together, alone = split_by_kind(fits)
+    together, alone = split_by_kind(dataset.sparkSession, fits)
     parts = [fit.score_test_rows(dataset) for fit in alone]
     return materialize_parts([*parts, score_together(dataset, together)] if together else parts)
 
@@ -122,14 +125,30 @@ def score_together(dataset: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     return tag_fits(rows.mapInArrow(score, schema), fits)
 
 
-def split_by_kind(fits: Sequence[Fit]) -> tuple[list[Fit], list[Fit]]:
-    """The fits of array models, and the others."""
+def split_by_kind(spark: SparkSession, fits: Sequence[Fit]) -> tuple[list[Fit], list[Fit]]:
+    """The fits of array models, among them the MLlib trees that can be read so; and the others."""
+    imports = {
+        at: partial(import_trees, spark, fit.model)
+        for at, fit in enumerate(fits)
+        if isinstance(fit.model, FittedPipeline)
+    }
+    imported = dict(zip(imports, run_together(spark, imports.values())))
+    fits = [replace(fit, model=imported.get(at) or fit.model) for at, fit in enumerate(fits)]
     return (
         [fit for fit in fits if isinstance(fit.model, ArrayModel)],
         [fit for fit in fits if not isinstance(fit.model, ArrayModel)],
     )
 
 
+def tree_fits(spark: SparkSession, fits: Sequence[Fit]) -> list[Fit]:
+    """The fits that grew trees. A model that cannot be read into arrays is an error."""
+    readable, others = split_by_kind(spark, fits)
+    if others:
+        name = others[0].model_name
+        raise ValueError(f"{name} is not a tree model of moderate depth on unchanged features")
+    return [fit for fit in readable if isinstance(fit.model, TreeModel)]
+
+
 def broadcast_fits(spark: SparkSession, fits: Sequence[Fit]) -> Broadcast:
     """The fits of array models, whose size follows from their settings and not from the data."""
     return spark.sparkContext.broadcast([replace(it, model=it.model.for_tasks()) for it in fits])
