@@ -1,6 +1,8 @@
 """Toxicity: hand-worked features, the trees and their calibration, and held-out accuracy."""
 
+import math
 import random
+from collections import Counter
 from itertools import permutations
 
 import numpy as np
@@ -9,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up_corpus import INSULTS, by_id, documents, prose
-from tests.support import sample_dir
-from tickerloom.llm import jobs
-from tickerloom.llm.boosted_trees import CalibratedTrees, isotonic_curve
+from tests.support import sample_dir, tuples
+from tickerloom.llm import boosted_trees, jobs
+from tickerloom.llm.boosted_trees import BoostedTrees, CalibratedTrees, isotonic_curve
 from tickerloom.llm.toxicity import (
     TOXIC_FROM,
     _examples,
@@ -57,6 +59,62 @@ def test_adjacent_violators_are_pooled():
     assert knots == pytest.approx([1, 8 / 3, 4.5]) and rates == pytest.approx([0, 1 / 3, 1])
 
 
+def plain_tree(matrix, slopes, curvatures, rising, depth):
+    """Each row's Newton step, from trying every cut of every feature at every node."""
+
+    def step(rows):
+        return slopes[rows].sum() / (curvatures[rows].sum() + 1)
+
+    if not depth or not len(matrix):
+        return np.full(len(matrix), step(...))
+    sides = [
+        below
+        for values, must_rise in zip(matrix.T, rising)
+        for below in (values <= cut for cut in np.unique(values))
+        if below.all() or not must_rise or step(below) <= step(~below)
+    ]
+    best = max(sides, key=lambda below: sum(step(it) * slopes[it].sum() for it in (below, ~below)))
+    steps = np.zeros(len(matrix))
+    for part in (best, ~best):
+        steps[part] = plain_tree(matrix[part], slopes[part], curvatures[part], rising, depth - 1)
+    return steps
+
+
+def test_the_trees_equal_plain_recursive_boosting(monkeypatch):
+    monkeypatch.setattr(boosted_trees, "ROUNDS", 6)
+    rng, rising = np.random.default_rng(1), np.array([True, True, False])
+    matrix = rng.integers(0, 12, (900, 3)).astype(float)
+    labels = (matrix @ [1, -1, 0.5] + rng.normal(0, 4, 900) > 3).astype(int)
+    margins = np.full(900, math.log((labels.sum() + 0.5) / (900.5 - labels.sum())))
+    for _ in range(6):
+        chances = 1 / (1 + np.exp(-margins))
+        margins += 0.2 * plain_tree(matrix, labels - chances, chances * (1 - chances), rising, 3)
+    found = BoostedTrees.fit(matrix, labels, rising).chances(matrix)
+    np.testing.assert_allclose(found, 1 / (1 + np.exp(-margins)))
+
+
+def test_the_lexicon_equals_plain_counting(spark):
+    rng, share = random.Random(8), 0.2
+    rows = [(prose(rng, 30), 0) for _ in range(76)] + [(f"kalo {it}s", 0) for it in INSULTS[:4]]
+    rows += [(" ".join([prose(rng, 30), *rng.choices(INSULTS, k=3)]), 1) for _ in range(20)]
+    votes, toxic_texts = Counter(), Counter()
+    for text, toxic in rows:
+        words = set(text.split())
+        terms = [*words, *(f"{it[:n]} *" for it in words for n in (4, 5, 6) if len(it) >= n)]
+        votes.update((term, toxic) for term in terms)
+        toxic_texts.update(set(terms) if toxic else ())
+    expected = {}
+    for term in (term for term, n_texts in toxic_texts.items() if n_texts > 1):
+        toxic, clean = votes[term, 1], votes[term, 0]
+        classes = [(toxic, share), (clean, 1 - share)]
+        surprise = sum(n * math.log(n / (toxic + clean) / usual) for n, usual in classes if n)
+        if toxic > clean and surprise >= 5:
+            expected[term] = math.log((toxic / share + 2) / (clean / (1 - share) + 2))
+    lexicon = _learn_lexicon(spark.createDataFrame(rows, "text string, toxic long"), share)
+    assert set(INSULTS) < set(expected)
+    assert dict(zip(lexicon.terms.to_pylist(), lexicon.strengths[-1])) == pytest.approx(expected)
+
+
 def test_trees_learn_an_interaction_and_are_calibrated():
     rng = np.random.default_rng(0)
     matrix = rng.random((6000, 3))
@@ -109,6 +167,17 @@ def test_near_copies_count_once_but_a_shared_footer_merges_nothing(spark):
     assert _examples(documents(spark, texts), labels, 1_000, 0).count() == 301
 
 
+def test_a_crowd_of_copies_gives_one_example_per_label_in_any_layout(spark):
+    rng = random.Random(9)
+    original = prose(rng, 400)
+    texts = [f"{original} {number % 3}" for number in range(300)]
+    rows = documents(spark, texts + [prose(rng, 50) for _ in range(40)])
+    labels = spark.range(340).selectExpr("id AS doc_id", "int(id < 10) AS toxic")
+    layouts = rows, rows.union(rows).repartition(5)
+    first, second = (tuples(_examples(it, labels, 1_000, 0)) for it in layouts)
+    assert len(first) == 42 and first == second
+
+
 @pytest.mark.parametrize(
     ("labels", "score"),
     [([], 0.0), ([(0, 1), (0, 0), (1, None), (None, 0), (2, 7)], 1.0), ([(0, 1), (1, 0)], 0.5)],

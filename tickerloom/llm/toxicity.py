@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.boosted_trees import CalibratedTrees
@@ -23,6 +23,7 @@ from tickerloom.llm.toxicity_features import (
     plain_words,
     term_forms,
 )
+from tickerloom.operators.joins import join_salted
 from tickerloom.operators.sampling import sample_exact
 from tickerloom.storage import materialize, scratch_scope
 
@@ -34,7 +35,8 @@ PRIOR_VOTES = 2
 MIN_SURPRISE = 5.0
 # Texts are taken as near copies if they share half of their so many least shingles.
 SKETCH_SHINGLES = 64
-EXAMPLE = ("family", "toxic", "variant")
+FAMILY = ("family", "toxic")
+EXAMPLE = (*FAMILY, "variant")
 TERM_COUNTS = ("toxic_votes", "clean_votes", "toxic_texts", "clean_texts")
 
 
@@ -67,7 +69,7 @@ def fit_toxicity(
     text, and with no labels it gives 0.
     """
     with scratch_scope(documents.sparkSession):
-        examples = materialize(_examples(documents, labels, max_rows, seed))
+        examples = _examples(documents, labels, max_rows, seed)
         share = examples.agg(F.avg("toxic")).first()[0] or 0.0
         if share in (0.0, 1.0):
             return ToxicityModel(share)
@@ -102,6 +104,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_rows: int, seed: int)
 
     Counted singly, those would put every rare word of one toxic text into the lexicon. Texts with
     the same least shingle are a ``family``, and only those that resemble its head go into the head.
+    The texts are stored once and never shuffled. No broadcast has more than ``max_rows`` rows.
     """
     known = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
@@ -112,22 +115,38 @@ def _examples(documents: DataFrame, labels: DataFrame, max_rows: int, seed: int)
     texts = (
         documents.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .groupBy("doc_id", "toxic")
-        .agg(F.max(text_or_empty()).alias("text"))
+        .withColumn("text", text_or_empty())
     )
+    sketched = with_computed(texts, _sketch, "family binary, sketch array<long>", "text")
+    identity = {"version": F.xxhash64("text"), "row_no": F.monotonically_increasing_id()}
+    stored = materialize(sketched.withColumns(identity))
+    chosen = materialize(_representatives(stored.drop("text")))
+    return stored.join(F.broadcast(chosen), "row_no").select(*EXAMPLE, "text")
 
-    def sketch(texts: pa.Array) -> list[pa.Array]:
-        least = [shingles[:SKETCH_SHINGLES].view(np.int64) for shingles in shingle_sets(texts)]
-        return [pa.array([it[:1].tobytes() for it in least]), pa.array(least, pa.list_(pa.int64()))]
 
-    head = F.first("sketch").over(Window.partitionBy("family", "toxic").orderBy(F.desc("text")))
+def _sketch(texts: pa.Array) -> list[pa.Array]:
+    least = [shingles[:SKETCH_SHINGLES].view(np.int64) for shingles in shingle_sets(texts)]
+    return [pa.array([it[:1].tobytes() for it in least]), pa.array(least, pa.list_(pa.int64()))]
+
+
+def _representatives(sketches: DataFrame) -> DataFrame:
+    """The ``row_no`` and ``variant`` of each example. The greatest hash stands for an id or family.
+
+    Heads are found by partial aggregation, and a large family meets its head in salted slices.
+    """
+    greatest = F.struct("version", "row_no")
+    standing = F.max_by("row_no", greatest).alias("row_no")
+    rows = sketches.join(F.broadcast(sketches.groupBy("doc_id").agg(standing)), "row_no", "semi")
+    heads = rows.groupBy(*FAMILY).agg(
+        F.count("*").alias("n_rows"), F.max_by("sketch", greatest).alias("head")
+    )
     alike = "2 * size(array_intersect(sketch, head)) >= greatest(size(sketch), size(head))"
     return (
-        with_computed(texts, sketch, "family binary, sketch array<long>", "text")
-        .withColumn("head", head)
-        .withColumn("variant", F.expr(f"IF({alike}, 0, xxhash64(text))"))
+        join_salted(rows, heads, FAMILY, spread=["row_no"])
+        .withColumn("variant", F.expr(f"IF({alike}, 0, version)"))
         .groupBy(*EXAMPLE)
-        .agg(F.max("text").alias("text"))
+        .agg(standing)
+        .select("row_no", "variant")
     )
 
 
