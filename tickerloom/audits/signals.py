@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.columns import FEATURES, MAIN_TARGET, RETURN_OF_TARGET, TARGETS
-from tickerloom.functions.numeric import double_array_sql, whole_quotient
+from tickerloom.functions.numeric import whole_quotient
 from tickerloom.learning.baselines import per_target
 from tickerloom.learning.folds import Fold
 from tickerloom.operators.ranking import tally
 from tickerloom.operators.shape import label_of, named, record, stack
+from tickerloom.operators.sketches import sketch_percentiles
 
 # Classic momentum, value and size signals.
 STYLE_SIGNALS = (
@@ -123,19 +124,9 @@ def drift_per_feature(
 
 def sketched_percentiles(dataset: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Percentiles 1 to 99 of each feature from one pass, each within 0.1% of its true rank."""
-    shares = F.expr(double_array_sql(point / 100 for point in range(1, 100)))
-    return (
-        stack(dataset, [], features)
-        .groupBy("measure")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.percentile_approx("value", shares, SKETCH_ACCURACY).alias("estimates"),
-        )
-        .select("measure", "n_rows", F.posexplode("estimates").alias("index", "quantile_value"))
-        .select(
-            label_of("measure", features).alias("feature"),
-            (F.col("index") + 1).alias("percent_point"),
-            "quantile_value",
-            "n_rows",
-        )
+    return sketch_percentiles(dataset, features, SKETCH_ACCURACY).select(
+        label_of("measure", features).alias("feature"),
+        F.col("percent").alias("percent_point"),
+        F.col("value").alias("quantile_value"),
+        "n_rows",
     )
