@@ -6,10 +6,10 @@ The input has one row per line: ``file_id``, ``line_no`` and ``line_text``.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.columns import QUOTE
+from tickerloom.columns import KEY, QUOTE
 from tickerloom.functions.numeric import whole_quotient
 from tickerloom.functions.text import csv_fields, parse_date, parse_decimal, unquote
-from tickerloom.operators.shape import named
+from tickerloom.operators.shape import evaluated_once, named, record
 from tickerloom.storage import materialize, write_table
 
 # The header names that a price file must have, and the columns they fill.
@@ -78,23 +78,19 @@ class PriceFiles:
             column: unquote(F.get("fields", F.get("places", index)))
             for index, column in enumerate(REQUIRED_HEADERS.values())
         }
-        text["extras"] = F.transform_values(
-            "extra_places", lambda _, at: unquote(F.get("fields", at))
-        )
+        numbers = {name: parse_decimal(name) for name in QUOTE}
+        extras = F.transform_values("extra_places", lambda _, at: unquote(F.get("fields", at)))
+        # Each step is computed once, or a later filter on the key would split every line anew.
+        carried = ["file_id", "line_no", "fields", "extra_places"]
         return (
             self._lines.where(F.col("line_text") != "")
             .join(self._headers.join(accepted, "file_id", "left_semi"), PART)
             .where(F.col("line_no") > F.col("header_line"))
-            .withColumn("fields", csv_fields("line_text"))
-            .select("file_id", "line_no", *named(text))
-            .select(
-                "file_id",
-                "line_no",
-                "ticker",
-                parse_date("trade_date").alias("trade_date"),
-                *(parse_decimal(name).alias(name) for name in QUOTE),
-                "extras",
-            )
+            .withColumn("fields", evaluated_once(csv_fields("line_text")))
+            .select(*carried, F.inline(F.array(record(**text))))
+            .withColumn("trade_date", evaluated_once(parse_date("trade_date")))
+            .select(*carried, *KEY, F.inline(F.array(record(**numbers))))
+            .select("file_id", "line_no", *KEY, *QUOTE, extras.alias("extras"))
         )
 
     def extra_headers(self) -> DataFrame:
