@@ -12,6 +12,7 @@ from tickerloom.learning.folds import Fold
 from tickerloom.operators.ranking import tally
 from tickerloom.operators.shape import label_of, named, record, stack
 from tickerloom.operators.sketches import sketch_percentiles
+from tickerloom.operators.sorted_runs import rank_sums
 
 # Classic momentum, value and size signals.
 STYLE_SIGNALS = (
@@ -49,27 +50,17 @@ def auc_per_feature(
     The area follows from the positives' mean rank (Mann and Whitney), so each feature is ranked
     once for all targets.
     """
-    values = stack(dataset, targets, features)
-    positives = {target: F.sum(target) for target in targets}
-    levels = tally(values, "value", ["measure"], {"rows": F.count("*")}, positives)
-    mean_rank = F.col("rows_below") + (F.col("rows") + 1) / 2
-    classes = [
-        record(
-            target_name=F.lit(target),
-            n_positive=F.sum(target),
-            n_negative=F.sum("rows") - F.sum(target),
-            rank_sum=F.sum(F.col(target) * mean_rank),
-        )
-        for target in targets
-    ]
-    negatives_beaten = F.try_divide("rank_sum", "n_positive") - (F.col("n_positive") + 1) / 2
-    return (
-        levels.groupBy("measure")
-        .agg(F.array(*classes).alias("classes"))
-        .select(label_of("measure", features).alias("feature"), F.inline("classes"))
-        .withColumn("roc_auc", F.try_divide(negatives_beaten, "n_negative"))
-        .select("target_name", "feature", "n_positive", "n_negative", "roc_auc")
-    )
+    ranked = rank_sums(dataset, features, [F.col(target) == 1 for target in targets])
+    n_positive, n_negative = F.col("n_members"), F.col("n_rows") - F.col("n_members")
+    negatives_beaten = F.try_divide("rank_sum", n_positive) - (n_positive + 1) / 2
+    areas = {
+        "target_name": label_of("subset", targets),
+        "feature": label_of("measure", features),
+        "n_positive": n_positive,
+        "n_negative": n_negative,
+        "roc_auc": F.try_divide(negatives_beaten, n_negative),
+    }
+    return ranked.select(*named(areas))
 
 
 def decile_returns(dataset: DataFrame, signals: Sequence[str] = STYLE_SIGNALS) -> DataFrame:
