@@ -10,9 +10,9 @@ from tickerloom.functions.numeric import whole_quotient
 from tickerloom.learning.baselines import per_target
 from tickerloom.learning.folds import Fold
 from tickerloom.operators.ranking import tally
-from tickerloom.operators.shape import label_of, named, record, stack
+from tickerloom.operators.shape import label_of, named, stack
 from tickerloom.operators.sketches import sketch_percentiles
-from tickerloom.operators.sorted_runs import rank_sums
+from tickerloom.operators.sorted_runs import largest_gaps, rank_sums
 
 # Classic momentum, value and size signals.
 STYLE_SIGNALS = (
@@ -97,19 +97,11 @@ def drift_per_feature(
     """
     if not folds:
         return dataset.sparkSession.createDataFrame([], "fold int, feature string, distance double")
-    members, distances = {}, []
-    for fold in folds:
-        train, test = f"train_{fold.number}", f"test_{fold.number}"
-        members |= {train: F.expr(fold.train), test: F.expr(fold.test)}
-        gap = F.expr(f"abs({train}_below / {train}_total - {test}_below / {test}_total)")
-        distances.append(record(fold=F.lit(fold.number), distance=F.max(gap)))
-    values = stack(dataset.withColumns(members), list(members), features)
-    return (
-        tally(values, "value", ["measure"], {name: F.count_if(name) for name in members})
-        .groupBy("measure")
-        .agg(F.array(*distances).alias("distances"))
-        .select(label_of("measure", features).alias("feature"), F.inline("distances"))
-        .select("fold", "feature", "distance")
+    pairs = [(F.expr(fold.train), F.expr(fold.test)) for fold in folds]
+    return largest_gaps(dataset, features, pairs).select(
+        label_of("pair", (fold.number for fold in folds)).alias("fold"),
+        label_of("measure", features).alias("feature"),
+        F.col("gap").alias("distance"),
     )
 
 
