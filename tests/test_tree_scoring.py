@@ -7,6 +7,7 @@ import pytest
 
 from tickerloom.learning import ensemble
 from tickerloom.learning.ensemble import NO_SPLIT, TreeModel, descend
+from tickerloom.learning.learners import ArrayModel
 from tickerloom.learning.model_store import load_model, save_model
 
 
@@ -42,3 +43,13 @@ def test_a_model_that_has_scored_can_still_be_stored(spark, tmp_path):
     scores = model.predict(columns)
     save_model(spark, str(tmp_path), model, list("abcdef"))
     assert (load_model(spark, str(tmp_path))[0].predict(columns) == scores).all()
+
+
+@pytest.mark.parametrize("n_families", [1, 4, 6])
+@pytest.mark.parametrize("depth", [1, 8])
+def test_one_walk_per_level_finds_the_scores_of_every_swap(depth, n_families, monkeypatch):
+    model, families = random_trees(depth), np.arange(6) % n_families
+    columns, donors = random_columns(1_003), random_columns(1_003, seed=2)
+    expected = ArrayModel.predict_swapped(model, columns, donors, families)
+    monkeypatch.setattr(ensemble, "_detours", Mock(side_effect=AssertionError))
+    assert (model.predict_swapped(columns, donors, families) == expected).all()
