@@ -130,8 +130,9 @@ class TrainingBlocks:
         while n_partitions % n_tasks and n_tasks % n_partitions:
             n_partitions += 1
         self._n_shares = min(max_shares, math.ceil(n_tasks / n_partitions))
-        runs = rows.mapInArrow(coding.pack, "seed long, rows binary")
-        self.blocks = runs.repartition(n_partitions, "seed").rdd
+        runs = rows.mapInArrow(coding.pack, "seed long, trials binary, rows binary")
+        # Runs of the same trials share blocks, so a small fold has a few full ones to itself.
+        self.blocks = runs.repartition(n_partitions, "seed").sortWithinPartitions("trials").rdd
         self._unpack = coding.unpack
 
     def __enter__(self) -> Self:
@@ -180,7 +181,8 @@ class _Coding:
             rows["codes"] = np.transpose(list(map(np.searchsorted, self._points, columns)))
             rows["labels"], rows["seeds"] = as_columns(batch["labels"]).T, seeds.view(np.uint64)
             runs = [rows[at : at + RUN_ROWS].tobytes() for at in range(0, len(rows), RUN_ROWS)]
-            yield pa.record_batch({"seed": seeds[::RUN_ROWS], "rows": runs})
+            trials = [own.tobytes() for own in rows["labels"][::RUN_ROWS] != NOT_TRAINING]
+            yield pa.record_batch({"seed": seeds[::RUN_ROWS], "trials": trials, "rows": runs})
 
     def unpack(self, runs: Iterable[Row]) -> Iterator[Block]:
         packed = (run.rows for run in runs)

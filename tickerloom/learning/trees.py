@@ -250,6 +250,8 @@ class Boosted:
         levels = {tree: level for tree, (level, _) in work.items()}
         in_sample = {tree: tree_draws(block.seeds, tree) < self.row_share for tree in work}
         for trial, rows, walker in _trial_rows(block, range(len(bases))[share]):
+            if not walker.n_rows:
+                continue
             members = block.members(trial)
             margins = self._margins(block, trial, walker, recent, min(work) - recent.first)
             chances = 1 / (1 + np.exp(-bases[trial] - margins))
