@@ -196,6 +196,8 @@ class _Coding:
 def _looked_up(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
     if codes.itemsize > 1:
         return table.take(codes)
+    if table.tobytes() == bytes(range(len(table))):
+        return codes
     return np.frombuffer(codes.tobytes().translate(table.tobytes().ljust(256)), np.uint8)
 
 

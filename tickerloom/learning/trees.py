@@ -40,25 +40,44 @@ KEPT_TESTS = 2_048
 class _Walker:
     """Sends the same binned rows down many shallow trees, with one bit per row and node.
 
-    The trees ask the same few questions over and over, so the answers are kept.
+    The trees ask the same few questions over and over, so the answers are kept. With few bins, all
+    of them are worked out beforehand, so that a level's answers are one lookup.
     """
 
     def __init__(self, bins: np.ndarray) -> None:
         self._bins, self.n_rows = bins, bins.shape[1]
         self._above = lru_cache(KEPT_TESTS)(lambda feature, cut: np.packbits(bins[feature] > cut))
+        n_bits = int(bins.max(initial=0)).bit_length()
+        self._table = _all_answers(bins, n_bits) if len(bins) << n_bits <= KEPT_TESTS else None
 
     def reached(self, features: np.ndarray, cuts: np.ndarray, depth: int) -> np.ndarray:
         """Like ``descend`` for all rows, in the smallest type that holds the number of nodes."""
-
-        def answers(nodes: np.ndarray) -> np.ndarray:
-            return np.array(list(map(self._above, features[nodes].tolist(), cuts[nodes].tolist())))
-
         if depth > MAX_BITWISE_DEPTH:
             nodes = descend(self._bins, np.arange(self.n_rows), features, cuts, depth)
         else:
-            nodes = walk(answers, depth, self.n_rows)
+            nodes = walk(lambda at: self._answers(features[at], cuts[at]), depth, self.n_rows)
         return nodes.astype(np.min_scalar_type(1 << depth), copy=False)
 
+    def _answers(self, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        if self._table is None:
+            return np.array(list(map(self._above, features.tolist(), cuts.tolist())))
+        return self._table[features, np.minimum(cuts, self._table.shape[1] - 1)]
+
+
+def _all_answers(bins: np.ndarray, n_bits: int) -> np.ndarray:
+    """By feature and cut, a bit for each row: whether its bin, of ``n_bits``, lies above the cut.
+
+    Each further bit of the bins either settles a comparison or leaves it to the lower ones.
+    """
+    table = np.empty((len(bins), 1 << n_bits, math.ceil(bins.shape[1] / 8)), np.uint8)
+    table[:, 0] = 0
+    for own, above in zip(bins, table):
+        for value in (1 << bit for bit in range(n_bits)):
+            is_set = np.packbits(own & value)
+            np.bitwise_and(above[:value], is_set, out=above[value : 2 * value])
+            above[:value] |= is_set
+    return table
+
 
 def _trial_rows(block: Block, trials: Iterable[int]) -> Iterator[tuple[int, TrialRows, _Walker]]:
     """Each trial with its rows and a walker. Neighbours that are alike share bins and walker."""
