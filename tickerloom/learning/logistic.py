@@ -17,7 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.learning.learners import ArrayModel, Census, Trial, shared_features, training_rows
+from tickerloom.learning.folds import feature_vector
+from tickerloom.learning.learners import (
+    ArrayModel,
+    Census,
+    Trial,
+    as_columns,
+    shared_features,
+    training_rows,
+)
 from tickerloom.learning.scaling import scalers
 from tickerloom.learning.trials import Fit
 
@@ -123,12 +131,16 @@ def _scalers(dataset: DataFrame, trials: Sequence[Trial]) -> list[tuple[np.ndarr
 
 
 def _loss_derivatives(dataset: DataFrame, points: Mapping[Trial, LogisticModel]) -> np.ndarray:
-    """One pass over the rows. Per trial: its summed loss, gradient and flattened Hessian."""
-    labels = [f"{trial.training_label} AS label_{index}" for index, trial in enumerate(points)]
+    """One pass over the rows. Per trial: its summed loss, gradient and flattened Hessian.
+
+    A row leaves the JVM as two arrays, which Spark converts much faster than dozens of columns.
+    """
+    labels = ", ".join(f"coalesce(double({it.training_label}), double('NaN'))" for it in points)
+    add_up = partial(_sum_over_task, models=list(points.values()))
     totals = (
         training_rows(dataset, points)
-        .selectExpr(*(f"`{name}`" for name in shared_features(points)), *labels)
-        .mapInArrow(partial(_sum_over_task, models=list(points.values())), "cell long, sum double")
+        .select(feature_vector(shared_features(points)), F.expr(f"array({labels}) AS labels"))
+        .mapInArrow(lambda batches: add_up(map(_unpacked, batches)), "cell long, sum double")
         .groupBy("cell")
         .agg(F.sum("sum").alias("sum"))
         .toArrow()
@@ -136,6 +148,12 @@ def _loss_derivatives(dataset: DataFrame, points: Mapping[Trial, LogisticModel])
     return totals.sort_by("cell")["sum"].to_numpy().reshape(len(points), -1)
 
 
+def _unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch with a column for each element of its arrays."""
+    columns = [column for lists in batch.columns for column in as_columns(lists)]
+    return pa.record_batch(columns, list(map(str, range(len(columns)))))
+
+
 def _sum_over_task(
     batches: Iterator[pa.RecordBatch], models: Sequence[LogisticModel]
 ) -> Iterator[pa.RecordBatch]:
