@@ -11,7 +11,7 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from tickerloom.learning.blocks import Block, TrainingBlocks, TrialRows, tree_draws
+from tickerloom.learning.blocks import MAX_BINS, Block, TrainingBlocks, TrialRows, tree_draws
 from tickerloom.learning.ensemble import MAX_BITWISE_DEPTH, TreeModel, descend, pick, walk
 from tickerloom.learning.histograms import (
     GrowingTrees,
@@ -35,6 +35,8 @@ ROWS_PER_ENTRY = 4
 # If all tasks of a pass make more sums than this, the executors choose the splits.
 MAX_COLLECTED_SUMS = 3_000_000
 KEPT_TESTS = 2_048
+# Up to this many nodes, masking a column for each is faster than fetching a value for each row.
+MAX_MASKED_NODES = 8
 
 
 class _Walker:
@@ -148,18 +150,72 @@ class Forest:
                 counts = pick(once, sample)
                 counts *= pick(times, sample)
                 reached = walker.reached(features[trial, tree], cuts[trial, tree], level)
-                nodes = pick(reached, sample).astype(np.intp)
-                places = nodes.astype(np.min_scalar_type(self.bins << level)) * self.bins
-                starts = candidates[tree].T.astype(np.intp, order="C") * len(rows.labels)
-                sums, cells = np.zeros((*starts.shape, self.bins), np.int64), np.empty_like(nodes)
-                for own, start in zip(sums, starts):
-                    pick(start, nodes, out=cells)
-                    cells += sample
-                    cells[:] = places + pick(rows.bins, cells)
-                    np.add.at(own.ravel(), cells, counts)
+                sums = _node_sums(rows.bins, self.bins, candidates[tree], reached, sample, counts)
                 yield (trial, tree), as_histogram(sums)
 
 
+def _node_sums(
+    bins: np.ndarray,
+    n_bins: int,
+    candidates: np.ndarray,
+    reached: np.ndarray,
+    sample: np.ndarray,
+    counts: np.ndarray,
+) -> np.ndarray:
+    """The sample's ``counts``, summed by candidate, node and bin.
+
+    While nodes and bins are few, two candidates are summed at once, by the pair of their bins.
+    """
+    n_nodes, n_candidates = candidates.shape
+    in_pairs = n_candidates % 2 == 0 and n_bins**2 <= MAX_BINS
+    in_pairs = in_pairs and n_nodes * n_bins**2 * ROWS_PER_ENTRY <= len(sample)
+    together = 2 if in_pairs else 1
+    width, groups = n_bins**together, candidates.T.reshape(-1, together, n_nodes)
+    nodes = pick(reached, sample)
+    if n_nodes <= MAX_MASKED_NODES:
+        codes = _masked_codes(bins, n_bins, groups, reached, sample)
+    else:
+        codes = _fetched_codes(bins, n_bins, groups, nodes.astype(np.intp), sample)
+    places = nodes.astype(np.min_scalar_type(width * n_nodes)) * width
+    sums, cells = np.zeros((len(groups), n_nodes, width), np.int64), np.empty_like(sample)
+    for own, code in zip(sums, codes):
+        cells[:] = places + code
+        np.add.at(own.ravel(), cells, counts)
+    if in_pairs:
+        joint = sums.reshape(len(groups), n_nodes, n_bins, n_bins)
+        sums = np.stack([np.einsum("gnab->gna", joint), np.einsum("gnab->gnb", joint)], axis=1)
+    return sums.reshape(n_candidates, n_nodes, n_bins)
+
+
+def _fetched_codes(
+    bins: np.ndarray, n_bins: int, groups: np.ndarray, nodes: np.ndarray, sample: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Per group, each sampled row's bins of its node's candidates, as the digits of one number."""
+    cells = np.empty_like(sample)
+    for starts in groups.astype(np.intp, order="C") * bins.shape[1]:
+        code = None
+        for start in starts:
+            pick(start, nodes, out=cells)
+            cells += sample
+            code = pick(bins, cells) if code is None else code * n_bins + pick(bins, cells)
+        yield code
+
+
+def _masked_codes(
+    bins: np.ndarray, n_bins: int, groups: np.ndarray, reached: np.ndarray, sample: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Like ``_fetched_codes``, but from whole columns, masked by each node's rows."""
+    masks = [-(reached == node).view(np.uint8) for node in range(groups.shape[2])]
+    own = np.empty(len(reached), np.uint8)
+    for group in groups:
+        code = None
+        for features in group.tolist():
+            code = np.zeros_like(own) if code is None else code * n_bins
+            for feature, mask in zip(features, masks):
+                code += np.bitwise_and(bins[feature], mask, out=own)
+        yield pick(code, sample)
+
+
 def _times_drawn(seeds: np.ndarray, tree: int) -> np.ndarray:
     """How often each row is in the tree's bootstrap sample."""
     draws, times = tree_draws(seeds, tree), np.zeros(len(seeds), np.uint8)
